@@ -1,0 +1,81 @@
+"""Column types of MySQL table definitions and the Spark types that hold their values."""
+
+from __future__ import annotations
+
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    NumericType,
+    ShortType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from tableferry.functions.sql_literals import WHOLE_SECONDS
+from tableferry.functions.text_values import needs_encoding
+
+_MAX_DECIMAL_DIGITS = 38
+
+# MySQL type names and the Spark type of each; unsigned integers need the next wider one.
+_SPARK_TYPE_OF: dict[str, DataType] = {
+    "tinyint": ByteType(),
+    **dict.fromkeys(["smallint", "year"], ShortType()),
+    **dict.fromkeys(["mediumint", "int", "integer"], IntegerType()),
+    "bigint": LongType(),
+    "float": FloatType(),
+    **dict.fromkeys(["double", "real"], DoubleType()),
+    **dict.fromkeys(["bool", "boolean"], BooleanType()),
+    "date": DateType(),
+    **dict.fromkeys(["char", "varchar", "tinytext", "text", "mediumtext", "longtext"], StringType()),
+    **dict.fromkeys(["enum", "set", "json", "time"], StringType()),
+    **dict.fromkeys(["bit", "binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob"], BinaryType()),
+}
+_UNSIGNED_TYPE_OF: dict[str, DataType] = {
+    "tinyint": ShortType(),
+    "smallint": IntegerType(),
+    **dict.fromkeys(["int", "integer"], LongType()),
+    "bigint": DecimalType(20, 0),
+}
+
+
+class UnsupportedType(ValueError):
+    """A column type has no counterpart that holds all its values."""
+
+
+def sql_type(kind: DataType) -> str:
+    """The MySQL type for a Spark type. Instants are stored as UTC and nested values as JSON text."""
+    if isinstance(kind, BinaryType):
+        return "longblob"
+    if needs_encoding(kind):
+        return "longtext"
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return "datetime(6)"
+    if isinstance(kind, (NumericType, BooleanType, DateType)):
+        return kind.simpleString()
+    raise UnsupportedType(f"A SQL dump cannot hold {kind.simpleString()}")
+
+
+def spark_field(name: str, type_name: str, arguments: str, unsigned: bool) -> StructField:
+    """The Spark column for a definition such as ``price decimal(12,2)``, where ``arguments`` is '12,2'."""
+    numbers = [int(number) for number in arguments.split(",") if number]
+    if type_name in ("datetime", "timestamp"):
+        return StructField(name, TimestampNTZType(), metadata=None if any(numbers) else WHOLE_SECONDS)
+    if type_name in ("decimal", "numeric"):
+        kind = DecimalType(*numbers)
+        if max(kind.scale, 1) <= kind.precision <= _MAX_DECIMAL_DIGITS:
+            return StructField(name, kind)
+    elif unsigned and type_name in _UNSIGNED_TYPE_OF:
+        return StructField(name, _UNSIGNED_TYPE_OF[type_name])
+    elif type_name in _SPARK_TYPE_OF:
+        return StructField(name, _SPARK_TYPE_OF[type_name])
+    raise UnsupportedType(f"No Spark type holds {type_name}({arguments})")
