@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import all_of
 from tableferry.schemas import FLAGS
 
 
 def yes(*flags: str) -> Column:
     """True if all the flags are exactly 'Y'."""
-    return all_of(F.col(flag) == "Y" for flag in flags)
+    return F.expr(" AND ".join(f"{flag} = 'Y'" for flag in flags))
 
 
 def no(*flags: str) -> Column:
     """True if all the flags are exactly 'N'; a damaged flag is neither ``yes`` nor ``no``."""
-    return all_of(F.col(flag) == "N" for flag in flags)
+    return F.expr(" AND ".join(f"{flag} = 'N'" for flag in flags))
+
+
+def any_yes(*flags: str) -> Column:
+    """True if at least one of the flags is exactly 'Y'."""
+    return F.expr(f"'Y' IN ({', '.join(flags)})")
 
 
 def state_text() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType
 
-from tableferry.functions.columns import as_column
+from tableferry.functions.columns import as_column, backticked
 from tableferry.functions.names import collation_key
 from tableferry.operators.ordering import Total, with_running
 from tableferry.operators.skew import salted_join
@@ -30,18 +30,15 @@ def per_table(tables: Mapping[str, DataFrame], measure: Callable[[DataFrame], Da
 def content_totals(rows: DataFrame) -> DataFrame:
     """One row of totals that a faithful copy must share: rows, null cells, bytes of text and of binary values."""
 
-    def total(values: Sequence[Column]) -> Column:
-        return sum((F.coalesce(F.sum(value), F.lit(0)) for value in values), F.lit(0).cast("long"))
+    def total(per_column: str, kind: type[DataType]) -> str:
+        return " + ".join(["0L", *(per_column.format(backticked(name)) for name in _columns_of(rows, kind))])
 
-    def byte_total(kind: type[DataType]) -> Column:
-        return total([F.octet_length(as_column(name)) for name in _columns_of(rows, kind)])
-
-    filled_cells = sum(F.count(as_column(name)) for name in rows.columns)
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        (F.count("*") * len(rows.columns) - filled_cells).alias("null_cells"),
-        byte_total(StringType).alias("text_bytes"),
-        byte_total(BinaryType).alias("blob_bytes"),
+    byte_count = "coalesce(sum(octet_length({})), 0)"
+    return rows.selectExpr(
+        "count(*) AS row_count",
+        total("count(*) - count({})", DataType) + " AS null_cells",
+        total(byte_count, StringType) + " AS text_bytes",
+        total(byte_count, BinaryType) + " AS blob_bytes",
     )
 
 

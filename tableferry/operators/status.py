@@ -7,8 +7,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import all_labels, all_of, any_of, first_label
-from tableferry.functions.flags import state_text, yes
+from tableferry.functions.columns import all_labels, any_of, first_label
+from tableferry.functions.flags import any_yes, yes
 from tableferry.functions.names import is_blank
 from tableferry.operators.ordering import Nearest, with_running
 from tableferry.operators.queues import QUEUES
@@ -23,27 +23,20 @@ SURVIVABLE_FAILURE = {**dict.fromkeys(DONE_FLAG_OF, "N"), **FATAL_FAILURE}
 
 def is_valid_update() -> Column:
     """True if each flag of an update sets ('Y', 'N') or keeps ('', null); any other value spoils the update."""
-    return all_of(F.coalesce(flag, F.lit("")).isin("Y", "N", "") for flag in FLAGS)
+    return F.expr(" AND ".join(f"coalesce({flag}, '') IN ('Y', 'N', '')" for flag in FLAGS))
 
 
 def latest_values(updates: DataFrame) -> DataFrame:
-    """Per table, the value that valid updates last set in each column, or null. Also works on a stream."""
-    # Flags are folded as booleans: fixed-width values keep this a hash aggregation with small state.
-    latest = (
-        updates.where(is_valid_update())
-        .select("seq", *TABLE_KEY, "row_count", *((_set_value(flag) == "Y").alias(flag) for flag in FLAGS))
-        .groupBy(*TABLE_KEY)
-        .agg(*(F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name) for name in STATUS_VALUES))
-    )
-    return latest.withColumns({flag: F.when(F.col(flag), "Y").when(~F.col(flag), "N") for flag in FLAGS})
+    """Per table, what valid updates last set in each column, as ``new_<column>``. Also works on a stream."""
+    last_set = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, seq)) AS new_{name}") for name in STATUS_VALUES)
+    return _with_boolean_flags(updates.where(is_valid_update())).groupBy(*TABLE_KEY).agg(*last_set)
 
 
 def overlay(status: DataFrame, values: DataFrame, how: str = "left") -> DataFrame:
-    """Lay the non-null ``latest_values`` over status rows; with ``how='inner'`` only the rows touched are kept."""
-    changes = values.select(*TABLE_KEY, F.struct(*STATUS_VALUES).alias("change"))
-    return status.join(changes, TABLE_KEY, how).select(
-        "id", *TABLE_KEY, *(F.coalesce(f"change.{name}", name).alias(name) for name in STATUS_VALUES)
-    )
+    """Lay ``latest_values`` over status rows; with ``how='inner'`` only the rows touched are kept."""
+    flags = (f"coalesce({_letter(f'new_{flag}')}, {flag}) AS {flag}" for flag in FLAGS)
+    row_count = "coalesce(new_row_count, row_count) AS row_count"
+    return status.join(values, TABLE_KEY, how).selectExpr("id", *TABLE_KEY, *flags, row_count)
 
 
 def apply_updates(status: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,11 +57,8 @@ def unusable_updates(status: DataFrame, updates: DataFrame) -> DataFrame:
 
 def history(status: DataFrame, updates: DataFrame) -> DataFrame:
     """The full state of a table after each of its valid updates, with the ``seq`` that ends that state."""
-    calls = (
-        updates.where(is_valid_update())
-        .select("seq", *TABLE_KEY, *(_set_value(flag).alias(flag) for flag in FLAGS), "row_count")
-        .distinct()
-    )
+    set_flags = (f"if({flag} = '', NULL, {flag}) AS {flag}" for flag in FLAGS)
+    calls = updates.where(is_valid_update()).selectExpr("seq", *TABLE_KEY, *set_flags, "row_count").distinct()
     # A status row has no seq, so it sorts first and acts as a call that sets everything.
     steps = with_running(
         calls.unionByName(status, allowMissingColumns=True),
@@ -77,12 +67,14 @@ def history(status: DataFrame, updates: DataFrame) -> DataFrame:
         before={f"old_{name}": Nearest(name) for name in ["id", *STATUS_VALUES]},
         after={"next_seq": Nearest("seq")},
     )
-    applied = steps.where(F.isnotnull("seq") & F.isnotnull("old_id")).withColumns(
-        {name: F.coalesce(name, f"old_{name}") for name in STATUS_VALUES}
-    )
-    changed = any_of(F.col(name) != F.col(f"old_{name}") for name in STATUS_VALUES)
-    return applied.select(
-        "seq", *TABLE_KEY, state_text().alias("state"), "row_count", changed.alias("changed"), "next_seq"
+    now = {name: f"coalesce({name}, old_{name})" for name in STATUS_VALUES}
+    return steps.where("seq IS NOT NULL AND old_id IS NOT NULL").selectExpr(
+        "seq",
+        *TABLE_KEY,
+        " || ".join(now[flag] for flag in FLAGS) + " AS state",
+        now["row_count"] + " AS row_count",
+        " OR ".join(f"{value} <> old_{name}" for name, value in now.items()) + " AS changed",
+        "next_seq",
     )
 
 
@@ -107,7 +99,7 @@ def requeue(status: DataFrame) -> DataFrame:
 
     A failed table with nothing in progress may have been flagged done regardless, so it repeats its last move.
     """
-    interrupted = any_of(yes(flag) for flag in DONE_FLAG_OF)
+    interrupted = any_yes(*DONE_FLAG_OF)
     failed_at_rest = yes("error") & ~interrupted
     clear = {flag: yes(running) for running, done in DONE_FLAG_OF.items() for flag in (running, done)}
     clear["imported"] |= failed_at_rest & yes("imported")
@@ -126,19 +118,23 @@ def violations(status: DataFrame) -> DataFrame:
     """One row per status row and rule it breaks; stands in for the constraints that files cannot enforce."""
     stages = list(DONE_FLAG_OF.items())
     rules = {
-        "bad_flag": any_of(~F.coalesce(flag, F.lit("")).isin("Y", "N") for flag in FLAGS),
+        "bad_flag": any_of(F.expr(f"coalesce({flag}, '') NOT IN ('Y', 'N')") for flag in FLAGS),
         "bad_name": any_of(is_blank(name) | (F.length(name) > NAME_LIMIT) for name in TABLE_KEY),
         "negative_rows": F.col("row_count") < 0,
         "running_and_done": any_of(yes(*flags) for flags in stages),
-        "skipped_stage": any_of(
-            (yes(running) | yes(done)) & ~yes(earlier) for (_, earlier), (running, done) in pairwise(stages)
-        ),
+        "skipped_stage": any_of(any_yes(*flags) & ~yes(earlier_done) for (_, earlier_done), flags in pairwise(stages)),
     }
     return status.select("id", F.explode(all_labels(rules)).alias("rule"), *TABLE_KEY)
 
 
-def _set_value(flag: str) -> Column:
-    return F.when(F.col(flag) != "", F.col(flag))
+def _with_boolean_flags(updates: DataFrame) -> DataFrame:
+    """Flags as true, false or null for 'keep': fixed-width values allow a hash aggregation with small state."""
+    flags = (f"if({flag} = '', NULL, {flag} = 'Y') AS {flag}" for flag in FLAGS)
+    return updates.selectExpr("seq", *TABLE_KEY, *flags, "row_count")
+
+
+def _letter(boolean: str) -> str:
+    return f"CASE {boolean} WHEN true THEN 'Y' WHEN false THEN 'N' END"
 
 
 def _set_if(condition: Column, flag: str, value: str) -> Column:

@@ -49,6 +49,11 @@ from tableferry.sources.stored import StoredTable
 logger = logging.getLogger(__name__)
 
 
+def bookkeeping_folder(work_folder: str) -> str:
+    """Where the migrations that share a work folder keep their status and log."""
+    return f"{work_folder}/bookkeeping"
+
+
 class Table(NamedTuple):
     """A table to work on; tables sort smallest first, ties by name."""
 
@@ -114,7 +119,7 @@ class Migration:
     live_source: bool = False
 
     def __post_init__(self) -> None:
-        self.books = Bookkeeping(self.spark, f"{self.work_folder}/bookkeeping")
+        self.books = Bookkeeping(self.spark, bookkeeping_folder(self.work_folder))
         self.dump_folder = f"{self.work_folder}/dumps/{folder_name(self.database)}"
         self.bucket_folder = f"{self.bucket}/{folder_name(self.database)}"
 

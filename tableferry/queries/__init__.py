@@ -3,3 +3,46 @@
 Those that store something do so in a fresh folder under ``spark.checkpoint.dir``. A ``*_SQL`` constant states
 its query's result in plain DuckDB SQL, without regard to scale; the tests hold the two against each other.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+GROUPS = (
+    "work_queues",
+    "progress",
+    "durations",
+    "log_checks",
+    "file_checks",
+    "table_checks",
+    "status_upkeep",
+    "planning",
+    "dumps",
+    "moves",
+    "live",
+)
+
+
+def queries_of(group: ModuleType) -> dict[str, Query]:
+    """The public functions of a module that take just a session and a data folder."""
+    return {
+        name: function
+        for name, function in vars(group).items()
+        if inspect.isfunction(function)
+        and function.__module__ == group.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries by name."""
+    groups = (importlib.import_module(f"{__name__}.{group}") for group in GROUPS)
+    return {name: query for group in groups for name, query in queries_of(group).items()}

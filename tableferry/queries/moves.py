@@ -22,6 +22,7 @@ SHOP_TABLES = tuple("region nation customer supplier part orders lineitem events
 COUNTED_TABLES = (*SHOP_TABLES, "pages", "benchmark", "labels", "conversations")
 
 CONTENT_TOTALS = ["row_count", "null_cells", "text_bytes", "blob_bytes"]
+CONTENT_TOTALS_SQL = ", ".join(CONTENT_TOTALS)
 
 
 def scratch_migration(spark: SparkSession, data_dir: str, database: str, tables: Sequence[str]) -> Migration:
@@ -52,6 +53,26 @@ def contents(tables: Sequence[str], read: Callable[[str], DataFrame]) -> DataFra
     return per_table({name: read(name) for name in tables}, measure)
 
 
+def contents_sql(tables: Sequence[str]) -> str:
+    """SQL for ``contents`` of the source tables, with each table's ``work_order``."""
+    cells = {
+        "null_cells": "(COLUMNS(*) IS NULL)::INT",
+        "text_bytes": "if(typeof(COLUMNS(*)) = 'VARCHAR', strlen(COLUMNS(*)::VARCHAR), 0)",
+        "blob_bytes": "if(typeof(COLUMNS(*)) = 'BLOB', octet_length(try_cast(COLUMNS(*) AS BLOB)), 0)",
+    }
+
+    def measure(table: str) -> str:
+        totals = ", ".join(
+            f"(SELECT coalesce(sum(list_sum([*COLUMNS(*)])), 0)::BIGINT FROM (SELECT {cell} FROM {table})) AS {name}"
+            for name, cell in cells.items()
+        )
+        names = f"(SELECT string_agg(column_name, ',') FROM (DESCRIBE {table})) AS column_names"
+        return f"SELECT '{table}' AS table_name, count(*) AS row_count, {totals}, {names} FROM {table}"
+
+    measured = " UNION ALL ".join(map(measure, tables))
+    return f"(SELECT *, (row_number() OVER (ORDER BY row_count, table_name))::INT AS work_order FROM ({measured}))"
+
+
 def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every table exactly, and store the counts that set the order of work."""
     migration = scratch_migration(spark, data_dir, "shop", COUNTED_TABLES)
@@ -60,10 +81,7 @@ def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return account(migration).select("table_name", F.col("status_rows").alias("row_count"), "work_order")
 
 
-COUNT_SOURCE_ROWS_SQL = f"""
-SELECT *, (row_number() OVER (ORDER BY row_count, table_name))::INT AS work_order
-FROM ({" UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in COUNTED_TABLES)})
-    counts(table_name, row_count)"""
+COUNT_SOURCE_ROWS_SQL = f"SELECT table_name, row_count, work_order FROM {contents_sql(COUNTED_TABLES)}"
 
 
 def dump_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +95,11 @@ def dump_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DUMP_DATABASE_SQL = f"""
+SELECT table_name, work_order AS dump_order, row_count AS status_rows, 'NYNYNNNNN' AS state, 4::BIGINT AS log_rows,
+       {CONTENT_TOTALS_SQL} FROM {contents_sql(APP_TABLES)}"""
+
+
 def upload_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload job, run twice on the dumps of database 'app'; the second run finds nothing to copy."""
     migration = _dumped_app(spark, data_dir)
@@ -109,6 +132,11 @@ def import_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+IMPORT_DUMPS_SQL = f"""
+SELECT table_name, if(table_name = 'site_user', (SELECT count(*) FROM site_user_copy), 0) AS replaced_rows,
+       'NYNYNYNYN' AS state, 2::BIGINT AS import_log_rows, {CONTENT_TOTALS_SQL} FROM {contents_sql(APP_TABLES)}"""
+
+
 def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move database 'shop' through all stages, each table going on as soon as its last stage is done."""
     migration = scratch_migration(spark, data_dir, "shop", SHOP_TABLES)
@@ -120,6 +148,11 @@ def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+MIGRATE_DATABASE_SQL = f"""
+SELECT table_name, 'NYNYNYNYN' AS state, row_count AS status_rows, 8::BIGINT AS log_rows, column_names,
+       {CONTENT_TOTALS_SQL} FROM {contents_sql(SHOP_TABLES)}"""
+
+
 def migrate_one_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the ledger, which has no primary key, and load its dump a second time; returns the target's rows."""
     folder, table = scratch_folder(spark, "one-table"), "ledger_entry"
