@@ -10,8 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
+from tableferry.functions.flags import yes
 from tableferry.operators.catalog import SELECTORS
 from tableferry.plans.bookkeeping import Bookkeeping
+from tableferry.plans.catch_up import verify
 from tableferry.plans.migration import Migration, Outcome, bookkeeping_folder
 from tableferry.plans.replay import replay_dumps
 from tableferry.plans.reporting import publish_reports, register_views
@@ -37,7 +39,9 @@ _JOBS: dict[str, tuple[str, Callable[[Migration, int | None], Outcome | None]]]
         lambda move, seconds: deliver_dumps(move, f"{seconds} seconds" if seconds else None),
     ),
     "migrate": ("prepare, then run all stages side by side", lambda move, _: move.migrate()),
+    "requeue": ("release interrupted and failed tables for the single stages", lambda move, _: move.requeue()),
     "resume": ("finish a move that was stopped or has failed tables", lambda move, _: move.resume()),
+    "verify": ("compare each imported table with its source by digest", lambda move, _: _verify(move)),
 }
 
 
@@ -120,6 +124,13 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         raise MigrationError("; ".join(f"{failure}: {failure.__cause__}" for failure in outcome.failed.values()))
 
 
+def _verify(migration: Migration) -> None:
+    imported = (table.name for table in migration.tables(yes("imported")))
+    differing = [name for name in imported if not verify(migration.source, migration.target, [name]).first().same]
+    if differing:
+        raise MigrationError(f"These tables differ from their source: {', '.join(differing)}")
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.source.startswith("jdbc:"):
         return _database(spark, options.source, "SOURCE", options)

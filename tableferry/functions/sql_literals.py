@@ -32,8 +32,9 @@ DUMP_TRAILER = "-- Dump completed"
 # Metadata of a time column whose literals have no fraction of a second.
 WHOLE_SECONDS = {"whole_seconds": True}
 
+QUOTED_TEXT = r"'(?:[^'\\]++|\\.)*+'"
+
 _NULL = "NULL"
-_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FLOATING = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|'NaN'|'-?Infinity'"
@@ -56,12 +57,12 @@ def tuple_text(schema: StructType) -> Column:
 def tuples_of(line: Column, table: str) -> Column:
     """The tuples of a sound INSERT statement, as an array of texts."""
     body = F.substr(line, F.lit(len(insert_prefix(table)) + 1))
-    return F.regexp_extract_all(body, F.lit(rf"(?s)\((?:{_QUOTED}|[^'()]++)*+\)"), 0)
+    return F.regexp_extract_all(body, F.lit(rf"(?s)\((?:{QUOTED_TEXT}|[^'()]++)*+\)"), 0)
 
 
 def literals_of(row_text: Column) -> Column:
     """The literals of one tuple, as an array of texts."""
-    return F.regexp_extract_all(row_text, F.lit(rf"(?s){_QUOTED}|[^,()']++"), 0)
+    return F.regexp_extract_all(row_text, F.lit(rf"(?s){QUOTED_TEXT}|[^,()']++"), 0)
 
 
 def is_sound_insert(line: Column, table: str, schema: StructType) -> Column:
@@ -141,7 +142,7 @@ def _pattern(field: StructField, short_numbers: bool) -> str:
         return "[01]"
     if isinstance(kind, BinaryType):
         return "0x(?:[0-9A-Fa-f]{2})++|''"
-    return _QUOTED
+    return QUOTED_TEXT
 
 
 def _in_quotes(text: Column) -> Column:

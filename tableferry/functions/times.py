@@ -14,6 +14,8 @@ from tableferry.functions.numbers import floor_quotient, quotient
 
 MICROS_PER_SECOND = 1_000_000
 
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
+
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, truncated toward zero."""
@@ -22,7 +24,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Exact microseconds from ``start`` to ``end``."""
-    return ((as_column(end) - as_column(start)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", as_column(end) - as_column(start), F.expr(_MICROSECOND))
 
 
 def plus_seconds(time: Column | str, seconds: int) -> Column:
@@ -37,7 +39,7 @@ def epoch_micros(time: Column | str) -> Column:
 
 def from_epoch_micros(micros: Column) -> Column:
     """The inverse of ``epoch_micros``."""
-    return _epoch() + micros * F.expr("INTERVAL 1 MICROSECOND")
+    return _epoch() + micros * F.expr(_MICROSECOND)
 
 
 def period_number(time: Column | str, seconds: int) -> Column:

@@ -24,11 +24,22 @@ def compare_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
     return source_side.unionByName(column_profiles(target).select(F.lit("target").alias("side"), "*"))
 
 
+def compare_whole(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row: each side's row count, and whether both hold the same rows equally often, by their digests."""
+    row_hash = _row_hash(source.columns)
+    hashes = source.select(row_hash.alias("source")).unionByName(
+        target.to(source.schema.toNullable()).select(row_hash.alias("target")), allowMissingColumns=True
+    )
+    return hashes.agg(
+        F.count("source").alias("source_rows"),
+        F.count("target").alias("target_rows"),
+        F.sum("source").eqNullSafe(F.sum("target")).alias("same"),
+    )
+
+
 def compare_ranges(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
     """Per range of ``width`` values of an integer key, each side's row count and digest, and whether they agree."""
-    # The hash skips nulls, so a marker per column keeps a value from passing for its neighbour's.
-    cells = [part for value in map(as_column, source.columns) for part in (value.isNull(), value)]
-    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(20,0)")))
+    digest = F.concat_ws(":", F.count("*"), F.sum(_row_hash(source.columns)))
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
         ranges = rows.groupBy(floor_quotient(key, width).alias("range_no"))
@@ -43,6 +54,11 @@ def compare_ranges(source: DataFrame, target: DataFrame, key: str, width: int) -
     )
 
 
+def rows_in_ranges(rows: DataFrame, ranges: DataFrame, key: str, width: int) -> DataFrame:
+    """The rows whose primary key lies in one of the ``ranges`` found by ``compare_ranges``."""
+    return rows.join(ranges, floor_quotient(key, width) == ranges["range_no"], "left_semi")
+
+
 def row_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The primary keys that are 'missing' from the target, 'extra' in it or 'changed', and in which columns."""
     differs = {name: ~F.col("_source")[name].eqNullSafe(F.col("_target")[name]) for name in _values(source, keys)}
@@ -90,6 +106,13 @@ def orphans(children: Mapping[str, DataFrame], key: str, source: DataFrame, targ
     )
 
 
+def _row_hash(names: Sequence[str]) -> Column:
+    """A 64-bit hash of a row, wide enough to be summed into a digest that ignores the order of rows."""
+    # The hash skips nulls, so a marker per column keeps a value from passing for its neighbour's.
+    cells = [part for value in map(as_column, names) for part in (value.isNull(), value)]
+    return F.xxhash64(*cells).cast("decimal(28,0)")
+
+
 def _values(table: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in table.columns if name not in keys]
 

@@ -9,7 +9,7 @@ from tableferry.functions.columns import all_labels, all_of, any_of, first_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import iso_text
 from tableferry.operators.pairing import table_marks
-from tableferry.operators.skew import salted_join
+from tableferry.operators.skew import hot_key_join, salted_join, with_group_values
 from tableferry.schemas import (
     DONE_FLAG_OF,
     DUMP_COUNT,
@@ -38,29 +38,37 @@ def database_listing(log: DataFrame) -> DataFrame:
 
 def with_rejection_reason(records: DataFrame, status: DataFrame, record_id: str) -> DataFrame:
     """Add to would-be log records the ``reason`` why they may not enter the log, null if they may."""
-    databases = status.select("schema_name").distinct().withColumn("known", F.lit(True))
     reason = first_label(
         {
-            "unknown_database": F.isnull("known"),
+            "unknown_database": F.isnull("database_known"),
             "message_too_long": F.length("message") > MESSAGE_LIMIT,
             "name_too_long": any_of(F.length(name) > NAME_LIMIT for name in [*OPERATION_KEY, "action"]),
         }
     )
-    checked = salted_join(records, databases, ["schema_name"], [record_id], "left")
-    return checked.select(*records.columns, reason.alias("reason"))
+    return _with_database_known(records, status, record_id).select(*records.columns, reason.alias("reason"))
 
 
 def problems(log: DataFrame, status: DataFrame) -> DataFrame:
     """One row per log row and problem: doubled, unmatched, or about something the status table lacks."""
-    log = log.withColumn("table_name", blank_to_empty("table_name"))
-    unknown_actions = log.where(~F.col("action").isin(START, END)).withColumn("problem", F.lit("unknown_action"))
-    columns = ["id", "problem", *OPERATION_KEY]
-    return (
-        _operation_problems(log, status)
-        .select(*columns)
-        .unionByName(_repeats(log).select(*columns))
-        .unionByName(unknown_actions.select(*columns))
+    created, is_start, is_end = F.col("created"), F.col("action") == START, F.col("action") == END
+    tables = status.select(*TABLE_KEY).distinct().withColumn("table_known", F.lit(True))
+    # Each key below refines the one before, so the three steps share one shuffle of the log.
+    rows = hot_key_join(log.withColumn("table_name", blank_to_empty("table_name")), tables, TABLE_KEY, ["id"], "left")
+    rows = with_group_values(
+        rows, OPERATION_KEY, first_start=F.min(F.when(is_start, created)), last_end=F.max(F.when(is_end, created))
     )
+    rows = with_group_values(rows, [*OPERATION_KEY, "created", "action", "message"], first_id=F.min("id"))
+    found = {
+        "unknown_table": (F.col("table_name") != "") & F.isnull("table_known"),
+        "unknown_action": ~is_start & ~is_end,
+        "repeat": F.col("id") > F.col("first_id"),
+        "no_end": is_start & (F.isnull("last_end") | (F.col("last_end") < created)),
+        "no_start": is_end & (F.isnull("first_start") | (F.col("first_start") > created)),
+    }
+    # A known table implies a known database, so few rows are left to look up.
+    suspects = rows.where(any_of(found.values()) | F.isnull("table_known"))
+    labels = all_labels({**found, "unknown_database": F.isnull("database_known")})
+    return _with_database_known(suspects, status, "id").select("id", F.explode(labels).alias("problem"), *OPERATION_KEY)
 
 
 def flags_from_log(log: DataFrame, status: DataFrame) -> DataFrame:
@@ -100,37 +108,6 @@ def count_mismatches(log: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(log: DataFrame) -> DataFrame:
-    """The rows that equal a row with a smaller id in every other column."""
-    # Structs compare nulls as equal, which join keys do not.
-    rows = log.withColumn("content", F.struct("created", "action", "message"))
-    keys = [*OPERATION_KEY, "content"]
-    doubled = rows.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    return (
-        salted_join(rows, doubled.where(F.col("copies") > 1), keys, ["id"])
-        .where(F.col("id") > F.col("first_id"))
-        .withColumn("problem", F.lit("repeat"))
-    )
-
-
-def _operation_problems(log: DataFrame, status: DataFrame) -> DataFrame:
-    """Unmatched rows and rows about unknown names; operations are judged first, then only suspect rows."""
-    created, is_start, is_end = F.col("created"), F.col("action") == START, F.col("action") == END
-    bounds = log.groupBy(*OPERATION_KEY).agg(
-        F.min(F.when(is_start, created)).alias("first_start"),
-        F.max(F.when(is_start, created)).alias("last_start"),
-        F.min(F.when(is_end, created)).alias("first_end"),
-        F.max(F.when(is_end, created)).alias("last_end"),
-    )
-    tables = status.select(*TABLE_KEY).distinct().withColumn("table_known", F.lit(True))
+def _with_database_known(rows: DataFrame, status: DataFrame, row_id: str) -> DataFrame:
     databases = status.select("schema_name").distinct().withColumn("database_known", F.lit(True))
-    matched = (F.col("first_start") <= F.col("first_end")) & (F.col("last_start") <= F.col("last_end"))
-    suspects = bounds.join(tables, TABLE_KEY, "left").where(~F.coalesce(matched & F.col("table_known"), F.lit(False)))
-    suspects = salted_join(suspects, databases, ["schema_name"], ["table_name", "category"], "left")
-    found = {
-        "unknown_table": (F.col("table_name") != "") & F.isnull("table_known"),
-        "unknown_database": F.isnull("database_known"),
-        "no_end": is_start & (F.isnull("last_end") | (F.col("last_end") < created)),
-        "no_start": is_end & (F.isnull("first_start") | (F.col("first_start") > created)),
-    }
-    return salted_join(log, suspects, OPERATION_KEY, ["id"]).withColumn("problem", F.explode(all_labels(found)))
+    return salted_join(rows, databases, ["schema_name"], [row_id], "left")

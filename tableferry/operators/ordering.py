@@ -1,22 +1,24 @@
 """Running values over ordered groups of any size.
 
-A window partitioned by database sorts the largest database in one task. Here the rows are range-partitioned on
-group and order into slices of even size, so a large group spans many slices. Windows run inside each slice,
-and one carry row per slice passes on what the group's other slices hold.
+A window partitioned by database sorts the largest database in one task. Here only groups of ordinary size take
+such a window. Hot groups are range-partitioned into slices of even size; windows run inside each slice, and one
+carry row per slice passes on what the group's other slices hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import as_column
+from tableferry.operators.skew import HotKeys
 from tableferry.session import checkpointed
 
-_SLICE, _PIECE, _CARRY, _SLICE_COUNT = "_slice", "_piece", "_carry", "_slice_count"
+_SLICE, _PIECE, _CARRY, _WHOLE = "_slice", "_piece", "_carry", "_whole"
 
 
 @dataclass(frozen=True)
@@ -25,31 +27,39 @@ class Total:
 
     value: Column | str
 
-    def _of_slice(self, position: Column, ascending: bool) -> Column:
+    def of_slice(self, position: Column, ascending: bool) -> Column:
+        """Aggregate: what a whole slice passes on to the slices beyond it."""
         return F.sum(self.value)
 
-    def _over(self, value: Column | str, window: WindowSpec) -> Column:
-        return F.sum(value).over(window)
+    def of_frame(self, value: Column | str) -> Column:
+        """Window function over the rows, or the slices, on one side."""
+        return F.sum(value)
 
-    def _combine(self, near: Column, far: Column) -> Column:
-        return F.coalesce(near + far, near, far, F.lit(0))
+    def combine(self, *nearest_first: Column) -> Column:
+        """The result from its parts: the row's own slice, then the others."""
+        return sum(F.coalesce(part, F.lit(0)) for part in nearest_first)
 
 
 @dataclass(frozen=True)
 class Nearest:
-    """The closest non-null ``value`` among the rows on one side of a row, null if there is none."""
+    """The closest non-null ``value`` among the rows on one side of a row, or null. Methods are as in ``Total``."""
 
     value: Column | str
 
-    def _of_slice(self, position: Column, ascending: bool) -> Column:
-        value = as_column(self.value)
-        return (F.max_by if ascending else F.min_by)(value, F.when(value.isNotNull(), position))
+    def of_slice(self, position: Column, ascending: bool) -> Column:
+        return (F.max_by if ascending else F.min_by)(self.value, F.when(as_column(self.value).isNotNull(), position))
 
-    def _over(self, value: Column | str, window: WindowSpec) -> Column:
-        return F.last(value, ignorenulls=True).over(window)
+    def of_frame(self, value: Column | str) -> Column:
+        return F.last(value, ignorenulls=True)
 
-    def _combine(self, near: Column, far: Column) -> Column:
-        return F.coalesce(near, far)
+    def combine(self, *nearest_first: Column) -> Column:
+        return F.coalesce(*nearest_first)
+
+
+class _Running(NamedTuple):
+    name: str
+    fold: Total | Nearest
+    ascending: bool
 
 
 def with_running(
@@ -61,36 +71,18 @@ def with_running(
 ) -> DataFrame:
     """Add columns computed from the rows strictly ``before`` or ``after`` each row in its group.
 
-    Rows that are equal in ``keys`` and ``order`` share a slice, so ``order`` should be close to unique:
-    add an id to it, or aggregate ties first. With no ``keys``, all rows form one group.
+    With no ``keys``, all rows form one group. Rows that tie in ``order`` share a slice, so add an id to it or
+    aggregate ties first. ``rows`` are read more than once, so checkpoint them if they are costly.
     """
+    wanted = [_Running(name, fold, True) for name, fold in (before or {}).items()]
+    wanted += [_Running(name, fold, False) for name, fold in (after or {}).items()]
     if not keys:
-        return with_running(rows.withColumn("_all", F.lit(0)), ["_all"], order, before, after).drop("_all")
-    folds = [(name, fold, True) for name, fold in (before or {}).items()]
-    folds += [(name, fold, False) for name, fold in (after or {}).items()]
-
-    # Range bounds come from a sample; the checkpoint makes both readers below see the same slices.
-    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    piece = [_SLICE, *keys]
-    near = sliced.withColumns(
-        {name: fold._over(fold.value, _one_side(piece, order, ascending)) for name, fold, ascending in folds}
-    )
-
-    per_piece = sliced.groupBy(*piece).agg(
-        *(fold._of_slice(F.struct(*order), ascending).alias(name) for name, fold, ascending in folds)
-    )
-    carried = [fold._over(name, _one_side(keys, [_SLICE], ascending)).alias(name) for name, fold, ascending in folds]
-    carries = per_piece.select(
-        F.struct(*piece).alias(_PIECE),
-        F.struct(*carried).alias(_CARRY),
-        F.count("*").over(Window.partitionBy(*keys)).alias(_SLICE_COUNT),
-    )
-    # Only a slice's first and last group can reach into another slice: at most two rows per slice are left.
-    carries = carries.where(F.col(_SLICE_COUNT) > 1)
-
-    return near.join(F.broadcast(carries), F.struct(*piece) == F.col(_PIECE), "left").select(
-        *rows.columns, *(fold._combine(F.col(name), F.col(_CARRY)[name]).alias(name) for name, fold, _ in folds)
-    )
+        return _in_slices(rows.withColumn(_WHOLE, F.lit(0)), [_WHOLE], order, wanted).drop(_WHOLE)
+    hot = HotKeys.of(rows, keys)
+    if not hot:
+        return _in_one_window(rows, keys, order, wanted)
+    ordinary = _in_one_window(rows.where(~hot.holds()), keys, order, wanted)
+    return ordinary.unionByName(_in_slices(rows.where(hot.holds()), keys, order, wanted))
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -107,17 +99,39 @@ def medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -
         .groupBy(*keys, "measure", "value")
         .count()
     )
-    ranked = with_running(
-        histogram, [*keys, "measure"], ["value"], before={"below": Total("count")}, after={"above": Total("count")}
-    )
+    around = {"before": {"below": Total("count")}, "after": {"above": Total("count")}}
+    ranked = with_running(checkpointed(histogram), [*keys, "measure"], ["value"], **around)
     middles = ranked.where(F.abs(F.col("below") - F.col("above")) <= F.col("count"))
     return middles.groupBy(*keys).agg(
         *(F.avg(F.when(F.col("measure") == name, F.col("value"))).alias(name) for name in measures)
     )
 
 
-def _one_side(keys: Sequence[str], order: Sequence[str], ascending: bool) -> WindowSpec:
+def _in_one_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: list[_Running]) -> DataFrame:
+    near = _windowed(keys, order, wanted)
+    return rows.withColumns({name: fold.combine(near[name]) for name, fold, _ in wanted})
+
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: list[_Running]) -> DataFrame:
+    # Range bounds differ from one evaluation to the next; the checkpoint fixes them for both readers below.
+    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    piece, position = [_SLICE, *keys], F.struct(*order)
+
+    # Slices are ranges, so there are fewer pieces than slices and hot groups together: a safe broadcast.
+    pieces = sliced.groupBy(*piece).agg(*(fold.of_slice(position, up).alias(name) for name, fold, up in wanted))
+    of_pieces = [_Running(name, type(fold)(name), ascending) for name, fold, ascending in wanted]
+    far = [value.alias(name) for name, value in _windowed(keys, [_SLICE], of_pieces).items()]
+    carries = pieces.select(F.struct(*piece).alias(_PIECE), F.struct(*far).alias(_CARRY))
+
+    near = sliced.withColumns(_windowed(piece, order, wanted))
+    return near.join(F.broadcast(carries), F.struct(*piece) == F.col(_PIECE)).select(
+        *rows.columns, *(fold.combine(F.col(name), F.col(_CARRY)[name]).alias(name) for name, fold, _ in wanted)
+    )
+
+
+def _windowed(keys: Sequence[str], order: Sequence[str], wanted: list[_Running]) -> dict[str, Column]:
     # Later rows are reached by sorting backwards, since Spark recomputes a frame that ends at the last row
     # for every row.
-    direction = F.asc if ascending else F.desc
-    return Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    frames = {True: earlier.orderBy(*order), False: earlier.orderBy(*map(F.desc, order))}
+    return {name: fold.of_frame(fold.value).over(frames[ascending]) for name, fold, ascending in wanted}

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import first_label
+from tableferry.functions.columns import all_of, first_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import clock_text, micros_between, period_number, plus_seconds, seconds_between
 from tableferry.operators.ordering import Nearest, Total, with_running
-from tableferry.operators.skew import hot_key_join, salted_join, tiled_join
+from tableferry.operators.skew import hot_key_join, salted_join, tiled_join, with_group_values
 from tableferry.schemas import END, OPERATION_KEY, START
 
+_BOUNDS_PER_PERIOD = 8
+
 
 def table_marks(log: DataFrame, *categories: str) -> DataFrame:
     """The START and END rows of operations on a table, of the given categories or of all."""
@@ -48,8 +50,11 @@ def pairs_between(start_rows: DataFrame, end_rows: DataFrame, within_seconds: in
     starts, ends = _side(start_rows, START, "start"), _side(end_rows, END, "end")
     keys, in_time = OPERATION_KEY, F.col("end_time") >= F.col("start_time")
     if within_seconds is not None:
-        starts = starts.withColumn("period", period_number("start_time", within_seconds))
-        ends = ends.withColumn("period", F.explode(_own_and_previous_period("end_time", within_seconds)))
+        # Rows meet only within a period, and the few ENDs early in theirs also visit the one before.
+        length = _BOUNDS_PER_PERIOD * within_seconds
+        reach = (period_number(time, length) for time in ("end_time", plus_seconds("end_time", -within_seconds)))
+        starts = starts.withColumn("period", period_number("start_time", length))
+        ends = ends.withColumn("period", F.explode(F.array_distinct(F.array(*reach))))
         keys = [*keys, "period"]
         in_time &= F.col("end_time") <= plus_seconds("start_time", within_seconds)
     return (
@@ -86,16 +91,15 @@ def unanswered_starts(start_rows: DataFrame, end_rows: DataFrame, within_seconds
     Time is cut into periods of that length. A START is answered by the last END of its own period or by the
     first END of the next, so it meets one row however often the operation was retried.
     """
+    period = period_number("created", within_seconds)
     ends = end_rows.where(F.col("action") == END).select(
-        *OPERATION_KEY,
-        "created",
-        F.posexplode(_own_and_previous_period("created", within_seconds)).alias("periods_ahead", "period"),
+        *OPERATION_KEY, "created", F.posexplode(F.array(period, period - 1)).alias("periods_ahead", "period")
     )
     answers = ends.groupBy(*OPERATION_KEY, "period").agg(
         F.max(F.when(F.col("periods_ahead") == 0, F.col("created"))).alias("last_end"),
         F.min(F.when(F.col("periods_ahead") == 1, F.col("created"))).alias("next_end"),
     )
-    starts = start_rows.where(F.col("action") == START).withColumn("period", period_number("created", within_seconds))
+    starts = start_rows.where(F.col("action") == START).withColumn("period", period)
     answered = (F.col("last_end") >= F.col("created")) | (F.col("next_end") <= plus_seconds("created", within_seconds))
     return (
         hot_key_join(starts, answers, [*OPERATION_KEY, "period"], ["id"], "left")
@@ -110,14 +114,10 @@ def decisive_marks(marks: DataFrame) -> DataFrame:
     These are an operation's earliest START, the earliest END after it, and the ENDs before it, one of which a
     late START might claim.
     """
-    first_starts = marks.where(F.col("action") == START).groupBy(*OPERATION_KEY).agg(F.min("created").alias("start"))
-    ends = hot_key_join(marks.where(F.col("action") == END), first_starts, OPERATION_KEY, ["id"], "left")
-    unclaimed = F.when(F.col("start").isNull() | (F.col("created") < F.col("start")), F.col("created"))
-    labelled = ends.select(*marks.columns, unclaimed.alias("unclaimed")).unionByName(
-        marks.where(F.col("action") == START), allowMissingColumns=True
-    )
+    claimed = (F.col("action") == START) | (F.col("created") >= F.col("start"))
     return (
-        labelled.groupBy(*OPERATION_KEY, "action", "unclaimed")
+        with_group_values(marks, OPERATION_KEY, start=F.min(_time_of(START)))
+        .groupBy(*OPERATION_KEY, "action", F.when(claimed, None).otherwise(F.col("created")))
         .agg(F.min_by("id", "created").alias("id"), F.min("created").alias("created"))
         .select("id", "created", *OPERATION_KEY, "action")
     )
@@ -129,6 +129,8 @@ def _first_spans(marks: DataFrame, keys: list[str]) -> DataFrame:
     One aggregation settles every key whose first END is not before its first START. Only the others have to
     look at their END rows again.
     """
+    # Stating here what the join below implies lets both uses of the bounds share one shuffle.
+    marks = marks.where(all_of(F.isnotnull(key) for key in keys))
     bounds = marks.groupBy(*keys).agg(
         F.min(_time_of(START)).alias("start_time"), F.min(_time_of(END)).alias("end_time")
     )
@@ -157,11 +159,6 @@ def _side(log: DataFrame, action: str, prefix: str) -> DataFrame:
     return rows.select(*OPERATION_KEY, F.col("id").alias(f"{prefix}_id"), F.col("created").alias(f"{prefix}_time"))
 
 
-def _own_and_previous_period(time: str, seconds: int) -> Column:
-    period = period_number(time, seconds)
-    return F.array(period, period - 1)
-
-
 def _with_time_taken(spans: DataFrame) -> DataFrame:
     exact = spans.withColumn("time_taken", micros_between("start_time", "end_time"))
     return exact.withColumn("time_taken", clock_text("time_taken", decimals=6))

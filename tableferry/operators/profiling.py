@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType
 
 from tableferry.functions.columns import as_column, backticked
 from tableferry.functions.names import collation_key
-from tableferry.operators.ordering import Total, with_running
-from tableferry.operators.skew import salted_join
+from tableferry.operators.skew import with_group_values
 
 # A quantile sketch of this accuracy is off by at most its inverse, as a share of the rows.
 _SKETCH_ACCURACY = 10_000
@@ -21,10 +20,10 @@ _SKETCH_ACCURACY = 10_000
 _DISTINCT_SKETCH_BITS = 14
 
 
-def per_table(tables: Mapping[str, DataFrame], measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``measure`` to several tables in one plan, labelling its rows with ``table_name``."""
-    measured = (measure(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, measured)
+def per_table(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Combine like results for several tables into one plan, labelling their rows with ``table_name``."""
+    labelled = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+    return reduce(DataFrame.unionByName, labelled)
 
 
 def content_totals(rows: DataFrame) -> DataFrame:
@@ -74,11 +73,9 @@ def text_hazards(rows: DataFrame) -> DataFrame:
 
 def collation_collisions(rows: DataFrame, key: str, text: str) -> DataFrame:
     """The rows whose ``text`` equals another row's once ASCII case and trailing spaces are ignored."""
-    folded_name, first_name = f"folded_{text}", f"first_{key}"
-    folded = rows.select(key, text, collation_key(text).alias(folded_name))
-    groups = folded.groupBy(folded_name).agg(F.count("*").alias("group_size"), F.min(key).alias(first_name))
-    clashing = salted_join(folded, groups.where(F.col("group_size") > 1), [folded_name], [key])
-    return clashing.select(*folded.columns, "group_size", first_name)
+    folded = rows.select(key, text, collation_key(text).alias(f"folded_{text}"))
+    group = {"group_size": F.count("*"), f"first_{key}": F.min(key)}
+    return with_group_values(folded, [f"folded_{text}"], **group).where(F.col("group_size") > 1)
 
 
 def approximate_cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
@@ -103,13 +100,12 @@ def split_points(rows: DataFrame, key: str, parts: int) -> DataFrame:
         .groupBy(cuts_below.alias("cuts_below"), on_cut.alias("on_cut"))
         .agg(F.max(value).alias("split_key"), F.count("*").alias("size"))
     )
-    ranked = with_running(stretches, [], ["split_key"], before={"below": Total("size")}, after={"above": Total("size")})
-    candidates = ranked.select(
-        F.explode(F.sequence(F.lit(1), F.lit(parts))).alias("split_no"),
-        "split_key",
-        (F.col("below") + F.col("size")).alias("rows_up_to"),
-        (F.col("below") + F.col("size") + F.col("above")).alias("total_rows"),
-    )
+    # The window holds a few stretches per cut, however large the table is.
+    in_order = Window.orderBy("split_key")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    candidates = stretches.select(
+        "split_key", F.sum("size").over(in_order).alias("rows_up_to"), F.sum("size").over(everything).alias("total_rows")
+    ).withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(parts))))
     far_enough = F.col("rows_up_to") / F.col("total_rows") >= F.col("split_no") / parts - 2 / _SKETCH_ACCURACY
     return (
         candidates.where((F.col("split_no") < parts) & far_enough)

@@ -1,19 +1,59 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and group values that stay balanced when one key holds a large share of the rows.
 
-Salts are hashes of row values, never random numbers, so a retried task sends every row where it went before.
+Which keys are hot only decides how the work is shared out, never a result. Salts are hashes of row values, not
+random numbers, so a retried task sends every row where it went before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 16
 ROWS_PER_SALT = 1000
 
-_SALT, _OTHER_SALT, _SALT_COUNT, _KEY_HASH = "_salt", "_other_salt", "_salt_count", "_key_hash"
+# A group of fewer rows is not worth splitting, whatever its share.
+SMALL_GROUP = 5000
+
+# Group sizes are estimated from one row in so many.
+ROWS_PER_PROBE = 50
+
+_SALT, _OTHER_SALT, _GROUP = "_salt", "_other_salt", "_group"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the keys that are too common for one task, at most one per shuffle partition."""
+
+    keys: Sequence[str]
+    salts_by_hash: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], above_rows: int | None = None) -> HotKeys:
+        """Estimate, in one scan of the key columns, which keys have more rows than an average shuffle partition."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probes = rows.select(*keys).sample(1 / ROWS_PER_PROBE, seed=0).select(F.xxhash64(*keys).alias("hash"))
+        commonest = probes.rollup("hash").count().orderBy(F.desc("count")).take(partitions + 1)
+        sizes = {key_hash: count * ROWS_PER_PROBE for key_hash, count in commonest}
+        average = sizes.pop(None, 0) / partitions
+        limit = above_rows or max(SMALL_GROUP, average)
+        return cls(keys, {h: min(math.ceil(n / ROWS_PER_SALT), partitions) for h, n in sizes.items() if n > limit})
+
+    def __bool__(self) -> bool:
+        return bool(self.salts_by_hash)
+
+    def holds(self) -> Column:
+        """True for the rows of a hot key."""
+        return F.xxhash64(*self.keys).isin(list(self.salts_by_hash))
+
+    def salts(self) -> Column:
+        """The number of tasks over which the row's key is to be spread."""
+        by_hash = F.map_from_arrays(F.lit(list(self.salts_by_hash)), F.lit(list(self.salts_by_hash.values())))
+        return F.when(self.holds(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def salted_join(
@@ -24,55 +64,53 @@ def salted_join(
     Every key is spread over ``SALTS`` tasks by the values of ``spread_by`` and the lookup is copied to each.
     Both sides are shuffled afresh, which lets adaptive execution split further whatever is still too large.
     """
-    salts = F.lit(SALTS)
-    left = rows.withColumn(_SALT, _one_salt(spread_by, salts))
-    return left.join(lookup.withColumn(_SALT, _every_salt(salts)), [*keys, _SALT], how).drop(_SALT)
+    return _spread_join(rows, lookup, keys, spread_by, how, F.lit(SALTS))
 
 
 def hot_key_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that is too long to copy; only the keys that are hot in ``rows`` are salted."""
-    hot = _hot_keys(rows, keys)
-    salts = F.col(_SALT_COUNT)
-    left = _with_salt_count(rows, hot, keys).withColumn(_SALT, _one_salt(spread_by, salts))
-    right = _with_salt_count(lookup, hot, keys).withColumn(_SALT, _every_salt(salts))
-    return left.drop(_SALT_COUNT).join(right.drop(_SALT_COUNT), [*keys, _SALT], how).drop(_SALT)
+    hot = HotKeys.of(rows, keys)
+    return _spread_join(rows, lookup, keys, spread_by, how, hot.salts()) if hot else rows.join(lookup, list(keys), how)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join of two sides that may both repeat a key.
 
-    The matches of a hot key are cut into tiles, each holding one share of its left rows and one share of its
-    right rows, so no task receives either side whole.
+    The matches of a much repeated key are cut into tiles, each holding one share of its left rows and one share
+    of its right rows, so no task receives either side whole.
     """
-    hot = _hot_keys(left.select(*keys).unionByName(right.select(*keys)), keys)
-    salts = F.col(_SALT_COUNT)
-
-    def tiles(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        shares = _with_salt_count(side, hot, keys).withColumn(own, _one_salt([row_id], salts))
-        return shares.withColumn(other, _every_salt(salts)).drop(_SALT_COUNT)
-
-    left_tiles, right_tiles = tiles(left, left_id, _SALT, _OTHER_SALT), tiles(right, right_id, _OTHER_SALT, _SALT)
+    hot = HotKeys.of(left.select(*keys).unionByName(right.select(*keys)), keys, above_rows=ROWS_PER_SALT)
+    if not hot:
+        return left.join(right, list(keys))
+    salts = hot.salts()
+    left_tiles = left.withColumn(_SALT, _one_salt([left_id], salts)).withColumn(_OTHER_SALT, _every_salt(salts))
+    right_tiles = right.withColumn(_OTHER_SALT, _one_salt([right_id], salts)).withColumn(_SALT, _every_salt(salts))
     return left_tiles.join(right_tiles, [*keys, _SALT, _OTHER_SALT]).drop(_SALT, _OTHER_SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the commonest keys and how many salts each gets.
+def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add to every row some aggregates of its group; null is a key like any other.
 
-    There is at most one row per shuffle partition, which bounds the broadcast. A key that is not listed has
-    no more rows than an average partition and is joined whole.
+    Ordinary groups take one window. Hot groups are not shuffled at all: each is aggregated to a single row, and
+    as there are no more of them than shuffle partitions, these rows are broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().where(F.col("count") > ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(partitions)).cast("int")
-    return sizes.orderBy(F.desc("count"), _KEY_HASH).limit(partitions).select(_KEY_HASH, salts.alias(_SALT_COUNT))
-
-
-def _with_salt_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
-    counted = hashed.join(F.broadcast(hot), _KEY_HASH, "left").drop(_KEY_HASH)
-    return counted.withColumn(_SALT_COUNT, F.coalesce(_SALT_COUNT, F.lit(1)))
+    hot = HotKeys.of(rows, keys)
+    windowed = {name: aggregate.over(Window.partitionBy(*keys)) for name, aggregate in aggregates.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    crowded = rows.where(hot.holds()).withColumn(_GROUP, F.struct(*keys))
+    groups = crowded.groupBy(_GROUP).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    ordinary = rows.where(~hot.holds()).withColumns(windowed)
+    return ordinary.unionByName(crowded.join(F.broadcast(groups), _GROUP, "left").drop(_GROUP))
+
+
+def _spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str, salts: Column
+) -> DataFrame:
+    spread = rows.withColumn(_SALT, _one_salt(spread_by, salts))
+    return spread.join(lookup.withColumn(_SALT, _every_salt(salts)), [*keys, _SALT], how).drop(_SALT)
 
 
 def _one_salt(spread_by: Sequence[Column | str], salts: Column) -> Column:

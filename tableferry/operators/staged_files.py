@@ -73,26 +73,26 @@ def upload_bandwidth(operations: DataFrame, listing: DataFrame, catalog: DataFra
     )
 
 
-def dump_file_facts(lines: DataFrame, **line_tests: Column) -> DataFrame:
-    """Per SQL dump: its size, whether it is ``complete``, and how many lines pass each of ``line_tests``.
+def dump_file_facts(lines: DataFrame, **per_line: Column) -> DataFrame:
+    """Per SQL dump: its size, whether it is ``complete``, and the total of each number or condition ``per_line``.
 
     Lines are reduced to a few numbers before repeats are dropped, so their text is never shuffled.
     """
     line, line_no = F.col("line"), F.col("line_no")
-    tests = {"insert_lines": line.startswith(INSERT_KEYWORDS), **line_tests}
+    counts = {"insert_lines": line.startswith(INSERT_KEYWORDS), **per_line}
     facts = lines.select(
         "path",
         "line_no",
         F.octet_length(line).alias("bytes"),
         line.startswith(DUMP_TRAILER).alias("trailer"),
-        *(test.alias(name) for name, test in tests.items()),
+        *(count.cast("int").alias(name) for name, count in counts.items()),
     ).dropDuplicates(["path", "line_no"])
     files = facts.groupBy("path").agg(
         F.count("*").alias("line_count"),
         F.sum("bytes").alias("text_bytes"),
         ((F.min(line_no) == 1) & (F.max(line_no) == F.count("*"))).alias("gapless"),
         F.max_by("trailer", line_no).alias("finished"),
-        *(F.count_if(name).alias(name) for name in tests),
+        *(F.sum(name).alias(name) for name in counts),
     )
     return files.withColumn("complete", F.col("gapless") & F.col("finished"))
 

@@ -14,6 +14,7 @@ from tableferry.operators.ordering import Nearest, with_running
 from tableferry.operators.queues import QUEUES
 from tableferry.operators.skew import hot_key_join
 from tableferry.schemas import DONE_FLAG_OF, FLAGS, NAME_LIMIT, STATUS, STATUS_UPDATES, STATUS_VALUES, TABLE_KEY
+from tableferry.session import checkpointed
 
 # What a failure does to its table's flags. After a fatal one the job ends, so the flags keep showing where
 # it stood; after any other the job goes on, and the table must no longer look busy.
@@ -49,7 +50,7 @@ def unusable_updates(status: DataFrame, updates: DataFrame) -> DataFrame:
     known = status.select(*TABLE_KEY).distinct().withColumn("known", F.lit(True))
     reason = first_label({"invalid_flag": ~is_valid_update(), "unknown_table": F.isnull("known")})
     return (
-        hot_key_join(updates.distinct(), known, TABLE_KEY, ["seq"], "left")
+        hot_key_join(checkpointed(updates.distinct()), known, TABLE_KEY, ["seq"], "left")
         .select(*STATUS_UPDATES.names, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
@@ -61,7 +62,7 @@ def history(status: DataFrame, updates: DataFrame) -> DataFrame:
     calls = updates.where(is_valid_update()).selectExpr("seq", *TABLE_KEY, *set_flags, "row_count").distinct()
     # A status row has no seq, so it sorts first and acts as a call that sets everything.
     steps = with_running(
-        calls.unionByName(status, allowMissingColumns=True),
+        checkpointed(calls).unionByName(status, allowMissingColumns=True),
         TABLE_KEY,
         ["seq"],
         before={f"old_{name}": Nearest(name) for name in ["id", *STATUS_VALUES]},

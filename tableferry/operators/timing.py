@@ -1,6 +1,6 @@
 """Where a migration's time goes: typical durations, waits between stages, overlaps, and how good estimates were.
 
-``operations`` arguments are results of ``pairing.operations``, ``imports`` of ``reports.finished_imports``.
+``operations`` and ``attempts`` arguments come from ``pairing``, ``imports`` from ``reports.finished_imports``.
 """
 
 from __future__ import annotations
@@ -55,6 +55,20 @@ def slow_small_imports(imports: DataFrame, slow_seconds: int = 60) -> DataFrame:
     return salted_join(slow, typical, ["schema_name"], ["table_name"]).where(F.col("row_count") <= F.col("median_rows"))
 
 
+def retry_overhead(attempts: DataFrame) -> DataFrame:
+    """Per database and category with retries, the seconds in finished retries, which first attempts do not show."""
+    retry = F.col("attempt") > 1
+    seconds = F.when(F.col("outcome") == "finished", F.col("seconds_taken")).otherwise(0)
+    totals = attempts.groupBy("schema_name", "category").agg(
+        F.count_if(F.col("attempt") == 2).alias("retried_tables"),
+        F.count_if(retry).alias("retries"),
+        F.max("attempt").alias("most_attempts"),
+        F.sum(F.when(retry, seconds).otherwise(0)).alias("retry_seconds"),
+        F.sum(seconds).alias("all_seconds"),
+    )
+    return totals.where(F.col("retries") > 0)
+
+
 def handoff_waits(operations: DataFrame) -> DataFrame:
     """Per dumped table, the seconds it waited for its upload and for its import, and its whole journey."""
 
@@ -81,7 +95,7 @@ def stage_overlap(operations: DataFrame) -> DataFrame:
         *(F.sum(F.when(F.col("category") == stage, F.col("change"))).alias(f"{stage}_change") for stage in STAGES)
     )
     swept = with_running(
-        changes,
+        checkpointed(changes),
         ["schema_name"],
         ["moment"],
         before={"previous": Nearest("moment"), **{stage: Total(f"{stage}_change") for stage in STAGES}},
@@ -107,7 +121,7 @@ def overlapping_operations(operations: DataFrame, category: str) -> DataFrame:
     Each operation reads the running total at its start, after all starts and ends of that moment, so
     operations are never compared in pairs.
     """
-    spans = operations.where(F.col("category") == category).select(*TABLE_KEY, "start_time", "end_time")
+    spans = checkpointed(operations.where(F.col("category") == category).select(*TABLE_KEY, "start_time", "end_time"))
     edges = _edges(spans, {1: "start_time", -1: "end_time", 0: "start_time"}).withColumn("reads", F.col("change") == 0)
     swept = with_running(edges, ["schema_name"], ["moment", "reads", "table_name"], before={"running": Total("change")})
     itself = (F.col("end_time") > F.col("start_time")).cast("long")
@@ -119,7 +133,7 @@ def eta_backtest(imports: DataFrame) -> DataFrame:
     """Per database, how far the estimates by tables and by rows were off on average, tried after each import."""
     measures = {"tables": F.lit(1), "seconds": F.col("seconds_taken"), "rows": F.col("row_count")}
     timeline = with_running(
-        imports.drop("table_name"),
+        checkpointed(imports.drop("table_name")),
         ["schema_name"],
         ["end_time", "id"],
         before={f"earlier_{name}": Total(value) for name, value in measures.items()},

@@ -1,4 +1,4 @@
-"""Bring an already imported table in line with a source that has changed since."""
+"""Check imported tables against their source, and bring them in line with it."""
 
 from __future__ import annotations
 
@@ -6,18 +6,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tableferry.operators.comparison import apply_changes, change_set
+from tableferry.operators.comparison import apply_changes, change_set, compare_ranges, compare_whole, rows_in_ranges
+from tableferry.operators.profiling import per_table
+from tableferry.session import checkpointed
+from tableferry.sources.databases import Source
 from tableferry.sources.stored import StoredTable
 
 
+def verify(source: Source, target: Source, tables: Sequence[str]) -> DataFrame:
+    """Per table, the rows on both sides and whether they are the ``same``; one scan of each, and no key needed."""
+    compared = {name: compare_whole(source.read(name), target.read(name)) for name in tables}
+    return per_table(compared)
+
+
 def catch_up(source: DataFrame, target: StoredTable, keys: Sequence[str], change_sets: StoredTable) -> DataFrame:
     """Insert, update and delete by primary key until ``target`` equals ``source``; returns the stored change set.
 
     The change set is stored first and the target switches in one step, so a restart finds the same changes
     again or none. A target that needs no change is not rewritten.
     """
-    before = target.read()
-    changes = change_sets.replace(change_set(source, before, keys)).read()
-    if not changes.isEmpty():
-        target.replace(apply_changes(before, changes, keys))
-    return changes
+    return _merge(change_set(source, target.read(), keys), target, keys, change_sets)
+
+
+def repair_ranges(source: DataFrame, target: StoredTable, key: str, width: int, change_sets: StoredTable) -> DataFrame:
+    """Like ``catch_up``, for damage that lies in stretches of an integer key.
+
+    Digests single out the ranges of ``width`` keys that differ, and only the rows of those are compared.
+    """
+    current = target.read()
+    damaged = checkpointed(compare_ranges(source, current, key, width).where("NOT same").select("range_no"))
+    sides = (rows_in_ranges(side, damaged, key, width) for side in (source, current))
+    return _merge(change_set(*sides, [key]), target, [key], change_sets)
+
+
+def _merge(changes: DataFrame, target: StoredTable, keys: Sequence[str], change_sets: StoredTable) -> DataFrame:
+    stored = change_sets.replace(changes).read()
+    if not stored.isEmpty():
+        target.replace(apply_changes(target.read(), stored, keys))
+    return stored

@@ -138,13 +138,13 @@ class Migration:
         self.require_prepared()
         return self._count_all(self._register())
 
-    def dump(self, then: Callable[[Table], None] | None = None) -> Outcome:
-        """Register, count and dump the selected tables, handing each to ``then`` when its dump is finished.
+    def dump(self) -> Outcome:
+        """Register, count and dump the selected tables.
 
         A failure is fatal: the table is marked, no further dump is begun, and ``TableFailed`` is raised.
         """
         self.require_prepared()
-        return self._dump_all(self._register(), then)
+        return self._dump_all(self._register())
 
     def upload(self, poll_seconds: float | None = None) -> Outcome:
         """Copy the finished dumps to the bucket. With ``poll_seconds``, also wait for those still to come."""
@@ -167,9 +167,14 @@ class Migration:
     def requeue(self) -> None:
         """Release this database's interrupted and failed tables; none of its jobs may be running."""
         self.require_prepared()
-        for row in requeue(self.status()).where("requeued").collect():
-            flags = {flag: row[flag] for flag in FLAGS}
-            self._record(row.table_name, "REQUEUE", "NOTE", f"{row.table_name} queued again", **flags)
+        status = requeue(self.status()).withColumn("awaits_upload", UPLOADS.eligible())
+        for row in status.where("requeued OR awaits_upload").collect():
+            if row.requeued:
+                flags = {flag: row[flag] for flag in FLAGS}
+                self._record(row.table_name, "REQUEUE", "NOTE", f"{row.table_name} queued again", **flags)
+            # Its announcement may have been used up, or lost in the stop; one too many does no harm.
+            if row.dumped == "Y" and (dump := self.local_dumps(row.table_name).latest()):
+                self.books.announce(LOCAL, self.database, dump)
 
     def status(self) -> DataFrame:
         """This database's status rows."""
@@ -245,7 +250,8 @@ class Migration:
                 submit(name)
         return sorted(counted)
 
-    def _dump_all(self, names: list[str], then: Callable[[Table], None] | None) -> Outcome:
+    def _dump_all(self, names: list[str], then: Callable[[Table], None] | None = None) -> Outcome:
+        """The dump run; each table is handed to ``then`` as soon as its dump is finished."""
         outcome = Outcome()
 
         def dump(table: Table) -> None:

@@ -24,6 +24,7 @@ GROUPS = (
     "table_checks",
     "status_upkeep",
     "planning",
+    "finishing",
     "dumps",
     "moves",
     "live",

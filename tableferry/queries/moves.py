@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from tableferry.functions.flags import state_text
 from tableferry.operators.profiling import content_totals, per_table
 from tableferry.plans import transfer
+from tableferry.plans.catch_up import verify
 from tableferry.plans.migration import Migration
 from tableferry.schemas import BUCKET, IMPORT_DATA, UPLOAD_DATA
 from tableferry.session import scratch_folder
 from tableferry.sources.databases import ParquetFolder, StoredDatabase
+from tableferry.sources.formats import SQL_GZIP
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import read_table
 
@@ -50,7 +53,7 @@ def contents(tables: Sequence[str], read: Callable[[str], DataFrame]) -> DataFra
     def measure(rows: DataFrame) -> DataFrame:
         return content_totals(rows).withColumn("column_names", F.lit(",".join(rows.columns)))
 
-    return per_table({name: read(name) for name in tables}, measure)
+    return per_table({name: measure(read(name)) for name in tables})
 
 
 def contents_sql(tables: Sequence[str]) -> str:
@@ -121,13 +124,14 @@ def import_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     migration = _dumped_app(spark, data_dir)
     migration.upload()
     stale_users = read_table(spark, data_dir, "site_user_copy")
-    stale_rows = stale_users.count()
-    migration.target.replace("site_user", stale_users, stale_rows)
+    migration.target.replace("site_user", stale_users, stale_users.count())
+    before = contents(migration.target.table_names(), migration.target.read)
     migration.load()
     return (
         account(migration, import_log_rows=F.count_if(F.col("category") == IMPORT_DATA))
         .join(contents(APP_TABLES, migration.target.read), "table_name")
-        .withColumn("replaced_rows", F.when(F.col("table_name") == "site_user", stale_rows).otherwise(0).cast("long"))
+        .join(before.select("table_name", F.col("row_count").alias("replaced_rows")), "table_name", "left")
+        .fillna(0, "replaced_rows")
         .select("table_name", "replaced_rows", "state", "import_log_rows", *CONTENT_TOTALS)
     )
 
@@ -153,6 +157,17 @@ SELECT table_name, 'NYNYNYNYN' AS state, row_count AS status_rows, 8::BIGINT AS
        {CONTENT_TOTALS_SQL} FROM {contents_sql(SHOP_TABLES)}"""
 
 
+def migrate_through_sql_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move database 'app' as compressed INSERT statements, then verify every table against its source by digest."""
+    migration = dataclasses.replace(scratch_migration(spark, data_dir, "app", APP_TABLES), dump_format=SQL_GZIP)
+    migration.migrate()
+    return verify(migration.source, migration.target, APP_TABLES)
+
+
+MIGRATE_THROUGH_SQL_DUMPS_SQL = f"""
+SELECT table_name, row_count AS source_rows, row_count AS target_rows, true AS same FROM {contents_sql(APP_TABLES)}"""
+
+
 def migrate_one_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the ledger, which has no primary key, and load its dump a second time; returns the target's rows."""
     folder, table = scratch_folder(spark, "one-table"), "ledger_entry"

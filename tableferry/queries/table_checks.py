@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import comparison, profiling
-from tableferry.plans.catch_up import catch_up
+from tableferry.plans.catch_up import catch_up, repair_ranges
 from tableferry.session import scratch_folder
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import read_table, read_tables
@@ -24,8 +24,8 @@ _TEXT_COLUMNS = {
 
 def text_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text values that a plain CSV dump or a three-byte character set would damage."""
-    tables = {name: read_table(spark, data_dir, name) for name in _TEXT_COLUMNS}
-    return profiling.per_table(tables, profiling.text_hazards)
+    hazards = {name: profiling.text_hazards(read_table(spark, data_dir, name)) for name in _TEXT_COLUMNS}
+    return profiling.per_table(hazards)
 
 
 TEXT_LOSS_AUDIT_SQL = " UNION ALL ".join(
@@ -84,11 +84,8 @@ WHERE changed_columns IS DISTINCT FROM ''"""
 
 def catch_up_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the source's users into the target's stale copy, and say what happened to each."""
-    source, stale = _both_user_tables(spark, data_dir)
-    folder = scratch_folder(spark, "catch-up")
-    target = StoredTable(spark, f"{folder}/target", "site_user")
-    target.replace(stale)
-    changes = catch_up(source, target, [_USER_KEY], StoredTable(spark, f"{folder}/changes", "site_user"))
+    source, target, change_sets = _stale_target(spark, data_dir)
+    changes = catch_up(source, target, [_USER_KEY], change_sets)
     return comparison.label_changes(target.read(), changes, [_USER_KEY])
 
 
@@ -99,6 +96,15 @@ SELECT * EXCLUDE (kind, changed_columns),
 FROM site_user FULL JOIN ({DIFF_TARGET_ROWS_SQL}) USING (user_id)"""
 
 
+def repair_damaged_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the target's users, comparing rows only in ranges whose digests differ; returns the changes made."""
+    source, target, change_sets = _stale_target(spark, data_dir)
+    return repair_ranges(source, target, _USER_KEY, _USERS_PER_RANGE, change_sets)
+
+
+REPAIR_DAMAGED_RANGES_SQL = f"SELECT * FROM ({CATCH_UP_TARGET_SQL}) WHERE change_kind <> 'kept'"
+
+
 def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whom ledger entries or attachments refer to but whom the target lacks."""
     children = {name: read_table(spark, data_dir, name) for name in ("ledger_entry", "attachment_body")}
@@ -114,3 +120,12 @@ WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM site_user_copy
 
 def _both_user_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "site_user", "site_user_copy")
+
+
+def _stale_target(spark: SparkSession, data_dir: str) -> tuple[DataFrame, StoredTable, StoredTable]:
+    """The source's users, a stored target that starts as their stale copy, and the table for its change sets."""
+    source, stale = _both_user_tables(spark, data_dir)
+    folder = scratch_folder(spark, "catch-up")
+    target = StoredTable(spark, f"{folder}/target", "site_user")
+    target.replace(stale)
+    return source, target, StoredTable(spark, f"{folder}/changes", "site_user")

@@ -28,6 +28,7 @@ class Files:
     def __init__(self, spark: SparkSession) -> None:
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -40,6 +41,19 @@ class Files:
         if not system.mkdirs(location):
             raise OSError(f"Cannot create {path}")
 
+    def fresh_folder(self, prefix: str) -> str:
+        """The path for a new folder, made unique by a random ending."""
+        folder = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that this very object has named in ``fresh_folder``; any other path is left alone."""
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            system, location = self._resolve(folder)
+            system.delete(location, True)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
         return sorted(entry.getPath().getName() for entry in self._entries(folder))
@@ -76,8 +90,7 @@ class Files:
 
     def _entries(self, folder: str) -> list[Any]:
         system, pattern = self._resolve(f"{folder}/[!._]*")
-        entries = system.globStatus(pattern) or []
-        return [entries[index] for index in range(len(entries))]
+        return list(system.globStatus(pattern) or [])
 
     def _resolve(self, path: str) -> tuple[Any, Any]:
         location = self._path_type(path)

@@ -25,7 +25,7 @@ from tableferry.functions.sql_literals import (
 )
 from tableferry.operators.skew import salted_join
 from tableferry.session import checkpointed
-from tableferry.sources.sql_types import sql_type
+from tableferry.sources.sql_definitions import create_statements
 
 # Statements end at about this size, well below the packet limit that servers set by default.
 STATEMENT_BYTES = 1 << 19
@@ -37,7 +37,7 @@ _FILE_HEADER = f"SET NAMES {_CHARSET};"
 
 def write(rows: DataFrame, folder: str, table: str) -> None:
     """Dump without a shuffle. The first file recreates the table; the others can then be replayed in any order."""
-    definition = [_FILE_HEADER, *_definition(table, rows.schema), DUMP_TRAILER]
+    definition = [_FILE_HEADER, *create_statements(table, rows.schema, _CHARSET), DUMP_TRAILER]
     first_file = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(definition)).alias("line"))
     lines = first_file.union(_statements(rows.select(tuple_text(rows.schema).alias("text")), insert_prefix(table)))
     # One file per task, so that each ends with its task's trailer.
@@ -88,12 +88,6 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     return numbered.union(unread.select("path", F.lit(1), F.lit("")))
 
 
-def _definition(table: str, schema: StructType) -> list[str]:
-    columns = ", ".join(f"{backticked(field.name)} {sql_type(field.dataType)}" for field in schema)
-    name = backticked(table)
-    return [f"DROP TABLE IF EXISTS {name};", f"CREATE TABLE {name} ({columns}) DEFAULT CHARSET={_CHARSET};"]
-
-
 def _statements(tuples: DataFrame, prefix: str) -> DataFrame:
     """Join neighbouring tuples into statements and frame each task's lines, which no built-in function can do."""
     header, trailer, statement_bytes = _FILE_HEADER, DUMP_TRAILER, STATEMENT_BYTES

@@ -1,15 +1,14 @@
 """Tables that are replaced or extended all or nothing, on any file system or object store.
 
 Every write goes to a fresh numbered folder and counts only once a marker, which also holds the schema, has been
-put beside its files. Nothing is renamed or deleted: a job that stops leaves the earlier table whole, and a table
-can be computed from its own earlier version. Folders before the last whole version may be expired at any time.
+put beside its files. Nothing is written over: a job that stops leaves the earlier table whole, and a table can be
+computed from its own earlier version. Folders before the last whole version are no longer read.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import re
-import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -98,20 +97,31 @@ class StoredTable:
         """The place for a replacement that the caller fills, checks and then commits."""
         return self._new_version(_WHOLE, schema, file_format)
 
+    def expire(self, keep: int) -> None:
+        """Remove what this object itself wrote before the last ``keep`` whole versions; earlier runs' folders stay."""
+        for match in reversed(self._names()):
+            if keep == 0:
+                self.files.discard(f"{self.folder}/{match.string}")
+            elif match["kind"] == _WHOLE and self._is_finished(match.string):
+                keep -= 1
+
     def _new_version(self, kind: str, schema: StructType, file_format: str) -> Version:
         number = max((int(match["number"]) for match in self._names()), default=0) + 1
-        return Version(self, f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}", schema, file_format)
+        return Version(self, self.files.fresh_folder(f"{self.folder}/{number:08d}-{kind}"), schema, file_format)
 
     def _names(self) -> list[re.Match[str]]:
         return [match for match in map(_VERSION_NAME.fullmatch, self.files.names_in(self.folder)) if match]
 
     def _finished_names(self) -> Iterator[str]:
         for match in reversed(self._names()):
-            if self.files.exists(f"{self.folder}/{match.string}/{_MARKER}"):
+            if self._is_finished(match.string):
                 yield match.string
                 if match["kind"] == _WHOLE:
                     return
 
+    def _is_finished(self, name: str) -> bool:
+        return self.files.exists(f"{self.folder}/{name}/{_MARKER}")
+
     def _open(self, name: str) -> Version:
         folder = f"{self.folder}/{name}"
         marker = self.files.read_record(f"{folder}/{_MARKER}")

@@ -14,23 +14,23 @@ from pyspark.sql import functions as F
 from tableferry.functions.times import epoch_micros, plus_seconds
 from tableferry.operators import pairing, reports
 from tableferry.schemas import END, IMPORT_DATA, OPERATION_KEY, START
-from tableferry.session import checkpointed
 from tableferry.sources.stored import StoredTable
 from tableferry.streaming.runner import each_batch, run
-from tableferry.streaming.sinks import DayArchive, append_once, last_note
+from tableferry.streaming.sinks import AppendedTable, DayArchive, around, last_note, refresh
 
 SECONDS_PER_DAY = 86_400
 
 _MARK_COLUMNS = ["id", "created", *OPERATION_KEY, "action"]
+_PAIRS = "start_id long, end_id long, schema_name string, table_name string, category string, seconds_taken long"
 
 
 def archive_log(log: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """File the log under ``<folder>/archive/log_date=<day>``, keeping one of the rows that differ only in id."""
     content = [name for name in log.columns if name != "id"]
-    archive = DayArchive(log.sparkSession, f"{folder}/archive", log.schema, "created", content, day="log_date")
+    archive = DayArchive(log.sparkSession, f"{folder}/archive", log.schema, "created", day="log_date")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        archive.append(archive.unseen(batch, archive.read(archive.days_of(batch))))
+        archive.add_new(batch.groupBy(*content).agg(F.min("id").alias("id")), content, archive.days_of(batch))
 
     run(each_batch(log, f"{folder}/checkpoint", ingest), every=every)
     return archive.read()
@@ -41,8 +41,8 @@ def pair_operations(
 ) -> DataFrame:
     """Append each pair of a START and an END at most ``within_seconds`` later, once its second row has arrived."""
     marks = pairing.table_marks(log).select(*_MARK_COLUMNS)
-    archive = DayArchive(log.sparkSession, f"{folder}/marks", marks.schema, "created", _MARK_COLUMNS)
-    pairs = StoredTable(log.sparkSession, folder, "pairs")
+    archive = DayArchive(log.sparkSession, f"{folder}/marks", marks.schema, "created")
+    pairs = AppendedTable(log.sparkSession, f"{folder}/pairs", _PAIRS)
     reach = math.ceil(within_seconds / SECONDS_PER_DAY)
 
     def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -50,14 +50,12 @@ def pair_operations(
         return by_new_starts.unionByName(pairing.pairs_between(earlier, arrived, within_seconds))
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        earlier = archive.read(archive.days_of(batch, before=reach, after=reach)).select(*_MARK_COLUMNS)
-        arrived = checkpointed(archive.unseen(batch, earlier))
+        days = archive.days_of(batch)
+        earlier = archive.read(around(days, before=reach, after=reach)).select(*_MARK_COLUMNS)
         # Pairs first: rows enter the archive only when their pairs are safe.
-        append_once(pairs, new_pairs(arrived, earlier), batch_id)
-        archive.append(arrived)
+        pairs.append(new_pairs(batch, earlier), batch_id)
+        archive.add_new(batch, ["id"], days)
 
-    nothing = archive.read([])
-    pairs.create(pairing.pairs_between(nothing, nothing).schema)
     run(each_batch(marks, f"{folder}/checkpoint", pair), every=every)
     return pairs.read()
 
@@ -68,7 +66,7 @@ def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, ev
     An alert is withdrawn if an END that was in time arrives late.
     """
     rows = log.select(*_MARK_COLUMNS)
-    ends = DayArchive(log.sparkSession, f"{folder}/ends", rows.schema, "created", _MARK_COLUMNS)
+    ends = DayArchive(log.sparkSession, f"{folder}/ends", rows.schema, "created")
     waiting = StoredTable(log.sparkSession, folder, "waiting")
     alerts = StoredTable(log.sparkSession, folder, "alerts")
     reach = math.ceil(patience_seconds / SECONDS_PER_DAY)
@@ -86,12 +84,13 @@ def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, ev
         if clock is None:
             return
         marks = pairing.table_marks(batch)
-        earlier_ends = ends.read(ends.days_of(marks, after=reach)).select(*_MARK_COLUMNS)
+        earlier_ends = ends.read(around(ends.days_of(marks), before=0, after=reach)).select(*_MARK_COLUMNS)
         new_ends = marks.where(F.col("action") == END)
         starts = waiting.read().unionByName(marks.where(F.col("action") == START))
         unanswered = pairing.unanswered_starts(starts, earlier_ends.unionByName(new_ends), patience_seconds)
-        alerts.replace(overdue(waiting.replace(unanswered.distinct(), clock=clock).read(), clock))
-        ends.append(ends.unseen(new_ends, earlier_ends))
+        refresh(alerts, overdue(refresh(waiting, unanswered.distinct(), clock=clock), clock))
+        # A repeated batch files its ENDs twice, which answers no START differently.
+        ends.append(new_ends)
 
     waiting.create(rows.schema)
     alerts.create(overdue(rows, 0).schema)
@@ -112,8 +111,8 @@ def estimate_remaining(log: DataFrame, status: DataFrame, folder: str, every: st
         return reports.eta_from_log(reports.finished_imports(pairing.operations(kept), status), status)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        kept = decisive.replace(pairing.decisive_marks(decisive.read().unionByName(batch)))
-        estimates.replace(estimate(kept.read()))
+        kept = refresh(decisive, pairing.decisive_marks(decisive.read().unionByName(batch)))
+        refresh(estimates, estimate(kept))
 
     decisive.create(marks.schema)
     estimates.create(estimate(decisive.read()).schema)

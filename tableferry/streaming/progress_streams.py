@@ -16,7 +16,7 @@ from tableferry.schemas import TABLE_KEY
 from tableferry.session import checkpointed
 from tableferry.sources.stored import StoredTable
 from tableferry.streaming.runner import each_batch, run
-from tableferry.streaming.sinks import DayArchive, UpsertedTable
+from tableferry.streaming.sinks import DayArchive, UpsertedTable, is_fragmented, refresh
 
 
 def track_status(updates: DataFrame, status: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -48,6 +48,8 @@ def queue_imports(listing: DataFrame, status: DataFrame, folder: str, every: str
 
     def enqueue(batch: DataFrame, batch_id: int) -> None:
         queue.append(ready_for_import(status, batch).join(queue.read(), TABLE_KEY, "left_anti"))
+        if is_fragmented(queue):
+            refresh(queue, queue.read())
 
     queue.create(ready_for_import(status, listing).schema)
     run(each_batch(listing, f"{folder}/checkpoint", enqueue), every=every)
@@ -58,12 +60,12 @@ def total_by_hour(exits: DataFrame, status: DataFrame, folder: str, every: str |
     """Keep the hourly totals of dump, upload and import commands; a batch revises only the days it touches."""
     spark = status.sparkSession
     moves = exits.where(F.col("command").isin(*MOVING_COMMANDS)).drop("error_text")
-    archive = DayArchive(spark, f"{folder}/exits", moves.schema, "finished", moves.columns)
+    archive = DayArchive(spark, f"{folder}/exits", moves.schema, "finished")
     totals = UpsertedTable(StoredTable(spark, folder, "totals"), ["hour_start", "command"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         days = archive.days_of(batch)
-        archive.append(archive.unseen(batch, archive.read(days)))
+        archive.add_new(batch.distinct(), ["exit_id"], days)
         totals.upsert(hourly_throughput(archive.read(days), status))
 
     totals.start_with(hourly_throughput(archive.read([]), status))

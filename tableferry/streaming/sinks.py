@@ -14,8 +14,11 @@ from tableferry.sources.files import Files
 from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 
-# After this many batches of changes, an upserted table is rewritten as one.
-REVISIONS_PER_REWRITE = 50
+# A table that has grown to this many folders is rewritten as one.
+FOLDERS_PER_REWRITE = 50
+
+# Replaced versions stay for so many batches, so that readers who have begun on one can finish.
+VERSIONS_KEPT = 10
 
 _REVISION = "_revision"
 
@@ -26,10 +29,40 @@ def last_note(table: StoredTable, name: str, default: int | None = None) -> int
     return default if latest is None else latest.notes.get(name, default)
 
 
-def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    """Append a batch's rows unless an earlier attempt at that batch has done so."""
-    if last_note(table, "batch_id") != batch_id:
-        table.append(rows, batch_id=batch_id)
+def refresh(table: StoredTable, rows: DataFrame, **notes: int) -> DataFrame:
+    """Replace a table that changes with every batch, without piling up old versions, and read it back."""
+    version = table.replace(rows, **notes)
+    table.expire(keep=VERSIONS_KEPT)
+    return version.read()
+
+
+def is_fragmented(table: StoredTable) -> bool:
+    """Whether so many batches have been appended that it is time to ``refresh`` the table with its own rows."""
+    return len(table.versions()) >= FOLDERS_PER_REWRITE
+
+
+def around(days: Iterable[date], before: int, after: int) -> set[date]:
+    """The given days, with so many days before and after each."""
+    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
+
+
+class AppendedTable:
+    """A table to which each batch adds its rows once, in a folder of its own."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
+        self._spark, self._folder, self._schema = spark, folder, schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, unless an earlier attempt at that batch has done so."""
+        part = StoredTable(self._spark, self._folder, f"batch-{batch_id:08d}")
+        if not part.exists():
+            part.replace(rows)
+
+    def read(self) -> DataFrame:
+        """The rows of all stored batches."""
+        names = Files(self._spark).names_in(self._folder)
+        versions = (StoredTable(self._spark, self._folder, name).latest() for name in names)
+        return self._spark.read.schema(self._schema).parquet(*(version.folder for version in versions if version))
 
 
 class UpsertedTable:
@@ -43,8 +76,8 @@ class UpsertedTable:
         """Insert or replace rows, of which there may be one per key."""
         revision = last_note(self._table, "revision", 0) + 1
         self._table.append(rows.withColumn(_REVISION, F.lit(revision)), revision=revision)
-        if revision % REVISIONS_PER_REWRITE == 0:
-            self._table.replace(self.read().withColumn(_REVISION, F.lit(revision)), revision=revision)
+        if is_fragmented(self._table):
+            refresh(self._table, self.read().withColumn(_REVISION, F.lit(revision)), revision=revision)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
@@ -59,24 +92,21 @@ class UpsertedTable:
 
 
 class DayArchive:
-    """Distinct records in one folder per day, for streams in which a row may arrive any time late.
+    """Records in one folder per day, for streams in which a row may arrive any time late.
 
     Without a bound on lateness no watermark could ever clear a state store. This archive takes its place: a
     batch reads only the folders of the days it concerns, however long the stream has been running.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, time: str, identity: Sequence[str], day: str = "day"
-    ) -> None:
-        """Records are filed under the date of column ``time``, and are the same if equal in ``identity``."""
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str, day: str = "day") -> None:
+        """Records are filed under the date of column ``time``, in folders called ``<day>=<date>``."""
         self._spark, self._folder, self._files = spark, folder, Files(spark)
         self._schema = StructType([*schema, StructField(day, DateType())])
-        self._time, self._identity, self._day = time, list(identity), day
+        self._time, self._day = time, day
 
-    def days_of(self, rows: DataFrame, before: int = 0, after: int = 0) -> set[date]:
-        """The days on which ``rows`` lie, with so many days ``before`` and ``after`` each."""
-        days = rows.select(F.col(self._time).cast("date")).distinct().collect()
-        return {day + timedelta(days=shift) for (day,) in days for shift in range(-before, after + 1)}
+    def days_of(self, rows: DataFrame) -> set[date]:
+        """The days on which ``rows`` lie."""
+        return {day for (day,) in rows.select(F.col(self._time).cast("date")).distinct().collect()}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The records of the given days or of all, with their day."""
@@ -88,17 +118,19 @@ class DayArchive:
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
         return reader.parquet(*(f"{self._folder}/{name}" for name in names))
 
-    def unseen(self, rows: DataFrame, archived: DataFrame) -> DataFrame:
-        """One row for each record among ``rows`` that is not among ``archived``."""
-        others = [name for name in rows.columns if name not in self._identity]
-        distinct = rows.groupBy(*self._identity).agg(*(F.min(name).alias(name) for name in others)) if others else rows.distinct()
-        known = archived.select(F.struct(*self._identity).alias("_known"))
-        return distinct.join(known, F.struct(*self._identity) == F.col("_known"), "left_anti").select(*rows.columns)
+    def add_new(self, rows: DataFrame, identity: Sequence[str], days: Iterable[date]) -> None:
+        """File those of ``rows`` that equal no record of their ``days`` in ``identity``, nulls being equal.
+
+        Repeated after a stop halfway, this files just the rest.
+        """
+        record = F.struct(*identity)
+        known = self.read(days).select(record.alias("_known"))
+        self.append(rows.join(known, record == F.col("_known"), "left_anti"))
 
-    def append(self, unseen: DataFrame) -> None:
-        """File records that ``unseen`` has let through. After a stop halfway, it lets through just the rest."""
+    def append(self, rows: DataFrame) -> None:
+        """File all of ``rows``."""
         # Rebalancing gives a quiet day one file and a busy day many. The attempt number keeps this write from
         # adopting the unfinished files that a stopped one left behind.
-        by_day = unseen.withColumn(self._day, F.col(self._time).cast("date")).hint("rebalance", self._day)
+        by_day = rows.withColumn(self._day, F.col(self._time).cast("date")).hint("rebalance", self._day)
         writer = by_day.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self._folder, mode="append", partitionBy=self._day)

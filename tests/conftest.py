@@ -7,6 +7,7 @@ import pytest
 
 from tableferry.session import get_session
 from tests.awkward import write_awkward_tables
+from tests.support import planned_as_large
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def spread_out(spark):
-    """Plan small data like large data: no automatic broadcasts, and every shuffle keeps all its partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with planned_as_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,18 +1,35 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql.types import StructType
 
+from tableferry.operators import skew
 from tableferry.schemas import FLAGS, LOG, STATUS
 from tableferry.sources.local_rows import local_rows
 
 MORNING = datetime(2025, 3, 9, 1, 59)
 
 
+@contextmanager
+def planned_as_large(spark):
+    """Plan small data like large data: no automatic broadcasts, no merged partitions, and small groups can be hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.multiple(skew, SMALL_GROUP=0, ROWS_PER_SALT=20, ROWS_PER_PROBE=1):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def frame(spark, rows, schema):
     return local_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 

@@ -4,10 +4,11 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tableferry.operators.ordering import Nearest, Total, medians, with_position, with_running
-from tableferry.operators.skew import hot_key_join, salted_join, tiled_join
+from tableferry.operators.skew import hot_key_join, salted_join, tiled_join, with_group_values
 from tests.support import frame, in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -18,7 +19,7 @@ SCHEMA = "key string, id long, value long"
 @pytest.fixture(scope="module")
 def records():
     rng = random.Random(3)
-    keys = rng.choices(["hot", None, "a", "z"], [30, 12, 1, 1], k=6000) + ["single"]
+    keys = rng.choices(["hot", None, "a", "z"], [30, 20, 1, 1], k=6000) + ["single"]
     # Values are so sparse in the middle that whole slices have none.
     return [(key, n, rng.randint(-5, 5) if n < 200 or n > 5900 else None) for n, key in enumerate(keys)]
 
@@ -53,6 +54,17 @@ def test_positions_without_keys_have_no_gaps(spark, records):
     assert rows_of(numbered) == in_order((*row, row[1] + 1) for row in records)
 
 
+def test_group_values_equal_a_window(spark, records):
+    rows = frame(spark, records, SCHEMA)
+    expected = rows.withColumn("least", F.min("id").over(Window.partitionBy("key")))
+    assert rows_of(with_group_values(rows, ["key"], least=F.min("id"))) == rows_of(expected)
+
+
+def test_a_hot_group_is_numbered_by_several_tasks(spark):
+    rows = frame(spark, [("hot", n, None) for n in range(8000)], SCHEMA)
+    assert largest_partition_share(with_position(rows, ["key"], ["id"], "position").where("position > 0")) < 0.8
+
+
 def test_medians_are_exact(spark, records):
     def median(key, index):
         return float(statistics.median(row[index] for row in records if row[0] == key and row[index] is not None))

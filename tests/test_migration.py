@@ -69,11 +69,6 @@ def assert_complete(migration):
         assert_identical(migration.target.read(name), migration.source.read(name))
 
 
-@pytest.mark.parametrize("name", ["count_source_rows", "migrate_database"])
-def test_shop_queries(spark, sample_dir, name):
-    assert_matches_sql(getattr(moves, name)(spark, sample_dir), sample_dir, getattr(moves, f"{name.upper()}_SQL"))
-
-
 def test_uploading_twice_copies_once(spark, sample_dir):
     result = moves.upload_dumps(spark, sample_dir).where("stored_bytes > 0").drop("stored_bytes")
     sql = f"""SELECT table_name, 'NYNYNYNNN' AS state, 2::BIGINT AS upload_log_rows, row_count AS manifest_rows,

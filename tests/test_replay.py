@@ -161,11 +161,13 @@ def test_replay_of_dump_files_with_different_definitions(spark, tmp_path, quaran
         return gzip.compress("\n".join(head + tail).encode())
 
     price = ["`id` bigint(20) unsigned NOT NULL", "`a ``b` decimal(6,2)", "`kind` enum('x','y,z')", "`on` date"]
+    one_line = "CREATE TABLE `tag` (`id` int COMMENT ', `no` int',`kind` set('x',')'), KEY `k` (`id`, `kind` DESC));"
     many = ",".join(f"({n * 7919})" for n in range(30_000))
     files = {
         "a+b c/price.sql.gz": dump("price", price, "(18446744073709551615,-0.50,'y,z','2024-02-29')"),
         "old/tag.sql.gz": dump("tag", ["`id` int"], "(1),(2)"),
         "new/tag.sql.gz": dump("tag", ["`id` int", "`at` datetime(3)"], "(3,'2025-01-01 00:00:00.125')"),
+        "flat/tag.sql.gz": gzip.compress(f"{one_line}\nINSERT INTO `tag` VALUES (4,'x');\n{DONE}".encode()),
         "cut/tag.sql.gz": dump("tag", ["`id` int"], many)[:-5000],
         "junk/tag.sql.gz": b"not compressed at all",
         "wide/tag.sql.gz": dump("tag", ["`id` tinyint"], "(128)"),
@@ -178,11 +180,12 @@ def test_replay_of_dump_files_with_different_definitions(spark, tmp_path, quaran
 
     result = replay_dumps(read_lines(spark, str(tmp_path / "dumps")), str(tmp_path), quarantine).collect()
 
-    outcomes = [1, 2, 1, "cut_off", "cut_off", "damaged_statement", "unsupported_definition", "no_single_definition"]
+    outcomes = [1, 2, 1, 1, "cut_off", "cut_off", "damaged_statement", "unsupported_definition", "no_single_definition"]
     assert {row.path: row.reason or row.loaded_rows for row in result} == dict(zip(files, outcomes, strict=True))
     assert quarantine.read().count() == 5
     prices, tags = (PooledTable(spark, str(tmp_path), name).read() for name in ("price", "tag"))
     assert rows_of(prices.select("id", "`a ``b`", "kind", "on")) == [
         (Decimal(2**64 - 1), Decimal("-0.50"), "y,z", date(2024, 2, 29))
     ]
-    assert rows_of(tags.select("id", "at")) == [(1, None), (2, None), (3, datetime(2025, 1, 1, 0, 0, 0, 125_000))]
+    times = dict(tags.select("id", "at").collect())
+    assert times == {1: None, 2: None, 3: datetime(2025, 1, 1, 0, 0, 0, 125_000), 4: None}

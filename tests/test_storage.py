@@ -131,3 +131,12 @@ def test_upload(spark, tmp_path, monkeypatch, byte_for_byte):
     assert_identical(copy.read(), dump.read())
     assert copy.notes == {"rows": 100, "bytes": sum(map(len, files(copy).values()))}
     assert (files(copy) == files(dump)) == byte_for_byte
+
+
+def test_expiry_spares_recent_versions_and_those_of_other_runs(spark, tmp_path):
+    earlier = StoredTable(spark, str(tmp_path), "t").replace(spark.range(1))
+    table = StoredTable(spark, str(tmp_path), "t")
+    own = [write(spark.range(2)) for write in (table.replace, table.append, table.replace, table.append)]
+    table.expire(keep=1)
+    assert [Path(version.folder).exists() for version in (earlier, *own)] == [True, False, False, True, True]
+    assert table.read().count() == 4

@@ -70,26 +70,26 @@ def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_end(spark, tmp_path
 
 
 def test_the_archive_reads_only_the_days_asked_for(spark, tmp_path):
-    archive = sinks.DayArchive(spark, str(tmp_path), LOG, "created", ["id"])
+    archive = sinks.DayArchive(spark, str(tmp_path), LOG, "created")
     archive.append(log_of(spark, [(day * 86_400, "t", "DUMP_DATA", "END") for day in range(4)]))
     files = archive.read([date(2025, 3, 10), date(2030, 1, 1)]).inputFiles()
     assert [Path(path).parent.name for path in files] == ["day=2025-03-10"]
 
 
 def test_the_archive_ignores_what_a_stopped_write_left_behind(spark, tmp_path):
-    archive = sinks.DayArchive(spark, str(tmp_path), LOG, "created", ["id"])
+    archive = sinks.DayArchive(spark, str(tmp_path), LOG, "created")
     log = log_of(spark, [(0, "t", "DUMP_DATA", "START"), (1, "t", "DUMP_DATA", "END")])
     archive.append(log.where("id = 1"))
     shutil.copytree(tmp_path / "day=2025-03-09", tmp_path / "_temporary/0/task_0/day=2025-03-10")
-    archive.append(archive.unseen(log, archive.read()))
+    archive.add_new(log, ["id"], archive.days_of(log))
     assert rows_of(archive.read().select("id")) == [(1,), (2,)]
 
 
 def test_upserts_survive_being_rewritten_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "REVISIONS_PER_REWRITE", 2)
+    monkeypatch.setattr(sinks, "FOLDERS_PER_REWRITE", 3)
     stored = StoredTable(spark, str(tmp_path), "t")
     table = sinks.UpsertedTable(stored, ["key"])
-    for rows in ([(1, "a"), (2, "a"), (3, "a")], [(1, "b"), (2, "b")], [(1, None)]):
+    for rows in ([(1, "a"), (2, "a"), (3, "a")], [(1, "b")], [(2, "b")], [(1, None)]):
         table.upsert(frame(spark, rows, "key int, value string"))
     assert rows_of(table.read()) == [(1, None), (2, "b"), (3, "a")]
     assert len(stored.versions()) == 2
