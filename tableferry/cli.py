@@ -19,7 +19,14 @@ from tableferry.plans.replay import replay_dumps
 from tableferry.plans.reporting import publish_reports, register_views
 from tableferry.queries import named_queries
 from tableferry.session import get_session
-from tableferry.sources.databases import CatalogDatabase, ParquetFolder, Source, StoredDatabase, Target
+from tableferry.sources.databases import (
+    CatalogDatabase,
+    ParquetFolder,
+    PublishedDatabase,
+    Source,
+    StoredDatabase,
+    Target,
+)
 from tableferry.sources.files import folder_name
 from tableferry.sources.formats import FORMATS, PARQUET_GZIP
 from tableferry.sources.jdbc import JdbcDatabase
@@ -95,6 +102,7 @@ def _add_job_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("database")
     parser.add_argument("--source", required=True, help="JDBC address, folder of <table>.parquet files, or 'catalog'")
     parser.add_argument("--target", required=True, help="JDBC address, or folder that gets one folder per database")
+    parser.add_argument("--publish-as", metavar="NAME", help="also show a folder target as this catalog database")
     parser.add_argument("--work", required=True, help="shared folder for dumps and bookkeeping")
     parser.add_argument("--bucket", required=True, help="folder to which dumps are uploaded")
     parser.add_argument("--selector", choices=SELECTORS, default="full", help="which tables to move")
@@ -142,7 +150,8 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 def _target(spark: SparkSession, options: argparse.Namespace) -> Target:
     if options.target.startswith("jdbc:"):
         return _database(spark, options.target, "TARGET", options)
-    return StoredDatabase(spark, f"{options.target}/{folder_name(options.database)}")
+    folder = f"{options.target}/{folder_name(options.database)}"
+    return PublishedDatabase(spark, folder, options.publish_as) if options.publish_as else StoredDatabase(spark, folder)
 
 
 def _database(spark: SparkSession, url: str, side: str, options: argparse.Namespace) -> JdbcDatabase:

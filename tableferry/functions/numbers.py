@@ -23,7 +23,7 @@ def floor_quotient(dividend: Column | str, divisor: int) -> Column:
 def scaled_ratio(numerator: Column | str, denominator: Column | str, decimals: int) -> Column:
     """The ratio of two integers in units of ``10 ** -decimals``, half away from zero; null for a zero divisor.
 
-    Spark's own division already cuts digits, so rounding its result would round twice.
+    Spark's own division already cuts digits, and rounding what is left could tip a half the wrong way.
     """
     top = as_column(numerator).cast(_WIDE_INTEGER)
     bottom = F.nullif(as_column(denominator), F.lit(0)).cast(_WIDE_INTEGER)

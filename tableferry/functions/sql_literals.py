@@ -106,7 +106,7 @@ def _literal(value: Column, kind: DataType) -> Column:
     if isinstance(kind, BinaryType):
         return F.when(F.length(value) == 0, "''").otherwise(F.concat(F.lit("0x"), encode(value, kind)))
     if needs_encoding(kind):
-        return _in_quotes(encode(value, kind, quotes="'\""))
+        return _in_quotes(encode(value, kind, also="'\""))
     if isinstance(kind, TimestampType):
         return _in_quotes(micros_text(from_epoch_micros(F.unix_micros(value))))
     if isinstance(kind, TimestampNTZType):

@@ -9,11 +9,12 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 # Control characters and the letter that follows the backslash in their MySQL escape.
 CONTROL_ESCAPES = {"\n": "n", "\r": "r", "\t": "t", "\x00": "0", "\x1a": "Z"}
 
-# Spark's defaults would cut times in JSON to milliseconds.
+# Spark's defaults would cut times in JSON to milliseconds and refuse very long texts.
 JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
+    "maxStringLen": str(2**31 - 1),
     "mode": "FAILFAST",
 }
 
@@ -21,9 +22,9 @@ NESTED_TYPES = (ArrayType, MapType, StructType)
 _BACKSLASH = "\\"
 
 
-def escape(text: Column, quotes: str = "") -> Column:
-    """Put a text on one line by backslash escapes, also before each character in ``quotes``. Tabs stay."""
-    letters = {character: character for character in _BACKSLASH + quotes} | CONTROL_ESCAPES
+def escape(text: Column, also: str = "") -> Column:
+    """Put a text on one line by backslash escapes, put before each character in ``also`` too. Tabs stay."""
+    letters = {character: character for character in _BACKSLASH + also} | CONTROL_ESCAPES
     for character, letter in letters.items():
         if character != "\t":
             text = F.replace(text, F.lit(character), F.lit(_BACKSLASH + letter))
@@ -48,11 +49,11 @@ def needs_encoding(kind: DataType) -> bool:
     return isinstance(kind, (StringType, BinaryType, *NESTED_TYPES))
 
 
-def encode(value: Column, kind: DataType, quotes: str = "") -> Column:
+def encode(value: Column, kind: DataType, also: str = "") -> Column:
     """One line of text for a string (escaped), a binary value (hex) or a nested value (escaped JSON)."""
     if isinstance(kind, BinaryType):
         return F.hex(value)
-    return escape(F.to_json(value, JSON_OPTIONS) if isinstance(kind, NESTED_TYPES) else value, quotes)
+    return escape(F.to_json(value, JSON_OPTIONS) if isinstance(kind, NESTED_TYPES) else value, also)
 
 
 def decode(text: Column, kind: DataType) -> Column:

@@ -26,7 +26,7 @@ _ENDLESS = 2**31 - 1
 
 @dataclass(frozen=True)
 class _Search:
-    """How distances are chosen within a group and within a row, and which column tells that a pass achieved something."""
+    """How distances are chosen within a group and within a row, and the column that shows a pass was of use."""
 
     of_group: Callable[[Column | str], Column]
     of_row: Callable[..., Column]

@@ -7,6 +7,8 @@ give the outcome away. Every status row is either trained on or scored.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -86,22 +88,24 @@ def _features(status: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _fit_curve(training: DataFrame, pool_label: Column, family: str) -> Column:
-    """Fit a piecewise linear curve to a label aggregated per pool; returns it as an expression on the link scale."""
-    size = F.col("size")
-    terms = [F.col("is_view"), size, *(F.greatest(size - bend, F.lit(0.0)) for bend in _BENDS)]
+    """Fit a piecewise linear curve to a label aggregated per pool; returns it as an expression on the link scale.
+
+    The curve is flat beyond the largest table trained on, and throughout if there are too few pools to carry it.
+    """
     pools = checkpointed(
-        training.groupBy("is_view", F.round(size, _POOL_DECIMALS).alias("size"))
-        .agg(pool_label.alias("label"), F.count("*").cast("double").alias("weight"))
-        .select("label", "weight", F.array(*terms).alias("terms"))
+        training.groupBy("is_view", F.round("size", _POOL_DECIMALS).alias("size")).agg(
+            pool_label.alias("label"), F.count("*").cast("double").alias("weight")
+        )
     )
-    # Fewer pools than coefficients cannot carry a curve; it is then flat.
-    pool_count, mean = pools.agg(F.count("*"), F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()
+    pool_count, largest, mean = pools.selectExpr("count(*)", "max(size)", "sum(label * weight) / sum(weight)").first()
     if pool_count == 0:
         return F.lit(0.0)
+    size = F.least("size", F.lit(largest))
+    terms = [F.col("is_view"), size, *(F.greatest(size - bend, F.lit(0.0)) for bend in _BENDS if bend < largest)]
     if pool_count <= len(terms):
-        return F.log(F.lit(mean / (1 - mean))) if family == "binomial" else F.lit(mean)
+        return F.lit(math.log(mean / (1 - mean)) if family == "binomial" else mean)
     regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-4)
-    model = regression.fit(pools.withColumn("features", array_to_vector("terms")))
+    model = regression.fit(pools.withColumn("features", array_to_vector(F.array(*terms))))
     weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients.toArray(), strict=True))
     return sum(weighted, F.lit(model.intercept))
 

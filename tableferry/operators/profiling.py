@@ -104,7 +104,9 @@ def split_points(rows: DataFrame, key: str, parts: int) -> DataFrame:
     in_order = Window.orderBy("split_key")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     candidates = stretches.select(
-        "split_key", F.sum("size").over(in_order).alias("rows_up_to"), F.sum("size").over(everything).alias("total_rows")
+        "split_key",
+        F.sum("size").over(in_order).alias("rows_up_to"),
+        F.sum("size").over(everything).alias("total_rows"),
     ).withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(parts))))
     far_enough = F.col("rows_up_to") / F.col("total_rows") >= F.col("split_no") / parts - 2 / _SKETCH_ACCURACY
     return (

@@ -39,11 +39,12 @@ def rows_time_fit(imports: DataFrame) -> DataFrame:
         return F.min(name) < F.max(name)
 
     correlation = F.try_divide(F.covar_pop(rows, seconds), F.stddev_pop(rows) * F.stddev_pop(seconds))
+    slope = F.when(varies(seconds), F.regr_slope(seconds, rows)).otherwise(0.0)
     return imports.groupBy("schema_name").agg(
         F.count("*").alias("imports"),
         F.when(varies(rows) & varies(seconds), correlation).alias("correlation"),
-        F.when(varies(rows), F.regr_slope(seconds, rows)).alias("seconds_per_row"),
-        F.when(varies(rows), F.regr_intercept(seconds, rows)).alias("fixed_seconds"),
+        F.when(varies(rows), slope).alias("seconds_per_row"),
+        F.when(varies(rows), F.avg(seconds) - slope * F.avg(rows)).alias("fixed_seconds"),
     )
 
 

@@ -6,7 +6,7 @@ A finished dump notes its ``rows`` and ``bytes``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError, require_count
 from tableferry.sources.databases import Source, Target
@@ -14,12 +14,14 @@ from tableferry.sources.file_copy import can_copy, copy_files
 from tableferry.sources.formats import PARQUET_GZIP
 from tableferry.sources.stored import StoredTable, Version
 
+_FEWEST_ROWS_PER_FILE = 100_000
+
 
 def dump_table(
     rows: DataFrame, dumps: StoredTable, file_format: str = PARQUET_GZIP, expected_rows: int | None = None
 ) -> Version:
     """Write a compressed dump that carries its schema, and count what it holds."""
-    dump = dumps.draft(rows.schema, file_format).write(rows)
+    dump = dumps.draft(rows.schema, file_format).write(rows, _rows_per_file(dumps.spark, expected_rows))
     dumped_rows = dump.read().count()
     if expected_rows is not None:
         require_count(f"Rows dumped from {dumps.name}", dumped_rows, expected_rows)
@@ -46,14 +48,16 @@ def finished_dump(dumps: StoredTable) -> Version:
 
 
 def load_dump(dumps: StoredTable, target: Target, expected_rows: int) -> None:
-    """Replace the target's table by its last finished dump."""
-    target.replace(dumps.name, finished_dump(dumps).read(), expected_rows)
+    """Replace the target's table by its last finished dump; the target is not touched if there is none."""
+    dump = finished_dump(dumps)
+    target.replace(dumps.name, dump.read(), expected_rows)
+
 
+def move_table(source: Source, target: Target, dumps: StoredTable, bucket: StoredTable | None = None) -> int:
+    """Take the table named like ``dumps`` from source to target, without bookkeeping; returns its row count.
 
-def move_table(
-    source: Source, target: Target, dumps: StoredTable, bucket: StoredTable | None = None
-) -> int:
-    """Take the table named like ``dumps`` from source to target, without bookkeeping; returns its row count."""
+    Both ends must answer before anything is read. Without a ``bucket`` the dump is loaded from where it lies.
+    """
     if dumps.name not in source.table_names():
         raise MigrationError(f"The source has no table {dumps.name}")
     target.create()
@@ -63,3 +67,8 @@ def move_table(
         upload_dump(dump, bucket)
     load_dump(bucket or dumps, target, source_rows)
     return source_rows
+
+
+def _rows_per_file(spark: SparkSession, rows: int | None) -> int:
+    """A file per core, so that all of them can upload and load even a table that came over few connections."""
+    return max(_FEWEST_ROWS_PER_FILE, rows // spark.sparkContext.defaultParallelism + 1) if rows else 0

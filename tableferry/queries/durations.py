@@ -133,7 +133,7 @@ STAGE_OVERLAP_TIME_SQL = f"""
 WITH moves AS (FROM {OPERATIONS_SQL} WHERE category IN ('DUMP_DATA', 'UPLOAD_DATA', 'IMPORT_DATA')),
 stretches AS (
     SELECT schema_name, moment,
-           coalesce(epoch_us(lead(moment) OVER (PARTITION BY schema_name ORDER BY moment)) - epoch_us(moment), 0) AS span,
+           epoch_us(lead(moment, 1, moment) OVER (PARTITION BY schema_name ORDER BY moment)) - epoch_us(moment) AS span,
            (SELECT count(DISTINCT category) FROM moves m
             WHERE m.schema_name = t.schema_name AND start_time <= moment AND moment < end_time) AS stages
     FROM (SELECT DISTINCT schema_name, unnest([start_time, end_time]) AS moment FROM moves) t)

@@ -14,7 +14,7 @@ from tableferry.session import scratch_folder
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import read_table, read_tables
 
-_NO_BLOB_SQL = "NOT (table_name LIKE 'attachment_body' OR table_name LIKE 'image_body' OR table_name LIKE 'message_body')"
+_NO_BLOB_SQL = " AND ".join(f"table_name NOT LIKE '{kind}_body'" for kind in ("attachment", "image", "message"))
 _NEW_ROW_SQL = f"""
     (SELECT coalesce(max(id), 0) FROM migration_status) + row_number() OVER (ORDER BY schema_name, table_name) AS id,
     schema_name, table_name, {", ".join(f"'N' AS {flag}" for flag in FLAGS)}, 0::BIGINT AS row_count"""
@@ -76,7 +76,8 @@ SEED_STATUS_SQL = f"""
 SELECT *, false AS is_new FROM migration_status
 UNION ALL
 SELECT {_NEW_ROW_SQL}, true FROM {CATALOG_SQL}
-WHERE schema_name NOT IN (SELECT schema_name FROM {CATALOG_SQL} JOIN migration_status USING (schema_name, table_name))"""
+WHERE schema_name NOT IN (
+    SELECT schema_name FROM {CATALOG_SQL} JOIN migration_status USING (schema_name, table_name))"""
 
 
 def reseed_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,8 @@ _STATE_SO_FAR_SQL = " || ".join(
 )
 STATUS_HISTORY_SQL = f"""
 SELECT seq, schema_name, table_name, state, row_count,
-       state <> lag(state, 1, first_state) OVER calls OR row_count <> lag(row_count, 1, first_rows) OVER calls AS changed,
+       state <> lag(state, 1, first_state) OVER calls
+           OR row_count <> lag(row_count, 1, first_rows) OVER calls AS changed,
        lead(seq) OVER calls AS next_seq
 FROM (SELECT id, seq, schema_name, table_name, {_STATE_SO_FAR_SQL} AS state,
              coalesce(last_value(u.row_count IGNORE NULLS) OVER calls, s.row_count) AS row_count,

@@ -76,7 +76,8 @@ def diff_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _CHANGED_COLUMNS_SQL = ", ".join(f"if(s.{name} IS DISTINCT FROM t.{name}, '{name}', NULL)" for name in _USER_VALUES)
 DIFF_TARGET_ROWS_SQL = f"""
-SELECT user_id, CASE WHEN t.user_id IS NULL THEN 'missing' WHEN s.user_id IS NULL THEN 'extra' ELSE 'changed' END AS kind,
+SELECT user_id,
+       CASE WHEN t.user_id IS NULL THEN 'missing' WHEN s.user_id IS NULL THEN 'extra' ELSE 'changed' END AS kind,
        if(kind = 'changed', concat_ws(',', {_CHANGED_COLUMNS_SQL}), NULL) AS changed_columns
 FROM site_user s FULL JOIN site_user_copy t USING (user_id)
 WHERE changed_columns IS DISTINCT FROM ''"""

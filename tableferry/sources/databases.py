@@ -114,3 +114,19 @@ class StoredDatabase(Target):
     @property
     def _marker(self) -> str:
         return f"{self.folder}/_database.json"
+
+
+@dataclass(frozen=True)
+class PublishedDatabase(StoredDatabase):
+    """A folder of stored tables that the catalog's database ``name`` shows as views of their current versions."""
+
+    name: str
+
+    def create(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {backticked(self.name)}")
+        super().create()
+
+    def replace(self, table: str, rows: DataFrame, expected_rows: int) -> None:
+        super().replace(table, rows, expected_rows)
+        view, files = f"{backticked(self.name)}.{backticked(table)}", backticked(self.table(table).latest().folder)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")

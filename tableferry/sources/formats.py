@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tableferry.functions.columns import as_column
 from tableferry.functions.text_values import JSON_OPTIONS, decode, encode, needs_encoding
@@ -14,10 +16,19 @@ from tableferry.sources import sql_dumps
 
 PARQUET, PARQUET_GZIP, JSON_GZIP, CSV_GZIP, SQL_GZIP = "parquet", "parquet.gz", "json.gz", "csv.gz", "sql.gz"
 
+_GZIP = {"compression": "gzip"}
+
+# Page checksums make a load notice bytes that were damaged on their way.
+_PARQUET_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
+
+# Parquet's encodings have done most of the work; harder compression gains a few percent at a third more time.
+_LIGHT_GZIP = {**_GZIP, "zlib.compress.level": "BEST_SPEED"}
+
 # Comma-separated, quoted where needed with inner quotes doubled, null as \N. Backslashes in text are escaped,
 # so no text can pass for that marker, and so are line breaks, so every record is one line.
 _CSV_OPTIONS = {
     **JSON_OPTIONS,
+    **_GZIP,
     "escape": '"',
     "nullValue": r"\N",
     "lineSep": "\n",
@@ -27,63 +38,63 @@ _CSV_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """``write(rows, folder, table)`` fills a new folder and ``read(spark, folders, schema, table)`` reads it."""
-
-    write: Callable[[DataFrame, str, str], None]
-    read: Callable[[SparkSession, Sequence[str], StructType, str], DataFrame]
-
-
-def read_csv_fields(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """The records of a CSV dump with text still escaped and binary values still in hex."""
-    fields = [StructField(f.name, StringType() if needs_encoding(f.dataType) else f.dataType) for f in schema]
-    return spark.read.schema(StructType(fields)).options(**_CSV_OPTIONS).csv(list(folders))
+class FileFormat(Protocol):
+    """How the rows of a table become files, and back."""
 
+    def write(self, rows: DataFrame, folder: str, table: str, rows_per_file: int) -> None:
+        """Fill a new folder, beginning another file after ``rows_per_file`` rows where the format can; 0 for never."""
 
-def _write_parquet(rows: DataFrame, folder: str, table: str) -> None:
-    rows.write.parquet(folder)
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
+        """The rows in such folders; anything unreadable fails the read."""
 
 
-def _write_parquet_gzip(rows: DataFrame, folder: str, table: str) -> None:
-    # Parquet's encodings have done most of the work; harder compression gains a few percent at a third more time.
-    rows.write.option("zlib.compress.level", "BEST_SPEED").parquet(folder, compression="gzip")
+@dataclass(frozen=True)
+class _BuiltIn:
+    source: str
+    options: Mapping[str, str]
 
+    def write(self, rows: DataFrame, folder: str, table: str, rows_per_file: int) -> None:
+        rows.write.options(maxRecordsPerFile=rows_per_file, **self.options).save(folder, self.source)
 
-def _read_parquet(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
-    reader = spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", "true")
-    return reader.parquet(*folders)
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
+        return spark.read.load(list(folders), self.source, schema, **self.options)
 
 
-def _write_json(rows: DataFrame, folder: str, table: str) -> None:
-    rows.write.options(**JSON_OPTIONS).json(folder, compression="gzip")
+class _Csv:
+    def write(self, rows: DataFrame, folder: str, table: str, rows_per_file: int) -> None:
+        # With a single column, an unquoted value of spaces would be skipped as a blank line.
+        options = {**_CSV_OPTIONS, "quoteAll": str(len(rows.columns) == 1)}
+        # Readers drop a byte order mark at the top of a file, unless a backslash stands before it.
+        fields = _recode(rows, rows.schema, partial(encode, also="\ufeff"))
+        _BuiltIn("csv", options).write(fields, folder, table, rows_per_file)
 
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
+        return _recode(read_csv_fields(spark, folders, schema), schema, decode)
 
-def _read_json(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
-    return spark.read.schema(schema).options(**JSON_OPTIONS).json(list(folders))
 
+class _Sql:
+    def write(self, rows: DataFrame, folder: str, table: str, rows_per_file: int) -> None:
+        sql_dumps.write(rows, folder, table)
 
-def _write_csv(rows: DataFrame, folder: str, table: str) -> None:
-    # With a single column, an unquoted value of spaces would be skipped as a blank line.
-    writer = _recode(rows, rows.schema, encode).write.options(**_CSV_OPTIONS, quoteAll=len(rows.columns) == 1)
-    writer.csv(folder, compression="gzip")
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
+        return sql_dumps.typed_rows(sql_dumps.read_tuples(spark, folders, schema, table), schema)
 
 
-def _read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
-    return _recode(read_csv_fields(spark, folders, schema), schema, decode)
+FORMATS: dict[str, FileFormat] = {
+    PARQUET: _BuiltIn("parquet", _PARQUET_OPTIONS),
+    PARQUET_GZIP: _BuiltIn("parquet", _PARQUET_OPTIONS | _LIGHT_GZIP),
+    JSON_GZIP: _BuiltIn("json", JSON_OPTIONS | _GZIP),
+    CSV_GZIP: _Csv(),
+    SQL_GZIP: _Sql(),
+}
 
 
-def _recode(rows: DataFrame, schema: StructType, convert: Callable) -> DataFrame:
-    columns = [(as_column(field.name), field) for field in schema]
-    return rows.select(
-        *((convert(value, f.dataType) if needs_encoding(f.dataType) else value).alias(f.name) for value, f in columns)
-    )
+def read_csv_fields(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The records of a CSV dump with text still escaped and binary values still in hex."""
+    fields = [StructField(field.name, StringType()) if needs_encoding(field.dataType) else field for field in schema]
+    return spark.read.load(list(folders), "csv", StructType(fields), **_CSV_OPTIONS)
 
 
-FORMATS = {
-    PARQUET: FileFormat(_write_parquet, _read_parquet),
-    PARQUET_GZIP: FileFormat(_write_parquet_gzip, _read_parquet),
-    JSON_GZIP: FileFormat(_write_json, _read_json),
-    CSV_GZIP: FileFormat(_write_csv, _read_csv),
-    SQL_GZIP: FileFormat(sql_dumps.write, sql_dumps.read),
-}
+def _recode(rows: DataFrame, schema: StructType, convert: Callable[[Column, DataType], Column]) -> DataFrame:
+    encoded = (field for field in schema if needs_encoding(field.dataType))
+    return rows.withColumns({field.name: convert(as_column(field.name), field.dataType) for field in encoded})

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableferry.functions.columns import backticked
 from tableferry.functions.names import DUMP_SUFFIX
 from tableferry.functions.sql_literals import (
     DUMP_TRAILER,
@@ -44,11 +43,6 @@ def write(rows: DataFrame, folder: str, table: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(folder, compression="gzip", lineSep="\n")
 
 
-def read(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
-    """The rows of a dump made by ``write``."""
-    return typed_rows(read_tuples(spark, folders, schema, table), schema)
-
-
 def read_tuples(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
     """The ``tuple_text`` of every row of a dump made by ``write``; a damaged statement fails the read."""
     line = F.col("value")

@@ -38,9 +38,9 @@ class Version:
         """The rows in this folder."""
         return FORMATS[self.file_format].read(self.table.spark, [self.folder], self.schema, self.table.name)
 
-    def write(self, rows: DataFrame) -> Version:
+    def write(self, rows: DataFrame, rows_per_file: int = 0) -> Version:
         """Fill the folder, without making it part of the table yet."""
-        FORMATS[self.file_format].write(rows, self.folder, self.table.name)
+        FORMATS[self.file_format].write(rows, self.folder, self.table.name, rows_per_file)
         return self
 
     def commit(self, **notes: Any) -> Version:

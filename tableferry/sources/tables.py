@@ -20,10 +20,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read a migration record table as a stream of the files it has and those that are added to it."""
-    reader = spark.readStream.schema(RECORD_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RECORD_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a pattern for a file or a folder, but a plain path only for a folder.
     return reader.parquet(f"{data_dir}/{{{name}{TABLE_SUFFIX}}}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,8 @@ def is_fragmented(table: StoredTable) -> bool:
 
 def around(days: Iterable[date], before: int, after: int) -> set[date]:
     """The given days, with so many days before and after each."""
-    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 class AppendedTable:

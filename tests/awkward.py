@@ -12,16 +12,21 @@ from tableferry.schemas import RECORD_TABLES
 
 TEXTS = [
     *(None, "", " ", "  x ", "NULL", "null", "\\N", "\\", "\\\\n", "ends in \\", "'", '"', '""', '"q"', "#hash"),
-    *('a"b,\nc', "\r", "\r\n", "\t", "\x00", "a\x00b", "\x1a", "﻿bom", " \x85", "\xa0", "é", "é"),
-    *("𠮷🙂", "￿", "'),(1,2,NULL);", "0x00", "-- Dump completed", "x" * 30_000),
+    *('a"b,\nc', "\r", "\r\n", "\t", "\x00", "a\x00b", "\x1a", "\ufeffbom", "\u2028\x85", "\xa0", "é", "e\u0301"),
+    *("𠮷🙂", "\uffff", "'),(1,2,NULL);", "0x00", "-- Dump completed", "x" * 30_000),
 ]
 BYTES = [None, b"", b"\x00", b"\x00\xff", b"NULL", bytes(range(256)) * 40]
 DOUBLES = [None, 0.0, -0.0, 0.1, 5e-324, 1e-300, 1.7976931348623157e308, 2e23, float("inf"), float("nan")]
 
 # Includes times that New York's clocks skipped and showed twice, and days before the Gregorian calendar.
 TIMES = [
-    *(None, datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2024, 11, 3, 1, 30), datetime(1969, 12, 31, 23, 59, 59, 500000)),
-    *(datetime(1, 1, 1), datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59, 59, 999999)),
+    None,
+    datetime(2025, 3, 9, 2, 30, 0, 1),
+    datetime(2024, 11, 3, 1, 30),
+    datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    datetime(1582, 10, 10),
+    datetime.min,
+    datetime.max,
 ]
 DAYS = [None, date(1, 1, 1), date(1582, 10, 10), date(1900, 1, 1), date(9999, 12, 31)]
 

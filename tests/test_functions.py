@@ -79,7 +79,7 @@ def test_time_expressions_ignore_the_session_zone(spark, function, in_python):
 
 def test_escaping_is_reversible_and_leaves_one_line(spark):
     texts = [text for text in TEXTS if text is not None] + ["".join(c) for c in product("\\n\n'0", repeat=4)]
-    escaped = text_values.escape(F.col("text"), quotes="'\"")
+    escaped = text_values.escape(F.col("text"), also="'\"")
     rows = [(text,) for text in texts]
     assert evaluate(spark, rows, "text string", text_values.unescape(escaped)) == texts
     assert not any(set(line) & set("\n\r\0") for line in evaluate(spark, rows, "text string", escaped))

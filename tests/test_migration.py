@@ -17,7 +17,7 @@ from tableferry.plans.migration import Migration
 from tableferry.plans.transfer import finished_dump
 from tableferry.queries import moves
 from tableferry.schemas import LOCAL
-from tableferry.sources.databases import CatalogDatabase, ParquetFolder, StoredDatabase
+from tableferry.sources.databases import CatalogDatabase, ParquetFolder, PublishedDatabase, StoredDatabase
 from tableferry.sources.formats import SQL_GZIP
 from tableferry.streaming.delivery import deliver_dumps
 from tests.support import assert_identical, assert_matches_sql, states
@@ -175,13 +175,14 @@ def test_databases_share_one_bookkeeping(spark, migration, tmp_path):
     spark.sql("CREATE DATABASE other")
     spark.range(4).write.saveAsTable("other.small")
     spark.sql("CREATE VIEW other.odd AS SELECT * FROM other.small WHERE id IN (1, 3)")
-    source, target = CatalogDatabase(spark, "other"), StoredDatabase(spark, str(tmp_path / "other"))
+    source, target = CatalogDatabase(spark, "other"), PublishedDatabase(spark, str(tmp_path / "other"), "moved")
     other = dataclasses.replace(migration, database="other", source=source, target=target, lanes=4)
     with ThreadPoolExecutor() as pool:
         list(pool.map(Migration.migrate, (migration, other)))
 
     assert_complete(migration)
     assert {row.table_name: row.row_count for row in other.status().collect()} == {"small": 4, "odd": 2}
+    assert_identical(spark.table("moved.odd"), spark.table("other.odd"))
     assert migration.books.status().where("imported = 'Y'").select("id").distinct().count() == 5
 
 

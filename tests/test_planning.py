@@ -24,7 +24,11 @@ def catalog_of(spark, links):
 def deep_catalog(spark):
     chain = {f"chain{n}": [f"chain{n - 1}"] for n in range(500)}
     ring = {f"ring{n}": [f"ring{(n + 1) % 37}"] for n in range(37)}
-    others = {"shortcut": ["chain0", "chain499", "shortcut"], "on_ring": ["ring3", "chain5"], "tie": ["ring0", "chain0"]}
+    others = {
+        "shortcut": ["chain0", "chain499", "shortcut"],
+        "on_ring": ["ring3", "chain5"],
+        "tie": ["ring0", "chain0"],
+    }
     return catalog_of(spark, chain | ring | others)
 
 

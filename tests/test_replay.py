@@ -115,13 +115,14 @@ def test_sample_dumps_replay_by_their_own_definition(spark, sample_dir, sample_f
 
 
 def test_unusual_but_sound_statements(spark, target, quarantine):
-    statements = [
-        INSERT + r"(9223372036854775807,-9223372036854775808,'2025-03-09 02:30:00','NULL',''),(NULL,NULL,NULL,NULL,NULL);",
-        INSERT + r"(007,-0,'0000-00-00 00:00:00','\\n\n\r\t\0\Z\'\"\x\%\\',0xaBff),(1,1,'2023-02-29 00:00:00','',0x00);",
-        INSERT + r"(2,2,'0000-01-01 00:00:00','\'),(3,3,NULL,\'\',NULL);',NULL),(3,3,'2024-01-01 23:59:60','\𠮷',NULL);",
-        INSERT + "(4,4,NULL,'" + r"long \' " * 50_000 + "',0x" + "AB" * 100_000 + ");",
-        INSERT + ",".join(["(5,5,NULL,'same',NULL)"] * 20_000) + ";",
+    values = [
+        "(9223372036854775807,-9223372036854775808,'2025-03-09 02:30:00','NULL',''),(NULL,NULL,NULL,NULL,NULL)",
+        r"(007,-0,'0000-00-00 00:00:00','\\n\n\r\t\0\Z\'\"\x\%\\',0xaBff),(1,1,'2023-02-29 00:00:00','',0x00)",
+        r"(2,2,'0000-01-01 00:00:00','\'),(3,3,NULL,\'\',NULL);',NULL),(3,3,'2024-01-01 23:59:60','\𠮷',NULL)",
+        "(4,4,NULL,'" + r"long \' " * 50_000 + "',0x" + "AB" * 100_000 + ")",
+        ",".join(["(5,5,NULL,'same',NULL)"] * 20_000),
     ]
+    statements = [f"{INSERT}{tuples};" for tuples in values]
     import_dumps(lines_of(spark, {"db/a/b": [*statements, " " + INSERT, DONE]}), dumps.MESSAGE_BODY, target, quarantine)
     assert messages(target) == in_order(("db", *row) for line in statements for row in read_statement(line))
 

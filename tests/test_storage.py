@@ -40,7 +40,8 @@ def table(spark, tmp_path):
 
 
 def lines_by_file(version):
-    return [gzip.decompress(path.read_bytes()).decode().split("\n")[:-1] for path in sorted(Path(version.folder).glob("*.gz"))]
+    paths = sorted(Path(version.folder).glob("*.gz"))
+    return [gzip.decompress(path.read_bytes()).decode().split("\n")[:-1] for path in paths]
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -75,6 +76,11 @@ def test_csv_dialect(spark, table):
     assert lines_by_file(table.replace(rows, CSV_GZIP)) == [['\\N,"",\\\\N,"a ""b"", c", x\\n']]
 
 
+def test_a_byte_order_mark_survives_at_the_top_of_a_csv_file(spark, table):
+    rows = frame(spark, [("\ufeffa", "b")], "a string, b string")
+    assert_identical(table.replace(rows, CSV_GZIP).read(), rows)
+
+
 def test_sql_dump_files_are_framed_and_statements_bounded(spark, tmp_path):
     rows = spark.range(3000, numPartitions=2).withColumn("note", F.repeat(F.lit("é"), 300))
     definition, *data = lines_by_file(StoredTable(spark, str(tmp_path), "t").replace(rows, SQL_GZIP))

@@ -1,7 +1,8 @@
 """Streams reach the batch result however their input arrives, across restarts and repeated batches."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
+from inspect import signature
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from tableferry.schemas import LOG
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import stream_table
 from tableferry.streaming import log_streams, progress_streams, sinks
-from tests.support import assert_matches_sql, frame, log_of, rows_of
+from tests.support import MORNING, assert_matches_sql, frame, log_of, rows_of
 
 ARCHIVE_SQL = "SELECT DISTINCT * EXCLUDE (id), created::DATE AS log_date FROM migration_log"
 
@@ -22,9 +23,9 @@ JOBS = {
     "queue": ("dump_files", progress_streams.queue_imports, live.STREAM_IMPORT_QUEUE_SQL),
     "hourly": ("command_exits", progress_streams.total_by_hour, live.STREAM_HOURLY_THROUGHPUT_SQL),
     "eta": ("migration_log", log_streams.estimate_remaining, live.STREAM_ETA_SQL),
-    "pairs": ("migration_log", lambda log, _, to: log_streams.pair_operations(log, to), live.STREAM_PAIRS_SQL),
-    "stalls": ("migration_log", lambda log, _, to: log_streams.alert_on_stalls(log, to), live.STREAM_STALLED_OPERATIONS_SQL),
-    "archive": ("migration_log", lambda log, _, to: log_streams.archive_log(log, to).drop("id"), ARCHIVE_SQL),
+    "pairs": ("migration_log", log_streams.pair_operations, live.STREAM_PAIRS_SQL),
+    "stalls": ("migration_log", log_streams.alert_on_stalls, live.STREAM_STALLED_OPERATIONS_SQL),
+    "archive": ("migration_log", lambda log, folder: log_streams.archive_log(log, folder).drop("id"), ARCHIVE_SQL),
 }
 
 
@@ -46,7 +47,8 @@ def test_shuffled_arrival_with_a_repeated_batch(spark, awkward_dir, tmp_path, na
     def deliver(*parts):
         for part in parts:
             pq.write_table(rows.slice(part * third, third), inbox / f"{part}.parquet")
-        return job(stream_table(spark, str(tmp_path), table, files_per_batch=1), read_status(spark, awkward_dir), folder)
+        fixed = [read_status(spark, awkward_dir)] if "status" in signature(job).parameters else []
+        return job(stream_table(spark, str(tmp_path), table, files_per_batch=1), *fixed, folder)
 
     deliver(0, 1)
     forget_last_commit(folder)
@@ -58,7 +60,7 @@ def test_shuffled_arrival_with_a_repeated_batch(spark, awkward_dir, tmp_path, na
 
 def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_end(spark, tmp_path):
     def arrive(number, at, table, action):
-        row = log_of(spark, [(0, "", "", "")] * (number - 1) + [(at, table, "DUMP_DATA", action)]).where(f"id = {number}")
+        row = frame(spark, [(number, MORNING + timedelta(seconds=at), "db", table, "DUMP_DATA", action, None)], LOG)
         row.write.parquet(str(tmp_path / "migration_log.parquet"), mode="append")
         alerts = log_streams.alert_on_stalls(stream_table(spark, str(tmp_path), "migration_log"), str(tmp_path / "job"))
         return [alert.start_id for alert in alerts.collect()]
