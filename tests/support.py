@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -30,6 +31,13 @@ def planned_as_large(spark):
             spark.conf.unset(name)
 
 
+def side_by_side(request, check):
+    """Run ``check`` for the ``name`` of each selected test that uses this fixture; one small job leaves cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def frame(spark, rows, schema):
     return local_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 

@@ -14,7 +14,7 @@ from tableferry.schemas import LOG
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import stream_table
 from tableferry.streaming import log_streams, progress_streams, sinks
-from tests.support import MORNING, assert_matches_sql, frame, log_of, rows_of
+from tests.support import MORNING, assert_matches_sql, frame, log_of, rows_of, side_by_side
 
 ARCHIVE_SQL = "SELECT DISTINCT * EXCLUDE (id), created::DATE AS log_date FROM migration_log"
 
@@ -37,8 +37,7 @@ def forget_last_commit(folder):
             (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_arrival_with_a_repeated_batch(spark, awkward_dir, tmp_path, name):
+def check_job(spark, awkward_dir, tmp_path, name):
     table, job, sql = JOBS[name]
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
     inbox, folder, third = tmp_path / f"{table}.parquet", str(tmp_path / "job"), len(rows) // 3 + 1
@@ -58,6 +57,16 @@ def test_shuffled_arrival_with_a_repeated_batch(spark, awkward_dir, tmp_path, na
         assert_matches_sql(spark.read.parquet(f"{folder}/quarantine"), awkward_dir, rejected)
 
 
+@pytest.fixture(scope="module")
+def checked_jobs(request, spark, awkward_dir, tmp_path_factory):
+    return side_by_side(request, lambda name: check_job(spark, awkward_dir, tmp_path_factory.mktemp(name), name))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_shuffled_arrival_with_a_repeated_batch(checked_jobs, name):
+    checked_jobs[name].result()
+
+
 def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_end(spark, tmp_path):
     def arrive(number, at, table, action):
         row = frame(spark, [(number, MORNING + timedelta(seconds=at), "db", table, "DUMP_DATA", action, None)], LOG)
