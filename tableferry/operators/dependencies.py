@@ -18,7 +18,7 @@ from tableferry.functions.flags import yes
 from tableferry.operators.catalog import catalog_tables
 from tableferry.operators.skew import hot_key_join
 from tableferry.schemas import TABLE_KEY
-from tableferry.session import checkpointed
+from tableferry.session import checkpointed, written
 
 # Distances around a cycle double in every pass; they are held at a value that no real path reaches.
 _ENDLESS = 2**31 - 1
@@ -90,7 +90,7 @@ def _propagate(links: DataFrame, origins: DataFrame, label: Column, search: _Sea
     )
     passes = [working]
     while True:
-        working = checkpointed(_advance(working, search))
+        working = written(_advance(working, search))
         passes.append(working)
         if working.where(search.progress).isEmpty():
             break

@@ -31,6 +31,9 @@ from tableferry.functions.columns import backticked
 from tableferry.functions.sql_literals import QUOTED_TEXT, WHOLE_SECONDS
 from tableferry.functions.text_values import needs_encoding
 
+# Tables get the four-byte character set, since plain utf8 cannot hold characters above U+FFFF.
+TABLE_CHARSET = "utf8mb4"
+
 _NAME = "`((?:[^`]++|``)++)`"
 _CREATE = rf"\ACREATE TABLE (?:IF NOT EXISTS )?{_NAME} \("
 _COLUMN = rf"(?i)\A\s*+{_NAME} ([a-z]++)(?:\(([0-9]{{1,5}}(?:,[0-9]{{1,2}})?)\))?( unsigned)?"
@@ -65,11 +68,24 @@ class UnsupportedDefinition(ValueError):
     """The columns have no counterparts that would hold all their values."""
 
 
-def create_statements(table: str, schema: StructType, charset: str) -> list[str]:
-    """The statements that drop and create a table. Instants are stored as UTC and nested values as JSON text."""
+def sql_type(kind: DataType) -> str:
+    """The MySQL type for a Spark type. Instants are stored as UTC and nested values as JSON text."""
+    if isinstance(kind, BinaryType):
+        return "longblob"
+    if needs_encoding(kind):
+        return "longtext"
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return "datetime(6)"
+    if isinstance(kind, (NumericType, BooleanType, DateType)):
+        return kind.simpleString()
+    raise UnsupportedDefinition(f"A SQL dump cannot hold {kind.simpleString()}")
+
+
+def create_statements(table: str, schema: StructType) -> list[str]:
+    """The statements that drop and create a table."""
     name = backticked(table)
-    columns = ", ".join(f"{backticked(field.name)} {_sql_type(field.dataType)}" for field in schema)
-    return [f"DROP TABLE IF EXISTS {name};", f"CREATE TABLE {name} ({columns}) DEFAULT CHARSET={charset};"]
+    columns = ", ".join(f"{backticked(field.name)} {sql_type(field.dataType)}" for field in schema)
+    return [f"DROP TABLE IF EXISTS {name};", f"CREATE TABLE {name} ({columns}) DEFAULT CHARSET={TABLE_CHARSET};"]
 
 
 def created_table(line: Column) -> Column:
@@ -93,18 +109,6 @@ def schema_of(texts: Sequence[str], reserved: Sequence[str] = ()) -> StructType:
     return schema
 
 
-def _sql_type(kind: DataType) -> str:
-    if isinstance(kind, BinaryType):
-        return "longblob"
-    if needs_encoding(kind):
-        return "longtext"
-    if isinstance(kind, (TimestampType, TimestampNTZType)):
-        return "datetime(6)"
-    if isinstance(kind, (NumericType, BooleanType, DateType)):
-        return kind.simpleString()
-    raise UnsupportedDefinition(f"A SQL dump cannot hold {kind.simpleString()}")
-
-
 def _field_of(text: str) -> StructField:
     quoted_name, type_name, arguments, unsigned = re.match(_COLUMN, text).groups("")
     name, type_name = quoted_name.replace("``", "`"), type_name.lower()

@@ -24,19 +24,17 @@ from tableferry.functions.sql_literals import (
 )
 from tableferry.operators.skew import salted_join
 from tableferry.session import checkpointed
-from tableferry.sources.sql_definitions import create_statements
+from tableferry.sources.sql_definitions import TABLE_CHARSET, create_statements
 
 # Statements end at about this size, well below the packet limit that servers set by default.
 STATEMENT_BYTES = 1 << 19
 
-# The four-byte character set, since plain utf8 cannot hold characters above U+FFFF.
-_CHARSET = "utf8mb4"
-_FILE_HEADER = f"SET NAMES {_CHARSET};"
+_FILE_HEADER = f"SET NAMES {TABLE_CHARSET};"
 
 
 def write(rows: DataFrame, folder: str, table: str) -> None:
     """Dump without a shuffle. The first file recreates the table; the others can then be replayed in any order."""
-    definition = [_FILE_HEADER, *create_statements(table, rows.schema, _CHARSET), DUMP_TRAILER]
+    definition = [_FILE_HEADER, *create_statements(table, rows.schema), DUMP_TRAILER]
     first_file = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(definition)).alias("line"))
     lines = first_file.union(_statements(rows.select(tuple_text(rows.schema).alias("text")), insert_prefix(table)))
     # One file per task, so that each ends with its task's trailer.
