@@ -1,4 +1,4 @@
-"""The command line: one subcommand per migration job, plus reports, dump replay and the named queries."""
+"""The command line: one subcommand per migration job, plus reports, upkeep, streams and the named queries."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.errors import MigrationError
 from tableferry.functions.flags import yes
 from tableferry.operators.catalog import SELECTORS
+from tableferry.plans import maintenance
 from tableferry.plans.bookkeeping import Bookkeeping
 from tableferry.plans.catch_up import verify
 from tableferry.plans.migration import Migration, Outcome, bookkeeping_folder
@@ -32,6 +33,8 @@ from tableferry.sources.formats import FORMATS, PARQUET_GZIP
 from tableferry.sources.jdbc import JdbcDatabase
 from tableferry.sources.sql_dumps import read_lines
 from tableferry.sources.stored import StoredTable
+from tableferry.sources.tables import read_tables, stream_table
+from tableferry.streaming import log_streams, progress_streams
 from tableferry.streaming.delivery import deliver_dumps
 
 logger = logging.getLogger("tableferry")
@@ -51,6 +54,25 @@ _JOBS: dict[str, tuple[str, Callable[[Migration, int | None], Outcome | None]]]
     "verify": ("compare each imported table with its source by digest", lambda move, _: _verify(move)),
 }
 
+# Each job with the record tables that it takes from the data folder; a stream follows the first of them.
+_UPKEEP: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "register": (maintenance.register_databases, ["source_catalog"]),
+    "register-missing": (maintenance.register_missing, ["source_catalog"]),
+    "merge-updates": (maintenance.merge_updates, ["status_updates"]),
+    "mark-failures": (maintenance.mark_failures, ["command_exits"]),
+    "log-failures": (maintenance.log_failures, ["command_exits"]),
+    "requeue": (maintenance.requeue_all, []),
+}
+_STREAMS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "status": (progress_streams.track_status, ["status_updates", "migration_status"]),
+    "queue": (progress_streams.queue_imports, ["dump_files", "migration_status"]),
+    "throughput": (progress_streams.total_by_hour, ["command_exits", "migration_status"]),
+    "eta": (log_streams.estimate_remaining, ["migration_log", "migration_status"]),
+    "pairs": (log_streams.pair_operations, ["migration_log"]),
+    "stalls": (log_streams.alert_on_stalls, ["migration_log"]),
+    "archive": (log_streams.archive_log, ["migration_log"]),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand; the exit code is 1 if it was refused or any table failed."""
@@ -92,9 +114,20 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--dumps", required=True, help="folder with one folder of dumps per database")
     replay.add_argument("--target", required=True, help="folder for the tables and the quarantine")
 
+    upkeep = command("upkeep", "change the bookkeeping of many databases at once", _upkeep)
+    upkeep.add_argument("job", choices=_UPKEEP)
+    upkeep.add_argument("--work", required=True, help="work folder; a new one adopts the data folder's status and log")
+
+    stream = command("stream", "keep a result current from arriving records", _stream)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--folder", required=True, help="folder for the job's checkpoint and result")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, end with the input")
+
     query = command("query", "run a named query over a data folder", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="folder of <table>.parquet files")
+
+    for reader in (upkeep, stream, query):
+        reader.add_argument("--data", required=True, help="folder of <table>.parquet files")
     return parser
 
 
@@ -177,6 +210,20 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(replay_dumps(read_lines(spark, options.dumps), f"{options.target}/tables", quarantine), options)
 
 
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:
+    books = Bookkeeping(spark, bookkeeping_folder(options.work))
+    if not books.exists():
+        books.create(*read_tables(spark, options.data, "migration_status", "migration_log"))
+    job, tables = _UPKEEP[options.job]
+    _emit(job(books, *read_tables(spark, options.data, *tables)), options)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job, (followed, *fixed) = _STREAMS[options.job]
+    inputs = stream_table(spark, options.data, followed), *read_tables(spark, options.data, *fixed)
+    _emit(job(*inputs, options.folder, every=options.every), options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(named_queries()[options.name](spark, options.data), options)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import all_labels, any_of, first_label
 from tableferry.operators.ordering import with_position
 from tableferry.operators.skew import salted_join
-from tableferry.schemas import FLAGS, LOCAL, STATUS, TABLE_KEY, TARGET_CHARSET, TARGET_COLLATION
+from tableferry.schemas import FLAGS, LOCAL, TABLE_KEY, TARGET_CHARSET, TARGET_COLLATION
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,7 @@ def new_status_rows(tables: DataFrame, after_id: int) -> DataFrame:
 
 def untouched_status(tables: DataFrame) -> DataFrame:
     """Complete rows of id and names to status rows on which no work has been done."""
-    defaults = {**dict.fromkeys(FLAGS, F.lit("N")), "row_count": F.lit(0).cast("long")}
-    return tables.withColumns(defaults).select(*STATUS.names)
+    return tables.selectExpr("id", *TABLE_KEY, *(f"'N' AS {flag}" for flag in FLAGS), "0L AS row_count")
 
 
 def _folders(files: DataFrame) -> DataFrame:

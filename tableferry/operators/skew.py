@@ -52,6 +52,8 @@ class HotKeys:
 
     def salts(self) -> Column:
         """The number of tasks over which the row's key is to be spread."""
+        if not self:
+            return F.lit(1)
         by_hash = F.map_from_arrays(F.lit(list(self.salts_by_hash)), F.lit(list(self.salts_by_hash.values())))
         return F.when(self.holds(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
@@ -81,12 +83,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
     The matches of a much repeated key are cut into tiles, each holding one share of its left rows and one share
     of its right rows, so no task receives either side whole.
     """
-    hot = HotKeys.of(left.select(*keys).unionByName(right.select(*keys)), keys, above_rows=ROWS_PER_SALT)
-    if not hot:
+    if not HotKeys.of(left.select(*keys).unionByName(right.select(*keys)), keys, above_rows=ROWS_PER_SALT):
         return left.join(right, list(keys))
-    salts = hot.salts()
-    left_tiles = left.withColumn(_SALT, _one_salt([left_id], salts)).withColumn(_OTHER_SALT, _every_salt(salts))
-    right_tiles = right.withColumn(_OTHER_SALT, _one_salt([right_id], salts)).withColumn(_SALT, _every_salt(salts))
+    # Each side is cut by its own size, so a long side is not copied for the sake of a short one.
+    down, across = (HotKeys.of(side, keys, above_rows=ROWS_PER_SALT).salts() for side in (left, right))
+    left_tiles = left.withColumn(_SALT, _one_salt([left_id], down)).withColumn(_OTHER_SALT, _every_salt(across))
+    right_tiles = right.withColumn(_OTHER_SALT, _one_salt([right_id], across)).withColumn(_SALT, _every_salt(down))
     return left_tiles.join(right_tiles, [*keys, _SALT, _OTHER_SALT]).drop(_SALT, _OTHER_SALT)
 
 

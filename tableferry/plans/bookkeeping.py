@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tableferry.operators.catalog import untouched_status
 from tableferry.operators.status import apply_updates
 from tableferry.plans.journal import Journal
-from tableferry.schemas import LOG, MANIFEST, STATUS, TABLE_KEY
+from tableferry.schemas import LOG, MANIFEST, STATUS
 from tableferry.sources.files import Files, folder_name
-from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable, Version
 
 
@@ -51,21 +49,15 @@ class Bookkeeping:
         entries = self.journal.read(database)
         if entries is None:
             return status
-        applied_up_to = self.status_table.versions()[0].notes.get("journal_id", 0)
-        return apply_updates(status, entries.where(F.col("id") > applied_up_to).withColumnRenamed("id", "seq"))
+        newer = entries.where(F.col("id") > self.status_table.versions()[0].notes.get("journal_id", 0))
+        registered = untouched_status(newer.where(F.isnull("category")))
+        return apply_updates(status.unionByName(registered), newer.withColumnRenamed("id", "seq"))
 
     def log(self, database: str | None = None) -> DataFrame:
         """The log rows of one database or of all."""
         log = _of_database(self.log_table.read(LOG), database)
         entries = self.journal.read(database)
-        return log if entries is None else log.unionByName(entries.select(*LOG.names))
-
-    def register(self, database: str, tables: Sequence[str]) -> None:
-        """Add a status row for each of ``tables``, which must not have one."""
-        keys = [(self.journal.next_id(), database, table) for table in tables]
-        if keys:
-            rows = local_rows(self.spark, keys, StructType([STATUS[name] for name in ["id", *TABLE_KEY]]))
-            self.status_table.append(untouched_status(rows).coalesce(1))
+        return log if entries is None else log.unionByName(entries.where(F.isnotnull("category")).select(*LOG.names))
 
     def rewrite_status(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store ``change(status)`` as the whole status table, while no job is running, and read it back.

@@ -1,6 +1,7 @@
 """The record that running jobs keep of each step, at the cost of one small file rather than one Spark job.
 
 An entry is a log row and a status update in one, so a stop can never leave a done flag without its END row.
+An entry without a category registers its table.
 """
 
 from __future__ import annotations
@@ -8,8 +9,9 @@ from __future__ import annotations
 import secrets
 import threading
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +22,13 @@ from tableferry.sources.files import Files, folder_name
 
 ENTRY = StructType([*LOG, *(STATUS[name] for name in STATUS_VALUES)])
 
-# A folder of this many single entries is repeated in one file, which readers then take in its place.
 ENTRIES_PER_PAGE = 200
 
 
 @dataclass
 class _Page:
+    """A folder of single entries that is still being added to."""
+
     folder: str
     entries: list[dict[str, Any]] = field(default_factory=list)
 
@@ -47,17 +50,28 @@ class Journal:
             self._last_id = max(self._last_id + 1, time.time_ns() // 1000 * 1000 + secrets.randbelow(1000))
             return self._last_id
 
+    def register(self, database: str, tables: Sequence[str]) -> None:
+        """Give each of ``tables``, which must not have one, a status row; all in one step."""
+        entries = [{"id": self.next_id(), "schema_name": database, "table_name": table} for table in tables]
+        if entries:
+            self._files.write_records(f"{self._new_page(database).folder}.json", entries)
+
     def write(self, database: str, table: str, category: str, action: str, message: str, **values: str | int) -> None:
         """Log one step and set the given status columns of its table."""
         with self._lock:
-            now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
+            now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
             row = (self.next_id(), now, database, table, category, action, message[:MESSAGE_LIMIT])
             entry = dict(zip(LOG.names, row, strict=True)) | values
-            page = self._pages.setdefault(database, _Page(f"{self._folder}/{folder_name(database)}/{entry['id']}"))
+            page = self._pages.setdefault(database, self._new_page(database))
             self._files.write_records(f"{page.folder}/{entry['id']}.json", [entry])
             page.entries.append(entry)
             if len(page.entries) == ENTRIES_PER_PAGE:
-                del self._pages[database]
+                self.close_page(database)
+
+    def close_page(self, database: str) -> None:
+        """Repeat the single entries written so far in one file, which readers then take in their place."""
+        with self._lock:
+            if page := self._pages.pop(database, None):
                 self._files.write_records(f"{page.folder}.json", page.entries)
 
     def read(self, database: str | None = None) -> DataFrame | None:
@@ -67,3 +81,6 @@ class Journal:
             pages = set(self._files.names_in(f"{self._folder}/{name}"))
             paths += [f"{self._folder}/{name}/{page}" for page in sorted(pages) if f"{page}.json" not in pages]
         return self._spark.read.schema(ENTRY).json(paths, mode="FAILFAST") if paths else None
+
+    def _new_page(self, database: str) -> _Page:
+        return _Page(f"{self._folder}/{folder_name(database)}/{self.next_id()}")

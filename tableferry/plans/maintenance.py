@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tableferry.operators import catalog as catalogs
 from tableferry.operators import status as statuses
 from tableferry.operators.catalog import SELECTORS, Selector
+from tableferry.operators.commands import failure_records
 from tableferry.operators.log_audit import with_rejection_reason
 from tableferry.operators.ordering import with_position
 from tableferry.plans.bookkeeping import Bookkeeping
@@ -67,6 +68,11 @@ def requeue_all(books: Bookkeeping) -> DataFrame:
     return reset.select(*STATUS.names, statuses.resume_stage().alias("resume_at"))
 
 
+def log_failures(books: Bookkeeping, exits: DataFrame) -> DataFrame:
+    """Append a FAIL record for each command that failed or was killed; returns the new log rows."""
+    return append_records(books, failure_records(exits))
+
+
 def append_records(books: Bookkeeping, records: DataFrame) -> DataFrame:
     """Append records to the log in the order of their ``source_id``, each at most once; returns the new rows.
 

@@ -36,7 +36,6 @@ from tableferry.schemas import (
     LOCAL,
     START,
     STATUS,
-    TABLE_KEY,
     UPLOAD,
     UPLOAD_DATA,
 )
@@ -128,7 +127,7 @@ class Migration:
         files = Files(self.spark)
         if files.exists(self.dump_folder):
             raise AlreadyPrepared(f"{self.dump_folder} exists; resume that move or choose another work folder")
-        self.source.table_names()
+        logger.info("The source of %s has %d tables", self.database, len(self.source.table_names()))
         self.target.create()
         self.books.create()
         files.make_folder(self.dump_folder)
@@ -229,13 +228,14 @@ class Migration:
             transfer.load_dump(self.bucket_dumps(table.name), self.target, table.row_count)
 
     def _register(self) -> list[str]:
-        """Give the selected tables a status row where they lack one; returns those still to be dumped."""
-        keys = [(self.database, name) for name in self.source.table_names()]
-        listed = local_rows(self.spark, keys, StructType([STATUS[name] for name in TABLE_KEY]))
+        """Give the selected tables a status row where they lack one; returns all that are still to be dumped."""
+        names = self.source.table_names()
+        listed = local_rows(self.spark, [(name,) for name in names], StructType([STATUS["table_name"]]))
         selected = {row.table_name for row in listed.where(self.selector.accepts()).collect()}
-        waits = dict(self.status().select("table_name", needs_dump()).collect())
-        self.books.register(self.database, sorted(selected - waits.keys()))
-        return sorted(name for name in selected if waits.get(name, True))
+        pending = dict(self.status().select("table_name", needs_dump()).collect())
+        new = selected - pending.keys()
+        self.books.journal.register(self.database, sorted(new))
+        return [name for name in names if name in new or pending.get(name)]
 
     def _count_all(self, names: list[str]) -> list[Table]:
         counted: list[Table] = []
@@ -303,6 +303,7 @@ class Migration:
         self._record("", category, START, f"{category.capitalize()} run of {self.database} begun, using {place}")
         yield
         self._record("", category, END, f"{category.capitalize()} run of {self.database} ended")
+        self.books.journal.close_page(self.database)
 
     @contextmanager
     def _operation(self, step: _Step, table: str) -> Iterator[dict[str, int]]:

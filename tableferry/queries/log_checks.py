@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.operators import commands, log_audit
 from tableferry.plans.bookkeeping import Bookkeeping
-from tableferry.plans.maintenance import append_records
+from tableferry.plans.maintenance import log_failures
 from tableferry.queries.common import BLANK_SQL, LOG_SQL, read_log, read_status
 from tableferry.session import scratch_folder
 from tableferry.sources.tables import read_table, read_tables
@@ -16,7 +16,7 @@ def append_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append a FAIL record to the stored log for each command that failed or was killed."""
     books = Bookkeeping(spark, scratch_folder(spark, "bookkeeping"))
     books.create(read_status(spark, data_dir), read_log(spark, data_dir))
-    return append_records(books, commands.failure_records(read_table(spark, data_dir, "command_exits")))
+    return log_failures(books, read_table(spark, data_dir, "command_exits"))
 
 
 APPEND_LOG_RECORDS_SQL = """

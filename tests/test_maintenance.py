@@ -2,7 +2,6 @@
 
 import pytest
 
-from tableferry.operators.commands import failure_records
 from tableferry.plans import maintenance
 from tableferry.plans.bookkeeping import Bookkeeping
 from tableferry.plans.catch_up import catch_up
@@ -75,7 +74,7 @@ def test_equal_records_of_different_commands_are_each_appended_once(spark, books
     def append(*exit_ids):
         exits = [(n, MORNING, "db", "a", "dump", 1, "lost") for n in exit_ids]
         exits += [(90, MORNING, "gone", "a", "dump", 1, None), (91, MORNING, "db", "a", "dump", None, "x" * 1001)]
-        appended = maintenance.append_records(books, failure_records(frame(spark, exits, COMMAND_EXITS)))
+        appended = maintenance.log_failures(books, frame(spark, exits, COMMAND_EXITS))
         return sorted(row.id for row in appended.collect())
 
     assert [append(5, 5, 7), append(5, 7), append(5, 6, 7)] == [[2, 3], [], [4]]
