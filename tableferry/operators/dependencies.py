@@ -51,25 +51,21 @@ def import_levels(catalog: DataFrame) -> DataFrame:
     """Per table, the wave in which it can be imported; null if it lies on or depends on a cycle."""
     links = checkpointed(direct_dependencies(catalog))
     found, still_open = _propagate(links, catalog_tables(catalog), F.lit(""), _LONGEST)
-    evidence = [
+    evidence = _stacked(
         found.select(*TABLE_KEY, "best.distance"),
         links.select(*TABLE_KEY, F.lit(True).alias("direct")),
         still_open.select(*TABLE_KEY, F.lit(True).alias("cyclic")),
-    ]
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), evidence)
-        .groupBy(*TABLE_KEY)
-        .agg(
-            F.count("direct").alias("dependencies"),
-            F.when(F.count("cyclic") == 0, F.max("distance")).cast("int").alias("import_level"),
-        )
+    )
+    return evidence.groupBy(*TABLE_KEY).agg(
+        F.count("direct").alias("dependencies"),
+        F.when(F.count("cyclic") == 0, F.max("distance")).cast("int").alias("import_level"),
     )
 
 
 def affected_by_errors(catalog: DataFrame, status: DataFrame) -> DataFrame:
     """Every table that failed or depends on one that did, with the nearest failed table and the ``hops`` to it."""
     failed = catalog_tables(catalog).join(status.where(yes("error")), TABLE_KEY, "left_semi")
-    found, _ = _propagate(direct_dependencies(catalog), failed, F.col("table_name"), _SHORTEST)
+    found, _ = _propagate(checkpointed(direct_dependencies(catalog)), failed, F.col("table_name"), _SHORTEST)
     nearest = found.groupBy(*TABLE_KEY).agg(F.min("best").alias("best"))
     return nearest.select(
         *TABLE_KEY, F.col("best.distance").cast("int").alias("hops"), F.col("best.origin").alias("failed_table")
@@ -79,63 +75,60 @@ def affected_by_errors(catalog: DataFrame, status: DataFrame) -> DataFrame:
 def _propagate(links: DataFrame, origins: DataFrame, label: Column, search: _Search) -> tuple[DataFrame, DataFrame]:
     """Spread distances from ``origins`` to the tables that depend on them.
 
-    Returns every ``best`` (distance, origin label) that was found for a table, and the links left open. A row of
-    the working set is either an open link of so many ``steps`` to a parent, or a finding without a parent.
+    Returns every ``best`` (distance, origin label) that was found for a table, and the links left open. A link
+    leads to its parent in so many ``steps``, and closes once that parent has no open link of its own.
     """
     at_origin = F.struct(F.lit(0).cast("long").alias("distance"), label.alias("origin"))
-    working = checkpointed(
-        links.withColumn("steps", F.lit(1).cast("long")).unionByName(
-            origins.withColumn("best", at_origin), allowMissingColumns=True
-        )
-    )
-    passes = [working]
+    known = origins.select(*TABLE_KEY, at_origin.alias("best"))
+    links = links.withColumns({"steps": F.lit(1).cast("long"), "best": F.lit(None).cast(known.schema["best"].dataType)})
+    findings = [known]
     while True:
-        working = written(_advance(working, search))
-        passes.append(working)
-        if working.where(search.progress).isEmpty():
-            break
-    found = reduce(DataFrame.unionByName, (rows.select(*TABLE_KEY, "best") for rows in passes))
-    return found.where(F.isnotnull("best")), working.where(F.isnotnull("parent"))
-
+        advanced = written(_advance(links, known, search))
+        links = advanced.where(F.isnotnull("parent")).select(*links.columns)
+        findings.append(advanced.select(*TABLE_KEY, "best").where(F.isnotnull("best")))
+        if advanced.where(search.progress).isEmpty():
+            return reduce(DataFrame.unionByName, findings), links
+        # A link only ever moves to a table that another link led to, so nothing else need be remembered.
+        known = findings[-1].unionByName(advanced.select("schema_name", "heard.*").where(F.isnotnull("best")))
 
-def _advance(working: DataFrame, search: _Search) -> DataFrame:
-    """One pass: each open link learns its parent's best distance, then closes, skips the parent, or stays.
 
-    What is known about a table stays in the working set only while some link leads to it.
-    """
-    open_links = working.where(F.isnotnull("parent"))
-    wanted = open_links.select("schema_name", F.col("parent").alias("table_name"), F.lit(True).alias("wanted"))
-    tables = (
-        working.unionByName(wanted, allowMissingColumns=True)
-        .groupBy(*TABLE_KEY)
-        .agg(
-            search.of_group("best").alias("best"),
-            search.of_group("steps").alias("steps"),
-            F.min("parent").alias("first_parent"),
-            F.max("parent").alias("last_parent"),
-            F.bool_or("wanted").alias("wanted"),
-        )
-        .where("wanted")
-    )
-    parents = tables.select(
-        "schema_name",
-        F.col("table_name").alias("parent"),
-        F.struct("best", "steps", "first_parent", "last_parent").alias("beyond"),
-    )
-    links = hot_key_join(open_links, parents, ["schema_name", "parent"], ["table_name"])
+def _advance(links: DataFrame, known: DataFrame, search: _Search) -> DataFrame:
+    """One pass: each link hears its parent's best distance, then closes, skips the parent, or stays."""
+    heard = hot_key_join(links, _parents(links, known, search), ["schema_name", "parent"], ["table_name"])
 
     def further(distance: str) -> Column:
-        return F.when(F.isnotnull(distance), F.least(F.col("steps") + F.col(distance), F.lit(_ENDLESS)))
+        return F.expr(f"if({distance} IS NULL, NULL, least(steps + {distance}, {_ENDLESS}))")
 
     best = search.of_row("best", F.col("beyond.best").withField("distance", further("beyond.best.distance")))
-    skips = F.col("beyond.first_parent").eqNullSafe(F.col("beyond.last_parent"))
-    advanced = links.select(
+    skips = F.expr("beyond.first_parent <=> beyond.last_parent")
+    return heard.select(
         *TABLE_KEY,
         F.when(skips, F.col("beyond.first_parent")).otherwise(F.col("parent")).alias("parent"),
         F.when(skips, further("beyond.steps")).otherwise(F.col("steps")).alias("steps"),
         best.alias("best"),
+        F.struct(F.col("parent").alias("table_name"), "beyond.best").alias("heard"),
         F.isnull("beyond.first_parent").alias("closed"),
         (~best.eqNullSafe(F.col("best"))).alias("improved"),
     )
-    remembered = tables.where(F.isnotnull("best")).select(*TABLE_KEY, "best")
-    return advanced.unionByName(remembered, allowMissingColumns=True)
+
+
+def _parents(links: DataFrame, known: DataFrame, search: _Search) -> DataFrame:
+    """For each table that a link leads to, what lies ``beyond``: its best distance and its own open links."""
+    wanted = links.selectExpr("schema_name", "parent AS table_name", "true AS wanted")
+    beyond = F.struct(
+        search.of_group("best").alias("best"),
+        search.of_group("steps").alias("steps"),
+        F.min("parent").alias("first_parent"),
+        F.max("parent").alias("last_parent"),
+    )
+    return (
+        _stacked(links, known, wanted)
+        .groupBy(*TABLE_KEY)
+        .agg(beyond.alias("beyond"), F.bool_or("wanted").alias("wanted"))
+        .where("wanted")
+        .selectExpr("schema_name", "table_name AS parent", "beyond")
+    )
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

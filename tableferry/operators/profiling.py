@@ -16,6 +16,9 @@ from tableferry.operators.skew import with_group_values
 # A quantile sketch of this accuracy is off by at most its inverse, as a share of the rows.
 _SKETCH_ACCURACY = 10_000
 
+# The share of the rows by which a split point may fall short, with ample room for the sketch's error.
+_SPLIT_TOLERANCE = 5 / _SKETCH_ACCURACY
+
 # 2 ** 14 sketch entries count exactly up to that many values and have a standard error of 0.8 % beyond.
 _DISTINCT_SKETCH_BITS = 14
 
@@ -108,7 +111,7 @@ def split_points(rows: DataFrame, key: str, parts: int) -> DataFrame:
         F.sum("size").over(in_order).alias("rows_up_to"),
         F.sum("size").over(everything).alias("total_rows"),
     ).withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(parts))))
-    far_enough = F.col("rows_up_to") / F.col("total_rows") >= F.col("split_no") / parts - 2 / _SKETCH_ACCURACY
+    far_enough = F.col("rows_up_to") / F.col("total_rows") >= F.col("split_no") / parts - _SPLIT_TOLERANCE
     return (
         candidates.where((F.col("split_no") < parts) & far_enough)
         .groupBy("split_no")

@@ -6,8 +6,6 @@ stored result. ``every`` is as in ``runner.run``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def archive_log(log: DataFrame, folder: str, every: str | None = None) -> DataFr
     archive = DayArchive(log.sparkSession, f"{folder}/archive", log.schema, "created", day="log_date")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        archive.add_new(batch.groupBy(*content).agg(F.min("id").alias("id")), content, archive.days_of(batch))
+        archive.add_new(batch.groupBy(*content).agg(F.min("id").alias("id")), content, archive.hours_of(batch))
 
     run(each_batch(log, f"{folder}/checkpoint", ingest), every=every)
     return archive.read()
@@ -43,18 +41,17 @@ def pair_operations(
     marks = pairing.table_marks(log).select(*_MARK_COLUMNS)
     archive = DayArchive(log.sparkSession, f"{folder}/marks", marks.schema, "created")
     pairs = AppendedTable(log.sparkSession, f"{folder}/pairs", _PAIRS)
-    reach = math.ceil(within_seconds / SECONDS_PER_DAY)
 
     def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         by_new_starts = pairing.pairs_between(arrived, arrived.unionByName(earlier), within_seconds)
         return by_new_starts.unionByName(pairing.pairs_between(earlier, arrived, within_seconds))
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        days = archive.days_of(batch)
-        earlier = archive.read(around(days, before=reach, after=reach)).select(*_MARK_COLUMNS)
+        hours = archive.hours_of(batch)
+        earlier = archive.read(around(hours, within_seconds, within_seconds)).select(*_MARK_COLUMNS)
         # Pairs first: rows enter the archive only when their pairs are safe.
         pairs.append(new_pairs(batch, earlier), batch_id)
-        archive.add_new(batch, ["id"], days)
+        archive.add_new(batch, ["id"], hours)
 
     run(each_batch(marks, f"{folder}/checkpoint", pair), every=every)
     return pairs.read()
@@ -69,7 +66,6 @@ def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, ev
     ends = DayArchive(log.sparkSession, f"{folder}/ends", rows.schema, "created")
     waiting = StoredTable(log.sparkSession, folder, "waiting")
     alerts = StoredTable(log.sparkSession, folder, "alerts")
-    reach = math.ceil(patience_seconds / SECONDS_PER_DAY)
 
     def overdue(starts: DataFrame, clock_micros: int) -> DataFrame:
         return starts.select(
@@ -84,7 +80,7 @@ def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, ev
         if clock is None:
             return
         marks = pairing.table_marks(batch)
-        earlier_ends = ends.read(around(ends.days_of(marks), before=0, after=reach)).select(*_MARK_COLUMNS)
+        earlier_ends = ends.read(around(ends.hours_of(marks), 0, patience_seconds)).select(*_MARK_COLUMNS)
         new_ends = marks.where(F.col("action") == END)
         starts = waiting.read().unionByName(marks.where(F.col("action") == START))
         unanswered = pairing.unanswered_starts(starts, earlier_ends.unionByName(new_ends), patience_seconds)

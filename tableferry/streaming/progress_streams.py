@@ -57,16 +57,16 @@ def queue_imports(listing: DataFrame, status: DataFrame, folder: str, every: str
 
 
 def total_by_hour(exits: DataFrame, status: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Keep the hourly totals of dump, upload and import commands; a batch revises only the days it touches."""
+    """Keep the hourly totals of dump, upload and import commands; a batch revises only the hours it touches."""
     spark = status.sparkSession
     moves = exits.where(F.col("command").isin(*MOVING_COMMANDS)).drop("error_text")
     archive = DayArchive(spark, f"{folder}/exits", moves.schema, "finished")
     totals = UpsertedTable(StoredTable(spark, folder, "totals"), ["hour_start", "command"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        days = archive.days_of(batch)
-        archive.add_new(batch.distinct(), ["exit_id"], days)
-        totals.upsert(hourly_throughput(archive.read(days), status))
+        hours = archive.hours_of(batch)
+        archive.add_new(batch.distinct(), ["exit_id"], hours)
+        totals.upsert(hourly_throughput(archive.read(hours), status))
 
     totals.start_with(hourly_throughput(archive.read([]), status))
     run(each_batch(moves, f"{folder}/checkpoint", revise), every=every)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from tableferry.functions.times import period_number
 from tableferry.sources.files import Files
 from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
@@ -20,7 +22,9 @@ FOLDERS_PER_REWRITE = 50
 # Replaced versions stay for so many batches, so that readers who have begun on one can finish.
 VERSIONS_KEPT = 10
 
-_REVISION = "_revision"
+_REVISION, _HOUR = "_revision", "_hour"
+_SECONDS_PER_HOUR = 3600
+_EPOCH = date(1970, 1, 1)
 
 
 def last_note(table: StoredTable, name: str, default: int | None = None) -> int | None:
@@ -41,10 +45,10 @@ def is_fragmented(table: StoredTable) -> bool:
     return len(table.versions()) >= FOLDERS_PER_REWRITE
 
 
-def around(days: Iterable[date], before: int, after: int) -> set[date]:
-    """The given days, with so many days before and after each."""
-    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+def around(hours: Iterable[int], seconds_before: int, seconds_after: int) -> set[int]:
+    """The hours that a time can lie in if it is at most so many seconds before or after one of ``hours``."""
+    shifts = range(-math.ceil(seconds_before / _SECONDS_PER_HOUR), math.ceil(seconds_after / _SECONDS_PER_HOUR) + 1)
+    return {hour + shift for hour in hours for shift in shifts}
 
 
 class AppendedTable:
@@ -96,42 +100,47 @@ class DayArchive:
     """Records in one folder per day, for streams in which a row may arrive any time late.
 
     Without a bound on lateness no watermark could ever clear a state store. This archive takes its place: a
-    batch reads only the folders of the days it concerns, however long the stream has been running.
+    batch reads only the hours it concerns, however long the stream has been running.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str, day: str = "day") -> None:
         """Records are filed under the date of column ``time``, in folders called ``<day>=<date>``."""
         self._spark, self._folder, self._files = spark, folder, Files(spark)
-        self._schema = StructType([*schema, StructField(day, DateType())])
+        self._schema = StructType([*schema, StructField(_HOUR, LongType()), StructField(day, DateType())])
         self._time, self._day = time, day
+        # Stored as a number, because Spark skips files by numbers but not by zone-less times.
+        self._hour = period_number(time, _SECONDS_PER_HOUR)
 
-    def days_of(self, rows: DataFrame) -> set[date]:
-        """The days on which ``rows`` lie."""
-        return {day for (day,) in rows.select(F.col(self._time).cast("date")).distinct().collect()}
+    def hours_of(self, rows: DataFrame) -> set[int]:
+        """The hours, counted from 1970, in which ``rows`` lie."""
+        return {hour for (hour,) in rows.select(self._hour).distinct().collect()}
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The records of the given days or of all, with their day."""
+    def read(self, hours: Collection[int] | None = None) -> DataFrame:
+        """The records of the given hours or of all, with their day."""
         names = self._files.names_in(self._folder)
-        if days is not None:
-            names = sorted({f"{self._day}={day.isoformat()}" for day in days}.intersection(names))
+        if hours is not None:
+            days = {hour // 24 for hour in hours}
+            names = [name for name in names if (date.fromisoformat(name.partition("=")[2]) - _EPOCH).days in days]
         if not names:
-            return local_rows(self._spark, [], self._schema)
+            return local_rows(self._spark, [], self._schema).drop(_HOUR)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
-        return reader.parquet(*(f"{self._folder}/{name}" for name in names))
+        rows = reader.parquet(*(f"{self._folder}/{name}" for name in names))
+        return (rows if hours is None else rows.where(f"{_HOUR} IN ({', '.join(map(str, hours))})")).drop(_HOUR)
 
-    def add_new(self, rows: DataFrame, identity: Sequence[str], days: Iterable[date]) -> None:
-        """File those of ``rows`` that equal no record of their ``days`` in ``identity``, nulls being equal.
+    def add_new(self, rows: DataFrame, identity: Sequence[str], hours: Collection[int]) -> None:
+        """File those of ``rows`` that equal no record of their ``hours`` in ``identity``, nulls being equal.
 
         Repeated after a stop halfway, this files just the rest.
         """
         record = F.struct(*identity)
-        known = self.read(days).select(record.alias("_known"))
+        known = self.read(hours).select(record.alias("_known"))
         self.append(rows.join(known, record == F.col("_known"), "left_anti"))
 
     def append(self, rows: DataFrame) -> None:
         """File all of ``rows``."""
+        filed = rows.withColumns({_HOUR: self._hour, self._day: F.col(self._time).cast("date")})
         # Rebalancing gives a quiet day one file and a busy day many. The attempt number keeps this write from
         # adopting the unfinished files that a stopped one left behind.
-        by_day = rows.withColumn(self._day, F.col(self._time).cast("date")).hint("rebalance", self._day)
-        writer = by_day.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer = filed.hint("rebalance", self._day).write
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self._folder, mode="append", partitionBy=self._day)

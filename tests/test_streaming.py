@@ -1,7 +1,7 @@
 """Streams reach the batch result however their input arrives, across restarts and repeated batches."""
 
 import shutil
-from datetime import date, timedelta
+from datetime import timedelta
 from inspect import signature
 from pathlib import Path
 
@@ -80,11 +80,13 @@ def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_end(spark, tmp_path
     assert arrive(4, 600, "t", "END") == []
 
 
-def test_the_archive_reads_only_the_days_asked_for(spark, tmp_path):
+def test_the_archive_reads_only_the_hours_asked_for(spark, tmp_path):
     archive = sinks.DayArchive(spark, str(tmp_path), LOG, "created")
-    archive.append(log_of(spark, [(day * 86_400, "t", "DUMP_DATA", "END") for day in range(4)]))
-    files = archive.read([date(2025, 3, 10), date(2030, 1, 1)]).inputFiles()
-    assert [Path(path).parent.name for path in files] == ["day=2025-03-10"]
+    log = log_of(spark, [(hour * 3600, "t", "DUMP_DATA", "END") for hour in (0, 23, 24, 25, 26, 48)])
+    archive.append(log)
+    nearby = archive.read(sinks.around(archive.hours_of(log.where("id = 3")), 0, 600))
+    assert rows_of(nearby.select("id")) == [(3,), (4,)]
+    assert [Path(path).parent.name for path in nearby.inputFiles()] == ["day=2025-03-10"]
 
 
 def test_the_archive_ignores_what_a_stopped_write_left_behind(spark, tmp_path):
@@ -92,7 +94,7 @@ def test_the_archive_ignores_what_a_stopped_write_left_behind(spark, tmp_path):
     log = log_of(spark, [(0, "t", "DUMP_DATA", "START"), (1, "t", "DUMP_DATA", "END")])
     archive.append(log.where("id = 1"))
     shutil.copytree(tmp_path / "day=2025-03-09", tmp_path / "_temporary/0/task_0/day=2025-03-10")
-    archive.add_new(log, ["id"], archive.days_of(log))
+    archive.add_new(log, ["id"], archive.hours_of(log))
     assert rows_of(archive.read().select("id")) == [(1,), (2,)]
 
 
