@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,7 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.run(SparkSession.getActiveSession() or get_session(), options)
     except MigrationError as error:
-        logger.error("%s%s", error, f": {error.__cause__}" if error.__cause__ else "")
+        text = f"{error}: {error.__cause__}" if error.__cause__ else str(error)
+        logger.error("%s", re.sub(r"jdbc:\S+", "<database address>", text))
         return 1
     return 0
 

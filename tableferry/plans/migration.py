@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tableferry.errors import AlreadyPrepared, NotPrepared, TableFailed
 from tableferry.operators.catalog import SELECTORS, Selector
@@ -35,7 +34,6 @@ from tableferry.schemas import (
     IMPORT_DATA,
     LOCAL,
     START,
-    STATUS,
     UPLOAD,
     UPLOAD_DATA,
 )
@@ -118,6 +116,7 @@ class Migration:
     live_source: bool = False
 
     def __post_init__(self) -> None:
+        transfer.require_distinct(self.source, self.target)
         self.books = Bookkeeping(self.spark, bookkeeping_folder(self.work_folder))
         self.dump_folder = f"{self.work_folder}/dumps/{folder_name(self.database)}"
         self.bucket_folder = f"{self.bucket}/{folder_name(self.database)}"
@@ -230,7 +229,7 @@ class Migration:
     def _register(self) -> list[str]:
         """Give the selected tables a status row where they lack one; returns all that are still to be dumped."""
         names = self.source.table_names()
-        listed = local_rows(self.spark, [(name,) for name in names], StructType([STATUS["table_name"]]))
+        listed = local_rows(self.spark, [(name,) for name in names], "table_name string")
         selected = {row.table_name for row in listed.where(self.selector.accepts()).collect()}
         pending = dict(self.status().select("table_name", needs_dump()).collect())
         new = selected - pending.keys()

@@ -53,11 +53,18 @@ def load_dump(dumps: StoredTable, target: Target, expected_rows: int) -> None:
     target.replace(dumps.name, dump.read(), expected_rows)
 
 
+def require_distinct(source: Source, target: Target) -> None:
+    """Refuse a move that would replace the source's own tables."""
+    if source == target:
+        raise MigrationError("Source and target are the same database")
+
+
 def move_table(source: Source, target: Target, dumps: StoredTable, bucket: StoredTable | None = None) -> int:
     """Take the table named like ``dumps`` from source to target, without bookkeeping; returns its row count.
 
     Both ends must answer before anything is read. Without a ``bucket`` the dump is loaded from where it lies.
     """
+    require_distinct(source, target)
     if dumps.name not in source.table_names():
         raise MigrationError(f"The source has no table {dumps.name}")
     target.create()

@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.times import epoch_micros, plus_seconds
 from tableferry.operators import pairing, reports
+from tableferry.operators.skew import salted_join
 from tableferry.schemas import END, IMPORT_DATA, OPERATION_KEY, START
 from tableferry.sources.stored import StoredTable
 from tableferry.streaming.runner import each_batch, run
-from tableferry.streaming.sinks import AppendedTable, DayArchive, around, last_note, refresh
+from tableferry.streaming.sinks import (
+    AppendedTable,
+    DayArchive,
+    UpsertedTable,
+    around,
+    is_fragmented,
+    last_note,
+    refresh,
+)
 
 SECONDS_PER_DAY = 86_400
 
 _MARK_COLUMNS = ["id", "created", *OPERATION_KEY, "action"]
 _PAIRS = "start_id long, end_id long, schema_name string, table_name string, category string, seconds_taken long"
+_ESTIMATES = (
+    "schema_name string, imported_tables long, imported_seconds long, remaining_tables long, seconds_remaining double"
+)
 
 
 def archive_log(log: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -97,21 +109,21 @@ def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, ev
 def estimate_remaining(log: DataFrame, status: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Keep each database's estimated remaining import time; a late START or END revises its import.
 
-    Between batches only the rows that can still decide an import are kept, usually two per table.
+    Only the rows that can still decide an import are kept, usually two per table, and a batch revises only the
+    databases that occur in it.
     """
     marks = pairing.table_marks(log, IMPORT_DATA).select(*_MARK_COLUMNS)
-    decisive = StoredTable(log.sparkSession, folder, "marks")
-    estimates = StoredTable(log.sparkSession, folder, "estimates")
-
-    def estimate(kept: DataFrame) -> DataFrame:
-        return reports.eta_from_log(reports.finished_imports(pairing.operations(kept), status), status)
+    kept = StoredTable(log.sparkSession, folder, "marks")
+    estimates = UpsertedTable(StoredTable(log.sparkSession, folder, "estimates"), ["schema_name"], _ESTIMATES)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        kept = refresh(decisive, pairing.decisive_marks(decisive.read().unionByName(batch)))
-        refresh(estimates, estimate(kept))
+        databases = kept.append(pairing.decisive_marks(batch)).read().select("schema_name").distinct()
+        their_marks = salted_join(kept.read(), databases, ["schema_name"], ["id"], "left_semi")
+        imports = reports.finished_imports(pairing.operations(their_marks), status)
+        estimates.upsert(reports.eta_from_log(imports, status))
+        if is_fragmented(kept):
+            refresh(kept, pairing.decisive_marks(kept.read()))
 
-    decisive.create(marks.schema)
-    estimates.create(estimate(decisive.read()).schema)
     run(each_batch(marks, f"{folder}/checkpoint", revise), every=every)
     return estimates.read()
 

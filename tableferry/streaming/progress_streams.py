@@ -18,13 +18,15 @@ from tableferry.sources.stored import StoredTable
 from tableferry.streaming.runner import each_batch, run
 from tableferry.streaming.sinks import DayArchive, UpsertedTable, is_fragmented, refresh
 
+_HOURLY_TOTALS = "hour_start timestamp_ntz, command string, succeeded long, failed long, rows_moved long"
+
 
 def track_status(updates: DataFrame, status: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Keep the status table current from keep-or-set updates; invalid ones go to ``<folder>/quarantine``.
 
     The stream's state is one row per table, holding each column's value with the ``seq`` that set it.
     """
-    current = UpsertedTable(StoredTable(status.sparkSession, folder, "status"), ["id"])
+    current = UpsertedTable(StoredTable(status.sparkSession, folder, "status"), ["id"], status.schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # The batch is computed in full before the join can skip any of it, so that all state is committed.
@@ -61,13 +63,12 @@ def total_by_hour(exits: DataFrame, status: DataFrame, folder: str, every: str |
     spark = status.sparkSession
     moves = exits.where(F.col("command").isin(*MOVING_COMMANDS)).drop("error_text")
     archive = DayArchive(spark, f"{folder}/exits", moves.schema, "finished")
-    totals = UpsertedTable(StoredTable(spark, folder, "totals"), ["hour_start", "command"])
+    totals = UpsertedTable(StoredTable(spark, folder, "totals"), ["hour_start", "command"], _HOURLY_TOTALS)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         hours = archive.hours_of(batch)
         archive.add_new(batch.distinct(), ["exit_id"], hours)
         totals.upsert(hourly_throughput(archive.read(hours), status))
 
-    totals.start_with(hourly_throughput(archive.read([]), status))
     run(each_batch(moves, f"{folder}/checkpoint", revise), every=every)
     return totals.read()

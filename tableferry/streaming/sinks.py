@@ -73,9 +73,8 @@ class AppendedTable:
 class UpsertedTable:
     """A table in which each batch sets some rows by key; only those rows are written."""
 
-    def __init__(self, table: StoredTable, keys: Sequence[str]) -> None:
-        self._table = table
-        self._keys = list(keys)
+    def __init__(self, table: StoredTable, keys: Sequence[str], schema: StructType | str) -> None:
+        self._table, self._keys, self._schema = table, list(keys), schema
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, of which there may be one per key."""
@@ -91,6 +90,8 @@ class UpsertedTable:
 
     def read(self) -> DataFrame:
         """The last row that was set for each key."""
+        if not self._table.exists():
+            return local_rows(self._table.spark, [], self._schema)
         stored = self._table.read()
         row = F.struct(*(name for name in stored.columns if name != _REVISION))
         return stored.groupBy(*self._keys).agg(F.max_by(row, _REVISION).alias("row")).select("row.*")

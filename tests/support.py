@@ -8,7 +8,6 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql.types import StructType
 
 from tableferry.operators import skew
 from tableferry.schemas import FLAGS, LOG, STATUS
@@ -38,19 +37,15 @@ def side_by_side(request, check):
         return {name: pool.submit(check, name) for name in names}
 
 
-def frame(spark, rows, schema):
-    return local_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-
 def log_of(spark, marks):
     """A log of database 'db' from (seconds after MORNING, table, category, action)."""
     rows = [(n, MORNING + timedelta(seconds=at), "db", *rest, None) for n, (at, *rest) in enumerate(marks, 1)]
-    return frame(spark, rows, LOG)
+    return local_rows(spark, rows, LOG)
 
 
 def status_of(spark, tables):
     """A status table of database 'db' from (table, the nine flags as one word, row count)."""
-    return frame(spark, [(n, "db", name, *flags, rows) for n, (name, flags, rows) in enumerate(tables, 1)], STATUS)
+    return local_rows(spark, [(n, "db", name, *flags, rows) for n, (name, flags, rows) in enumerate(tables, 1)], STATUS)
 
 
 def states(status):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tableferry.operators.comparison import compare_profiles, compare_ranges
 from tableferry.queries import durations, progress, table_checks, work_queues
 from tableferry.queries.common import OPERATIONS_SQL
-from tests.support import duck, frame, in_order, rows_of
+from tableferry.sources.local_rows import local_rows
+from tests.support import duck, in_order, rows_of
 
 
 def assert_is_quantile(value, ordered, share):
@@ -79,7 +80,7 @@ def test_digests_notice_values_that_only_moved(spark):
     schema = "id long, a string, b string"
     source = [(0, None, "x"), (10, "ab", "c"), (20, "p", "q"), (21, "r", "s"), (30, None, None)]
     target = [(0, "x", None), (10, "a", "bc"), (20, "r", "q"), (21, "p", "s"), (30, "", None)]
-    compared = compare_ranges(frame(spark, source, schema), frame(spark, target, schema), "id", 10)
+    compared = compare_ranges(local_rows(spark, source, schema), local_rows(spark, target, schema), "id", 10)
     assert [row.same for row in compared.collect()] == [False] * 4
 
 

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.functions import numbers, text_values, times
+from tableferry.sources.local_rows import local_rows
 from tests.awkward import TEXTS, TIMES
-from tests.support import frame
 
 
 def evaluate(spark, rows, schema, expression):
-    return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
+    return [row[0] for row in local_rows(spark, rows, schema).select(expression).collect()]
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.ordering import Nearest, Total, medians, with_position, with_running
 from tableferry.operators.skew import hot_key_join, salted_join, tiled_join, with_group_values
-from tests.support import frame, in_order, rows_of
+from tableferry.sources.local_rows import local_rows
+from tests.support import in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -40,7 +41,7 @@ def test_running_values_equal_a_plain_scan(spark, records):
 
     before, after = scan(records), scan(reversed(records))
     result = with_running(
-        frame(spark, records, SCHEMA),
+        local_rows(spark, records, SCHEMA),
         ["key"],
         ["id"],
         before={"sum_before": Total("value"), "last_before": Nearest("value")},
@@ -50,18 +51,18 @@ def test_running_values_equal_a_plain_scan(spark, records):
 
 
 def test_positions_without_keys_have_no_gaps(spark, records):
-    numbered = with_position(frame(spark, records, SCHEMA), [], ["id"], "position")
+    numbered = with_position(local_rows(spark, records, SCHEMA), [], ["id"], "position")
     assert rows_of(numbered) == in_order((*row, row[1] + 1) for row in records)
 
 
 def test_group_values_equal_a_window(spark, records):
-    rows = frame(spark, records, SCHEMA)
+    rows = local_rows(spark, records, SCHEMA)
     expected = rows.withColumn("least", F.min("id").over(Window.partitionBy("key")))
     assert rows_of(with_group_values(rows, ["key"], least=F.min("id"))) == rows_of(expected)
 
 
 def test_a_hot_group_is_numbered_by_several_tasks(spark):
-    rows = frame(spark, [("hot", n, None) for n in range(8000)], SCHEMA)
+    rows = local_rows(spark, [("hot", n, None) for n in range(8000)], SCHEMA)
     assert largest_partition_share(with_position(rows, ["key"], ["id"], "position").where("position > 0")) < 0.8
 
 
@@ -69,28 +70,28 @@ def test_medians_are_exact(spark, records):
     def median(key, index):
         return float(statistics.median(row[index] for row in records if row[0] == key and row[index] is not None))
 
-    result = medians(frame(spark, records, SCHEMA), ["key"], {"middle_id": "id", "middle_value": "value"})
+    result = medians(local_rows(spark, records, SCHEMA), ["key"], {"middle_id": "id", "middle_value": "value"})
     assert rows_of(result) == in_order((key, median(key, 1), median(key, 2)) for key in {row[0] for row in records})
 
 
 @pytest.mark.parametrize("join", [salted_join, hot_key_join])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, records, join, how):
-    rows = frame(spark, records, SCHEMA)
-    lookup = frame(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)], "key string, label int")
+    rows = local_rows(spark, records, SCHEMA)
+    lookup = local_rows(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)], "key string, label int")
     expected = rows.join(lookup, "key", how)
     assert rows_of(join(rows, lookup, ["key"], ["id"], how).select(*expected.columns)) == rows_of(expected)
 
 
 @pytest.mark.parametrize("join", [salted_join, hot_key_join])
 def test_a_single_key_is_joined_by_several_tasks(spark, join):
-    rows = frame(spark, [("hot", n, None) for n in range(8000)], SCHEMA)
-    assert largest_partition_share(join(rows, frame(spark, [("hot",)], "key string"), ["key"], ["id"])) < 0.8
+    rows = local_rows(spark, [("hot", n, None) for n in range(8000)], SCHEMA)
+    assert largest_partition_share(join(rows, local_rows(spark, [("hot",)], "key string"), ["key"], ["id"])) < 0.8
 
 
 def test_tiles_hold_every_match_once(spark, records):
-    left = frame(spark, records, SCHEMA).select("key", F.col("id").alias("left_id"))
-    right = frame(spark, records[::150], SCHEMA).select("key", F.col("id").alias("right_id"))
+    left = local_rows(spark, records, SCHEMA).select("key", F.col("id").alias("left_id"))
+    right = local_rows(spark, records[::150], SCHEMA).select("key", F.col("id").alias("right_id"))
     tiled = tiled_join(left, right, ["key"], "left_id", "right_id")
     assert rows_of(tiled) == rows_of(left.join(right, "key"))
     assert largest_partition_share(tiled) < 0.6

@@ -8,9 +8,10 @@ from tableferry.plans.catch_up import catch_up
 from tableferry.plans.reporting import publish_reports
 from tableferry.queries import durations, progress
 from tableferry.schemas import COMMAND_EXITS, STATUS_UPDATES
+from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import read_tables
-from tests.support import MORNING, assert_identical, assert_matches_sql, frame, log_of, rows_of, states, status_of
+from tests.support import MORNING, assert_identical, assert_matches_sql, log_of, rows_of, states, status_of
 
 STATES = {"a": "NYNYNYYNN", "b": "NNNNNNNNN"}
 
@@ -24,7 +25,7 @@ def books(spark, tmp_path):
 @pytest.fixture
 def catalog(spark):
     tables = [("db", "a"), ("db", "c"), ("new", "a"), ("new", "b")]
-    return frame(spark, tables, "table_schema string, table_name string")
+    return local_rows(spark, tables, "table_schema string, table_name string")
 
 
 def test_preparing_keeps_what_exists(spark, books, awkward_dir, tmp_path):
@@ -54,7 +55,7 @@ def test_missing_tables_are_registered_once(books, catalog):
 
 def test_unusable_updates_are_quarantined(spark, books):
     calls = [(2, "b", "N"), (1, "b", "Y"), (3, "b", "y"), (3, "b", "y"), (4, "gone", "Y"), (5, "a", "Y")]
-    updates = frame(spark, [(seq, "db", name, flag, *[""] * 8, None) for seq, name, flag in calls], STATUS_UPDATES)
+    updates = local_rows(spark, [(seq, "db", name, flag, *[""] * 8, None) for seq, name, flag in calls], STATUS_UPDATES)
     for _ in range(2):
         maintenance.merge_updates(books, updates)
         assert states(books.status()) == {**STATES, "a": "YYNYNYYNN"}
@@ -74,7 +75,7 @@ def test_equal_records_of_different_commands_are_each_appended_once(spark, books
     def append(*exit_ids):
         exits = [(n, MORNING, "db", "a", "dump", 1, "lost") for n in exit_ids]
         exits += [(90, MORNING, "gone", "a", "dump", 1, None), (91, MORNING, "db", "a", "dump", None, "x" * 1001)]
-        appended = maintenance.log_failures(books, frame(spark, exits, COMMAND_EXITS))
+        appended = maintenance.log_failures(books, local_rows(spark, exits, COMMAND_EXITS))
         return sorted(row.id for row in appended.collect())
 
     assert [append(5, 5, 7), append(5, 7), append(5, 6, 7)] == [[2, 3], [], [4]]

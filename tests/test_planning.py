@@ -7,7 +7,8 @@ from tableferry.operators import dependencies, forecasts, pairing, reports
 from tableferry.queries import planning
 from tableferry.queries.common import IMPORTS_SQL
 from tableferry.schemas import COMMAND_EXITS
-from tests.support import MORNING, duck, frame, log_of, status_of
+from tableferry.sources.local_rows import local_rows
+from tests.support import MORNING, duck, log_of, status_of
 
 FIRST_IMPORTS_SQL = """(
     SELECT id, schema_name, table_name, row_count, failed FROM migration_status
@@ -17,7 +18,7 @@ FIRST_IMPORTS_SQL = """(
 
 def catalog_of(spark, links):
     schema = "table_schema string, table_name string, table_type string, refers_to array<string>"
-    return frame(spark, [("db", name, "BASE TABLE", parents) for name, parents in links.items()], schema)
+    return local_rows(spark, [("db", name, "BASE TABLE", parents) for name, parents in links.items()], schema)
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +103,8 @@ def test_forecasts_from_imports_that_were_all_alike(spark, tables):
     names = [f"t{n}" for n in range(tables)]
     status = status_of(spark, [(name, "NYNYNYNYN", n * n) for n, name in enumerate(names)])
     log = log_of(spark, [(at, name, "IMPORT_DATA", mark) for name in names for at, mark in ((0, "START"), (20, "END"))])
-    exits = frame(spark, [(n, MORNING, "db", name, "import", 0, None) for n, name in enumerate(names)], COMMAND_EXITS)
+    successes = [(n, MORNING, "db", name, "import", 0, None) for n, name in enumerate(names)]
+    exits = local_rows(spark, successes, COMMAND_EXITS)
     known = status, catalog_of(spark, {}), forecasts.every_fifth_table()
 
     seconds = forecasts.predict_seconds(reports.finished_imports(pairing.operations(log), status), *known).collect()

@@ -10,10 +10,11 @@ import pytest
 from tableferry.plans.replay import import_dumps, replay_dumps
 from tableferry.queries import dumps
 from tableferry.schemas import DUMP_LINES
+from tableferry.sources.local_rows import local_rows
 from tableferry.sources.pooled import DATABASE_COLUMN, PooledTable
 from tableferry.sources.sql_dumps import read_lines
 from tableferry.sources.stored import StoredTable
-from tests.support import duck, frame, in_order, rows_of
+from tests.support import duck, in_order, rows_of
 
 INSERT = "INSERT INTO `message_body` VALUES "
 DONE = "-- Dump completed on 2025-01-01"
@@ -92,7 +93,7 @@ def quarantine(spark, tmp_path):
 
 def lines_of(spark, files):
     rows = [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1) if line]
-    return frame(spark, rows * 2, DUMP_LINES)
+    return local_rows(spark, rows * 2, DUMP_LINES)
 
 
 def messages(target):

@@ -13,9 +13,10 @@ from tableferry.plans import transfer
 from tableferry.sources import sql_dumps
 from tableferry.sources.files import folder_name
 from tableferry.sources.formats import CSV_GZIP, FORMATS, JSON_GZIP, SQL_GZIP
+from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 from tests.awkward import BYTES, DAYS, DOUBLES, TEXTS, TIMES
-from tests.support import assert_identical, frame, rows_of
+from tests.support import assert_identical, rows_of
 
 COLUMNS = {
     "`odd.name ``x``` string": TEXTS,
@@ -47,7 +48,7 @@ def lines_by_file(version):
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_survives(spark, table, file_format):
     values = [row for _, *row in zip(range(2 * len(TEXTS)), *map(cycle, COLUMNS.values()), strict=False)]
-    rows = frame(spark, values, ", ".join(COLUMNS))
+    rows = local_rows(spark, values, ", ".join(COLUMNS))
     for content in (rows, rows.select("`odd.name ``x```"), rows.select("body"), rows.select("born"), rows.limit(0)):
         table.replace(content, file_format)
         assert_identical(table.read(), content)
@@ -64,7 +65,8 @@ def test_every_value_survives(spark, table, file_format):
     ],
 )
 def test_an_unreadable_line_fails_the_read(spark, tmp_path, file_format, line):
-    dump = StoredTable(spark, str(tmp_path), "t").replace(frame(spark, [(1, "a")], "id long, note string"), file_format)
+    rows = local_rows(spark, [(1, "a")], "id long, note string")
+    dump = StoredTable(spark, str(tmp_path), "t").replace(rows, file_format)
     # The damage is made up for the test.
     Path(dump.folder, "part-damaged.gz").write_bytes(gzip.compress(line.encode()))
     with pytest.raises(Exception, match="MALFORMED|damaged INSERT"):
@@ -72,12 +74,12 @@ def test_an_unreadable_line_fails_the_read(spark, tmp_path, file_format, line):
 
 
 def test_csv_dialect(spark, table):
-    rows = frame(spark, [(None, "", "\\N", 'a "b", c', " x\n")], "a string, b string, c string, d string, e string")
+    rows = local_rows(spark, [(None, "", "\\N", 'a "b", c', " x\n")], ", ".join(f"{c} string" for c in "abcde"))
     assert lines_by_file(table.replace(rows, CSV_GZIP)) == [['\\N,"",\\\\N,"a ""b"", c", x\\n']]
 
 
 def test_a_byte_order_mark_survives_at_the_top_of_a_csv_file(spark, table):
-    rows = frame(spark, [("\ufeffa", "b")], "a string, b string")
+    rows = local_rows(spark, [("\ufeffa", "b")], "a string, b string")
     assert_identical(table.replace(rows, CSV_GZIP).read(), rows)
 
 

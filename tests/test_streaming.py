@@ -4,6 +4,7 @@ import shutil
 from datetime import timedelta
 from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,10 +12,11 @@ import pytest
 from tableferry.queries import live
 from tableferry.queries.common import VALID_UPDATE_SQL, read_status
 from tableferry.schemas import LOG
+from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import stream_table
 from tableferry.streaming import log_streams, progress_streams, sinks
-from tests.support import MORNING, assert_matches_sql, frame, log_of, rows_of, side_by_side
+from tests.support import MORNING, assert_matches_sql, log_of, rows_of, side_by_side
 
 ARCHIVE_SQL = "SELECT DISTINCT * EXCLUDE (id), created::DATE AS log_date FROM migration_log"
 
@@ -59,7 +61,8 @@ def check_job(spark, awkward_dir, tmp_path, name):
 
 @pytest.fixture(scope="module")
 def checked_jobs(request, spark, awkward_dir, tmp_path_factory):
-    return side_by_side(request, lambda name: check_job(spark, awkward_dir, tmp_path_factory.mktemp(name), name))
+    with patch.multiple(sinks, FOLDERS_PER_REWRITE=3, VERSIONS_KEPT=1):
+        return side_by_side(request, lambda name: check_job(spark, awkward_dir, tmp_path_factory.mktemp(name), name))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -69,7 +72,8 @@ def test_shuffled_arrival_with_a_repeated_batch(checked_jobs, name):
 
 def test_an_alert_is_raised_when_due_and_withdrawn_by_a_late_end(spark, tmp_path):
     def arrive(number, at, table, action):
-        row = frame(spark, [(number, MORNING + timedelta(seconds=at), "db", table, "DUMP_DATA", action, None)], LOG)
+        created = MORNING + timedelta(seconds=at)
+        row = local_rows(spark, [(number, created, "db", table, "DUMP_DATA", action, None)], LOG)
         row.write.parquet(str(tmp_path / "migration_log.parquet"), mode="append")
         alerts = log_streams.alert_on_stalls(stream_table(spark, str(tmp_path), "migration_log"), str(tmp_path / "job"))
         return [alert.start_id for alert in alerts.collect()]
@@ -101,8 +105,9 @@ def test_the_archive_ignores_what_a_stopped_write_left_behind(spark, tmp_path):
 def test_upserts_survive_being_rewritten_as_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "FOLDERS_PER_REWRITE", 3)
     stored = StoredTable(spark, str(tmp_path), "t")
-    table = sinks.UpsertedTable(stored, ["key"])
+    table = sinks.UpsertedTable(stored, ["key"], "key int, value string")
+    assert table.read().isEmpty()
     for rows in ([(1, "a"), (2, "a"), (3, "a")], [(1, "b")], [(2, "b")], [(1, None)]):
-        table.upsert(frame(spark, rows, "key int, value string"))
+        table.upsert(local_rows(spark, rows, "key int, value string"))
     assert rows_of(table.read()) == [(1, None), (2, "b"), (3, "a")]
     assert len(stored.versions()) == 2
