@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,13 +30,16 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def labels(conditions: Mapping[str, Column]) -> list[Column]:
+    """For each condition, its label where it holds and null elsewhere."""
+    return [F.when(condition, label) for label, condition in conditions.items()]
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.coalesce(*labels, F.lit(otherwise))
+    return F.coalesce(*labels(conditions), F.lit(otherwise))
 
 
-def all_labels(conditions: Mapping[str, Column]) -> Column:
-    """An array with the labels of all conditions that hold, in the order given."""
-    labels = [F.when(condition, label) for label, condition in conditions.items()]
-    return F.array_compact(F.array(*labels).cast("array<string>"))
+def per_label(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that it meets, with that condition's label in a first column ``name``."""
+    return rows.select(F.explode(F.array(*labels(conditions))).alias(name), "*").where(F.isnotnull(name))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import all_labels, any_of, first_label
+from tableferry.functions.columns import any_of, first_label, per_label
 from tableferry.operators.ordering import with_position
 from tableferry.operators.skew import salted_join
 from tableferry.schemas import FLAGS, LOCAL, TABLE_KEY, TARGET_CHARSET, TARGET_COLLATION
@@ -41,8 +41,8 @@ def catalog_tables(catalog: DataFrame, *columns: str) -> DataFrame:
 
 def tables_by_selector(catalog: DataFrame) -> DataFrame:
     """One row per built-in selector and table or view that it accepts."""
-    accepting = all_labels({name: selector.accepts() for name, selector in SELECTORS.items()})
-    return catalog_tables(catalog, "table_type").select(F.explode(accepting).alias("selector"), "*")
+    accepting = {name: selector.accepts() for name, selector in SELECTORS.items()}
+    return per_label(catalog_tables(catalog, "table_type"), "selector", accepting)
 
 
 def drift(catalog: DataFrame, status: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import all_labels, as_column, first_label
+from tableferry.functions.columns import as_column, first_label, labels
 from tableferry.functions.numbers import floor_quotient
 from tableferry.operators.profiling import column_profiles
 
@@ -66,7 +66,7 @@ def row_differences(source: DataFrame, target: DataFrame, keys: Sequence[str]) -
     return _unequal_rows(source, target, keys).select(
         *map(as_column, keys),
         kind.alias("kind"),
-        F.when(kind == "changed", F.array_join(all_labels(differs), ",")).alias("changed_columns"),
+        F.when(kind == "changed", F.concat_ws(",", *labels(differs))).alias("changed_columns"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import all_labels, all_of, any_of, first_label
+from tableferry.functions.columns import all_of, any_of, first_label, per_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import iso_text
 from tableferry.operators.pairing import table_marks
@@ -66,9 +66,9 @@ def problems(log: DataFrame, status: DataFrame) -> DataFrame:
         "no_start": is_end & (F.isnull("first_start") | (F.col("first_start") > created)),
     }
     # A known table implies a known database, so few rows are left to look up.
-    suspects = rows.where(any_of(found.values()) | F.isnull("table_known"))
-    labels = all_labels({**found, "unknown_database": F.isnull("database_known")})
-    return _with_database_known(suspects, status, "id").select("id", F.explode(labels).alias("problem"), *OPERATION_KEY)
+    suspects = _with_database_known(rows.where(any_of(found.values()) | F.isnull("table_known")), status, "id")
+    found["unknown_database"] = F.isnull("database_known")
+    return per_label(suspects, "problem", found).select("id", "problem", *OPERATION_KEY)
 
 
 def flags_from_log(log: DataFrame, status: DataFrame) -> DataFrame:

@@ -95,9 +95,9 @@ def split_points(rows: DataFrame, key: str, parts: int) -> DataFrame:
     The sketch works in doubles, which merge neighbouring keys beyond 2 ** 53; those are counted one by one.
     """
     value = as_column(key)
-    cuts = F.lit([float(cut) for cut in approximate_cuts(rows, key, parts)]).cast("array<double>")
-    cuts_below = F.size(F.filter(cuts, lambda cut: cut < value.cast("double")))
-    on_cut = F.when(F.array_contains(cuts, value.cast("double")), value)
+    cuts, coarse = [float(cut) for cut in approximate_cuts(rows, key, parts)], value.cast("double")
+    cuts_below = sum(((coarse > cut).cast("int") for cut in cuts), F.lit(0))
+    on_cut = F.when(coarse.isin(cuts), value)
     stretches = (
         rows.where(value.isNotNull())
         .groupBy(cuts_below.alias("cuts_below"), on_cut.alias("on_cut"))

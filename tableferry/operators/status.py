@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import all_labels, any_of, first_label
+from tableferry.functions.columns import any_of, first_label, per_label
 from tableferry.functions.flags import any_yes, yes
 from tableferry.functions.names import is_blank
 from tableferry.operators.ordering import Nearest, with_running
@@ -125,7 +125,7 @@ def violations(status: DataFrame) -> DataFrame:
         "running_and_done": any_of(yes(*flags) for flags in stages),
         "skipped_stage": any_of(any_yes(*flags) & ~yes(earlier_done) for (_, earlier_done), flags in pairwise(stages)),
     }
-    return status.select("id", F.explode(all_labels(rules)).alias("rule"), *TABLE_KEY)
+    return per_label(status, "rule", rules).select("id", "rule", *TABLE_KEY)
 
 
 def _with_boolean_flags(updates: DataFrame) -> DataFrame:
