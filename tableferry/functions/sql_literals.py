@@ -56,22 +56,27 @@ def tuple_text(schema: StructType) -> Column:
 
 def tuples_of(line: Column, table: str) -> Column:
     """The tuples of a sound INSERT statement, as an array of texts."""
-    body = F.substr(line, F.lit(len(insert_prefix(table)) + 1))
-    return F.regexp_extract_all(body, F.lit(rf"(?s)\((?:{QUOTED_TEXT}|[^'()]++)*+\)"), 0)
+    return F.regexp_extract_all(_body(line, table), F.lit(rf"(?s)\((?:{QUOTED_TEXT}|[^'()]++)*+\)"), 0)
 
 
-def literals_of(row_text: Column) -> Column:
-    """The literals of one tuple, as an array of texts."""
-    return F.regexp_extract_all(row_text, F.lit(rf"(?s){QUOTED_TEXT}|[^,()']++"), 0)
+def literals_by_row(line: Column, table: str, width: int) -> Column:
+    """The literals of a sound INSERT statement, as one array of ``width`` texts per tuple."""
+
+    def in_rows(literals: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(literals), F.lit(width))
+        return F.transform(firsts, lambda first: F.slice(literals, first, width))
+
+    # Passed as a lambda's argument, the line is searched once rather than once per tuple.
+    found = F.regexp_extract_all(_body(line, table), F.lit(rf"(?s){QUOTED_TEXT}|[^,();']++"), 0)
+    return F.transform(F.array(found), in_rows)[0]
 
 
 def is_sound_insert(line: Column, table: str, schema: StructType) -> Column:
     """True if the line is one whole INSERT into ``table`` and every literal suits its column."""
-    prefix = insert_prefix(table)
 
     def has_form(short_numbers: bool) -> Column:
         row = r"\(" + ",".join(f"(?:{_NULL}|{_pattern(field, short_numbers)})" for field in schema) + r"\)"
-        return F.substr(line, F.lit(len(prefix) + 1)).rlike(rf"(?s)\A{row}(?:,{row})*+;\z")
+        return _body(line, table).rlike(rf"(?s)\A{row}(?:,{row})*+;\z")
 
     def overflows(literals: Column) -> Column:
         return any_of(
@@ -81,8 +86,9 @@ def is_sound_insert(line: Column, table: str, schema: StructType) -> Column:
         )
 
     # Only the rare lines with a number of doubtful length are taken apart.
-    numbers_fit = ~F.exists(F.transform(tuples_of(line, table), literals_of), overflows)
-    return line.startswith(prefix) & (has_form(short_numbers=True) | (has_form(short_numbers=False) & numbers_fit))
+    numbers_fit = ~F.exists(literals_by_row(line, table, len(schema)), overflows)
+    has_values = has_form(short_numbers=True) | (has_form(short_numbers=False) & numbers_fit)
+    return line.startswith(insert_prefix(table)) & has_values
 
 
 def value_of(literal: Column, kind: DataType) -> Column:
@@ -141,9 +147,13 @@ def _pattern(field: StructField, short_numbers: bool) -> str:
     if isinstance(kind, BooleanType):
         return "[01]"
     if isinstance(kind, BinaryType):
-        return "0x(?:[0-9A-Fa-f]{2})++|''"
+        return r"0x(?:\p{XDigit}\p{XDigit})++|''"
     return QUOTED_TEXT
 
 
+def _body(line: Column, table: str) -> Column:
+    return F.substr(line, F.lit(len(insert_prefix(table)) + 1))
+
+
 def _in_quotes(text: Column) -> Column:
     return F.concat(F.lit("'"), text, F.lit("'"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
+
+from tableferry.functions.columns import as_column
 
 # Control characters and the letter that follows the backslash in their MySQL escape.
 CONTROL_ESCAPES = {"\n": "n", "\r": "r", "\t": "t", "\x00": "0", "\x1a": "Z"}
@@ -61,3 +63,9 @@ def decode(text: Column, kind: DataType) -> Column:
     if isinstance(kind, BinaryType):
         return F.to_binary(text, F.lit("hex"))
     return F.from_json(unescape(text), kind, JSON_OPTIONS) if isinstance(kind, NESTED_TYPES) else unescape(text)
+
+
+def hashable(field: StructField) -> Column:
+    """A column in a form fit for hashing: nested values as JSON, since Spark refuses maps and skips inner nulls."""
+    value = as_column(field.name)
+    return F.to_json(value, JSON_OPTIONS) if isinstance(field.dataType, NESTED_TYPES) else value

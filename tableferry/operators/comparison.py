@@ -10,9 +10,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import as_column, first_label, labels
 from tableferry.functions.numbers import floor_quotient
+from tableferry.functions.text_values import hashable
 from tableferry.operators.profiling import column_profiles
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
@@ -26,7 +28,7 @@ def compare_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def compare_whole(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row: each side's row count, and whether both hold the same rows equally often, by their digests."""
-    row_hash = _row_hash(source.columns)
+    row_hash = _row_hash(source.schema)
     hashes = source.select(row_hash.alias("source")).unionByName(
         target.to(source.schema.toNullable()).select(row_hash.alias("target")), allowMissingColumns=True
     )
@@ -39,7 +41,7 @@ def compare_whole(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def compare_ranges(source: DataFrame, target: DataFrame, key: str, width: int) -> DataFrame:
     """Per range of ``width`` values of an integer key, each side's row count and digest, and whether they agree."""
-    digest = F.concat_ws(":", F.count("*"), F.sum(_row_hash(source.columns)))
+    digest = F.concat_ws(":", F.count("*"), F.sum(_row_hash(source.schema)))
 
     def digests(rows: DataFrame, side: str) -> DataFrame:
         ranges = rows.groupBy(floor_quotient(key, width).alias("range_no"))
@@ -106,10 +108,10 @@ def orphans(children: Mapping[str, DataFrame], key: str, source: DataFrame, targ
     )
 
 
-def _row_hash(names: Sequence[str]) -> Column:
+def _row_hash(schema: StructType) -> Column:
     """A 64-bit hash of a row, wide enough to be summed into a digest that ignores the order of rows."""
     # The hash skips nulls, so a marker per column keeps a value from passing for its neighbour's.
-    cells = [part for value in map(as_column, names) for part in (value.isNull(), value)]
+    cells = [part for value in map(hashable, schema) for part in (value.isNull(), value)]
     return F.xxhash64(*cells).cast("decimal(28,0)")
 
 

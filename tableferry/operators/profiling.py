@@ -11,6 +11,7 @@ from pyspark.sql.types import BinaryType, DataType, StringType
 
 from tableferry.functions.columns import as_column, backticked
 from tableferry.functions.names import collation_key
+from tableferry.functions.text_values import hashable
 from tableferry.operators.skew import with_group_values
 
 # A quantile sketch of this accuracy is off by at most its inverse, as a share of the rows.
@@ -130,7 +131,7 @@ def _per_column(rows: DataFrame, names: Sequence[str], measure: Callable[[Column
         figures = (figure.alias(label) for label, figure in measure(value).items())
         return F.struct(F.lit(name).alias("column_name"), F.count("*").alias("row_count"), *figures)
 
-    entries = [entry(name, as_column(name)) for name in names]
+    entries = [entry(name, hashable(rows.schema[name])) for name in names]
     if not entries:
         return rows.agg(entry("", F.lit("")).alias("entry")).select("entry.*").limit(0)
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tableferry.functions.sql_literals import WHOLE_SECONDS
+from tableferry.functions.sql_literals import WHOLE_SECONDS, tuples_of
 from tableferry.functions.text_values import decode
 from tableferry.plans import replay
 from tableferry.session import scratch_folder
 from tableferry.sources.formats import CSV_GZIP, JSON_GZIP, SQL_GZIP, read_csv_fields
 from tableferry.sources.pooled import DATABASE_COLUMN, PooledTable
-from tableferry.sources.sql_dumps import read_tuples, typed_rows
+from tableferry.sources.sql_dumps import read_inserts
 from tableferry.sources.stored import StoredTable, Version
 from tableferry.sources.tables import read_table
 
@@ -64,8 +64,9 @@ FROM attachment_body"""
 def write_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users as compressed INSERT statements; returns each user's tuple as found in the files."""
     dump = _export(spark, data_dir, "site_user", SQL_GZIP)
-    tuples = read_tuples(spark, [dump.folder], dump.schema, dump.table.name)
-    return typed_rows(tuples, dump.schema, "tuple_text").select("user_id", "tuple_text")
+    inserts = read_inserts(spark, [dump.folder], dump.schema, dump.table.name)
+    tuples = inserts.select(F.explode(tuples_of(F.col("line"), dump.table.name)).alias("tuple_text"))
+    return tuples.select(F.regexp_extract("tuple_text", "-?[0-9]+", 0).cast("long").alias("user_id"), "tuple_text")
 
 
 _QUOTED_SQL = r"""chr(39) || replace(replace(replace(replace(regexp_replace({}, '[\\''"]', '\\\0', 'g'),

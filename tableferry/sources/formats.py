@@ -77,7 +77,7 @@ class _Sql:
         sql_dumps.write(rows, folder, table)
 
     def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
-        return sql_dumps.typed_rows(sql_dumps.read_tuples(spark, folders, schema, table), schema)
+        return sql_dumps.typed_rows(sql_dumps.read_inserts(spark, folders, schema, table), schema, table)
 
 
 FORMATS: dict[str, FileFormat] = {

@@ -17,9 +17,8 @@ from tableferry.functions.sql_literals import (
     INSERT_KEYWORDS,
     insert_prefix,
     is_sound_insert,
-    literals_of,
+    literals_by_row,
     tuple_text,
-    tuples_of,
     value_of,
 )
 from tableferry.operators.skew import salted_join
@@ -41,20 +40,19 @@ def write(rows: DataFrame, folder: str, table: str) -> None:
     lines.write.option("maxRecordsPerFile", 0).text(folder, compression="gzip", lineSep="\n")
 
 
-def read_tuples(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
-    """The ``tuple_text`` of every row of a dump made by ``write``; a damaged statement fails the read."""
+def read_inserts(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
+    """Each INSERT ``line`` of a dump made by ``write``; a damaged one fails the read."""
     line = F.col("value")
     damaged = F.raise_error(F.lit(f"The dump of {table} has a damaged INSERT statement"))
     inserts = spark.read.text(list(folders), lineSep="\n").where(line.startswith(INSERT_KEYWORDS))
-    tuples = F.when(is_sound_insert(line, table, schema), tuples_of(line, table)).otherwise(damaged)
-    return inserts.select(F.explode(tuples).alias("tuple_text"))
+    return inserts.select(F.when(is_sound_insert(line, table, schema), line).otherwise(damaged).alias("line"))
 
 
-def typed_rows(tuples: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:
-    """Turn a ``tuple_text`` column into the columns of ``schema``, after the columns to ``keep``."""
+def typed_rows(inserts: DataFrame, schema: StructType, table: str, *keep: Column) -> DataFrame:
+    """The rows in each sound INSERT ``line``: the columns to ``keep``, then those of ``schema``."""
+    rows = inserts.withColumn("_literals", F.explode(literals_by_row(F.col("line"), table, len(schema))))
     literals = F.col("_literals")
-    values = (value_of(literals[index], field.dataType).alias(field.name) for index, field in enumerate(schema))
-    return tuples.withColumn("_literals", literals_of(F.col("tuple_text"))).select(*keep, *values)
+    return rows.select(*keep, *(value_of(literals[n], f.dataType).alias(f.name) for n, f in enumerate(schema)))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from tableferry.operators.comparison import compare_profiles, compare_ranges
+from tableferry.operators.comparison import compare_profiles, compare_ranges, compare_whole
 from tableferry.queries import durations, progress, table_checks, work_queues
 from tableferry.queries.common import OPERATIONS_SQL
 from tableferry.sources.local_rows import local_rows
@@ -84,6 +84,16 @@ def test_digests_notice_values_that_only_moved(spark):
     assert [row.same for row in compared.collect()] == [False] * 4
 
 
+def test_whole_tables_compare_by_nested_values_and_repeats(spark):
+    row, moved = ([None, 1], {"a": 1}), ([1, None], {"a": 1})
+    source, *targets = (
+        local_rows(spark, rows, "list array<int>, pairs map<string,int>")
+        for rows in ([row, row, moved], [moved, row, row], [row, moved, moved], [])
+    )
+    results = [tuple(compare_whole(source, target).first()) for target in targets]
+    assert results == [(3, 3, True), (3, 3, False), (3, 0, False)]
+
+
 def test_import_lanes(spark, data_dir):
     sql = "SELECT schema_name, table_name, row_count, id FROM migration_status WHERE imported = 'N' AND error = 'N'"
     waiting = {tuple(row[:3]): row[3] for row in duck(data_dir).sql(sql).fetchall()}
