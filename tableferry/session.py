@@ -8,6 +8,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # No result depends on these; they make the jobs cheaper to run.
@@ -61,6 +63,30 @@ def written(rows: DataFrame) -> DataFrame:
 
     A checkpoint keeps its plan's size estimate, which joins in a loop would square in every pass.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    return _through(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class Scratch:
+    """The intermediate tables of one job. They lie in the shared folder and are removed when the ``with`` block ends.
+
+    Whatever the job returns must therefore be stored elsewhere before that.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._files = Files(spark)
+        self.folder = self._files.fresh_folder(f"{shared_folder(spark)}/scratch")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.discard(self.folder)
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table of this job."""
+        return _through(rows, f"{self.folder}/{uuid.uuid4().hex}")
+
+
+def _through(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
