@@ -73,8 +73,3 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def quotient(dividend: Column | str, divisor: Column | int) -> Column:
-    """Integer division, exact for all 64-bit values."""
-    return F.call_function("div", dividend, F.lit(divisor))

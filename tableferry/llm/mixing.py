@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.llm.corpus import quotient, shuffle_partitions
+from tableferry.functions.numbers import quotient
+from tableferry.llm.corpus import shuffle_partitions
 from tableferry.llm.words import SPACE, WORD, word_count
 from tableferry.operators.ordering import Total, with_position, with_running
 from tableferry.session import Scratch, written

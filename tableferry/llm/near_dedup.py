@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.numbers import quotient
 from tableferry.llm.components import components
-from tableferry.llm.corpus import broadcast_if_few, quotient, with_computed
+from tableferry.llm.corpus import broadcast_if_few, with_computed
 from tableferry.llm.minhash import MinHash
 from tableferry.operators.skew import hot_key_join, tiled_join, with_group_values
 from tableferry.session import Scratch, written
