@@ -172,7 +172,8 @@ def _links_across_blocks(followers: DataFrame, meetings: _Meetings, scratch: Scr
     hopeful = scratch.written(_with_enough_shared(members, meetings, scratch))
 
     travellers = members.where("travels").join(hopeful, "doc_id", "left_semi")
-    hosts = members.select("key", "block").distinct().join(hopeful, "block", "left_semi")
+    # An inner join, because Spark would move a semi join before the step that shrinks a large group to its blocks.
+    hosts = members.select("key", "block").distinct().join(hopeful.select("block").distinct(), "block")
     hosts = hosts.withColumnRenamed("block", "host")
     visits = tiled_join(scratch.written(travellers), scratch.written(hosts), ["key"], "doc_id", "host")
     visits = visits.where(F.col("block") != F.col("host")).select("host", "doc_id", "n_shingles", "label").distinct()
