@@ -7,10 +7,7 @@ give the outcome away. Every status row is either trained on or scored.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +24,7 @@ _BENDS = (3.0, 4.0, 5.0, 6.0)
 # The curves are fitted on tables pooled by kind and by size to one decimal, a few hundred pools at most.
 _POOL_DECIMALS = 1
 _RIDGE = 1e-3
+_NEWTON_STEPS = 50
 
 # How many average imports, and how many expected failures, each database is credited with beforehand.
 _PRIOR_IMPORTS = 0.5
@@ -51,7 +49,7 @@ def predict_seconds(imports: DataFrame, status: DataFrame, catalog: DataFrame, h
 
     # Medians, because hung and instantly failed imports lie far from all others.
     typical = F.percentile_approx("log_seconds", 0.5)
-    curve = _fit_curve(training, typical, "gaussian")
+    curve = _fit_curve(training, typical, logistic=False)
     residuals = training.withColumn("residual", F.col("log_seconds") - curve)
     offsets = (
         medians(residuals, ["schema_name"], {"median": "residual"})
@@ -71,7 +69,8 @@ def predict_failure(exits: DataFrame, status: DataFrame, catalog: DataFrame, hel
     training = tables.where(trains)
 
     failures = F.count_if("failed")
-    log_odds = _fit_curve(training, (failures + _RATE_SMOOTHING) / (F.count("*") + 2 * _RATE_SMOOTHING), "binomial")
+    rate = (failures + _RATE_SMOOTHING) / (F.count("*") + 2 * _RATE_SMOOTHING)
+    log_odds = _fit_curve(training, rate, logistic=True)
     excess = (failures + _PRIOR_FAILURES) / (F.sum(_probability(log_odds)) + _PRIOR_FAILURES)
     offsets = training.groupBy("schema_name").agg(F.log(excess).alias("offset"))
     risk = _RISK_MARGIN + (1 - 2 * _RISK_MARGIN) * _probability(log_odds + F.col("offset"))
@@ -87,27 +86,35 @@ def _features(status: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _fit_curve(training: DataFrame, pool_label: Column, family: str) -> Column:
-    """Fit a piecewise linear curve to a label aggregated per pool; returns it as an expression on the link scale.
+def _fit_curve(training: DataFrame, pool_label: Column, logistic: bool) -> Column:
+    """Fit a piecewise linear curve to a label aggregated per pool; a ``logistic`` one gives the label's log odds.
 
-    The curve is flat beyond the largest table trained on, and throughout if there are too few pools to carry it.
+    However few the pools are, the ridge term makes the fit unique. The curve bends only between pools, and is flat
+    beyond the smallest and the largest.
     """
-    pools = checkpointed(
-        training.groupBy("is_view", F.round("size", _POOL_DECIMALS).alias("size")).agg(
-            pool_label.alias("label"), F.count("*").cast("double").alias("weight")
-        )
-    )
-    pool_count, largest, mean = pools.selectExpr("count(*)", "max(size)", "sum(label * weight) / sum(weight)").first()
-    if pool_count == 0:
+    pools = training.groupBy("is_view", F.round("size", _POOL_DECIMALS)).agg(F.avg("size"), pool_label, F.count("*"))
+    is_view, _, sizes, labels, counts = np.array(sorted(pools.collect()), float).reshape(-1, 5).T
+    if not len(sizes):
         return F.lit(0.0)
+    smallest, largest = float(sizes.min()), float(sizes.max())
+    bends = [smallest, *(bend for bend in _BENDS if smallest < bend < largest)]
+    design = np.column_stack([np.ones(len(sizes)), is_view, np.maximum(sizes[:, None] - bends, 0)])
+    weights = _regression(design, labels, counts / counts.sum(), logistic)
     size = F.least("size", F.lit(largest))
-    terms = [F.col("is_view"), size, *(F.greatest(size - bend, F.lit(0.0)) for bend in _BENDS if bend < largest)]
-    if pool_count <= len(terms):
-        return F.lit(math.log(mean / (1 - mean)) if family == "binomial" else mean)
-    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-4)
-    model = regression.fit(pools.withColumn("features", array_to_vector(F.array(*terms))))
-    weighted = (term * float(weight) for term, weight in zip(terms, model.coefficients.toArray(), strict=True))
-    return sum(weighted, F.lit(model.intercept))
+    terms = [F.lit(1.0), F.col("is_view"), *(F.greatest(size - bend, F.lit(0.0)) for bend in bends)]
+    return sum(term * float(weight) for term, weight in zip(terms, weights, strict=True))
+
+
+def _regression(design: np.ndarray, labels: np.ndarray, shares: np.ndarray, logistic: bool) -> np.ndarray:
+    """Weighted ridge regression by Newton's method. The first column is the intercept, which is not shrunk."""
+    ridge = np.diag([0, *[_RIDGE] * (design.shape[1] - 1)])
+    weights = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        fitted = 1 / (1 + np.exp(-design @ weights)) if logistic else design @ weights
+        curvature = shares * fitted * (1 - fitted) if logistic else shares
+        gradient = design.T @ (shares * (fitted - labels)) + ridge @ weights
+        weights -= np.linalg.solve(design.T * curvature @ design + ridge, gradient)
+    return weights
 
 
 def _probability(log_odds: Column) -> Column:
