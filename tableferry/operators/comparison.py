@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from tableferry.functions.columns import as_column, first_label, labels
 from tableferry.functions.numbers import floor_quotient
@@ -19,6 +19,9 @@ from tableferry.operators.profiling import column_profiles
 
 INSERTED, UPDATED, DELETED, KEPT = "inserted", "updated", "deleted", "kept"
 
+# The most digits that a value of each integer type has.
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+
 
 def compare_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column on both sides; no row is shuffled."""
@@ -27,15 +30,21 @@ def compare_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def compare_whole(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row: each side's row count, and whether both hold the same rows equally often, by their digests."""
-    row_hash = _row_hash(source.schema)
-    hashes = source.select(row_hash.alias("source")).unionByName(
-        target.to(source.schema.toNullable()).select(row_hash.alias("target")), allowMissingColumns=True
+    """One row: each side's row count, and whether both hold the same rows equally often, by their digests.
+
+    The target must have the source's columns in their order, each with its type or one that holds all its values.
+    """
+    pairs = zip(source.schema, target.schema, strict=False)
+    alike = source.columns == target.columns and all(_holds(theirs.dataType, ours.dataType) for ours, theirs in pairs)
+    if alike:
+        source = source.to(target.schema.toNullable())
+    hashes = source.select(_row_hash(source.schema).alias("source")).unionByName(
+        target.select(_row_hash(target.schema).alias("target")), allowMissingColumns=True
     )
     return hashes.agg(
         F.count("source").alias("source_rows"),
         F.count("target").alias("target_rows"),
-        F.sum("source").eqNullSafe(F.sum("target")).alias("same"),
+        (F.sum("source").eqNullSafe(F.sum("target")) & F.lit(alike)).alias("same"),
     )
 
 
@@ -130,3 +139,15 @@ def _unequal_rows(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
 def _difference(source_only: str, target_only: str, both: str) -> Column:
     return first_label({source_only: F.isnull("_target"), target_only: F.isnull("_source")}, both)
+
+
+def _holds(wide: DataType, narrow: DataType) -> bool:
+    """Whether every value of type ``narrow`` is also one of type ``wide``."""
+    names = wide.simpleString(), narrow.simpleString()
+    if names[1] in _INTEGER_DIGITS:
+        if names[0] in _INTEGER_DIGITS:
+            return _INTEGER_DIGITS[names[0]] >= _INTEGER_DIGITS[names[1]]
+        narrow = DecimalType(_INTEGER_DIGITS[names[1]], 0)
+    if isinstance(wide, DecimalType) and isinstance(narrow, DecimalType):
+        return wide.scale >= narrow.scale and wide.precision - wide.scale >= narrow.precision - narrow.scale
+    return names[0] == names[1] or names == ("double", "float")

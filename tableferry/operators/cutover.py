@@ -12,21 +12,34 @@ from tableferry.functions.flags import no, yes
 from tableferry.functions.names import database_of, dump_path
 from tableferry.operators.catalog import catalog_tables, unregistered
 from tableferry.operators.commands import false_completions
-from tableferry.operators.log_audit import count_mismatches
-from tableferry.operators.staged_files import reconcile
+from tableferry.operators.log_audit import count_mismatches, flags_from_log
+from tableferry.operators.staged_files import dump_file_facts, missing_from_bucket, reconcile
+from tableferry.operators.status import violations
 from tableferry.schemas import TABLE_KEY
 
 
-def readiness(status: DataFrame, log: DataFrame, exits: DataFrame, catalog: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per registered database, the number of each kind of obstacle to its cutover, and whether it is ``ready``."""
+def readiness(
+    status: DataFrame, log: DataFrame, exits: DataFrame, catalog: DataFrame, listing: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """Per registered database, the tables with each kind of obstacle to its cutover, and whether it is ``ready``.
+
+    Every kind blocks: a table that is not imported or has failed; one that a command's exit code, the logged count
+    or the log's last word contradicts; a dump that is cut off, damaged in the bucket or absent from it; a status
+    row that breaks the rules; and a source table that was never registered.
+    """
+    with_path = status.withColumn("path", dump_path())
     damaged_files = reconcile(listing).where(F.col("verdict").isin("size_differs", "checksum_differs"))
     obstacles = {
         "tables_left": status.where(~yes("imported")),
         "error_tables": status.where(yes("error")),
         "false_completions": false_completions(status, exits),
         "count_mismatches": count_mismatches(log, status),
-        "damaged_uploads": status.withColumn("path", dump_path()).join(damaged_files, "path", "left_semi"),
+        "damaged_uploads": with_path.join(damaged_files, "path", "left_semi"),
         "unregistered_tables": unregistered(catalog_tables(catalog), status),
+        "cut_off_dumps": with_path.join(dump_file_facts(lines).where("NOT complete"), "path", "left_semi"),
+        "missing_uploads": missing_from_bucket(status, listing),
+        "invalid_status_rows": violations(status).select("id", "schema_name").distinct(),
+        "log_disagreements": flags_from_log(log, status).where("NOT agrees"),
     }
     findings = {"table_count": status, **obstacles}
     labelled = (rows.select("schema_name", F.lit(name).alias("finding")) for name, rows in findings.items())
@@ -42,7 +55,9 @@ def readiness(status: DataFrame, log: DataFrame, exits: DataFrame, catalog: Data
 def dump_storage(status: DataFrame, exits: DataFrame, listing: DataFrame) -> DataFrame:
     """Files and bytes per database, store and ``use``: 'reclaimable', still 'needed', or 'stray' with no table.
 
-    A dump is reclaimable once its table is imported without error and no exit code contradicts that.
+    A dump is reclaimable once its table is imported without error, no exit code contradicts that, and what was
+    imported is known to be what was dumped. So both copies are needed unless they agree in size and checksum, and
+    so is a local dump that never reached the bucket.
     """
     doubted = false_completions(status, exits).select(*TABLE_KEY, F.lit(True).alias("doubted"))
     tables = (
@@ -50,11 +65,13 @@ def dump_storage(status: DataFrame, exits: DataFrame, listing: DataFrame) -> Dat
         .groupBy(dump_path().alias("path"))
         .agg(F.bool_and(yes("imported") & no("error") & F.isnull("doubted")).alias("arrived"))
     )
-    use = first_label({"stray": F.isnull("arrived"), "reclaimable": F.col("arrived")}, "needed")
+    confirmed = F.col("arrived") & F.col("verdict").isin("same", "bucket_only")
+    use = first_label({"stray": F.isnull("arrived"), "reclaimable": confirmed}, "needed")
     return (
         listing.groupBy("path", "store")
         .agg(F.max("size_bytes").alias("size_bytes"))
         .join(tables, "path", "left")
+        .join(reconcile(listing).select("path", "verdict"), "path", "left")
         .groupBy(database_of("path").alias("schema_name"), "store", use.alias("use"))
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes"))
     )
