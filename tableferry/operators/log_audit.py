@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import all_of, any_of, first_label, per_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import iso_text
-from tableferry.operators.pairing import table_marks
-from tableferry.operators.skew import hot_key_join, salted_join, with_group_values
+from tableferry.operators.pairing import table_marks, without_repeats
+from tableferry.operators.skew import HotKeys, salted_join
 from tableferry.schemas import (
     DONE_FLAG_OF,
     DUMP_COUNT,
@@ -23,6 +23,7 @@ from tableferry.schemas import (
     TABLE_KEY,
     UPLOAD_DATA,
 )
+from tableferry.session import checkpointed
 
 # The end of a DUMP_COUNT END message, as in 'Rows counted in orders - 1500'.
 _LOGGED_COUNT = r" - ([0-9]{1,18})\z"
@@ -52,16 +53,11 @@ def problems(log: DataFrame, status: DataFrame) -> DataFrame:
     """One row per log row and problem: doubled, unmatched, or about something the status table lacks."""
     created, is_start, is_end = F.col("created"), F.col("action") == START, F.col("action") == END
     tables = status.select(*TABLE_KEY).distinct().withColumn("table_known", F.lit(True))
-    # Each key below refines the one before, so the three steps share one shuffle of the log.
-    rows = hot_key_join(log.withColumn("table_name", blank_to_empty("table_name")), tables, TABLE_KEY, ["id"], "left")
-    rows = with_group_values(
-        rows, OPERATION_KEY, first_start=F.min(F.when(is_start, created)), last_end=F.max(F.when(is_end, created))
-    )
-    rows = with_group_values(rows, [*OPERATION_KEY, "created", "action", "message"], first_id=F.min("id"))
+    rows = _with_context(log.withColumn("table_name", blank_to_empty("table_name")), tables)
     found = {
         "unknown_table": (F.col("table_name") != "") & F.isnull("table_known"),
         "unknown_action": ~is_start & ~is_end,
-        "repeat": F.col("id") > F.col("first_id"),
+        "repeat": F.col("repeated"),
         "no_end": is_start & (F.isnull("last_end") | (F.col("last_end") < created)),
         "no_start": is_end & (F.isnull("first_start") | (F.col("first_start") > created)),
     }
@@ -108,6 +104,30 @@ def count_mismatches(log: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def _with_context(log: DataFrame, tables: DataFrame) -> DataFrame:
+    """Add to each row its entry of ``tables``, its operation's first START and last END, and whether it is ``repeated``.
+
+    The log is probed and divided once. The rows of ordinary tables take one shuffle for all of this; those of hot
+    tables are set aside and aggregated where they lie.
+    """
+    created, action = F.col("created"), F.col("action")
+    edges = {"first_start": F.min(F.when(action == START, created)), "last_end": F.max(F.when(action == END, created))}
+
+    def by_windows(rows: DataFrame) -> DataFrame:
+        first_id = F.min("id").over(Window.partitionBy(*OPERATION_KEY, "created", "action", "message"))
+        windowed = {name: edge.over(Window.partitionBy(*OPERATION_KEY)) for name, edge in edges.items()}
+        return rows.join(tables, TABLE_KEY, "left").withColumns({**windowed, "repeated": F.col("id") > first_id})
+
+    hot = HotKeys.of(log, TABLE_KEY)
+    if not hot:
+        return by_windows(log)
+    crowded = checkpointed(log.where(hot.holds()))
+    operations = crowded.groupBy(*OPERATION_KEY).agg(*(edge.alias(name) for name, edge in edges.items()))
+    firsts = without_repeats(crowded).select("id", F.lit(False).alias("repeated"))
+    placed = salted_join(crowded, operations.join(tables, TABLE_KEY, "left"), OPERATION_KEY, ["id"])
+    return by_windows(log.where(~hot.holds())).unionByName(placed.join(firsts, "id", "left").fillna(True, "repeated"))
+
+
 def _with_database_known(rows: DataFrame, status: DataFrame, row_id: str) -> DataFrame:
     databases = status.select("schema_name").distinct().withColumn("database_known", F.lit(True))
     return salted_join(rows, databases, ["schema_name"], [row_id], "left")

@@ -9,7 +9,7 @@ from tableferry.functions.columns import all_of, first_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import clock_text, micros_between, period_number, plus_seconds, seconds_between
 from tableferry.operators.ordering import Nearest, Total, with_running
-from tableferry.operators.skew import hot_key_join, salted_join, tiled_join, with_group_values
+from tableferry.operators.skew import hot_key_join, may_be_among, salted_join, tiled_join, with_group_values
 from tableferry.schemas import END, OPERATION_KEY, START
 
 _BOUNDS_PER_PERIOD = 8
@@ -64,6 +64,11 @@ def pairs_between(start_rows: DataFrame, end_rows: DataFrame, within_seconds: in
     )
 
 
+def without_repeats(log: DataFrame) -> DataFrame:
+    """Of rows that differ only in their id, the first."""
+    return log.groupBy(*(name for name in log.columns if name != "id")).agg(F.min("id").alias("id"))
+
+
 def attempts(log: DataFrame) -> DataFrame:
     """One row per START of a table operation: its number, the next END, and how the attempt ended."""
     marks = with_running(
@@ -127,7 +132,7 @@ def _first_spans(marks: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the earliest START and the earliest END at or after it, without forming any pairs.
 
     One aggregation settles every key whose first END is not before its first START. Only the others have to
-    look at their END rows again.
+    look at their END rows again, and a filter keeps nearly all other ENDs out of that shuffle.
     """
     # Stating here what the join below implies lets both uses of the bounds share one shuffle.
     marks = marks.where(all_of(F.isnotnull(key) for key in keys))
@@ -135,9 +140,10 @@ def _first_spans(marks: DataFrame, keys: list[str]) -> DataFrame:
         F.min(_time_of(START)).alias("start_time"), F.min(_time_of(END)).alias("end_time")
     )
     in_order = F.col("end_time") >= F.col("start_time")
-    ends = marks.where(F.col("action") == END).select(*keys, "id", "created")
+    unsettled = bounds.where(~in_order).drop("end_time")
+    ends = marks.where((F.col("action") == END) & may_be_among(unsettled, keys)).select(*keys, "id", "created")
     corrected = (
-        salted_join(ends, bounds.where(~in_order).drop("end_time"), keys, ["id"])
+        salted_join(ends, unsettled, keys, ["id"])
         .where(F.col("created") >= F.col("start_time"))
         .groupBy(*keys, "start_time")
         .agg(F.min("created").alias("end_time"))

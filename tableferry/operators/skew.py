@@ -22,6 +22,12 @@ SMALL_GROUP = 5000
 # Group sizes are estimated from one row in so many.
 ROWS_PER_PROBE = 50
 
+# Up to so many short rows may be broadcast, which takes some tens of megabytes at most.
+BROADCAST_ROWS = 500_000
+
+# A filter of keys is made of so many of Spark's bitmaps, each of so many bits.
+_FILTER_BITMAPS, _BITMAP_BITS = 16, 32_768
+
 _SALT, _OTHER_SALT, _GROUP = "_salt", "_other_salt", "_group"
 
 
@@ -57,6 +63,12 @@ class HotKeys:
         by_hash = F.map_from_arrays(F.lit(list(self.salts_by_hash)), F.lit(list(self.salts_by_hash.values())))
         return F.when(self.holds(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[Column | str], how: str = "inner") -> DataFrame:
+        """Join on the keys, salting those that are hot."""
+        if not self:
+            return rows.join(lookup, list(self.keys), how)
+        return _spread_join(rows, lookup, self.keys, spread_by, how, self.salts())
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
@@ -73,8 +85,21 @@ def hot_key_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that is too long to copy; only the keys that are hot in ``rows`` are salted."""
-    hot = HotKeys.of(rows, keys)
-    return _spread_join(rows, lookup, keys, spread_by, how, hot.salts()) if hot else rows.join(lookup, list(keys), how)
+    return HotKeys.of(rows, keys).join(rows, lookup, spread_by, how)
+
+
+def may_be_among(few: DataFrame, keys: Sequence[str]) -> Column:
+    """A Bloom filter of fixed size: true for all rows whose keys are among ``few``, and for hardly any others.
+
+    Put before a join, it spares the others the shuffle. The more keys there are, the more others it lets through,
+    a sixth at 100,000 keys; the join's result never changes.
+    """
+    bit = f"pmod(xxhash64({', '.join(keys)}), {_FILTER_BITMAPS * _BITMAP_BITS})"
+    part = f"bitmap_construct_agg(if(bit DIV {_BITMAP_BITS} = {{}}, bit % {_BITMAP_BITS}, NULL))"
+    parts = map(part.format, range(_FILTER_BITMAPS))
+    bitmap = few.selectExpr(f"{bit} AS bit").selectExpr(f"concat({', '.join(parts)})").scalar()
+    byte = F.conv(F.hex(F.substr(bitmap, F.expr(f"int({bit} DIV 8) + 1"), F.lit(1))), 16, 10).cast("int")
+    return F.bit_get(byte, F.expr(f"int({bit} % 8)")) == 1
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where a migration's time goes: typical durations, waits between stages, overlaps, and how good estimates were.
 
-``operations`` and ``attempts`` arguments come from ``pairing``, ``imports`` from ``reports.finished_imports``.
+``operations`` arguments come from ``pairing``, ``imports`` from ``reports.finished_imports``.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.times import micros_between, seconds_between
+from tableferry.operators import pairing
 from tableferry.operators.ordering import Nearest, Total, medians, with_running
-from tableferry.operators.skew import salted_join
-from tableferry.schemas import DUMP_DATA, IMPORT_DATA, TABLE_KEY, UPLOAD_DATA
+from tableferry.operators.skew import HotKeys, salted_join
+from tableferry.schemas import DUMP_DATA, IMPORT_DATA, OPERATION_KEY, TABLE_KEY, UPLOAD_DATA
 from tableferry.session import checkpointed
 
 STAGES = (DUMP_DATA, UPLOAD_DATA, IMPORT_DATA)
@@ -56,15 +57,22 @@ def slow_small_imports(imports: DataFrame, slow_seconds: int = 60) -> DataFrame:
     return salted_join(slow, typical, ["schema_name"], ["table_name"]).where(F.col("row_count") <= F.col("median_rows"))
 
 
-def retry_overhead(attempts: DataFrame) -> DataFrame:
-    """Per database and category with retries, the seconds in finished retries, which first attempts do not show."""
-    retry = F.col("attempt") > 1
+def retry_overhead(log: DataFrame) -> DataFrame:
+    """Per database and category with retries, their number and the seconds that the first attempts do not show.
+
+    A row that was logged twice is no retry. The reports measure an operation up to its first END, however often it
+    was begun before, so ``retry_seconds`` holds only the finished attempts that began after that.
+    """
+    marks = checkpointed(pairing.without_repeats(pairing.table_marks(log)).drop("message"))
+    first_ends = pairing.operations(marks).select(*OPERATION_KEY, F.col("end_time").alias("first_end"))
+    attempts = HotKeys.of(marks, OPERATION_KEY).join(pairing.attempts(marks), first_ends, ["start_id"], "left")
+    retry, unreported = F.col("attempt") > 1, F.col("start_time") >= F.col("first_end")
     seconds = F.when(F.col("outcome") == "finished", F.col("seconds_taken")).otherwise(0)
     totals = attempts.groupBy("schema_name", "category").agg(
         F.count_if(F.col("attempt") == 2).alias("retried_tables"),
         F.count_if(retry).alias("retries"),
         F.max("attempt").alias("most_attempts"),
-        F.sum(F.when(retry, seconds).otherwise(0)).alias("retry_seconds"),
+        F.sum(F.when(unreported, seconds).otherwise(0)).alias("retry_seconds"),
         F.sum(seconds).alias("all_seconds"),
     )
     return totals.where(F.col("retries") > 0)

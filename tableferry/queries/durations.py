@@ -67,15 +67,19 @@ QUALIFY action = 'START'"""
 
 def retry_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each database spent on retries, which the reports on first attempts leave out."""
-    return timing.retry_overhead(pairing.attempts(read_log(spark, data_dir)))
+    return timing.retry_overhead(read_log(spark, data_dir))
 
 
 RETRY_OVERHEAD_SQL = f"""
+WITH once AS (SELECT min(id) AS id, * EXCLUDE (id) FROM main.migration_log GROUP BY ALL), migration_log AS (FROM once)
 SELECT schema_name, category, count(DISTINCT table_name) FILTER (attempt > 1) AS retried_tables,
        count(*) - count(DISTINCT table_name) AS retries, max(attempt) AS most_attempts,
-       coalesce(sum(seconds_taken) FILTER (outcome = 'finished' AND attempt > 1), 0)::BIGINT AS retry_seconds,
+       coalesce(sum(seconds_taken) FILTER (outcome = 'finished' AND start_time >= first_end), 0)::BIGINT
+           AS retry_seconds,
        coalesce(sum(seconds_taken) FILTER (outcome = 'finished'), 0)::BIGINT AS all_seconds
-FROM ({TABLE_ATTEMPTS_SQL}) GROUP BY schema_name, category HAVING max(attempt) > 1"""
+FROM ({TABLE_ATTEMPTS_SQL})
+NATURAL LEFT JOIN (SELECT schema_name, table_name, category, end_time AS first_end FROM {SPANS_SQL})
+GROUP BY schema_name, category HAVING max(attempt) > 1"""
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

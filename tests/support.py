@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from unittest.mock import patch
 import duckdb
 
 from tableferry.operators import skew
-from tableferry.schemas import FLAGS, LOG, STATUS
+from tableferry.schemas import DUMP_LINES, FLAGS, LOG, STATUS
 from tableferry.sources.local_rows import local_rows
 
 MORNING = datetime(2025, 3, 9, 1, 59)
@@ -48,6 +49,33 @@ def status_of(spark, tables):
     return local_rows(spark, [(n, "db", name, *flags, rows) for n, (name, flags, rows) in enumerate(tables, 1)], STATUS)
 
 
+def dump_lines_of(spark, dumps):
+    """The lines, each delivered twice, of complete dumps with these texts by path."""
+    texts = {path: [*map(str.strip, text.split("\n")), "-- Dump completed"] for path, text in dumps.items()}
+    return local_rows(spark, [(path, *line) for path in texts for line in enumerate(texts[path], 1)] * 2, DUMP_LINES)
+
+
+@contextmanager
+def counting_jobs(spark):
+    """Yield a function that tells how many Spark jobs this thread has run inside the block.
+
+    Adaptive execution is off meanwhile, since its jobs depend on which stage happens to end first.
+    """
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def jobs():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context.setLocalProperty("spark.jobGroup.id", group)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        yield jobs
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def states(status):
     return {row.table_name: "".join(row[flag] for flag in FLAGS) for row in status.collect()}
 

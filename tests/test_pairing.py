@@ -2,7 +2,7 @@
 
 import pytest
 
-from tableferry.operators import pairing, reports
+from tableferry.operators import pairing, reports, timing
 from tests.support import log_of, rows_of, status_of
 
 MARKS = {
@@ -52,3 +52,13 @@ def test_estimates_of_a_worked_example(spark):
         ("db", 2, "1,034,458", "12,221,311", "8,067", "02:14:27.3333", "03:21:41", "4,033.67", "1,009.94", "d")
     ]
     assert reports.eta_by_rows(imports, status).first().seconds_remaining == pytest.approx(1024.2744, abs=5e-5)
+
+
+def test_only_time_after_the_first_end_is_overhead_and_a_doubled_row_is_no_retry(spark):
+    cases = {
+        "doubled": [(0, "START"), (0, "START"), (5, "END"), (5, "END")],
+        "restarted": [(0, "START"), (4, "START"), (9, "END")],
+        "repeated": [(0, "START"), (5, "END"), (10, "START"), (10, "START"), (30, "END"), (40, "START")],
+    }
+    log = log_of(spark, [(at, "t", category, action) for category, marks in cases.items() for at, action in marks])
+    assert rows_of(timing.retry_overhead(log)) == [("db", "repeated", 1, 2, 3, 20, 25), ("db", "restarted", 1, 1, 2, 0, 5)]

@@ -5,8 +5,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from tableferry.operators import log_audit, pairing
+from tableferry.operators.skew import may_be_among
 from tableferry.queries import durations, file_checks, log_checks, progress, queries_of, work_queues
 from tableferry.session import shared_folder
+from tableferry.sources.tables import read_table, read_tables
+from tests.support import counting_jobs
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -38,6 +42,21 @@ def test_the_checks_of_the_log_share_one_shuffle(spark, sample_dir):
     assert not re.search(r"Exchange hashpartitioning\([^)]*category", plan)
 
 
+def test_a_hot_table_makes_the_checks_probe_and_divide_the_log_once(spark, awkward_dir):
+    with counting_jobs(spark) as jobs:
+        plan = plan_of(log_audit.problems(*read_tables(spark, awkward_dir, "migration_log", "migration_status")))
+        assert jobs() <= 3
+    assert "ExistingRDD" in plan and len(re.findall(r"FileScan parquet \[[^\]]*created", plan)) == 1
+
+
+def test_only_the_ends_of_unsettled_operations_are_shuffled_again(spark, sample_dir):
+    plan = plan_of(pairing.operations(read_table(spark, sample_dir, "migration_log")))
+    assert re.search(r"Exchange hashpartitioning\([^\n]*_salt[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*Filter[^\n]*bit_get", plan)
+    keys, few = spark.range(100_000), spark.range(0, 100_000, 250)
+    passed = keys.where(may_be_among(few, ["id"]))
+    assert few.exceptAll(passed).isEmpty() and passed.count() < 1.5 * few.count()
+
+
 def test_attempts_take_one_shuffle_when_no_table_is_hot(spark, sample_dir):
     assert plan_of(durations.table_attempts(spark, sample_dir)).count("Exchange") == 1
 
