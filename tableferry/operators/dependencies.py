@@ -1,134 +1,159 @@
 """Follow the foreign keys and view definitions of the source catalog to any depth.
 
-Both questions are answered by passing distances along links until nothing moves. A link that leads to a table
-with a single open link is re-pointed past that table, so a chain of n tables takes about log2(n) passes and the
-number of links never grows.
+No link leaves its database. So a database whose size has been counted and found ordinary is searched within one task,
+in one pass however deep it is. A larger one is searched by all tasks, level by level: each pass follows only the
+links of the tables that the last one found, and stores only the tables that it reaches.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tableferry.functions.flags import yes
+from tableferry.operators import skew
 from tableferry.operators.catalog import catalog_tables
-from tableferry.operators.skew import hot_key_join
 from tableferry.schemas import TABLE_KEY
-from tableferry.session import checkpointed, written
+from tableferry.session import Scratch, checkpointed, written
 
-# Distances around a cycle double in every pass; they are held at a value that no real path reaches.
-_ENDLESS = 2**31 - 1
+# A database with more tables and links than this is not given to one task.
+LINKS_PER_TASK = 50_000
 
+# The findings of so many passes are stored again as one table, which keeps the plans short.
+_PASSES_PER_FOLD = 8
 
-@dataclass(frozen=True)
-class _Search:
-    """How distances are chosen within a group and within a row, and the column that shows a pass was of use."""
+_PARENT_KEY = ["schema_name", "parent"]
+_LEVELS = "schema_name string, table_name string, dependencies long, import_level int"
+_AFFECTED = "schema_name string, table_name string, hops int, failed_table string"
 
-    of_group: Callable[[Column | str], Column]
-    of_row: Callable[..., Column]
-    progress: str
-
-
-_LONGEST = _Search(F.max, F.greatest, progress="closed")
-_SHORTEST = _Search(F.min, F.least, progress="improved")
-
-
-def direct_dependencies(catalog: DataFrame) -> DataFrame:
-    """One row per table and other listed table of its database, the ``parent``, that it refers to."""
-    named = catalog_tables(catalog, "refers_to").select(
-        *TABLE_KEY, F.explode(F.array_distinct("refers_to")).alias("parent")
-    )
-    others = named.where(F.col("parent") != F.col("table_name"))
-    listed = catalog_tables(catalog).withColumnRenamed("table_name", "parent")
-    return hot_key_join(others, listed, ["schema_name", "parent"], ["table_name"], "left_semi")
+_Links = dict[str, set[str]]
 
 
 def import_levels(catalog: DataFrame) -> DataFrame:
     """Per table, the wave in which it can be imported; null if it lies on or depends on a cycle."""
-    links = checkpointed(direct_dependencies(catalog))
-    found, still_open = _propagate(links, catalog_tables(catalog), F.lit(""), _LONGEST)
-    evidence = _stacked(
-        found.select(*TABLE_KEY, "best.distance"),
-        links.select(*TABLE_KEY, F.lit(True).alias("direct")),
-        still_open.select(*TABLE_KEY, F.lit(True).alias("cyclic")),
-    )
-    return evidence.groupBy(*TABLE_KEY).agg(
-        F.count("direct").alias("dependencies"),
-        F.when(F.count("cyclic") == 0, F.max("distance")).cast("int").alias("import_level"),
-    )
+
+    def in_waves(parents: _Links, children: _Links, failed: list[str]) -> list[tuple]:
+        waiting = {table: len(own) for table, own in parents.items()}
+        levels = {table: 0 for table, count in waiting.items() if not count}
+        placed = list(levels)
+        for table in placed:
+            for child in children[table]:
+                waiting[child] -= 1
+                if not waiting[child]:
+                    levels[child] = levels[table] + 1
+                    placed.append(child)
+        return [(table, len(own), levels.get(table)) for table, own in parents.items()]
+
+    tables = catalog_tables(catalog, "refers_to").withColumn("failed", F.lit(False))
+    return _search(tables, in_waves, _levels_by_passes, _LEVELS)
 
 
 def affected_by_errors(catalog: DataFrame, status: DataFrame) -> DataFrame:
     """Every table that failed or depends on one that did, with the nearest failed table and the ``hops`` to it."""
-    failed = catalog_tables(catalog).join(status.where(yes("error")), TABLE_KEY, "left_semi")
-    found, _ = _propagate(checkpointed(direct_dependencies(catalog)), failed, F.col("table_name"), _SHORTEST)
-    nearest = found.groupBy(*TABLE_KEY).agg(F.min("best").alias("best"))
-    return nearest.select(
-        *TABLE_KEY, F.col("best.distance").cast("int").alias("hops"), F.col("best.origin").alias("failed_table")
-    )
-
-
-def _propagate(links: DataFrame, origins: DataFrame, label: Column, search: _Search) -> tuple[DataFrame, DataFrame]:
-    """Spread distances from ``origins`` to the tables that depend on them.
-
-    Returns every ``best`` (distance, origin label) that was found for a table, and the links left open. A link
-    leads to its parent in so many ``steps``, and closes once that parent has no open link of its own.
-    """
-    at_origin = F.struct(F.lit(0).cast("long").alias("distance"), label.alias("origin"))
-    known = origins.select(*TABLE_KEY, at_origin.alias("best"))
-    links = links.withColumns({"steps": F.lit(1).cast("long"), "best": F.lit(None).cast(known.schema["best"].dataType)})
-    findings = [known]
-    while True:
-        advanced = written(_advance(links, known, search))
-        links = advanced.where(F.isnotnull("parent")).select(*links.columns)
-        findings.append(advanced.select(*TABLE_KEY, "best").where(F.isnotnull("best")))
-        if advanced.where(search.progress).isEmpty():
-            return reduce(DataFrame.unionByName, findings), links
-        # A link only ever moves to a table that another link led to, so nothing else need be remembered.
-        known = findings[-1].unionByName(advanced.select("schema_name", "heard.*").where(F.isnotnull("best")))
-
-
-def _advance(links: DataFrame, known: DataFrame, search: _Search) -> DataFrame:
-    """One pass: each link hears its parent's best distance, then closes, skips the parent, or stays."""
-    heard = hot_key_join(links, _parents(links, known, search), ["schema_name", "parent"], ["table_name"])
-
-    def further(distance: str) -> Column:
-        return F.expr(f"if({distance} IS NULL, NULL, least(steps + {distance}, {_ENDLESS}))")
-
-    best = search.of_row("best", F.col("beyond.best").withField("distance", further("beyond.best.distance")))
-    skips = F.expr("beyond.first_parent <=> beyond.last_parent")
-    return heard.select(
-        *TABLE_KEY,
-        F.when(skips, F.col("beyond.first_parent")).otherwise(F.col("parent")).alias("parent"),
-        F.when(skips, further("beyond.steps")).otherwise(F.col("steps")).alias("steps"),
-        best.alias("best"),
-        F.struct(F.col("parent").alias("table_name"), "beyond.best").alias("heard"),
-        F.isnull("beyond.first_parent").alias("closed"),
-        (~best.eqNullSafe(F.col("best"))).alias("improved"),
-    )
-
-
-def _parents(links: DataFrame, known: DataFrame, search: _Search) -> DataFrame:
-    """For each table that a link leads to, what lies ``beyond``: its best distance and its own open links."""
-    wanted = links.selectExpr("schema_name", "parent AS table_name", "true AS wanted")
-    beyond = F.struct(
-        search.of_group("best").alias("best"),
-        search.of_group("steps").alias("steps"),
-        F.min("parent").alias("first_parent"),
-        F.max("parent").alias("last_parent"),
-    )
-    return (
-        _stacked(links, known, wanted)
-        .groupBy(*TABLE_KEY)
-        .agg(beyond.alias("beyond"), F.bool_or("wanted").alias("wanted"))
-        .where("wanted")
-        .selectExpr("schema_name", "table_name AS parent", "beyond")
-    )
-
-
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+    def outwards(parents: _Links, children: _Links, failed: list[str]) -> list[tuple]:
+        # Starting in the order of names, the first failed table to reach another is the smallest of the nearest.
+        reached, seen = [(table, 0, table) for table in sorted(failed)], set(failed)
+        for table, hops, origin in reached:
+            reached += [(child, hops + 1, origin) for child in children[table] - seen]
+            seen |= children[table]
+        return reached
+
+    errors = status.where(yes("error")).select(*TABLE_KEY, F.lit(True).alias("failed")).distinct()
+    tables = catalog_tables(catalog, "refers_to").join(errors, TABLE_KEY, "left")
+    return _search(tables, outwards, _affected_by_passes, _AFFECTED)
+
+
+def _search(
+    tables: DataFrame,
+    in_one_task: Callable[[_Links, _Links, list[str]], list[tuple]],
+    by_passes: Callable[[DataFrame, Scratch], DataFrame],
+    schema: str,
+) -> DataFrame:
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def search_database(database: pa.Table) -> pa.Table:
+        rows, children = database.to_pylist(), defaultdict(set)
+        listed = {row["table_name"] for row in rows}
+        parents = {row["table_name"]: listed.intersection(row["refers_to"] or ()) - {row["table_name"]} for row in rows}
+        for table, own in parents.items():
+            for parent in own:
+                children[parent].add(table)
+        found = in_one_task(parents, children, [row["table_name"] for row in rows if row["failed"]])
+        records = [dict(zip(layout.names, (rows[0]["schema_name"], *row), strict=True)) for row in found]
+        return pa.Table.from_pylist(records, layout)
+
+    def one_by_one(ordinary: DataFrame) -> DataFrame:
+        return ordinary.groupBy("schema_name").applyInArrow(search_database, schema)
+
+    sizes = tables.groupBy("schema_name").agg(F.sum(F.greatest(F.size("refers_to"), F.lit(0)) + 1).alias("size"))
+    large = checkpointed(sizes.where(F.col("size") > LINKS_PER_TASK))
+    if large.count() == 0:
+        return one_by_one(tables)
+    sides = (skew.salted_join(tables, large, ["schema_name"], TABLE_KEY, how) for how in ("left_anti", "left_semi"))
+    ordinary, spread = sides
+    with Scratch(tables.sparkSession) as scratch:
+        return one_by_one(ordinary).unionByName(written(by_passes(scratch.written(spread), scratch)))
+
+
+def _levels_by_passes(tables: DataFrame, scratch: Scratch) -> DataFrame:
+    """A table is placed in the pass in which it hears from the last of its parents."""
+    links = scratch.written(skew.with_group_values(_links(tables, scratch), TABLE_KEY, dependencies=F.count("*")))
+    counts = links.select(*TABLE_KEY, "dependencies").distinct()
+    walk = _Walk(links, scratch)
+    newest = scratch.written(tables.join(counts, TABLE_KEY, "left_anti").select(*TABLE_KEY))
+    waiting, level = counts.withColumn("heard", F.lit(0).cast("long")).limit(0), 0
+    while (onward := walk.on_from(newest.withColumn("import_level", F.lit(level)))) is not None:
+        news = waiting.union(onward.select(*counts.columns, F.lit(1)))
+        touched = scratch.written(news.groupBy(*counts.columns).agg(F.sum("heard").alias("heard")))
+        newest, waiting = touched.where("heard = dependencies").select(*TABLE_KEY), touched.where("heard < dependencies")
+        level += 1
+    counted = tables.select(*TABLE_KEY).join(counts, TABLE_KEY, "left").fillna(0, "dependencies")
+    return counted.join(walk.found(), TABLE_KEY, "left")
+
+
+def _affected_by_passes(tables: DataFrame, scratch: Scratch) -> DataFrame:
+    walk = _Walk(_links(tables, scratch), scratch)
+    newest = tables.where("failed").selectExpr(*TABLE_KEY, "0 AS hops", "table_name AS failed_table")
+    while (onward := walk.on_from(newest)) is not None:
+        reached = onward.groupBy(*TABLE_KEY, (F.col("hops") + 1).alias("hops"))
+        reached = reached.agg(F.min("failed_table").alias("failed_table"))
+        newest = scratch.written(reached.join(walk.found(), TABLE_KEY, "left_anti"))
+    return walk.found()
+
+
+def _links(tables: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per table and other listed table of its database, the ``parent``, that it refers to."""
+    named = tables.select(*TABLE_KEY, F.explode(F.array_distinct("refers_to")).alias("parent"))
+    others = named.where(F.col("parent") != F.col("table_name"))
+    listed = tables.selectExpr("schema_name", "table_name AS parent")
+    return scratch.written(skew.hot_key_join(others, listed, _PARENT_KEY, ["table_name"], "left_semi"))
+
+
+class _Walk:
+    """A search from parents to children, over links that are stored and probed for hot parents once."""
+
+    def __init__(self, links: DataFrame, scratch: Scratch) -> None:
+        self._links, self._scratch, self._hot = links, scratch, skew.HotKeys.of(links, _PARENT_KEY)
+        self._findings: list[DataFrame] = []
+
+    def on_from(self, newest: DataFrame) -> DataFrame | None:
+        """Note these tables as found. Returns the links to their children, with their columns; None for no tables."""
+        self._findings.append(newest)
+        if len(self._findings) > _PASSES_PER_FOLD:
+            self._findings = [self._scratch.written(self.found().hint("rebalance"))]
+        parents, count = newest.withColumnRenamed("table_name", "parent"), newest.count()
+        if count > skew.BROADCAST_ROWS:
+            return self._hot.join(self._links, parents, ["table_name"])
+        return self._links.join(F.broadcast(parents), _PARENT_KEY) if count else None
+
+    def found(self) -> DataFrame:
+        """All tables noted so far."""
+        return reduce(DataFrame.unionByName, self._findings)

@@ -1,14 +1,17 @@
 """Dependency order on hand-built graphs, and the accuracy of the forecasts on held-out tables."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from tableferry.operators import dependencies, forecasts, pairing, reports
+from tableferry.operators import dependencies, forecasts, pairing, reports, skew
 from tableferry.queries import planning
 from tableferry.queries.common import IMPORTS_SQL
 from tableferry.schemas import COMMAND_EXITS
+from tableferry.session import Scratch
 from tableferry.sources.local_rows import local_rows
-from tests.support import MORNING, duck, log_of, status_of
+from tests.support import MORNING, assert_matches_sql, counting_jobs, duck, log_of, status_of
 
 FIRST_IMPORTS_SQL = """(
     SELECT id, schema_name, table_name, row_count, failed FROM migration_status
@@ -49,6 +52,55 @@ def test_failures_reach_along_a_long_chain_and_around_a_cycle(spark, deep_catalo
     }
 
 
+def assert_ladder_is_climbed(spark, height):
+    """Each table refers to the two before it, and the first has failed."""
+    catalog = catalog_of(spark, {f"t{n}": [f"t{n - 1}", f"t{n - 2}"] for n in range(height)})
+    levels = dependencies.import_levels(catalog).collect()
+    assert {row.table_name: row[2:] for row in levels} == {f"t{n}": (min(n, 2), n) for n in range(height)}
+    affected = dependencies.affected_by_errors(catalog, status_of(spark, [("t0", "NNNNNNNNY", 0)])).collect()
+    assert {row.table_name: row[2:] for row in affected} == {f"t{n}": ((n + 1) // 2, "t0") for n in range(height)}
+
+
+def test_a_hundred_levels_take_no_more_jobs_than_three(spark, spread_out):
+    with counting_jobs(spark) as jobs:
+        assert_ladder_is_climbed(spark, 3)
+        low = jobs()
+        assert_ladder_is_climbed(spark, 100)
+        assert jobs() == 2 * low
+
+
+def test_passes_over_a_large_database_neither_probe_again_nor_rewrite_links(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "LINKS_PER_TASK", 10)
+    with (
+        patch.object(skew.HotKeys, "of", wraps=skew.HotKeys.of) as probes,
+        patch.object(Scratch, "written", autospec=True, side_effect=Scratch.written) as writes,
+    ):
+        assert_ladder_is_climbed(spark, 12)
+    assert probes.call_count == 5
+    assert sum("parent" in call.args[1].columns for call in writes.call_args_list) == 3
+
+
+@pytest.mark.parametrize("name", ["import_dependency_levels", "tables_affected_by_errors"])
+def test_large_and_ordinary_databases_side_by_side(spark, awkward_dir, spread_out, monkeypatch, name):
+    monkeypatch.setattr(dependencies, "LINKS_PER_TASK", 40)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    assert_matches_sql(getattr(planning, name)(spark, awkward_dir), awkward_dir, getattr(planning, f"{name.upper()}_SQL"))
+
+
+def test_forecasts_tell_two_sizes_of_tables_apart(spark):
+    sizes = {f"t{n}": (10, 5, 20) if n % 2 else (2_000_000, 900, 3) for n in range(1200)}
+    status = status_of(spark, [(name, "NYNYNYNYN", rows) for name, (rows, *_) in sizes.items()])
+    marks = [(at, name, "IMPORT_DATA", mark) for name in sizes for at, mark in ((0, "START"), (sizes[name][1], "END"))]
+    results = [(n, MORNING, "db", name, "import", int(n // 2 % sizes[name][2] == 0), None) for n, name in enumerate(sizes)]
+    known = status, catalog_of(spark, {}), forecasts.every_fifth_table()
+
+    imports = reports.finished_imports(pairing.operations(log_of(spark, marks)), status)
+    for row in forecasts.predict_seconds(imports, *known).collect():
+        assert row.predicted_seconds == pytest.approx(row.actual_seconds, rel=0.01)
+    for row in forecasts.predict_failure(local_rows(spark, results, COMMAND_EXITS), *known).collect():
+        assert row.risk == pytest.approx(1 / sizes[row.table_name][2], abs=0.02)
+
+
 @pytest.mark.parametrize(("scale", "least_held_out", "share"), [("sf0.01", 100, 1.0), ("sf0.1", 1000, 0.8)])
 def test_predicted_seconds_beat_the_database_average(spark, data_root, scale, least_held_out, share):
     connection = duck(data_root / scale)
