@@ -91,19 +91,15 @@ def eta_by_rows(imports: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def eta_from_log(imports: DataFrame, status: DataFrame) -> DataFrame:
-    """Seconds left per database, taking every table without a logged import as left, since flags may lag."""
+def eta_from_totals(totals: DataFrame, status: DataFrame) -> DataFrame:
+    """Seconds left per database, given its ``imported_tables`` and ``imported_seconds`` by the log; flags may lag."""
     left = F.col("table_count") - F.col("imported_tables")
-    return (
-        _import_totals(imports)
-        .join(_database_sizes(status), "schema_name")
-        .select(
-            "schema_name",
-            "imported_tables",
-            "imported_seconds",
-            left.alias("remaining_tables"),
-            (left.cast("double") * F.col("imported_seconds") / F.col("imported_tables")).alias("seconds_remaining"),
-        )
+    return totals.join(_database_sizes(status), "schema_name").select(
+        "schema_name",
+        "imported_tables",
+        "imported_seconds",
+        left.alias("remaining_tables"),
+        (left.cast("double") * F.col("imported_seconds") / F.col("imported_tables")).alias("seconds_remaining"),
     )
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.times import epoch_micros, plus_seconds
 from tableferry.operators import pairing, reports
-from tableferry.operators.skew import salted_join
-from tableferry.schemas import END, IMPORT_DATA, OPERATION_KEY, START
+from tableferry.operators.skew import hot_key_join
+from tableferry.schemas import END, IMPORT_DATA, OPERATION_KEY, START, TABLE_KEY
+from tableferry.session import Scratch
 from tableferry.sources.stored import StoredTable
 from tableferry.streaming.runner import each_batch, run
 from tableferry.streaming.sinks import (
@@ -20,13 +21,18 @@ from tableferry.streaming.sinks import (
     DayArchive,
     UpsertedTable,
     around,
+    hour_of,
     is_fragmented,
     last_note,
+    note,
     refresh,
 )
 
 SECONDS_PER_DAY = 86_400
 
+# Kept rows are sorted into so many ranges by their table, and a batch reads only the ranges of its own tables.
+_TABLE_RANGES = 4096
+
 _MARK_COLUMNS = ["id", "created", *OPERATION_KEY, "action"]
 _PAIRS = "start_id long, end_id long, schema_name string, table_name string, category string, seconds_taken long"
 _ESTIMATES = (
@@ -40,7 +46,7 @@ def archive_log(log: DataFrame, folder: str, every: str | None = None) -> DataFr
     archive = DayArchive(log.sparkSession, f"{folder}/archive", log.schema, "created", day="log_date")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        archive.add_new(batch.groupBy(*content).agg(F.min("id").alias("id")), content, archive.hours_of(batch))
+        archive.add_new(pairing.without_repeats(batch), content, archive.hours_of(batch))
 
     run(each_batch(log, f"{folder}/checkpoint", ingest), every=every)
     return archive.read()
@@ -52,7 +58,7 @@ def pair_operations(
     """Append each pair of a START and an END at most ``within_seconds`` later, once its second row has arrived."""
     marks = pairing.table_marks(log).select(*_MARK_COLUMNS)
     archive = DayArchive(log.sparkSession, f"{folder}/marks", marks.schema, "created")
-    pairs = AppendedTable(log.sparkSession, f"{folder}/pairs", _PAIRS)
+    pairs = AppendedTable(StoredTable(log.sparkSession, folder, "pairs"), _PAIRS)
 
     def new_pairs(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         by_new_starts = pairing.pairs_between(arrived, arrived.unionByName(earlier), within_seconds)
@@ -72,57 +78,72 @@ def pair_operations(
 def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, every: str | None = None) -> DataFrame:
     """Keep a table of the STARTs that no END followed in time, once the log has moved past their deadline.
 
-    An alert is withdrawn if an END that was in time arrives late.
+    An alert is withdrawn if an END that was in time arrives late. STARTs, ENDs and alerts are filed by day. A batch
+    looks only at the hours that its rows can affect and those that have fallen due, and adds only what has changed.
     """
-    rows = log.select(*_MARK_COLUMNS)
-    ends = DayArchive(log.sparkSession, f"{folder}/ends", rows.schema, "created")
-    waiting = StoredTable(log.sparkSession, folder, "waiting")
-    alerts = StoredTable(log.sparkSession, folder, "alerts")
-
-    def overdue(starts: DataFrame, clock_micros: int) -> DataFrame:
-        return starts.select(
-            F.col("id").alias("start_id"),
-            *OPERATION_KEY,
-            F.col("created").alias("start_time"),
-            plus_seconds("created", patience_seconds).alias("deadline"),
-        ).where(epoch_micros("deadline") < clock_micros)
+    spark, rows = log.sparkSession, log.select(*_MARK_COLUMNS)
+    is_start, is_end, withdrawn = F.col("action") == START, F.col("action") == END, F.col("withdrawn")
+    marks = DayArchive(spark, f"{folder}/marks", rows.schema, "created")
+    alerts = DayArchive(spark, f"{folder}/alerts", rows.withColumn("withdrawn", F.lit(False)).schema, "created")
+    clock = StoredTable(spark, folder, "clock")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        clock = batch.agg(F.greatest(epoch_micros(F.max("created")), F.lit(last_note(waiting, "clock")))).first()[0]
-        if clock is None:
+        before = last_note(clock, "micros")
+        now = batch.agg(F.greatest(epoch_micros(F.max("created")), F.lit(before))).first()[0]
+        if now is None:
             return
-        marks = pairing.table_marks(batch)
-        earlier_ends = ends.read(around(ends.hours_of(marks), 0, patience_seconds)).select(*_MARK_COLUMNS)
-        new_ends = marks.where(F.col("action") == END)
-        starts = waiting.read().unionByName(marks.where(F.col("action") == START))
-        unanswered = pairing.unanswered_starts(starts, earlier_ends.unionByName(new_ends), patience_seconds)
-        refresh(alerts, overdue(refresh(waiting, unanswered.distinct(), clock=clock), clock))
-        # A repeated batch files its ENDs twice, which answers no START differently.
-        ends.append(new_ends)
-
-    waiting.create(rows.schema)
-    alerts.create(overdue(rows, 0).schema)
+        arrived = pairing.table_marks(batch)
+        # A repeated batch files its rows twice, which answers no START differently.
+        marks.append(arrived)
+        hours = around({*marks.hours_of(arrived), hour_of(now if before is None else before)}, patience_seconds, 0)
+        due = marks.read(hours).where(is_start & (epoch_micros(plus_seconds("created", patience_seconds)) < now))
+        ends = marks.read(around(hours, 0, patience_seconds)).where(is_end)
+        stalled = pairing.unanswered_starts(due, ends, patience_seconds).withColumn("stalled", F.lit(True))
+        both = stalled.unionByName(alerts.read(hours), allowMissingColumns=True).groupBy(*_MARK_COLUMNS)
+        both = both.agg(F.max(withdrawn).alias("stored"), (F.count("stalled") == 0).alias("withdrawn"))
+        alerts.append(both.where(~withdrawn.eqNullSafe(F.col("stored"))).drop("stored"))
+        note(clock, micros=now)
+
     run(each_batch(rows, f"{folder}/checkpoint", revise), every=every)
-    return alerts.read()
+    standing = alerts.read().groupBy(*_MARK_COLUMNS).agg(F.max(withdrawn).alias("withdrawn")).where(~withdrawn)
+    deadline = plus_seconds("created", patience_seconds).alias("deadline")
+    return standing.select(F.col("id").alias("start_id"), *OPERATION_KEY, F.col("created").alias("start_time"), deadline)
 
 
 def estimate_remaining(log: DataFrame, status: DataFrame, folder: str, every: str | None = None) -> DataFrame:
     """Keep each database's estimated remaining import time; a late START or END revises its import.
 
-    Only the rows that can still decide an import are kept, usually two per table, and a batch revises only the
-    databases that occur in it.
+    Only the rows that can still decide an import are kept, usually two per table. A batch pairs only the tables
+    that occur in it, once without and once with its rows, and adds the difference to their databases' totals.
     """
-    marks = pairing.table_marks(log, IMPORT_DATA).select(*_MARK_COLUMNS)
-    kept = StoredTable(log.sparkSession, folder, "marks")
-    estimates = UpsertedTable(StoredTable(log.sparkSession, folder, "estimates"), ["schema_name"], _ESTIMATES)
+    spark, marks = log.sparkSession, pairing.table_marks(log, IMPORT_DATA).select(*_MARK_COLUMNS)
+    kept, stored = StoredTable(spark, folder, "marks"), StoredTable(spark, folder, "estimates")
+    estimates = UpsertedTable(stored, ["schema_name"], _ESTIMATES)
+    totals = ["imported_tables", "imported_seconds"]
+
+    def filed(rows: DataFrame, batch_id: int) -> DataFrame:
+        labels = {"range": F.pmod(F.hash(*TABLE_KEY), F.lit(_TABLE_RANGES)), "batch": F.lit(batch_id).cast("long")}
+        return pairing.decisive_marks(rows).withColumns(labels).sortWithinPartitions("range")
+
+    def share_of(rows: DataFrame, sign: int) -> DataFrame:
+        return pairing.operations(rows).select(*TABLE_KEY, F.lit(sign), sign * F.col("seconds_taken"))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        databases = kept.append(pairing.decisive_marks(batch)).read().select("schema_name").distinct()
-        their_marks = salted_join(kept.read(), databases, ["schema_name"], ["id"], "left_semi")
-        imports = reports.finished_imports(pairing.operations(their_marks), status)
-        estimates.upsert(reports.eta_from_log(imports, status))
+        if last_note(stored, "batch", -1) >= batch_id:
+            return
+        touched = kept.append(filed(batch, batch_id)).read().select(*TABLE_KEY, "range").distinct()
+        ranges = ", ".join(str(row.range) for row in touched.select("range").distinct().collect()) or "NULL"
+        with Scratch(spark) as scratch:
+            nearby = kept.read().where(f"range IN ({ranges})")
+            theirs = scratch.written(hot_key_join(nearby, touched, TABLE_KEY, ["id"], "left_semi"))
+            changes = share_of(theirs, 1).union(share_of(theirs.where(F.col("batch") < batch_id), -1))
+            changes = changes.toDF(*TABLE_KEY, *totals).join(status.select(*TABLE_KEY), TABLE_KEY).drop("table_name")
+            so_far = estimates.read().join(touched.select("schema_name").distinct(), "schema_name")
+            sums = changes.union(so_far.select(*changes.columns)).groupBy("schema_name")
+            sums = sums.agg(*(F.sum(name).alias(name) for name in totals))
+            estimates.upsert(reports.eta_from_totals(sums, status), batch=batch_id)
         if is_fragmented(kept):
-            refresh(kept, pairing.decisive_marks(kept.read()))
+            refresh(kept, filed(kept.read(), batch_id))
 
     run(each_batch(marks, f"{folder}/checkpoint", revise), every=every)
     return estimates.read()

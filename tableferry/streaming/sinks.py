@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from tableferry.functions.times import period_number
+from tableferry.functions.times import MICROS_PER_SECOND, period_number
 from tableferry.sources.files import Files
 from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
@@ -51,23 +51,34 @@ def around(hours: Iterable[int], seconds_before: int, seconds_after: int) -> set
     return {hour + shift for hour in hours for shift in shifts}
 
 
+def hour_of(micros: int) -> int:
+    """The hour in which a time lies; both count from 1970."""
+    return micros // (_SECONDS_PER_HOUR * MICROS_PER_SECOND)
+
+
+def note(table: StoredTable, **notes: int) -> None:
+    """Remember some numbers in a table that has no rows."""
+    table.draft(StructType()).commit(**notes)
+    table.expire(keep=VERSIONS_KEPT)
+
+
 class AppendedTable:
-    """A table to which each batch adds its rows once, in a folder of its own."""
+    """A table to which each batch adds its rows once. Its folders are merged whenever there are many."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str) -> None:
-        self._spark, self._folder, self._schema = spark, folder, schema
+    def __init__(self, table: StoredTable, schema: str) -> None:
+        self._table = table
+        table.create(StructType.fromDDL(schema))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless an earlier attempt at that batch has done so."""
-        part = StoredTable(self._spark, self._folder, f"batch-{batch_id:08d}")
-        if not part.exists():
-            part.replace(rows)
+        if last_note(self._table, "batch", -1) < batch_id:
+            self._table.append(rows, batch=batch_id)
+        if is_fragmented(self._table):
+            refresh(self._table, self.read(), batch=batch_id)
 
     def read(self) -> DataFrame:
         """The rows of all stored batches."""
-        names = Files(self._spark).names_in(self._folder)
-        versions = (StoredTable(self._spark, self._folder, name).latest() for name in names)
-        return self._spark.read.schema(self._schema).parquet(*(version.folder for version in versions if version))
+        return self._table.read()
 
 
 class UpsertedTable:
@@ -76,12 +87,12 @@ class UpsertedTable:
     def __init__(self, table: StoredTable, keys: Sequence[str], schema: StructType | str) -> None:
         self._table, self._keys, self._schema = table, list(keys), schema
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, of which there may be one per key."""
+    def upsert(self, rows: DataFrame, **notes: int) -> None:
+        """Insert or replace rows, of which there may be one per key, and store ``notes`` in the same step."""
         revision = last_note(self._table, "revision", 0) + 1
-        self._table.append(rows.withColumn(_REVISION, F.lit(revision)), revision=revision)
+        self._table.append(rows.withColumn(_REVISION, F.lit(revision)), revision=revision, **notes)
         if is_fragmented(self._table):
-            refresh(self._table, self.read().withColumn(_REVISION, F.lit(revision)), revision=revision)
+            refresh(self._table, self.read().withColumn(_REVISION, F.lit(revision)), revision=revision, **notes)
 
     def start_with(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
@@ -126,7 +137,7 @@ class DayArchive:
             return local_rows(self._spark, [], self._schema).drop(_HOUR)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)
         rows = reader.parquet(*(f"{self._folder}/{name}" for name in names))
-        return (rows if hours is None else rows.where(f"{_HOUR} IN ({', '.join(map(str, hours))})")).drop(_HOUR)
+        return (rows if hours is None else rows.where(_among(hours))).drop(_HOUR)
 
     def add_new(self, rows: DataFrame, identity: Sequence[str], hours: Collection[int]) -> None:
         """File those of ``rows`` that equal no record of their ``hours`` in ``identity``, nulls being equal.
@@ -145,3 +156,9 @@ class DayArchive:
         writer = filed.hint("rebalance", self._day).write
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self._folder, mode="append", partitionBy=self._day)
+
+
+def _among(hours: Collection[int]) -> str:
+    """The condition for these hours, with one range for each unbroken run of them."""
+    firsts, lasts = (sorted(hour for hour in hours if hour + step not in hours) for step in (-1, 1))
+    return " OR ".join(f"{_HOUR} BETWEEN {first} AND {last}" for first, last in zip(firsts, lasts, strict=True))

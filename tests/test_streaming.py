@@ -16,9 +16,10 @@ from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import stream_table
 from tableferry.streaming import log_streams, progress_streams, sinks
-from tests.support import MORNING, assert_matches_sql, log_of, rows_of, side_by_side
+from tests.support import MORNING, assert_matches_sql, log_of, rows_of, side_by_side, status_of
 
 ARCHIVE_SQL = "SELECT DISTINCT * EXCLUDE (id), created::DATE AS log_date FROM migration_log"
+SLOW_IMPORT = [(0, "START"), (700, "END")]
 
 JOBS = {
     "status": ("status_updates", progress_streams.track_status, live.STREAM_STATUS_SQL),
@@ -111,3 +112,34 @@ def test_upserts_survive_being_rewritten_as_one(spark, tmp_path, monkeypatch):
         table.upsert(local_rows(spark, rows, "key int, value string"))
     assert rows_of(table.read()) == [(1, None), (2, "b"), (3, "a")]
     assert len(stored.versions()) == 2
+
+
+@pytest.mark.parametrize("name", ["stalls", "eta", "pairs"])
+def test_one_late_row_after_a_long_history_writes_only_what_it_changes(spark, tmp_path, name):
+    tables = [f"t{number}" for number in range(300)]
+    marks = [(n * 3600 + at, table, "IMPORT_DATA", mark) for n, table in enumerate(tables) for at, mark in SLOW_IMPORT]
+    log, (_, job, _) = log_of(spark, [*marks, (7 * 3600 + 100, "t7", "IMPORT_DATA", "END")]), JOBS[name]
+    fixed = [status_of(spark, [(table, "NNNNNNNNN", 0) for table in [*tables, "left"]])] if name == "eta" else []
+
+    def deliver(rows):
+        rows.coalesce(1).write.parquet(str(tmp_path / "migration_log.parquet"), mode="append")
+        result = rows_of(job(stream_table(spark, str(tmp_path), "migration_log"), *fixed, str(tmp_path / "job")))
+        return set(result), set((tmp_path / "job").rglob("part-*.parquet"))
+
+    (before, old_files), (after, files) = deliver(log.where("id <= 600")), deliver(log.where("id > 600"))
+
+    assert old_files < files and sum(pq.read_metadata(file).num_rows for file in files - old_files) == 2
+    if name == "eta":
+        assert [row[:4] for row in after] == [("db", 300, 299 * 700 + 100, 1)]
+    else:
+        assert ["t7" in row for row in before ^ after] == [True] and len(after) == {"stalls": 299, "pairs": 301}[name]
+
+
+def test_appended_batches_count_once_and_stay_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_REWRITE", 3)
+    monkeypatch.setattr(sinks, "VERSIONS_KEPT", 1)
+    table = sinks.AppendedTable(StoredTable(spark, str(tmp_path), "t"), "id long")
+    for batch_id in sorted([*range(7)] * 2):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert rows_of(table.read()) == [(number,) for number in range(7)]
+    assert len(list((tmp_path / "t").iterdir())) < 3
