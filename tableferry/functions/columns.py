@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(backticked(value)) if isinstance(value, str) else value
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used, even inside another lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition holds, as it does when there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

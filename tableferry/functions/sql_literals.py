@@ -22,22 +22,24 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tableferry.functions.columns import any_of, as_column, backticked
+from tableferry.functions.columns import any_of, as_column, backticked, bound
 from tableferry.functions.text_values import decode, encode, needs_encoding
 from tableferry.functions.times import epoch_micros, from_epoch_micros, micros_text
 
 INSERT_KEYWORDS = "INSERT INTO"
 DUMP_TRAILER = "-- Dump completed"
+ROW_TOTAL = "-- Rows dumped: "
 
 # Metadata of a time column whose literals have no fraction of a second.
 WHOLE_SECONDS = {"whole_seconds": True}
 
 QUOTED_TEXT = r"'(?:[^'\\]++|\\.)*+'"
+DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+FLOATING = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|'NaN'|'-?Infinity'"
+HEX = r"0x(?:\p{XDigit}\p{XDigit})++|''"
 
 _NULL = "NULL"
-_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_CLOCK = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_FLOATING = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|'NaN'|'-?Infinity'"
 
 # The most digits with which an integer is sure to fit its type.
 _SAFE_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
@@ -66,9 +68,7 @@ def literals_by_row(line: Column, table: str, width: int) -> Column:
         firsts = F.sequence(F.lit(1), F.size(literals), F.lit(width))
         return F.transform(firsts, lambda first: F.slice(literals, first, width))
 
-    # Passed as a lambda's argument, the line is searched once rather than once per tuple.
-    found = F.regexp_extract_all(_body(line, table), F.lit(rf"(?s){QUOTED_TEXT}|[^,();']++"), 0)
-    return F.transform(F.array(found), in_rows)[0]
+    return bound(F.regexp_extract_all(_body(line, table), F.lit(rf"(?s){QUOTED_TEXT}|[^,();']++"), 0), in_rows)
 
 
 def is_sound_insert(line: Column, table: str, schema: StructType) -> Column:
@@ -138,16 +138,16 @@ def _pattern(field: StructField, short_numbers: bool) -> str:
         whole = f"(?=[0-9])0*+[0-9]{{0,{kind.precision - kind.scale}}}+" if short_numbers else "[0-9]++"
         return f"-?{whole}" + (rf"(?:\.[0-9]{{1,{kind.scale}}}+)?+" if kind.scale else "")
     if isinstance(kind, (FloatType, DoubleType)):
-        return _FLOATING
+        return FLOATING
     if isinstance(kind, (TimestampType, TimestampNTZType)):
         fraction = "" if field.metadata == WHOLE_SECONDS else r"(?:\.[0-9]{1,6}+)?+"
-        return f"'{_DAY} {_CLOCK}{fraction}'"
+        return f"'{DAY} {CLOCK}{fraction}'"
     if isinstance(kind, DateType):
-        return f"'{_DAY}'"
+        return f"'{DAY}'"
     if isinstance(kind, BooleanType):
         return "[01]"
     if isinstance(kind, BinaryType):
-        return r"0x(?:\p{XDigit}\p{XDigit})++|''"
+        return HEX
     return QUOTED_TEXT
 
 

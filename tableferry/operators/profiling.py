@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructField
 
 from tableferry.functions.columns import as_column, backticked
 from tableferry.functions.names import collation_key
@@ -82,6 +82,27 @@ def collation_collisions(rows: DataFrame, key: str, text: str) -> DataFrame:
     return with_group_values(folded, [f"folded_{text}"], **group).where(F.col("group_size") > 1)
 
 
+def column_contents(rows: DataFrame) -> DataFrame:
+    """Per column: its position and type, the rows, its nulls, exact distinct values and bytes of text or binary.
+
+    Each column is read and counted by itself, so a wide table is not multiplied by its width.
+    """
+
+    def measure(position: int, field: StructField) -> DataFrame:
+        value, sized = as_column(field.name), isinstance(field.dataType, (StringType, BinaryType))
+        return rows.agg(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_distinct(hashable(field)).alias("distinct_values"),
+            (F.coalesce(F.sum(F.octet_length(value)), F.lit(0)) if sized else F.lit(0)).cast("long").alias("value_bytes"),
+        )
+
+    return reduce(DataFrame.union, (measure(*numbered) for numbered in enumerate(rows.schema, 1)))
+
+
 def approximate_cuts(rows: DataFrame, key: str, parts: int) -> list[int]:
     """At most ``parts - 1`` ascending values of an integer key that cut the rows into about equal parts."""
     shares = [part / parts for part in range(1, parts)]

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from queue import PriorityQueue
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,27 +17,32 @@ Item = TypeVar("Item")
 
 @contextmanager
 def lanes(spark: SparkSession, count: int, work: Callable[[Item], object]) -> Iterator[Callable[[Item], None]]:
-    """Yield a function that queues an item; ``count`` threads take the items in that order.
+    """Yield a function that queues an item; each of ``count`` threads takes the smallest that is waiting.
 
     Leaving the block waits for them all. Once ``work`` has raised, or the block is interrupted, no further item
     is begun, and the first error is raised to the caller.
     """
     stopped = threading.Event()
+    waiting: PriorityQueue[Item] = PriorityQueue()
     futures: list[Future] = []
 
-    def attempt(item: Item) -> None:
+    def take_one() -> None:
         if stopped.is_set():
             return
         try:
-            work(item)
+            work(waiting.get_nowait())
         except BaseException:
             stopped.set()
             raise
 
+    def submit(item: Item) -> None:
+        waiting.put(item)
+        # Each item inherits the caller's job group, so that cancelling the caller cancels its Spark jobs.
+        futures.append(pool.submit(inheritable_thread_target(spark)(take_one)))
+
     with ThreadPoolExecutor(count) as pool:
         try:
-            # Each item inherits the caller's job group, so that cancelling the caller cancels its Spark jobs.
-            yield lambda item: futures.append(pool.submit(inheritable_thread_target(spark)(attempt), item))
+            yield submit
         except (KeyboardInterrupt, SystemExit):
             stopped.set()
             raise

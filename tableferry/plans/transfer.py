@@ -6,13 +6,26 @@ A finished dump notes its ``rows`` and ``bytes``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import gzip
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.errors import MigrationError, require_count
-from tableferry.sources.databases import Source, Target
+from tableferry.functions.columns import backticked
+from tableferry.functions.sql_literals import DUMP_TRAILER
+from tableferry.sources.databases import Source, StoredDatabase, Target
 from tableferry.sources.file_copy import can_copy, copy_files
-from tableferry.sources.formats import PARQUET_GZIP
+from tableferry.sources.formats import DEFINITIONS_GZIP, PARQUET_GZIP, SQL_GZIP
+from tableferry.sources.sql_definitions import Constraints
+from tableferry.sources.sql_dumps import DEFINITION_FILE
 from tableferry.sources.stored import StoredTable, Version
+from tableferry.sources.views import View
+
+# The table in which a folder database keeps a catalog of table definitions.
+DEFINITIONS = "table_definitions"
 
 _FEWEST_ROWS_PER_FILE = 100_000
 
@@ -20,16 +33,27 @@ _FEWEST_ROWS_PER_FILE = 100_000
 def dump_table(
     rows: DataFrame, dumps: StoredTable, file_format: str = PARQUET_GZIP, expected_rows: int | None = None
 ) -> Version:
-    """Write a compressed dump that carries its schema, and count what it holds."""
-    dump = dumps.draft(rows.schema, file_format).write(rows, _rows_per_file(dumps.spark, expected_rows))
-    dumped_rows = dump.read().count()
+    """Write a compressed dump that carries its schema, counting the rows as they are written."""
+    seen, dump = Observation(), dumps.draft(rows.schema, file_format)
+    dump.write(rows.observe(seen, F.count("*").alias("rows")), _rows_per_file(dumps.spark, expected_rows))
+    dumped_rows = seen.get["rows"]
     if expected_rows is not None:
         require_count(f"Rows dumped from {dumps.name}", dumped_rows, expected_rows)
     return dump.commit(rows=dumped_rows, bytes=dumps.files.bytes_in(dump.folder))
 
 
+def dump_view(view: View, dumps: StoredTable, rows: int) -> Version:
+    """Write the definition of a view that now has so many ``rows``, but none of these."""
+    name, dump = backticked(dumps.name), dumps.draft(StructType(), SQL_GZIP)
+    text = f"DROP VIEW IF EXISTS {name};\nCREATE VIEW {name} AS {view.query}\n;\n{DUMP_TRAILER}\n"
+    dumps.files.write_bytes(f"{dump.folder}/{DEFINITION_FILE}", gzip.compress(text.encode()))
+    return dump.commit(rows=rows, bytes=dumps.files.bytes_in(dump.folder), view=asdict(view))
+
+
 def upload_dump(dump: Version, bucket: StoredTable) -> Version:
     """Copy a dump to the bucket without unpacking it; a store that only Spark can reach gets it rewritten."""
+    if view := View.noted_in(dump.notes):
+        return dump_view(view, bucket, dump.notes["rows"])
     copy = bucket.draft(dump.schema, dump.file_format)
     bucket.files.make_folder(bucket.folder)
     if can_copy(bucket.spark, dump.folder, bucket.folder):
@@ -48,9 +72,12 @@ def finished_dump(dumps: StoredTable) -> Version:
 
 
 def load_dump(dumps: StoredTable, target: Target, expected_rows: int) -> None:
-    """Replace the target's table by its last finished dump; the target is not touched if there is none."""
+    """Replace the target's table or view by its last finished dump; the target is not touched if there is none."""
     dump = finished_dump(dumps)
-    target.replace(dumps.name, dump.read(), expected_rows)
+    if view := View.noted_in(dump.notes):
+        target.replace_view(dumps.name, view)
+    else:
+        target.replace(dumps.name, Constraints.of(dump.schema).on(dump.read()), expected_rows)
 
 
 def require_distinct(source: Source, target: Target) -> None:
@@ -59,7 +86,9 @@ def require_distinct(source: Source, target: Target) -> None:
         raise MigrationError("Source and target are the same database")
 
 
-def move_table(source: Source, target: Target, dumps: StoredTable, bucket: StoredTable | None = None) -> int:
+def move_table(
+    source: Source, target: Target, dumps: StoredTable, bucket: StoredTable | None = None, file_format: str = PARQUET_GZIP
+) -> int:
     """Take the table named like ``dumps`` from source to target, without bookkeeping; returns its row count.
 
     Both ends must answer before anything is read. Without a ``bucket`` the dump is loaded from where it lies.
@@ -69,13 +98,22 @@ def move_table(source: Source, target: Target, dumps: StoredTable, bucket: Store
         raise MigrationError(f"The source has no table {dumps.name}")
     target.create()
     source_rows = source.count(dumps.name)
-    dump = dump_table(source.read(dumps.name), dumps, expected_rows=source_rows)
+    dump = dump_table(source.read(dumps.name), dumps, file_format, source_rows)
     if bucket is not None:
         upload_dump(dump, bucket)
     load_dump(bucket or dumps, target, source_rows)
     return source_rows
 
 
+def move_definitions(source: StoredDatabase, target: StoredDatabase, dump_folder: str, bucket: str) -> int:
+    """Take the source's catalog of table definitions to the target as schema-only SQL; returns their number.
+
+    The target gets them from the text in the bucket alone. A second run replaces them.
+    """
+    places = (StoredTable(source.spark, folder, DEFINITIONS) for folder in (dump_folder, bucket))
+    return move_table(source, target, *places, file_format=DEFINITIONS_GZIP)
+
+
 def _rows_per_file(spark: SparkSession, rows: int | None) -> int:
     """A file per core, so that all of them can upload and load even a table that came over few connections."""
     return max(_FEWEST_ROWS_PER_FILE, rows // spark.sparkContext.defaultParallelism + 1) if rows else 0

@@ -26,6 +26,7 @@ GROUPS = (
     "planning",
     "finishing",
     "dumps",
+    "definitions",
     "moves",
     "live",
 )

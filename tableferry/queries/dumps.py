@@ -14,7 +14,7 @@ from tableferry.sources.formats import CSV_GZIP, JSON_GZIP, SQL_GZIP, read_csv_f
 from tableferry.sources.pooled import DATABASE_COLUMN, PooledTable
 from tableferry.sources.sql_dumps import read_inserts
 from tableferry.sources.stored import StoredTable, Version
-from tableferry.sources.tables import read_table
+from tableferry.sources.tables import read_table, read_tables
 
 MESSAGE_BODY = StructType(
     [
@@ -84,13 +84,14 @@ def import_sql_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "sql-import")
     target, quarantine = PooledTable(spark, folder, "message_body"), StoredTable(spark, folder, "quarantine")
     replay.import_dumps(read_table(spark, data_dir, "dump_lines"), MESSAGE_BODY, target, quarantine)
-    return target.read().select(F.col(DATABASE_COLUMN).alias("schema_name"), *MESSAGE_BODY.names)
+    rows = target.read(if_absent=MESSAGE_BODY)
+    return rows.select(F.col(DATABASE_COLUMN).alias("schema_name"), *MESSAGE_BODY.names)
 
 
 def replay_any_sql_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every SQL dump with the columns it defines itself; returns per file what was loaded, or why nothing."""
     folder = scratch_folder(spark, "sql-replay")
-    lines = read_table(spark, data_dir, "dump_lines")
+    lines = DataFrame.union(*read_tables(spark, data_dir, "dump_lines", "mixed_dump_lines"))
     return replay.replay_dumps(lines, f"{folder}/target", StoredTable(spark, folder, "quarantine"))
 
 

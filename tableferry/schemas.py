@@ -86,4 +86,5 @@ RECORD_TABLES = {
     "target_databases": TARGET_DATABASES,
     "dump_files": DUMP_FILES,
     "dump_lines": DUMP_LINES,
+    "mixed_dump_lines": DUMP_LINES,
 }

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tableferry.errors import Unreachable, require_count
+from tableferry.errors import MigrationError, Unreachable, require_count
 from tableferry.functions.columns import backticked
 from tableferry.schemas import TARGET_CHARSET, TARGET_COLLATION
 from tableferry.sources.files import Files
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import TABLE_SUFFIX
+from tableferry.sources.views import View
 
 
 class Source(Protocol):
     """A database whose tables can be read."""
 
+    @property
+    def dialect(self) -> str:
+        """The kind of SQL in which its views are written."""
+        return "spark"
+
     def table_names(self) -> list[str]:
         """The names of all tables and views; raises ``Unreachable`` if the database does not answer."""
 
@@ -30,6 +37,10 @@ class Source(Protocol):
         """The exact number of rows of a table."""
         return self.read(table).count()
 
+    def views(self) -> dict[str, View]:
+        """Which of the tables are views, and of what."""
+        return {}
+
 
 class Target(Source, Protocol):
     """A database whose tables can also be replaced."""
@@ -43,6 +54,9 @@ class Target(Source, Protocol):
     def replace(self, table: str, rows: DataFrame, expected_rows: int) -> None:
         """Create or replace a table, but only once the loaded copy has been counted and found complete."""
 
+    def replace_view(self, name: str, view: View) -> None:
+        """Create or replace a view over this database's own tables, all of which must be there."""
+
 
 @dataclass(frozen=True)
 class ParquetFolder(Source):
@@ -77,12 +91,21 @@ class CatalogDatabase(Source):
         return sorted(table.name for table in self.spark.catalog.listTables(self.name) if not table.isTemporary)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(f"{backticked(self.name)}.{backticked(table)}")
+        return self.spark.table(_qualified(self.name, table))
+
+    def views(self) -> dict[str, View]:
+        def text_of(view: str) -> str:
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {_qualified(self.name, view)}").collect()
+            return {row.col_name: row.data_type for row in described}["View Text"]
+
+        listed = self.spark.sql(f"SHOW VIEWS IN {backticked(self.name)}").where("NOT isTemporary").collect()
+        names = self.table_names() if listed else []
+        return {row.viewName: View.of(text_of(row.viewName), self.name, names) for row in listed}
 
 
 @dataclass(frozen=True)
 class StoredDatabase(Target):
-    """A folder of stored tables."""
+    """A folder of stored tables. A view is stored as its query, which is run whenever it is read."""
 
     spark: SparkSession
     folder: str
@@ -104,13 +127,30 @@ class StoredDatabase(Target):
         return StoredTable(self.spark, self.folder, name)
 
     def read(self, table: str) -> DataFrame:
-        return self.table(table).read()
+        view = self._view(table)
+        if view is None:
+            return self.table(table).read()
+        inputs = {f"input{number}": self.read(name) for number, name in enumerate(view.reads)}
+        named = (f"{_literally(backticked(n))} AS (TABLE {{{key}}})" for n, key in zip(view.reads, inputs, strict=True))
+        query = f"WITH {', '.join(named)} SELECT * FROM ({_literally(view.query)}\n)"
+        return self.spark.sql(query, **inputs) if inputs else self.spark.sql(view.query)
+
+    def views(self) -> dict[str, View]:
+        return {name: view for name in self.table_names() if (view := self._view(name))}
 
     def replace(self, table: str, rows: DataFrame, expected_rows: int) -> None:
         loaded = self.table(table).draft(rows.schema).write(rows)
         require_count(f"Rows loaded into {table}", loaded.read().count(), expected_rows)
         loaded.commit(rows=expected_rows)
 
+    def replace_view(self, name: str, view: View) -> None:
+        if missing := [table for table in view.reads if not self.table(table).exists()]:
+            raise MigrationError(f"View {name} reads {', '.join(missing)}, which the target lacks")
+        self.table(name).draft(StructType()).commit(view=asdict(view))
+
+    def _view(self, name: str) -> View | None:
+        return View.noted_in(self.table(name).versions()[-1].notes)
+
     @property
     def _marker(self) -> str:
         return f"{self.folder}/_database.json"
@@ -128,5 +168,19 @@ class PublishedDatabase(StoredDatabase):
 
     def replace(self, table: str, rows: DataFrame, expected_rows: int) -> None:
         super().replace(table, rows, expected_rows)
-        view, files = f"{backticked(self.name)}.{backticked(table)}", backticked(self.table(table).latest().folder)
+        view, files = _qualified(self.name, table), backticked(self.table(table).latest().folder)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
+    def replace_view(self, name: str, view: View) -> None:
+        super().replace_view(name, view)
+        query = view.over(lambda table: _qualified(self.name, table))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_qualified(self.name, name)} AS {query}")
+
+
+def _qualified(database: str, table: str) -> str:
+    return f"{backticked(database)}.{backticked(table)}"
+
+
+def _literally(sql: str) -> str:
+    """Shield the braces in a statement from being taken for placeholders."""
+    return sql.replace("{", "{{").replace("}", "}}")

@@ -16,7 +16,7 @@ from tableferry.sources.files import Files
 def can_copy(spark: SparkSession, *folders: str) -> bool:
     """Whether Arrow, which does the copying, sees these existing folders as Spark does."""
     try:
-        places = [fs.FileSystem.from_uri(_arrow_uri(spark, folder)) for folder in folders]
+        places = [fs.FileSystem.from_uri(arrow_uri(spark, folder)) for folder in folders]
         return all(system.get_file_info(path).type == fs.FileType.Directory for system, path in places)
     except (pa.ArrowException, OSError):
         return False
@@ -24,7 +24,7 @@ def can_copy(spark: SparkSession, *folders: str) -> bool:
 
 def copy_files(spark: SparkSession, source: str, destination: str) -> None:
     """Copy the data files of ``source`` into a new folder. Spark deals them to tasks by their sizes."""
-    source_uri, destination_uri = _arrow_uri(spark, source), _arrow_uri(spark, destination)
+    source_uri, destination_uri = arrow_uri(spark, source), arrow_uri(spark, destination)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, source_path = fs.FileSystem.from_uri(source_uri)
@@ -47,6 +47,7 @@ def copy_files(spark: SparkSession, source: str, destination: str) -> None:
     names.mapInArrow(copy, names.schema).write.format("noop").mode("append").save()
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The address under which Arrow finds a path."""
     uri = Files(spark).uri_of(path)
     return "s3:" + uri.removeprefix("s3a:") if uri.startswith("s3a:") else uri

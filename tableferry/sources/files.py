@@ -78,16 +78,33 @@ class Files:
 
     def write_records(self, path: str, records: Iterable[Mapping[str, Any]]) -> None:
         """Create a file of JSON lines; it appears whole or not at all."""
+        self.write_bytes(path, "".join(json.dumps(record) + "\n" for record in records).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; it appears whole or not at all."""
         system, location = self._resolve(path)
         hidden = self._path_type(location.getParent(), f".{uuid.uuid4().hex}.tmp")
         stream = system.create(hidden, False)
         try:
-            stream.write("".join(json.dumps(record) + "\n" for record in records).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(hidden, location):
             raise OSError(f"Cannot create {path}")
 
+    def claim(self, folder: str, record: Mapping[str, Any]) -> bool:
+        """Create a folder that holds one record, unless somebody else is first; tells whether this call was.
+
+        A renamed file may replace another, but a renamed folder never replaces one that has content.
+        """
+        parent, name = folder.rpartition("/")[0], f"{uuid.uuid4().hex}.json"
+        draft = self.fresh_folder(f"{parent}/.claim")
+        self.write_records(f"{draft}/{name}", [record])
+        system, location = self._resolve(draft)
+        if self.exists(folder) or not system.rename(location, self._path_type(folder)):
+            self.discard(draft)
+        return self.exists(f"{folder}/{name}")
+
     def _entries(self, folder: str) -> list[Any]:
         system, pattern = self._resolve(f"{folder}/[!._]*")
         return list(system.globStatus(pattern) or [])

@@ -16,6 +16,9 @@ from tableferry.sources import sql_dumps
 
 PARQUET, PARQUET_GZIP, JSON_GZIP, CSV_GZIP, SQL_GZIP = "parquet", "parquet.gz", "json.gz", "csv.gz", "sql.gz"
 
+# Not a format for rows: a catalog of table definitions, as CREATE TABLE statements.
+DEFINITIONS_GZIP = "definitions.sql.gz"
+
 _GZIP = {"compression": "gzip"}
 
 # Page checksums make a load notice bytes that were damaged on their way.
@@ -80,6 +83,14 @@ class _Sql:
         return sql_dumps.typed_rows(sql_dumps.read_inserts(spark, folders, schema, table), schema, table)
 
 
+class _Definitions:
+    def write(self, rows: DataFrame, folder: str, table: str, rows_per_file: int) -> None:
+        sql_dumps.write_definitions(rows, folder)
+
+    def read(self, spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
+        return sql_dumps.read_definitions(spark, folders)
+
+
 FORMATS: dict[str, FileFormat] = {
     PARQUET: _BuiltIn("parquet", _PARQUET_OPTIONS),
     PARQUET_GZIP: _BuiltIn("parquet", _PARQUET_OPTIONS | _LIGHT_GZIP),
@@ -89,6 +100,11 @@ FORMATS: dict[str, FileFormat] = {
 }
 
 
+def format_named(name: str) -> FileFormat:
+    """One of ``FORMATS``, or that of ``DEFINITIONS_GZIP``."""
+    return _Definitions() if name == DEFINITIONS_GZIP else FORMATS[name]
+
+
 def read_csv_fields(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The records of a CSV dump with text still escaped and binary values still in hex."""
     fields = [StructField(field.name, StringType()) if needs_encoding(field.dataType) else field for field in schema]

@@ -1,57 +1,91 @@
-"""One target table for the rows that many databases hold in a table of the same name."""
+"""One target for the rows that many databases hold in tables of the same names."""
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.functions.columns import as_column
 from tableferry.operators.skew import salted_join
-from tableferry.sources.files import folder_name
+from tableferry.schemas import TABLE_KEY
+from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 
 DATABASE_COLUMN = "_database"
 
+_INDEX = "schema_name string, table_name string, load_id string, view string"
 
-class PooledTable:
-    """A load replaces the rows of the databases it covers, without rewriting those of the others.
 
-    Every load is a table of its own. A short index names the current load of each database, and replacing
-    that index is what makes a load count.
+class Pool:
+    """A load replaces the tables that it covers, without rewriting those of other databases.
+
+    Every load is a stored table of its own. A short index names the current load of each database and table, or the
+    query of a view, and replacing that index is what makes loads count. Only one job at a time may do so.
     """
 
-    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
-        self._spark = spark
-        self._folder = f"{parent}/{folder_name(name)}"
-        self._index = StoredTable(spark, self._folder, "index")
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self._folder = folder
+        self._index = StoredTable(spark, folder, "index")
+
+    def index(self) -> DataFrame:
+        """Per database and table, its ``load_id`` or its ``view``."""
+        return self._index.read() if self._index.exists() else local_rows(self.spark, [], _INDEX)
+
+    def load(self, load_id: str) -> StoredTable:
+        """The rows of one load, of which some may have been replaced since."""
+        return StoredTable(self.spark, f"{self._folder}/loads", load_id)
+
+    def store(self, rows: DataFrame) -> StoredTable:
+        """Write ``rows``, which have ``DATABASE_COLUMN``, as a load that does not count yet. Its name is its id."""
+        load = self.load(uuid.uuid4().hex)
+        load.replace(rows)
+        return load
+
+    def publish(self, entries: DataFrame) -> None:
+        """Put ``entries`` into the index, each in place of what its database and table had."""
+        others = self.index().join(entries, TABLE_KEY, "left_anti")
+        self._index.replace(others.unionByName(entries, allowMissingColumns=True).select(*others.columns))
+
+
+class PooledTable:
+    """The tables called ``name`` of all databases in the pool at ``folder``, seen as one."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self.pool = Pool(spark, folder)
         self.name = name
 
-    def load(self, rows: DataFrame, databases: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content for ``databases``, and read them back. Both have ``DATABASE_COLUMN``."""
-        load_id = uuid.uuid4().hex
-        loaded = self._load_table(load_id).replace(rows).read()
-        index = databases.select(DATABASE_COLUMN).distinct().withColumn("load_id", F.lit(load_id))
-        if self._index.exists():
-            index = index.unionByName(self._index.read().join(databases, DATABASE_COLUMN, "left_anti"))
-        self._index.replace(index, load_id=load_id)
-        return loaded
-
-    def read(self, database: str | None = None) -> DataFrame:
-        """The current rows of one database or of all; columns that a load lacks are null."""
-        version = self._index.versions()[-1]
+    def read(self, database: str | None = None, if_absent: StructType = StructType()) -> DataFrame:
+        """The current rows of one database or of all; no rows, with the columns ``if_absent``, if none has the table.
+
+        Columns that a database lacks are null. One that databases give different types is read as text, binary
+        values in hex; a single database always has its own types.
+        """
         wanted = F.lit(True) if database is None else F.col(DATABASE_COLUMN) == database
-        index, newest = version.read().where(wanted), version.notes["load_id"]
+        index = self.pool.index().withColumnRenamed("schema_name", DATABASE_COLUMN)
+        index = index.where(wanted & (F.col("table_name") == self.name) & F.isnotnull("load_id"))
         parts = []
-        for load_id in sorted(row.load_id for row in index.select("load_id").distinct().collect()) or [newest]:
-            rows = self._load_table(load_id).read().where(wanted)
-            if load_id != newest:
-                current = index.where(F.col("load_id") == load_id)
-                rows = salted_join(rows, current, [DATABASE_COLUMN], list(map(as_column, rows.columns)), "left_semi")
-            parts.append(rows)
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-    def _load_table(self, load_id: str) -> StoredTable:
-        return StoredTable(self._spark, f"{self._folder}/loads", load_id)
+        for load_id in sorted(row.load_id for row in index.select("load_id").distinct().collect()):
+            rows = self.pool.load(load_id).read().where(wanted)
+            current = index.where(F.col("load_id") == load_id).select(DATABASE_COLUMN)
+            parts.append(salted_join(rows, current, [DATABASE_COLUMN], list(map(as_column, rows.columns)), "left_semi"))
+        if not parts:
+            return local_rows(self.pool.spark, [], StructType(list(if_absent)).add(DATABASE_COLUMN, "string"))
+        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), _without_clashes(parts))
+
+
+def _without_clashes(parts: list[DataFrame]) -> list[DataFrame]:
+    kinds = defaultdict(set)
+    for name, kind in (column for part in parts for column in part.dtypes):
+        kinds[name.lower()].add(kind)
+
+    def as_text(part: DataFrame) -> DataFrame:
+        clashing = [(name, as_column(name), kind) for name, kind in part.dtypes if len(kinds[name.lower()]) > 1]
+        return part.withColumns({n: F.hex(it) if kind == "binary" else it.cast("string") for n, it, kind in clashing})
+
+    return list(map(as_text, parts))

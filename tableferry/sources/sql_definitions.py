@@ -1,73 +1,67 @@
-"""MySQL table definitions: write one for a schema, and find the schema in the lines of a dump."""
+"""Write the SQL definition of a table from its schema, and let its constraints travel in that schema."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
-    ByteType,
     DataType,
     DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
     NumericType,
-    ShortType,
-    StringType,
-    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
 )
 
-from tableferry.functions.columns import backticked
-from tableferry.functions.sql_literals import QUOTED_TEXT, WHOLE_SECONDS
+from tableferry.functions.columns import as_column, backticked
 from tableferry.functions.text_values import needs_encoding
 
 # Tables get the four-byte character set, since plain utf8 cannot hold characters above U+FFFF.
 TABLE_CHARSET = "utf8mb4"
 
-_NAME = "`((?:[^`]++|``)++)`"
-_CREATE = rf"\ACREATE TABLE (?:IF NOT EXISTS )?{_NAME} \("
-_COLUMN = rf"(?i)\A\s*+{_NAME} ([a-z]++)(?:\(([0-9]{{1,5}}(?:,[0-9]{{1,2}})?)\))?( unsigned)?"
-# One entry of a definition: everything up to a comma that is outside quotes and brackets.
-_ITEM = rf"(?:{QUOTED_TEXT}|{_NAME}|\((?:{QUOTED_TEXT}|[^()'])*+\)|[^,'`])++"
-
-_MAX_DECIMAL_DIGITS = 38
-
-# MySQL type names and the Spark type of each; unsigned integers need the next wider one.
-_SPARK_TYPE_OF: dict[str, DataType] = {
-    "tinyint": ByteType(),
-    **dict.fromkeys(["smallint", "year"], ShortType()),
-    **dict.fromkeys(["mediumint", "int", "integer"], IntegerType()),
-    "bigint": LongType(),
-    "float": FloatType(),
-    **dict.fromkeys(["double", "real"], DoubleType()),
-    **dict.fromkeys(["bool", "boolean"], BooleanType()),
-    "date": DateType(),
-    **dict.fromkeys(["char", "varchar", "tinytext", "text", "mediumtext", "longtext"], StringType()),
-    **dict.fromkeys(["enum", "set", "json", "time"], StringType()),
-    **dict.fromkeys(["bit", "binary", "varbinary", "tinyblob", "blob", "mediumblob", "longblob"], BinaryType()),
-}
-_UNSIGNED_TYPE_OF: dict[str, DataType] = {
-    "tinyint": ShortType(),
-    "smallint": IntegerType(),
-    **dict.fromkeys(["int", "integer"], LongType()),
-    "bigint": DecimalType(20, 0),
-}
+_METADATA_KEY = "table_constraints"
 
 
 class UnsupportedDefinition(ValueError):
     """The columns have no counterparts that would hold all their values."""
 
 
+@dataclass(frozen=True)
+class Constraints:
+    """What a table's definition says beyond Spark's types, by column name.
+
+    It rides in the metadata of the first column, which every dump stores with its schema.
+    """
+
+    lengths: Mapping[str, int] = field(default_factory=dict)
+    not_null: Sequence[str] = field(default_factory=list)
+    primary_key: Sequence[str] = field(default_factory=list)
+    unique_keys: Sequence[Sequence[str]] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, schema: StructType) -> Constraints:
+        """The constraints that a schema carries, if any."""
+        return cls(**json.loads(schema[0].metadata.get(_METADATA_KEY, "{}")))
+
+    def on(self, rows: DataFrame) -> DataFrame:
+        """The same rows, with these constraints in their schema."""
+        if self == Constraints():
+            return rows
+        first, *others = rows.schema
+        metadata = {**first.metadata, _METADATA_KEY: json.dumps(asdict(self))}
+        return rows.select(as_column(first.name).alias(first.name, metadata=metadata), *(as_column(f.name) for f in others))
+
+    def key_clauses(self, quoted: Callable[[str], str]) -> list[str]:
+        """The primary and unique keys in SQL."""
+        keys = [("PRIMARY KEY", self.primary_key), *(("UNIQUE", key) for key in self.unique_keys)]
+        return [f"{kind} ({', '.join(map(quoted, columns))})" for kind, columns in keys if columns]
+
+
 def sql_type(kind: DataType) -> str:
     """The MySQL type for a Spark type. Instants are stored as UTC and nested values as JSON text."""
     if isinstance(kind, BinaryType):
@@ -81,46 +75,16 @@ def sql_type(kind: DataType) -> str:
     raise UnsupportedDefinition(f"A SQL dump cannot hold {kind.simpleString()}")
 
 
+def column_clauses(schema: StructType, quoted: Callable[[str], str], type_of: Callable[[DataType], str]) -> list[str]:
+    """The columns in SQL, with the lengths and NOT NULL that the schema carries."""
+    constraints = Constraints.of(schema)
+    types = {column.name: type_of(column.dataType) for column in schema}
+    types |= {name: f"varchar({length})" for name, length in constraints.lengths.items()}
+    return [f"{quoted(name)} {types[name]}{' NOT NULL' * (name in constraints.not_null)}" for name in schema.names]
+
+
 def create_statements(table: str, schema: StructType) -> list[str]:
-    """The statements that drop and create a table."""
+    """The MySQL statements that drop and create a table."""
     name = backticked(table)
-    columns = ", ".join(f"{backticked(field.name)} {sql_type(field.dataType)}" for field in schema)
-    return [f"DROP TABLE IF EXISTS {name};", f"CREATE TABLE {name} ({columns}) DEFAULT CHARSET={TABLE_CHARSET};"]
-
-
-def created_table(line: Column) -> Column:
-    """The table whose definition begins in this line, else null."""
-    return F.when(line.rlike(_CREATE), F.replace(F.regexp_extract(line, _CREATE, 1), F.lit("``"), F.lit("`")))
-
-
-def column_texts(line: Column) -> Column:
-    """Name and type of the columns that a line defines: an indented line one, a CREATE TABLE line any number."""
-    items = F.regexp_extract_all(F.regexp_replace(line, _CREATE, ""), F.lit(_ITEM), 0)
-    candidates = F.when(line.rlike(_CREATE), items).when(line.rlike(r"\A\s"), F.array(line)).otherwise(F.array())
-    return F.array_remove(F.transform(candidates, lambda item: F.trim(F.regexp_extract(item, _COLUMN, 0))), "")
-
-
-def schema_of(texts: Sequence[str], reserved: Sequence[str] = ()) -> StructType:
-    """The schema for a table's ``column_texts``, whose names must differ from each other and from ``reserved``."""
-    schema = StructType([_field_of(text) for text in texts])
-    names = [name.lower() for name in [*schema.names, *reserved]]
-    if len(set(names)) < len(names):
-        raise UnsupportedDefinition(f"Column names clash: {schema.names}")
-    return schema
-
-
-def _field_of(text: str) -> StructField:
-    quoted_name, type_name, arguments, unsigned = re.match(_COLUMN, text).groups("")
-    name, type_name = quoted_name.replace("``", "`"), type_name.lower()
-    numbers = [int(number) for number in arguments.split(",") if number]
-    if type_name in ("datetime", "timestamp"):
-        return StructField(name, TimestampNTZType(), metadata=None if any(numbers) else WHOLE_SECONDS)
-    if type_name in ("decimal", "numeric"):
-        kind = DecimalType(*numbers)
-        if max(kind.scale, 1) <= kind.precision <= _MAX_DECIMAL_DIGITS:
-            return StructField(name, kind)
-    elif unsigned and type_name in _UNSIGNED_TYPE_OF:
-        return StructField(name, _UNSIGNED_TYPE_OF[type_name])
-    elif type_name in _SPARK_TYPE_OF:
-        return StructField(name, _SPARK_TYPE_OF[type_name])
-    raise UnsupportedDefinition(f"No Spark type holds {text}")
+    items = ", ".join(column_clauses(schema, backticked, sql_type) + Constraints.of(schema).key_clauses(backticked))
+    return [f"DROP TABLE IF EXISTS {name};", f"CREATE TABLE {name} ({items}) DEFAULT CHARSET={TABLE_CHARSET};"]

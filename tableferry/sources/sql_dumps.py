@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,29 +20,52 @@ from tableferry.functions.names import DUMP_SUFFIX
 from tableferry.functions.sql_literals import (
     DUMP_TRAILER,
     INSERT_KEYWORDS,
+    ROW_TOTAL,
     insert_prefix,
     is_sound_insert,
     literals_by_row,
     tuple_text,
     value_of,
 )
-from tableferry.operators.skew import salted_join
-from tableferry.session import checkpointed
+from tableferry.functions.sql_syntax import definition_in, statement_of
+from tableferry.sources.file_copy import arrow_uri, can_copy
+from tableferry.sources.files import Files
 from tableferry.sources.sql_definitions import TABLE_CHARSET, create_statements
 
 # Statements end at about this size, well below the packet limit that servers set by default.
 STATEMENT_BYTES = 1 << 19
 
 _FILE_HEADER = f"SET NAMES {TABLE_CHARSET};"
+DEFINITION_FILE = f"definition{DUMP_SUFFIX}"
+
+# Below a database's folder: a dump in one file, or a file in one of the numbered folders that the dump job makes.
+_DUMP_FILE = r"\A(?:([^/]+/[^/]+\.sql\.gz)|([^/]+/[^/]+)/([0-9]+-[^/]+)/([^/]+\.(?:sql|txt)\.gz))\z"
+_LINES = "path string, part string, line_no long, line string"
+_BYTES_PER_BATCH = 1 << 22
 
 
 def write(rows: DataFrame, folder: str, table: str) -> None:
-    """Dump without a shuffle. The first file recreates the table; the others can then be replayed in any order."""
-    definition = [_FILE_HEADER, *create_statements(table, rows.schema), DUMP_TRAILER]
-    first_file = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(definition)).alias("line"))
-    lines = first_file.union(_statements(rows.select(tuple_text(rows.schema).alias("text")), insert_prefix(table)))
-    # One file per task, so that each ends with its task's trailer.
-    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="gzip", lineSep="\n")
+    """Dump without a shuffle. The first file by name recreates the table; the others can then follow in any order.
+
+    That file is written last and states the number of rows, so the text alone shows whether a dump is whole.
+    """
+    seen = Observation()
+    tuples = rows.observe(seen, F.count("*").alias("rows")).select(tuple_text(rows.schema).alias("text"))
+    _write_framed(tuples, folder, insert_prefix(table))
+    lines = [_FILE_HEADER, *create_statements(table, rows.schema), f"{ROW_TOTAL}{seen.get['rows']}", DUMP_TRAILER, ""]
+    Files(rows.sparkSession).write_bytes(f"{folder}/{DEFINITION_FILE}", gzip.compress("\n".join(lines).encode()))
+
+
+def write_definitions(catalog: DataFrame, folder: str) -> None:
+    """Dump any number of table definitions without rows, as one CREATE TABLE each that names its database."""
+    _write_framed(catalog.select(statement_of(F.struct("*")).alias("text")), folder, prefix=None)
+
+
+def read_definitions(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The definitions in the text made by ``write_definitions``; a damaged one fails the read."""
+    statements = spark.read.text(list(folders), lineSep="\n").where(~F.col("value").isin(_FILE_HEADER, DUMP_TRAILER))
+    damaged = F.raise_error(F.lit("The dump has a damaged CREATE TABLE statement"))
+    return statements.select(F.inline(F.array(F.coalesce(definition_in(F.col("value")), damaged))))
 
 
 def read_inserts(spark: SparkSession, folders: Sequence[str], schema: StructType, table: str) -> DataFrame:
@@ -56,40 +84,79 @@ def typed_rows(inserts: DataFrame, schema: StructType, table: str, *keep: Column
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered lines (path, line_no, line) of single-file dumps ``<root>/<database>/<table>.sql.gz``.
+    """The numbered lines (path, part, line_no, line) of the SQL dumps in all folders ``<root>/<database>``.
 
-    A file that is cut off yields the lines before the cut and an unreadable one a single empty line, so that
-    both show as incomplete instead of failing the job.
+    A dump is a file ``<table>.sql.gz``, or the folder ``<table>`` as the dump job lays it out, of which the last
+    finished version counts. A file that cannot be unpacked to its end gets a last line that is empty, so it shows as
+    cut off. A failure of the store itself is not mistaken for that: it fails the task, which is then tried again.
+    """
+    return _unpacked(spark, root, is_database=False)
+
+
+def read_database_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``read_lines``, for the folder of one database."""
+    return _unpacked(spark, folder, is_database=True)
+
+
+def _unpacked(spark: SparkSession, folder: str, is_database: bool) -> DataFrame:
+    """Executors stream the files where Arrow can reach them. Elsewhere Spark hands each over whole, up to 2 GB."""
+    uri, streamed = arrow_uri(spark, folder), can_copy(spark, folder)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def lines_of(packed: BinaryIO) -> Iterator[list[str]]:
+            try:
+                with gzip.open(packed) as text:
+                    if not text.peek(1):
+                        raise EOFError
+                    while lines := text.readlines(batch_bytes):
+                        yield [line.decode().removesuffix("\n").removesuffix("\r") for line in lines]
+            except (EOFError, gzip.BadGzipFile, zlib.error, UnicodeDecodeError):
+                yield [""]
+
+        system, root = fs.FileSystem.from_uri(uri) if streamed else (None, None)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            done, source = 0, file["source"]
+            with system.open_input_stream(f"{root}/{source}", compression=None) if streamed else io.BytesIO(source) as it:
+                for lines in lines_of(it):
+                    names = {name: [file[name]] * len(lines) for name in ("path", "part")}
+                    yield pa.record_batch({**names, "line_no": np.arange(len(lines)) + done + 1, "line": lines})
+                    done += len(lines)
+
+    def below(depth: int) -> Column:
+        segments = F.split(F.regexp_replace("_metadata.file_path", r"\A[^:]*:/*", ""), "/")
+        address = F.array_join(F.slice(segments, depth + 1, F.size(segments)), "/")
+        return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+    batch_bytes, depth = _BYTES_PER_BATCH, uri.partition(":")[2].strip("/").count("/") + 1
+    whole, table, version, part = (F.regexp_extract(below(depth - is_database), _DUMP_FILE, n) for n in range(1, 5))
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.gz").load(folder)
+    named = {"path": F.concat(whole, table), "version": version, "part": part}
+    files = files.select(*(value.alias(name) for name, value in named.items()), below(depth) if streamed else "content")
+    rank = F.struct(F.col("part") == DEFINITION_FILE, "version")
+    chosen = files.toDF(*named, "source").where(F.col("path") != "")
+    chosen = chosen.withColumn("last", F.max(rank).over(Window.partitionBy("path"))).where("version = last.version")
+    return chosen.repartition(spark.sparkContext.defaultParallelism, "path", "part").mapInArrow(unpack, _LINES)
+
+
+def _write_framed(texts: DataFrame, folder: str, prefix: str | None) -> None:
+    """Write each task's lines between header and trailer, which no built-in function can do.
+
+    With a ``prefix``, the texts are tuples, and neighbouring ones are joined into statements.
     """
-    pattern = f"{root}/*/*{DUMP_SUFFIX}"
-    address = F.substring_index("_metadata.file_path", "/", -2)
-    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("path")
-    # One task reads a gzip file from top to bottom, so the ids of its lines are consecutive.
-    lines = checkpointed(
-        spark.read.option("ignoreCorruptFiles", "true")
-        .text(pattern)
-        .select(path, F.monotonically_increasing_id().alias("position"), "value")
-    )
-    beginnings = lines.groupBy("path").agg(F.min("position").alias("first"))
-    numbered = salted_join(lines, beginnings, ["path"], ["position"]).select(
-        "path", (F.col("position") - F.col("first") + 1).alias("line_no"), F.col("value").alias("line")
-    )
-    unread = spark.read.format("binaryFile").load(pattern).select(path).join(beginnings, "path", "left_anti")
-    return numbered.union(unread.select("path", F.lit(1), F.lit("")))
-
-
-def _statements(tuples: DataFrame, prefix: str) -> DataFrame:
-    """Join neighbouring tuples into statements and frame each task's lines, which no built-in function can do."""
     header, trailer, statement_bytes = _FILE_HEADER, DUMP_TRAILER, STATEMENT_BYTES
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"line": [header]})
         for batch in batches:
-            texts = batch.column(0).cast(pa.string())
-            statement_of = np.cumsum(pc.binary_length(texts).to_numpy() + 1) // statement_bytes
-            bounds = np.append(np.flatnonzero(np.diff(statement_of, prepend=-1)), len(texts))
-            bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), ",")
-            yield pa.record_batch({"line": pc.binary_join_element_wise(prefix, bodies, ";", "")})
+            lines = batch.column(0).cast(pa.string())
+            if prefix:
+                numbers = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // statement_bytes
+                bounds = np.append(np.flatnonzero(np.diff(numbers, prepend=-1)), len(lines))
+                bodies = pc.binary_join(pa.ListArray.from_arrays(bounds, lines), ",")
+                lines = pc.binary_join_element_wise(prefix, bodies, ";", "")
+            yield pa.record_batch({"line": lines})
         yield pa.record_batch({"line": [trailer]})
 
-    return tuples.mapInArrow(pack, "line string")
+    # One file per task, so that each ends with its task's trailer.
+    writer = texts.mapInArrow(pack, "line string").write.option("maxRecordsPerFile", 0)
+    writer.text(folder, compression="gzip", lineSep="\n")

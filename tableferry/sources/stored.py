@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tableferry.sources.files import Files, folder_name
-from tableferry.sources.formats import FORMATS, PARQUET
+from tableferry.sources.formats import PARQUET, format_named
 
 _MARKER = "_table.json"
 _WHOLE, _ADDED = "whole", "added"
@@ -36,11 +36,11 @@ class Version:
 
     def read(self) -> DataFrame:
         """The rows in this folder."""
-        return FORMATS[self.file_format].read(self.table.spark, [self.folder], self.schema, self.table.name)
+        return format_named(self.file_format).read(self.table.spark, [self.folder], self.schema, self.table.name)
 
     def write(self, rows: DataFrame, rows_per_file: int = 0) -> Version:
         """Fill the folder, without making it part of the table yet."""
-        FORMATS[self.file_format].write(rows, self.folder, self.table.name, rows_per_file)
+        format_named(self.file_format).write(rows, self.folder, self.table.name, rows_per_file)
         return self
 
     def commit(self, **notes: Any) -> Version:
@@ -78,7 +78,8 @@ class StoredTable:
         """The table as it is now, with the given schema or the one last written; later writes do not show."""
         versions = self.versions()
         folders = [version.folder for version in versions]
-        return FORMATS[versions[-1].file_format].read(self.spark, folders, schema or versions[-1].schema, self.name)
+        last = versions[-1]
+        return format_named(last.file_format).read(self.spark, folders, schema or last.schema, self.name)
 
     def create(self, schema: StructType) -> None:
         """Make an empty table unless there is one."""

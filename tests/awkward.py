@@ -146,6 +146,7 @@ def _record_tables(rng):
         "target_databases": [(name, "latin1", "latin1_bin") for name in ("hot", "ho", "FRESH", "other")],
         "dump_files": with_repeats(files),
         "dump_lines": with_repeats(lines),
+        "mixed_dump_lines": [],
     }
 
 

@@ -4,17 +4,23 @@ import gzip
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from tableferry.plans.replay import import_dumps, replay_dumps
+from tableferry.plans import transfer
+from tableferry.plans.replay import CheckedDumps, import_dumps, replay_dumps, restore
 from tableferry.queries import dumps
 from tableferry.schemas import DUMP_LINES
+from tableferry.session import Scratch
+from tableferry.sources import sql_dumps
+from tableferry.sources.databases import StoredDatabase
 from tableferry.sources.local_rows import local_rows
 from tableferry.sources.pooled import DATABASE_COLUMN, PooledTable
+from tableferry.sources.sql_definitions import Constraints
 from tableferry.sources.sql_dumps import read_lines
 from tableferry.sources.stored import StoredTable
-from tests.support import duck, in_order, rows_of
+from tests.support import assert_identical, counting_jobs, duck, dump_lines_of, in_order, rows_of
 
 INSERT = "INSERT INTO `message_body` VALUES "
 DONE = "-- Dump completed on 2025-01-01"
@@ -97,7 +103,7 @@ def lines_of(spark, files):
 
 
 def messages(target):
-    return rows_of(target.read().select(DATABASE_COLUMN, *dumps.MESSAGE_BODY.names))
+    return rows_of(target.read(if_absent=dumps.MESSAGE_BODY).select(DATABASE_COLUMN, *dumps.MESSAGE_BODY.names))
 
 
 def test_sample_dumps_load_as_a_plain_reader_reads_them(spark, sample_dir, sample_files):
@@ -107,7 +113,7 @@ def test_sample_dumps_load_as_a_plain_reader_reads_them(spark, sample_dir, sampl
 
 
 def test_sample_dumps_replay_by_their_own_definition(spark, sample_dir, sample_files):
-    result = dumps.replay_any_sql_dump(spark, sample_dir).collect()
+    result = dumps.replay_any_sql_dump(spark, sample_dir).where("path LIKE '%/message_body.sql.gz'").collect()
     counts = {path: None if rows is None else len(rows) for path, rows in sample_files.items()}
     assert {row.path: row.loaded_rows for row in result} == counts
     assert {row.columns for row in result if not row.reason} == {
@@ -182,12 +188,114 @@ def test_replay_of_dump_files_with_different_definitions(spark, tmp_path, quaran
 
     result = replay_dumps(read_lines(spark, str(tmp_path / "dumps")), str(tmp_path), quarantine).collect()
 
-    outcomes = [1, 2, 1, 1, "cut_off", "cut_off", "damaged_statement", "unsupported_definition", "no_single_definition"]
-    assert {row.path: row.reason or row.loaded_rows for row in result} == dict(zip(files, outcomes, strict=True))
-    assert quarantine.read().count() == 5
+    outcomes = [1, 2, 1, 1, "cut_off", "cut_off", "damaged_statement", "unsupported_definition", "view"]
+    found = {row.path: row.reason or row.loaded_rows or row.outcome for row in result}
+    assert found == dict(zip(files, outcomes, strict=True))
+    assert quarantine.read().count() == 4
     prices, tags = (PooledTable(spark, str(tmp_path), name).read() for name in ("price", "tag"))
     assert rows_of(prices.select("id", "`a ``b`", "kind", "on")) == [
         (Decimal(2**64 - 1), Decimal("-0.50"), "y,z", date(2024, 2, 29))
     ]
     times = dict(tags.select("id", "at").collect())
     assert times == {1: None, 2: None, 3: datetime(2025, 1, 1, 0, 0, 0, 125_000), 4: None}
+
+
+def test_all_forms_of_row_statements_load_and_all_others_keep_the_old_rows(spark, tmp_path, quarantine):
+    table = "CREATE TABLE `t` (`id` int, `note` text DEFAULT 'it''s', `rate` decimal(65,30) DEFAULT '-0.5');\n"
+    wide = "9" * 35 + "." + "9" * 30
+    loading = {
+        "replace": "REPLACE INTO `t` VALUES (1,'it''s',-0.50);",
+        "ignore": "INSERT  IGNORE INTO `t` VALUES (1,'it\\'s',-000.5);",
+        "listed": "insert into `t` (`rate`, `id`) values (-0.5, 1) ;",
+        "lines": f"INSERT INTO `t` VALUES\n(1,'it''s',-0.5),\n-- between\n\n(2,');',{wide}),(3,NULL,NULL);",
+    }
+    refused = {
+        "UPDATE `t` SET `id` = 2;": "unknown_statement",
+        "INSERT INTO `t` SELECT * FROM `u`;": "unknown_statement",
+        "/*!40000 DELETE FROM `t` */;": "unknown_statement",
+        "SET @a = 1; DELETE FROM `t`;": "unknown_statement",
+        "/* first */ TRUNCATE `t`;": "unknown_statement",
+        "(1,NULL,NULL);": "unknown_statement",
+        "INSERT INTO `t` VALUES (1,NULL,NULL),": "damaged_statement",
+        "INSERT INTO `t` VALUES (1,NULL,NULL) ON DUPLICATE KEY UPDATE `id` = 2;": "damaged_statement",
+        "INSERT INTO `t` (`id`, `nope`) VALUES (1,2);": "damaged_statement",
+        "INSERT INTO `t` VALUES (1,NULL);": "damaged_statement",
+        f"INSERT INTO `t` VALUES (1,NULL,9{wide});": "damaged_statement",
+        "INSERT INTO `u` VALUES (1,NULL,NULL);": "other_table",
+        table: "no_single_definition",
+    }
+    statements = loading | {f"bad{number}": text for number, text in enumerate(refused)}
+
+    def replay(texts):
+        replay_dumps(dump_lines_of(spark, {f"{name}/t": texts[name] for name in texts}), str(tmp_path), quarantine)
+
+    replay(dict.fromkeys(statements, f"{table}INSERT INTO `t` VALUES (0,'old',NULL);") | {"lines": "", "earlier": ""})
+    replay({name: table + text for name, text in statements.items()})
+
+    rows = PooledTable(spark, str(tmp_path), "t").read().select(DATABASE_COLUMN, "id", "note", "rate")
+    assert rows_of(rows) == in_order(
+        [
+            *((name, 1, "it's", "-0.5" + "0" * 29) for name in loading),
+            *[("lines", 2, ");", wide), ("lines", 3, None, None)],
+            *((f"bad{number}", 0, "old", None) for number in range(len(refused))),
+        ]
+    )
+    reasons = {f"bad{number}/t": reason for number, reason in enumerate(refused.values())}
+    assert dict(quarantine.read().collect()) == reasons | {"earlier/t": "no_single_definition"}
+
+
+def test_clashing_definitions_stay_readable(spark, tmp_path, quarantine):
+    values = {"a/t": ("int", "7"), "b/t": ("text", "'seven'"), "c/t": ("blob", "0x07"), "c/t2": ("int", "8")}
+    texts = {path: "CREATE TABLE `t` (`v` {});\nINSERT INTO `t` VALUES ({});".format(*values[path]) for path in values}
+    replay_dumps(dump_lines_of(spark, texts), str(tmp_path), quarantine)
+    table = PooledTable(spark, str(tmp_path), "t")
+    assert rows_of(table.read().select("v")) == [("07",), ("7",), ("seven",)]
+    assert rows_of(table.read("a").select("v")) == [(7,)]
+    assert quarantine.read().collect() == [("c/t2", "second_dump_of_table")]
+
+
+def test_checking_takes_as_many_jobs_for_many_tables_and_spreads_one_large_file(spark, spread_out):
+    def check(widths):
+        texts = {
+            f"db/{n}": f"CREATE TABLE `t{n}` ({','.join(f'`c{at}` int' for at in range(width))});"
+            + f"\nINSERT INTO `t{n}` (`c0`) VALUES (1);" * (1 if n else 2000)
+            for n, width in enumerate(widths)
+        }
+        with Scratch(spark) as scratch, counting_jobs(spark) as jobs:
+            checked, count = CheckedDumps.of(dump_lines_of(spark, texts).coalesce(1), scratch), jobs()
+            assert checked.tables().count() == len(widths)
+            assert len(checked.rows(checked.files.where("path = 'db/0'").first().layout).inputFiles()) == 4
+        assert not Path(scratch.folder).exists()
+        return count
+
+    assert check([1, 2]) == check([*range(1, 50), 4100])
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_restore_takes_whole_tables_from_the_text_alone(spark, tmp_path, quarantine, monkeypatch, streamed):
+    monkeypatch.setattr(sql_dumps, "can_copy", lambda *arguments: streamed)
+    folder, constraints = tmp_path / "du mps+%/db", Constraints({"code": 3}, ["id"], ["id"], [["code", "id"]])
+    rows = constraints.on(spark.range(300, numPartitions=3).selectExpr("id", "string(id) AS code"))
+    damages = {"cut": lambda data: data[:-20], "altered": lambda data: data[:-8] + bytes(8), "gone": None}
+    transfer.dump_table(rows.limit(1), StoredTable(spark, str(folder), "a b/c"), "sql.gz")
+    for name in ("a b/c", *damages):
+        dump = transfer.dump_table(rows, StoredTable(spark, str(folder), name), "sql.gz")
+        file = sorted(Path(dump.folder).glob("part-*"))[1]
+        if damage := damages.get(name):
+            file.write_bytes(damage(file.read_bytes()))
+        elif name in damages:
+            file.unlink()
+    for side_file in list(folder.rglob("[._]*")):
+        side_file.unlink()
+    target = StoredDatabase(spark, str(tmp_path / "target"))
+    target.replace("cut", spark.range(2), 2)
+
+    report = restore(spark, str(folder), target)
+
+    outcomes = {"db/a%20b%2Fc": 300, "db/cut": "cut_off", "db/altered": "cut_off", "db/gone": "wrong_row_count"}
+    assert {row.path: row.reason or row.loaded_rows for row in report.collect()} == outcomes
+    assert target.table_names() == ["a b/c", "cut"] and target.count("cut") == 2
+    assert_identical(target.read("a b/c"), rows)
+    assert Constraints.of(target.read("a b/c").schema) == constraints
+    if streamed:
+        assert_identical(replay_dumps(read_lines(spark, str(folder.parent)), f"{tmp_path}/pool", quarantine), report)
