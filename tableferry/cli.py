@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import MigrationError
 from tableferry.functions.flags import yes
-from tableferry.operators.catalog import SELECTORS
+from tableferry.operators.catalog import SELECTORS, Selector
 from tableferry.plans import maintenance
 from tableferry.plans.bookkeeping import Bookkeeping
 from tableferry.plans.catch_up import verify
 from tableferry.plans.migration import Migration, Outcome, bookkeeping_folder
-from tableferry.plans.replay import replay_dumps
+from tableferry.plans.replay import check_constraints, replay_dumps, restore
 from tableferry.plans.reporting import publish_reports, register_views
 from tableferry.queries import named_queries
-from tableferry.session import get_session
+from tableferry.session import Scratch, get_session
 from tableferry.sources.databases import (
     CatalogDatabase,
     ParquetFolder,
@@ -50,6 +50,10 @@ _JOBS: dict[str, tuple[str, Callable[[Migration, int | None], Outcome | None]]]
         lambda move, seconds: deliver_dumps(move, f"{seconds} seconds" if seconds else None),
     ),
     "migrate": ("prepare, then run all stages side by side", lambda move, _: move.migrate()),
+    "wave": (
+        "move the selected tables that no earlier wave has moved",
+        lambda move, _: move.migrate_selected(move.selector.include, move.selector.exclude),
+    ),
     "requeue": ("release interrupted and failed tables for the single stages", lambda move, _: move.requeue()),
     "resume": ("finish a move that was stopped or has failed tables", lambda move, _: move.resume()),
     "verify": ("compare each imported table with its source by digest", lambda move, _: _verify(move)),
@@ -116,6 +120,13 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--dumps", required=True, help="folder with one folder of dumps per database")
     replay.add_argument("--target", required=True, help="folder for the tables and the quarantine")
 
+    constraints = command("constraints", "count the rows of SQL dumps that break their own keys", _constraints)
+    constraints.add_argument("--dumps", required=True, help="folder with one folder of dumps per database")
+
+    rebuild = command("restore", "rebuild one database from its SQL dumps alone", _restore)
+    rebuild.add_argument("--dumps", required=True, help="folder with one folder of dumps per database")
+    _add_target_options(rebuild)
+
     upkeep = command("upkeep", "change the bookkeeping of many databases at once", _upkeep)
     upkeep.add_argument("job", choices=_UPKEEP)
     upkeep.add_argument("--work", required=True, help="work folder; a new one adopts the data folder's status and log")
@@ -133,22 +144,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_job_options(parser: argparse.ArgumentParser) -> None:
+def _add_target_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("database")
-    parser.add_argument("--source", required=True, help="JDBC address, folder of <table>.parquet files, or 'catalog'")
     parser.add_argument("--target", required=True, help="JDBC address, or folder that gets one folder per database")
     parser.add_argument("--publish-as", metavar="NAME", help="also show a folder target as this catalog database")
+    parser.add_argument("--connections", type=int, default=8, help="JDBC connections per table")
+
+
+def _add_job_options(parser: argparse.ArgumentParser) -> None:
+    _add_target_options(parser)
+    parser.add_argument("--source", required=True, help="JDBC address, folder of <table>.parquet files, or 'catalog'")
     parser.add_argument("--work", required=True, help="shared folder for dumps and bookkeeping")
     parser.add_argument("--bucket", required=True, help="folder to which dumps are uploaded")
     parser.add_argument("--selector", choices=SELECTORS, default="full", help="which tables to move")
+    patterns = {"action": "append", "default": [], "metavar": "PATTERN"}
+    parser.add_argument("--include", help="take the tables LIKE any such pattern instead of the selector's", **patterns)
+    parser.add_argument("--exclude", help="also leave out the tables LIKE any such pattern", **patterns)
     parser.add_argument("--format", choices=FORMATS, default=PARQUET_GZIP, help="format of the dumps")
-    parser.add_argument("--lanes", type=int, default=4, help="tables that each stage works on at once")
-    parser.add_argument("--connections", type=int, default=8, help="JDBC connections per table")
+    parser.add_argument("--lanes", type=int, default=1, help="tables that each stage works on at once")
     parser.add_argument("--live-source", action="store_true", help="accept tables that change after being counted")
     parser.add_argument("--poll", type=int, metavar="SECONDS", help="upload, import, deliver: wait for further dumps")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    preset = SELECTORS[options.selector]
     migration = Migration(
         spark,
         options.database,
@@ -156,7 +175,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         _target(spark, options),
         options.work,
         options.bucket,
-        selector=SELECTORS[options.selector],
+        selector=Selector(tuple(options.include) or preset.include, (*preset.exclude, *options.exclude)),
         dump_format=options.format,
         lanes=options.lanes,
         live_source=options.live_source,
@@ -209,7 +228,21 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     quarantine = StoredTable(spark, options.target, "quarantine")
-    _emit(replay_dumps(read_lines(spark, options.dumps), f"{options.target}/tables", quarantine), options)
+    with Scratch(spark) as scratch:
+        lines = scratch.written(read_lines(spark, options.dumps))
+        _emit(replay_dumps(lines, f"{options.target}/tables", quarantine), options)
+
+
+def _constraints(spark: SparkSession, options: argparse.Namespace) -> None:
+    with Scratch(spark) as scratch:
+        _emit(check_constraints(scratch.written(read_lines(spark, options.dumps))), options)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    report = restore(spark, f"{options.dumps}/{folder_name(options.database)}", _target(spark, options))
+    _emit(report, options)
+    if refused := report.where("reason IS NOT NULL").count():
+        raise MigrationError(f"{refused} dumps were refused")
 
 
 def _upkeep(spark: SparkSession, options: argparse.Namespace) -> None:

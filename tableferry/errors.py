@@ -19,6 +19,10 @@ class Unreachable(MigrationError):
     """A source or target does not answer."""
 
 
+class Overtaken(MigrationError):
+    """Another job has begun an upload or import since this one chose its work."""
+
+
 class CountMismatch(MigrationError):
     """A copy does not have as many rows or bytes as its original."""
 

@@ -17,13 +17,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tableferry.schemas import LOG, MESSAGE_LIMIT, STATUS, STATUS_VALUES
+from tableferry.errors import Overtaken
+from tableferry.schemas import LOG, STATUS, STATUS_VALUES
 from tableferry.sources.files import Files, folder_name
 
 ENTRY = StructType([*LOG, *(STATUS[name] for name in STATUS_VALUES)])
 
 ENTRIES_PER_PAGE = 200
 
+_TURNS = "turns"
+
 
 @dataclass
 class _Page:
@@ -33,6 +36,20 @@ class _Page:
     entries: list[dict[str, Any]] = field(default_factory=list)
 
 
+@dataclass
+class Turns:
+    """How many operations of one stage and database a job knows to have been begun, by itself or by others.
+
+    Each START takes the next number, which only one job can. So as long as a job gets its number, nobody else has
+    begun anything since it last read the status.
+    """
+
+    folder: str
+    taken: int
+    overtaken: bool = False
+    lock: threading.Lock = field(default_factory=threading.Lock)
+
+
 class Journal:
     """Entries under ``<folder>/<database>/``. Any number of threads and processes may write at once."""
 
@@ -58,21 +75,34 @@ class Journal:
 
     def write(self, database: str, table: str, category: str, action: str, message: str, **values: str | int) -> None:
         """Log one step and set the given status columns of its table."""
+        entry = self._entry(database, table, category, action, message) | values
         with self._lock:
-            now = datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
-            row = (self.next_id(), now, database, table, category, action, message[:MESSAGE_LIMIT])
-            entry = dict(zip(LOG.names, row, strict=True)) | values
             page = self._pages.setdefault(database, self._new_page(database))
-            self._files.write_records(f"{page.folder}/{entry['id']}.json", [entry])
             page.entries.append(entry)
-            if len(page.entries) == ENTRIES_PER_PAGE:
-                self.close_page(database)
+            full = len(page.entries) >= ENTRIES_PER_PAGE
+        self._files.write_records(f"{page.folder}/{entry['id']}.json", [entry])
+        if full:
+            self.close_page(database)
+
+    def turns(self, database: str, stage: str) -> Turns:
+        """The turns taken so far. Ask for them before reading the status on which the next turn is to rest."""
+        folder = f"{self._folder}/{folder_name(database)}/{_TURNS}/{stage}"
+        return Turns(folder, len(self._files.names_in(folder)))
+
+    def write_in_turn(self, turns: Turns, *fields: str, **values: str | int) -> None:
+        """Like ``write``, but raises ``Overtaken`` and writes nothing if another job has taken the next turn."""
+        with turns.lock:
+            if turns.overtaken or not self._files.claim(f"{turns.folder}/{turns.taken}", self._entry(*fields) | values):
+                turns.overtaken = True
+                raise Overtaken("Another job is at work on the same stage of this database")
+            turns.taken += 1
 
     def close_page(self, database: str) -> None:
         """Repeat the single entries written so far in one file, which readers then take in their place."""
         with self._lock:
-            if page := self._pages.pop(database, None):
-                self._files.write_records(f"{page.folder}.json", page.entries)
+            page = self._pages.pop(database, None)
+        if page:
+            self._files.write_records(f"{page.folder}.json", page.entries)
 
     def read(self, database: str | None = None) -> DataFrame | None:
         """The entries of one database or of all, None if there are none."""
@@ -80,7 +110,13 @@ class Journal:
         for name in [folder_name(database)] if database else self._files.names_in(self._folder):
             pages = set(self._files.names_in(f"{self._folder}/{name}"))
             paths += [f"{self._folder}/{name}/{page}" for page in sorted(pages) if f"{page}.json" not in pages]
-        return self._spark.read.schema(ENTRY).json(paths, mode="FAILFAST") if paths else None
+        reader = self._spark.read.schema(ENTRY).options(mode="FAILFAST", recursiveFileLookup=True)
+        return reader.json(paths) if paths else None
+
+    def _entry(self, *fields: str) -> dict[str, Any]:
+        with self._lock:
+            stamp = self.next_id(), datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
+        return dict(zip(LOG.names, (*stamp, *fields), strict=True))
 
     def _new_page(self, database: str) -> _Page:
         return _Page(f"{self._folder}/{folder_name(database)}/{self.next_id()}")

@@ -6,21 +6,25 @@ alone, so any of them can be stopped and started again.
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tableferry.errors import AlreadyPrepared, NotPrepared, TableFailed
+from tableferry.errors import AlreadyPrepared, NotPrepared, Overtaken, TableFailed
+from tableferry.functions.flags import no
 from tableferry.operators.catalog import SELECTORS, Selector
-from tableferry.operators.queues import IMPORTS, UPLOADS, Queue, expects_more, needs_dump
+from tableferry.operators.queues import IMPORTS, QUEUES, UPLOADS, Queue, expects_more, needs_dump
 from tableferry.operators.status import FATAL_FAILURE, SURVIVABLE_FAILURE, requeue
 from tableferry.plans import transfer
 from tableferry.plans.bookkeeping import Bookkeeping
+from tableferry.plans.journal import Turns
 from tableferry.plans.lanes import lanes
 from tableferry.schemas import (
     BUCKET,
@@ -42,9 +46,13 @@ from tableferry.sources.files import Files, folder_name
 from tableferry.sources.formats import PARQUET_GZIP
 from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
+from tableferry.sources.views import View
 
 logger = logging.getLogger(__name__)
 
+# Counting changes nothing, so a few tables are counted at once however few are moved at once.
+_COUNTS_AT_ONCE = 4
+
 
 def bookkeeping_folder(work_folder: str) -> str:
     """Where the migrations that share a work folder keep their status and log."""
@@ -86,6 +94,8 @@ class Outcome:
         """Make a move whose failure concerns only its table, and tell whether it succeeded."""
         try:
             move(table)
+        except Overtaken:
+            return False
         except TableFailed as failure:
             self.failed[table.name] = failure
             return False
@@ -99,9 +109,12 @@ class Migration:
     """The move of ``database`` from ``source`` to ``target``.
 
     Dumps go to ``<work_folder>/dumps/<database>/<table>`` and from there to ``<bucket>/<database>/<table>``;
-    status and log lie in ``<work_folder>/bookkeeping``. Each stage works on up to ``lanes`` tables at once; take 1
-    for a target that allows one import at a time. A table that changes between its count and its dump fails,
-    unless ``live_source`` accepts the dump's own count.
+    status and log lie in ``<work_folder>/bookkeeping``. Each stage works on one table at a time, with all executors.
+    More ``lanes`` suit many small tables and a target that allows several imports at once; a failed dump then no
+    longer stops those that are under way. A table that changes between its count and its dump fails, unless
+    ``live_source`` accepts the dump's own count.
+
+    Views move as their definitions if source and target speak the same SQL, and as tables of their rows otherwise.
     """
 
     spark: SparkSession
@@ -112,7 +125,7 @@ class Migration:
     bucket: str
     selector: Selector = SELECTORS["full"]
     dump_format: str = PARQUET_GZIP
-    lanes: int = 4
+    lanes: int = 1
     live_source: bool = False
 
     def __post_init__(self) -> None:
@@ -146,21 +159,29 @@ class Migration:
 
     def upload(self, poll_seconds: float | None = None) -> Outcome:
         """Copy the finished dumps to the bucket. With ``poll_seconds``, also wait for those still to come."""
-        return self._work_off(UPLOADS, UPLOAD, self.upload_table, poll_seconds)
+        return self._stage_run(UPLOADS, UPLOAD, poll_seconds)
 
     def load(self, poll_seconds: float | None = None) -> Outcome:
         """Import the uploaded dumps into the target. With ``poll_seconds``, also wait for those still to come."""
-        return self._work_off(IMPORTS, IMPORT, self.import_table, poll_seconds)
+        return self._stage_run(IMPORTS, IMPORT, poll_seconds)
 
     def migrate(self) -> Outcome:
         """Prepare, then run all stages side by side: a table goes on as soon as its last stage is done."""
         self.prepare()
-        return self._all_stages(dumped=[], uploaded=[])
+        return self._all_stages(anew=True)
 
     def resume(self) -> Outcome:
         """Finish a move that was stopped or has failed tables, repeating only what was not completed."""
         self.requeue()
-        return self._all_stages(self.tables(UPLOADS.eligible()), self.tables(IMPORTS.eligible()))
+        return self._all_stages()
+
+    def migrate_selected(self, include: Iterable[str] = ("%",), exclude: Iterable[str] = ()) -> Outcome:
+        """Move one wave: the tables not moved yet whose names match any of ``include`` and none of ``exclude``.
+
+        The patterns are those of SQL's LIKE. The first wave also prepares the move.
+        """
+        wave = dataclasses.replace(self, selector=Selector(tuple(include), tuple(exclude)))
+        return wave._all_stages() if Files(self.spark).exists(self.dump_folder) else wave.migrate()
 
     def requeue(self) -> None:
         """Release this database's interrupted and failed tables; none of its jobs may be running."""
@@ -209,32 +230,48 @@ class Migration:
         """Dump one counted table and announce the dump; returns the table with the rows it holds."""
         expected_rows = None if self.live_source else table.row_count
         with self._operation(_DUMP, table.name) as result:
-            rows = self.source.read(table.name)
-            dump = transfer.dump_table(rows, self.local_dumps(table.name), self.dump_format, expected_rows)
+            if view := self._source_views.get(table.name):
+                dump = transfer.dump_view(view, self.local_dumps(table.name), table.row_count)
+            else:
+                rows = self.source.read(table.name)
+                dump = transfer.dump_table(rows, self.local_dumps(table.name), self.dump_format, expected_rows)
             result["row_count"] = dump.notes["rows"]
         self.books.announce(LOCAL, self.database, dump)
         return Table(dump.notes["rows"], table.name)
 
-    def upload_table(self, table: Table) -> None:
+    def upload_table(self, table: Table, turns: Turns | None = None) -> None:
         """Copy one finished dump to the bucket and enter it in the bucket's manifest."""
-        with self._operation(_UPLOAD, table.name):
+        with self._operation(_UPLOAD, table.name, turns or self._turns(UPLOADS)):
             dump = transfer.finished_dump(self.local_dumps(table.name))
             self.books.announce(BUCKET, self.database, transfer.upload_dump(dump, self.bucket_dumps(table.name)))
 
-    def import_table(self, table: Table) -> None:
+    def import_table(self, table: Table, turns: Turns | None = None) -> None:
         """Replace one target table by its uploaded dump, if that has as many rows as the status says."""
-        with self._operation(_IMPORT, table.name):
+        with self._operation(_IMPORT, table.name, turns or self._turns(IMPORTS)):
             transfer.load_dump(self.bucket_dumps(table.name), self.target, table.row_count)
 
+    def load_views(self, outcome: Outcome) -> None:
+        """Import the uploaded views whose tables have arrived, each after all that it reads."""
+        self._work_off(IMPORTS, outcome)
+
+    def uploaded_view(self, table: Table) -> View | None:
+        """The view whose definition the bucket holds for a table; None for a dump of rows or none at all."""
+        dump = self.bucket_dumps(table.name).latest()
+        return dump and View.noted_in(dump.notes)
+
+    @cached_property
+    def _source_views(self) -> dict[str, View]:
+        return self.source.views() if self.source.dialect == self.target.dialect else {}
+
     def _register(self) -> list[str]:
-        """Give the selected tables a status row where they lack one; returns all that are still to be dumped."""
+        """Give the selected tables a status row where they lack one; returns those that are still to be dumped."""
         names = self.source.table_names()
         listed = local_rows(self.spark, [(name,) for name in names], "table_name string")
         selected = {row.table_name for row in listed.where(self.selector.accepts()).collect()}
         pending = dict(self.status().select("table_name", needs_dump()).collect())
         new = selected - pending.keys()
         self.books.journal.register(self.database, sorted(new))
-        return [name for name in names if name in new or pending.get(name)]
+        return [name for name in names if name in selected and pending.get(name, True)]
 
     def _count_all(self, names: list[str]) -> list[Table]:
         counted: list[Table] = []
@@ -244,7 +281,7 @@ class Migration:
                 result["row_count"] = self.source.count(name)
             counted.append(Table(result["row_count"], name))
 
-        with lanes(self.spark, self.lanes, count) as submit:
+        with lanes(self.spark, max(self.lanes, _COUNTS_AT_ONCE), count) as submit:
             for name in names:
                 submit(name)
         return sorted(counted)
@@ -259,56 +296,93 @@ class Migration:
             if then:
                 then(dumped)
 
-        with self._run(DUMP, self.dump_folder), lanes(self.spark, self.lanes, dump) as submit:
+        with self._run(DUMP, self.dump_folder, outcome), lanes(self.spark, self.lanes, dump) as submit:
             for table in self._count_all(names):
                 submit(table)
         return outcome
 
-    def _work_off(self, queue: Queue, run: str, move: Callable[[Table], None], poll_seconds: float | None) -> Outcome:
+    def _stage_run(self, queue: Queue, run: str, poll_seconds: float | None) -> Outcome:
         self.require_prepared()
         outcome = Outcome()
-        with self._run(run, self.bucket_folder):
-            while True:
-                with lanes(self.spark, self.lanes, lambda table: outcome.attempt(move, table)) as submit:
-                    for table in self.tables(queue.eligible()):
-                        submit(table)
-                if poll_seconds is None or not expects_more(self.status(), queue):
-                    return outcome
+        with self._run(run, self.bucket_folder, outcome):
+            self._work_off(queue, outcome)
+            while poll_seconds is not None and expects_more(self.status().where(self.selector.accepts()), queue):
                 time.sleep(poll_seconds)
+                self._work_off(queue, outcome)
+        return outcome
 
-    def _all_stages(self, dumped: list[Table], uploaded: list[Table]) -> Outcome:
+    def _work_off(self, queue: Queue, outcome: Outcome) -> None:
+        """Move all that a stage may take now, unless another job is at it, which is then left to go on."""
+        while True:
+            turns, before = self._turns(queue), len(outcome.done) + len(outcome.failed)
+            ready, views_wait = self._ready(queue)
+            move = partial(self.upload_table if queue is UPLOADS else self.import_table, turns=turns)
+            with lanes(self.spark, self.lanes, partial(outcome.attempt, move)) as submit:
+                for table in ready:
+                    submit(table)
+            if not turns.overtaken and not (views_wait and len(outcome.done) + len(outcome.failed) > before):
+                return
+
+    def _ready(self, queue: Queue) -> tuple[list[Table], bool]:
+        """What a stage may take now, smallest first, and whether views still wait for what they read."""
+        states = {"waits": queue.eligible() & self.selector.accepts(), "runs": queue.running()}
+        coming = self.status().where(no(queue.done_flag, "error")).withColumns(states)
+        rows = coming.select("row_count", "table_name", *states).collect()
+        if running := [row.table_name for row in rows if row.runs]:
+            logger.warning("The %s of %s is under way; if its job has died, requeue it", queue.name, running[0])
+            return [], False
+        waiting = sorted(Table(row.row_count, row.table_name) for row in rows if row.waits)
+        views = {table: self.uploaded_view(table) for table in waiting} if queue is IMPORTS else {}
+        names = {row.table_name for row in rows}
+        ready = [table for table in waiting if not views.get(table) or names.isdisjoint(views[table].reads)]
+        return ready, len(ready) < len(waiting)
+
+    def _all_stages(self, anew: bool = False) -> Outcome:
+        """Take on what earlier runs left dumped or uploaded, unless the move starts ``anew``, and all that is left."""
+        self.require_prepared()
         names, outcome = self._register(), Outcome()
+        uploads, views = Outcome(failed=outcome.failed), []
+        upload_turns, import_turns = map(self._turns, QUEUES)
+        dumped, uploaded = ([] if anew else self.tables(queue.eligible() & self.selector.accepts()) for queue in QUEUES)
+        load = partial(outcome.attempt, partial(self.import_table, turns=import_turns))
+
+        def pass_on(table: Table) -> None:
+            (views.append if self.uploaded_view(table) else submit_import)(table)
 
         def upload(table: Table) -> None:
-            if outcome.attempt(self.upload_table, table, final=False):
-                submit_import(table)
-
-        with (
-            self._run(IMPORT, self.bucket_folder),
-            lanes(self.spark, self.lanes, lambda table: outcome.attempt(self.import_table, table)) as submit_import,
-            self._run(UPLOAD, self.bucket_folder),
-            lanes(self.spark, self.lanes, upload) as submit_upload,
-        ):
-            for table in uploaded:
-                submit_import(table)
-            for table in dumped:
-                submit_upload(table)
-            self._dump_all(names, then=submit_upload)
+            if uploads.attempt(partial(self.upload_table, turns=upload_turns), table):
+                pass_on(table)
+
+        with self._run(IMPORT, self.bucket_folder, outcome):
+            with lanes(self.spark, self.lanes, load) as submit_import, self._run(UPLOAD, self.bucket_folder, uploads):
+                with lanes(self.spark, self.lanes, upload) as submit_upload:
+                    for table in uploaded:
+                        pass_on(table)
+                    for table in dumped:
+                        submit_upload(table)
+                    self._dump_all(names, then=submit_upload)
+                if upload_turns.overtaken:
+                    self._work_off(UPLOADS, uploads)
+            if views or upload_turns.overtaken or import_turns.overtaken:
+                self._work_off(IMPORTS, outcome)
         return outcome
 
+    def _turns(self, queue: Queue) -> Turns:
+        return self.books.journal.turns(self.database, queue.name)
+
     @contextmanager
-    def _run(self, category: str, place: str) -> Iterator[None]:
-        """Log a whole-database run; one that raises gets no END."""
+    def _run(self, category: str, place: str, outcome: Outcome) -> Iterator[None]:
+        """Log a whole-database run, its END with the number of tables done; one that raises gets no END."""
         self._record("", category, START, f"{category.capitalize()} run of {self.database} begun, using {place}")
         yield
-        self._record("", category, END, f"{category.capitalize()} run of {self.database} ended")
+        self._record("", category, END, f"{len(outcome.done)} tables done in the {category.lower()} run of {self.database}")
         self.books.journal.close_page(self.database)
 
     @contextmanager
-    def _operation(self, step: _Step, table: str) -> Iterator[dict[str, int]]:
+    def _operation(self, step: _Step, table: str, turns: Turns | None = None) -> Iterator[dict[str, int]]:
         """Log an operation and keep its flags; the block may put a ``row_count`` into the yielded result."""
         subject = f"{step.label} of {table}"
-        self._record(table, step.category, START, f"{subject} begun", **step.on_start)
+        self._record(table, step.category, START, f"{subject} begun", turns, **step.on_start)
         result: dict[str, int] = {}
         try:
             yield result
@@ -319,6 +393,9 @@ class Migration:
         rows = f", rows - {result['row_count']}" if result else ""
         self._record(table, step.category, END, f"{subject} done{rows}", **step.on_end, **result)
 
-    def _record(self, table: str, category: str, action: str, message: str, **values: str | int) -> None:
-        self.books.journal.write(self.database, table, category, action, message, **values)
+    def _record(
+        self, table: str, category: str, action: str, message: str, turns: Turns | None = None, **values: str | int
+    ) -> None:
+        write = partial(self.books.journal.write_in_turn, turns) if turns else self.books.journal.write
+        write(self.database, table, category, action, message, **values)
         logger.info("%s", message)

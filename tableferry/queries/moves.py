@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.flags import state_text
-from tableferry.operators.profiling import content_totals, per_table
+from tableferry.operators.profiling import column_contents, content_totals, per_table
 from tableferry.plans import transfer
 from tableferry.plans.catch_up import verify
 from tableferry.plans.migration import Migration
-from tableferry.schemas import BUCKET, IMPORT_DATA, UPLOAD_DATA
+from tableferry.plans.replay import restore
+from tableferry.schemas import BUCKET, DUMP, DUMP_DATA, END, IMPORT_DATA, START, UPLOAD_DATA
 from tableferry.session import scratch_folder
 from tableferry.sources.databases import ParquetFolder, StoredDatabase
 from tableferry.sources.formats import SQL_GZIP
+from tableferry.sources.local_rows import local_rows
 from tableferry.sources.stored import StoredTable
 from tableferry.sources.tables import read_table
 
@@ -47,6 +49,11 @@ def account(migration: Migration, **log_figures: Column) -> DataFrame:
     return status.join(logged, "table_name", "left")
 
 
+def logged(category: str, action: str) -> Column:
+    """True for the log rows of this category and action."""
+    return (F.col("category") == category) & (F.col("action") == action)
+
+
 def contents(tables: Sequence[str], read: Callable[[str], DataFrame]) -> DataFrame:
     """Per table, its ``column_names`` and content totals."""
 
@@ -181,6 +188,67 @@ def migrate_one_table(spark: SparkSession, data_dir: str) -> DataFrame:
 MIGRATE_ONE_TABLE_SQL = "SELECT * FROM ledger_entry"
 
 
+def migrate_selected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move database 'shop' in two waves chosen by patterns; says per table which wave took it and what that logged."""
+    migration = scratch_migration(spark, data_dir, "shop", SHOP_TABLES)
+    migration.migrate_selected(include=["%er%", "_ation", "Part"], exclude=["supp%"])
+    migration.migrate_selected(exclude=["doc%", "%ings"])
+
+    run_ends = sorted(migration.log().where(logged(DUMP, END)).select("id", "message").collect())
+    dump_start = F.min(F.when(logged(DUMP_DATA, START), F.col("id")))
+    runs_before = sum((dump_start > end.id).cast("int") for end in run_ends)
+    figures = {
+        "moved_in_run": runs_before + 1,
+        "dump_starts": F.count_if(logged(DUMP_DATA, START)),
+        "logged_tables": F.get(F.lit([int(end.message.split()[0]) for end in run_ends]), runs_before).cast("long"),
+    }
+    return (
+        local_rows(spark, [(name,) for name in migration.source.table_names()], "table_name string")
+        .join(account(migration, **figures), "table_name", "left")
+        .join(contents(migration.target.table_names(), migration.target.read), "table_name", "left")
+        .select("table_name", "moved_in_run", "state", "dump_starts", "logged_tables", "row_count", "null_cells")
+    )
+
+
+MIGRATE_SELECTED_TABLES_SQL = f"""
+SELECT table_name, if(table_name IN ('customer', 'orders', 'nation'), 1, 2) AS moved_in_run, 'NYNYNYNYN' AS state,
+       1::BIGINT AS dump_starts, if(moved_in_run = 1, 3, 5)::BIGINT AS logged_tables, row_count, null_cells
+FROM {contents_sql(SHOP_TABLES[:-2])}
+UNION ALL BY NAME SELECT unnest(['documents', 'embeddings']) AS table_name"""
+
+
+def restore_from_dump_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump database 'app' as SQL and rebuild it from that text alone; returns what each restored column holds."""
+    migration = dataclasses.replace(scratch_migration(spark, data_dir, "app", APP_TABLES), dump_format=SQL_GZIP)
+    migration.prepare()
+    migration.dump()
+    target = StoredDatabase(spark, scratch_folder(spark, "restored"))
+    restore(spark, migration.dump_folder, target)
+    return per_table({name: column_contents(target.read(name)) for name in target.table_names()})
+
+
+def _column_contents_sql(table: str) -> str:
+    figures = {
+        "null_count": "count(*) - count(COLUMNS(*))",
+        "distinct_values": "count(DISTINCT COLUMNS(*))",
+        "value_bytes": """coalesce(sum(CASE typeof(COLUMNS(*)) WHEN 'VARCHAR' THEN strlen(COLUMNS(*)::VARCHAR)
+                          WHEN 'BLOB' THEN octet_length(try_cast(COLUMNS(*) AS BLOB)) END), 0)::BIGINT""",
+    }
+    joins = " ".join(
+        f"JOIN (UNPIVOT (SELECT {figure} FROM {table}) ON * INTO NAME column_name VALUE {name}) USING (column_name)"
+        for name, figure in figures.items()
+    )
+    return f"""
+    SELECT '{table}' AS table_name, column_name, position,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'BLOB' THEN 'binary' WHEN 'INTEGER' THEN 'int'
+                WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS column_type,
+           (SELECT count(*) FROM {table}) AS row_count, {", ".join(figures)}
+    FROM (SELECT column_name, column_type, (row_number() OVER ())::INT AS position FROM (DESCRIBE {table})) {joins}"""
+
+
+RESTORE_FROM_DUMP_FOLDER_SQL = " UNION ALL ".join(map(_column_contents_sql, APP_TABLES))
+
+
 def _dumped_app(spark: SparkSession, data_dir: str) -> Migration:
     migration = scratch_migration(spark, data_dir, "app", APP_TABLES)
     migration.prepare()

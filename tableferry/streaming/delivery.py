@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableferry.functions.flags import no, yes
 from tableferry.plans.lanes import lanes
@@ -17,21 +18,29 @@ def deliver_dumps(migration: Migration, every: str | None = None) -> Outcome:
 
     The stored status decides what an announcement still calls for. So a repeated announcement does nothing, and
     a batch that was stopped halfway goes on with the move it was in. A failed table is marked and passed over.
+    An uploaded view is tried with every batch, until all that it reads has arrived.
     """
     migration.require_prepared()
-    outcome = Outcome()
+    outcome, views = Outcome(), []
 
     def deliver(work: tuple[Table, bool]) -> None:
         table, uploaded = work
         if uploaded or outcome.attempt(migration.upload_table, table, final=False):
-            outcome.attempt(migration.import_table, table)
+            if migration.uploaded_view(table):
+                views.append(table)
+            else:
+                outcome.attempt(migration.import_table, table)
 
     def deliver_all(announced: DataFrame, batch_id: int) -> None:
         undelivered = migration.status().where(yes("dumped", "compressed") & no("imported", "error"))
-        due = undelivered.join(announced.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
+        names = announced.select(*TABLE_KEY).distinct().withColumn("announced", F.lit(True))
+        due = undelivered.join(names, TABLE_KEY, "left").where(F.col("announced") | yes("uploaded"))
         with lanes(migration.spark, migration.lanes, deliver) as submit:
             for row_count, name, uploaded in sorted(due.select("row_count", "table_name", yes("uploaded")).collect()):
                 submit((Table(row_count, name), uploaded))
+        if views:
+            migration.load_views(outcome)
+            views.clear()
 
     manifest = migration.books.manifest(LOCAL, migration.database, streaming=True)
     checkpoint = f"{migration.work_folder}/delivery/{folder_name(migration.database)}"

@@ -10,15 +10,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tableferry.errors import AlreadyPrepared, CountMismatch, NotPrepared, TableFailed, Unreachable
-from tableferry.operators import log_audit, pairing
+from tableferry.operators import log_audit, pairing, timing
 from tableferry.operators.catalog import Selector
 from tableferry.plans import journal
+from tableferry.plans.lanes import lanes
 from tableferry.plans.migration import Migration
 from tableferry.plans.transfer import finished_dump
 from tableferry.queries import moves
 from tableferry.schemas import LOCAL
 from tableferry.sources.databases import CatalogDatabase, ParquetFolder, PublishedDatabase, StoredDatabase
+from tableferry.sources.files import Files
 from tableferry.sources.formats import SQL_GZIP
+from tableferry.sources.views import View
 from tableferry.streaming.delivery import deliver_dumps
 from tests.support import assert_identical, assert_matches_sql, states
 
@@ -46,7 +49,7 @@ def migration(spark, tmp_path):
     for name, size in SIZES.items():
         write_source(tmp_path / "source", name, size)
     source, target = ParquetFolder(spark, str(tmp_path / "source")), StoredDatabase(spark, str(tmp_path / "target"))
-    return Migration(spark, "db", source, target, str(tmp_path / "work"), str(tmp_path / "bucket"), lanes=1)
+    return Migration(spark, "db", source, target, str(tmp_path / "work"), str(tmp_path / "bucket"))
 
 
 def write_source(folder, name, size):
@@ -87,6 +90,9 @@ def test_tables_go_smallest_first_and_leave_sound_records(migration, monkeypatch
     assert log_audit.problems(log, status).isEmpty() and log_audit.count_mismatches(log, status).isEmpty()
     assert log_audit.count_mismatches(log, status.withColumn("row_count", status.row_count + 1)).count() == 3
     assert sorted(row.category for row in pairing.database_summary(log).collect()) == ["DUMP", "IMPORT", "UPLOAD"]
+    assert logged(migration, "IMPORT_DATA", "START") == ["empty", "small", "large"]
+    assert timing.overlapping_operations(pairing.operations(log), "IMPORT_DATA").isEmpty()
+    assert log.where("category = 'DUMP' AND action = 'END'").first().message.startswith("3 tables")
 
 
 def test_small_tables_are_imported_while_a_large_one_is_being_dumped(migration):
@@ -211,3 +217,90 @@ def test_delivery_goes_on_after_a_stop_and_past_a_failure(migration):
     assert states(migration.status()) == {"empty": DONE, "small": DONE, "large": "NYNYNNNNY"}
     assert logged(migration, "UPLOAD_DATA", "END") == logged(migration, "IMPORT_DATA", "END") == ["empty", "small"]
     assert deliver_dumps(migration).done == []
+
+
+def test_importers_that_start_together_repeat_no_table_and_never_overlap(migration, monkeypatch):
+    migration.prepare()
+    migration.dump()
+    migration.upload()
+    both_have_chosen, ready, first_looks = threading.Barrier(2), Migration._ready, iter(range(2))
+
+    def ready_together(job, queue):
+        chosen = ready(job, queue)
+        if next(first_looks, None) is not None:
+            both_have_chosen.wait(60)
+        return chosen
+
+    monkeypatch.setattr(Migration, "_ready", ready_together)
+    with ThreadPoolExecutor() as pool:
+        outcomes = list(pool.map(Migration.load, [migration, dataclasses.replace(migration)]))
+
+    assert sorted(name for outcome in outcomes for name in outcome.done) == sorted(SIZES)
+    assert logged(migration, "IMPORT_DATA", "START") == ["empty", "small", "large"]
+    assert timing.overlapping_operations(pairing.operations(migration.log()), "IMPORT_DATA").isEmpty()
+    assert_complete(migration)
+
+
+def test_no_import_begins_while_another_is_flagged_as_running(migration):
+    migration.prepare()
+    migration.dump()
+    migration.upload()
+    migration.books.journal.write("db", "large", "IMPORT_DATA", "START", "long " * 1000, importing="Y")
+    assert migration.load().done == []
+    assert migration.log().where("category = 'IMPORT_DATA'").first().message == "long " * 1000
+
+
+def test_one_of_many_rivals_gets_a_claim(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda n: Files(spark).claim(f"{tmp_path}/{n // 8}", {"n": n}), range(40)))
+    assert [sum(won[first : first + 8]) for first in range(0, 40, 8)] == [1] * 5
+    assert all(won[row.n] for row in spark.read.json(str(tmp_path), "n int", recursiveFileLookup=True).collect())
+
+
+def test_a_lane_takes_the_smallest_waiting_item(spark):
+    begun, all_queued, taken = threading.Event(), threading.Event(), []
+
+    def work(size):
+        taken.append(size)
+        begun.set()
+        all_queued.wait(60)
+
+    with lanes(spark, 1, work) as submit:
+        submit(100)
+        begun.wait(60)
+        for size in (500, 5, 25):
+            submit(size)
+        all_queued.set()
+    assert taken == [100, 5, 25, 500]
+
+
+@pytest.mark.parametrize("way", ["together", "stage by stage", "as a stream"])
+def test_views_arrive_after_what_they_read_and_follow_the_target(spark, migration, way):
+    name = f"views_{len(way)}"
+    spark.sql(f"CREATE DATABASE {name}")
+    spark.range(10).write.saveAsTable(f"{name}.numbers")
+    spark.sql(f"CREATE VIEW {name}.even AS SELECT id, '{{x}}' AS mark FROM {name}.numbers WHERE id % 2 = 0")
+    spark.sql(f"CREATE VIEW {name}.counted AS SELECT count(*) AS numbers, max(mark) AS counted FROM `{name}`.EVEN")
+    move = dataclasses.replace(migration, source=CatalogDatabase(spark, name))
+    if way == "together":
+        outcome = move.migrate()
+    else:
+        move.prepare()
+        move.dump()
+        outcome = deliver_dumps(move) if way == "as a stream" else move.upload() and move.load()
+
+    assert outcome.done == ["numbers", "even", "counted"]
+    assert dict(move.status().select("table_name", "row_count").collect()) == {"numbers": 10, "even": 5, "counted": 1}
+    later = StoredDatabase(spark.newSession(), move.target.folder)
+    later.replace("numbers", later.spark.range(3), 3)
+    assert sorted(later.views()) == ["counted", "even"] and later.read("counted").collect() == [(2, "{x}")]
+
+
+def test_a_view_reads_only_what_stands_as_a_table():
+    text = """SELECT a, b, 'FROM db.d' FROM (db.a JOIN "b""x" ON db.a.d = 1), (SELECT 1, d FROM DB . `C`) s -- JOIN d
+              WHERE a IN (d, b) ORDER BY a, d"""
+    view = View.of(text, "db", ["a", 'b"x', "c", "d"])
+    assert view.reads == ("a", 'b"x', "c")
+    assert view.over("<{}>".format).startswith(
+        """SELECT a, b, 'FROM db.d' FROM (<a> JOIN <b"x> ON a.d = 1), (SELECT 1, d FROM <c>) s -- JOIN d"""
+    )
