@@ -15,13 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.llm.arrays import bounds_of
+from tableferry.operators.skew import BROADCAST_ROWS
 
 # Array code needs some tens of bytes for each byte of text, so it is given about this much at a time.
 BATCH_BYTES = 1 << 20
 
-# Up to so many rows of a few numbers each are broadcast, which takes some tens of megabytes at most.
-BROADCAST_ROWS = 500_000
-
 Columns = Mapping[str, Any]
 
 
@@ -65,6 +63,22 @@ def identity() -> Column:
     return F.struct("doc_id", F.hash("text").alias("variant"))
 
 
+def wrapped(docs: DataFrame, key: Column) -> DataFrame:
+    """The ``key``, the ``text``, and all other columns inside ``row``, where their names can clash with nothing."""
+    return docs.select(key, "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """The columns that went into ``wrapped``, with ``text`` as it is now."""
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """Of ``wrapped`` rows that share their key, always the same one."""
+    chosen = F.min_by(F.struct("text", "row"), F.xxhash64("text", F.col("row").cast("string")))
+    return rows.groupBy(rows.columns[0]).agg(chosen.alias("chosen")).select(rows.columns[0], "chosen.*")
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Mark stored rows of a few numbers for broadcast if a count shows that they are few; else a join shuffles."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

@@ -17,8 +17,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tableferry.functions.columns import bound
 from tableferry.functions.numbers import quotient
-from tableferry.llm.corpus import shuffle_partitions
+from tableferry.llm.corpus import one_per_key, shuffle_partitions, unwrapped, wrapped
 from tableferry.llm.words import SPACE, WORD, word_count
 from tableferry.operators.ordering import Total, with_position, with_running
 from tableferry.session import Scratch, written
@@ -59,7 +60,7 @@ class Mixture:
         begins = F.col("block") * self.block_words - offset
         cut = {"start": F.greatest(begins, F.lit(0)), "end": F.least(begins + F.col("length"), size)}
         spans = pieces.join(self.slots, ["stream", "block"]).withColumns(cut).where(F.col("start") < F.col("end"))
-        return spans.select("shard", "slot", "epoch", "document", "offset", "start", "end")
+        return spans.select("shard", "slot", "epoch", "document", "size", "offset", "start", "end")
 
     def usage(self) -> DataFrame:
         """Per document: ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` of it."""
@@ -71,7 +72,7 @@ class Mixture:
         """The mix as a trainer reads it: ``shard``, ``slot``, ``source`` and the block's ``words``."""
         wanted = self.spans().groupBy("document").agg(F.collect_list(F.struct("*")).alias("spans"))
         cuts = _cut(F.col("text"), WORD, lambda span, words: span.withField("words", words))
-        pieces = self._distinct_docs().join(wanted, "document").select(F.inline(cuts))
+        pieces = self._with_texts(wanted).select(F.inline(cuts))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "words")))["words"]
         return pieces.groupBy("shard", "slot", "document.source").agg(F.flatten(in_order).alias("words"))
 
@@ -82,18 +83,14 @@ class Mixture:
         """
         starts, ends = (F.sort_array(F.collect_list(name)) for name in ("start", "end"))
         stretches = F.arrays_zip(F.array_except(starts, ends).alias("start"), F.array_except(ends, starts).alias("end"))
-        wanted = self.spans().join(self.placed.select("document", "size"), "document")
-        wanted = wanted.groupBy("document", "size", "epoch").agg(stretches.alias("spans"))
+        wanted = self.spans().groupBy("document", "size", "epoch").agg(stretches.alias("spans"))
         whole = F.col("spans")[0]["end"] - F.col("spans")[0]["start"] == F.col("size")
         excerpts = _cut(F.col("text"), f"{WORD}{SPACE}*", lambda _, words: F.array_join(words, ""))
         texts = F.explode(F.when(whole, F.array("text")).otherwise(excerpts))
-        taken = self._distinct_docs().join(wanted, "document").select("row", texts.alias("text"))
-        return taken.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+        return unwrapped(self._with_texts(wanted).select("row", texts.alias("text")))
 
-    def _distinct_docs(self) -> DataFrame:
-        others = F.struct("*").withField("text", F.lit(""))
-        rows = self.docs.select(_document().alias("document"), F.struct(others.alias("row"), "text").alias("content"))
-        return rows.groupBy("document").agg(F.min("content").alias("content")).select("document", "content.*")
+    def _with_texts(self, wanted: DataFrame) -> DataFrame:
+        return one_per_key(wrapped(self.docs, _document().alias("document"))).join(wanted, "document")
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
@@ -241,9 +238,9 @@ def _multinomial_counts(sources: DataFrame, n_slots: int, recipe: Recipe) -> Dat
 
 
 def _cut(text: Column, pattern: str, make: Callable[[Column, Column], Column]) -> Column:
-    """``make(span, its words)`` for each of the row's ``spans``. The outer array binds the words, found only once."""
+    """``make(span, its words)`` for each of the row's ``spans``."""
 
     def of_words(words: Column) -> Column:
         return F.transform("spans", lambda at: make(at, F.slice(words, at["start"] + 1, at["end"] - at["start"])))
 
-    return F.transform(F.array(F.regexp_extract_all(text, F.lit(pattern), 0)), of_words)[0]
+    return bound(F.regexp_extract_all(text, F.lit(pattern), 0), of_words)

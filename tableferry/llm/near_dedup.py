@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.numbers import quotient
 from tableferry.llm.components import components
-from tableferry.llm.corpus import broadcast_if_few, with_computed
+from tableferry.llm.corpus import broadcast_if_few, one_per_key, unwrapped, with_computed, wrapped
 from tableferry.llm.minhash import MinHash
 from tableferry.operators.skew import hot_key_join, tiled_join, with_group_values
 from tableferry.session import Scratch, written
@@ -63,8 +63,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row, with all its columns, for each document that ``near_duplicates`` keeps."""
     surplus = broadcast_if_few(near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id"))
-    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
-    return rows.join(surplus, "doc_id", "left_anti").groupBy("doc_id").agg(F.min("row").alias("row")).select("row.*")
+    rows = wrapped(docs.where(F.isnotnull("doc_id")), F.col("doc_id"))
+    return unwrapped(one_per_key(rows.join(surplus, "doc_id", "left_anti")))
 
 
 class _Meetings:

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.corpus import Columns, identity, with_computed
+from tableferry.llm.corpus import Columns, identity, unwrapped, with_computed, wrapped
 from tableferry.operators.skew import hot_key_join
 from tableferry.session import written
 
@@ -108,9 +108,8 @@ def redact(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SE
         return {"text": texts}
 
     found = _findings(_candidates(docs, ownership), ownership)
-    rows = docs.select(identity().alias("document"), F.struct("*").withField("text", F.lit("")).alias("row"), "text")
-    masked = with_computed(rows.join(found, "document", "left"), hide, "text string", consuming=("text", "findings"))
-    return masked.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rows = wrapped(docs, identity().alias("document")).join(written(found), "document", "left")
+    return unwrapped(with_computed(rows, hide, "text string", consuming=("text", "findings")))
 
 
 def looks_live(value: str) -> bool:
