@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tableferry.llm.arrays import as_lists, flattened
 from tableferry.llm.corpus import Columns, with_computed
-from tableferry.llm.token_ids import EncodedPieces
+from tableferry.llm.token_ids import EncodedPieces, per_worker
 
 # The split into pre-tokens that the public byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,7 +71,8 @@ class ByteBpe:
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts, each pre-token by itself."""
-        return self._pieces.ids_of(map(self._splitter.findall, texts.fill_null("").to_pylist()))
+        pre_tokens = list(map(self._splitter.findall, texts.fill_null("").to_pylist()))
+        return self._pieces.ids_of(pa.array(pre_tokens, pa.list_(pa.string())))
 
     def bytes_of(self, ids: pa.Array) -> pa.Array:
         """Decode lists of ids."""
@@ -92,10 +93,11 @@ class ByteBpe:
         model, ranks = SentencePieceProcessor(model_proto=self.sentencepiece_model()), self._ranks
         rank_of_piece = [rank for token, rank in ranks.items() if token]
 
-        def merge(pre_token: str) -> list[int]:
-            raw = pre_token.encode()
-            # A pre-token that is in the vocabulary is that token, even if no chain of merges leads to it.
-            return [ranks[raw]] if raw in ranks else [rank_of_piece[piece] for piece in model.encode(_as_letters(raw))]
+        def merge(pre_tokens: list[bytes]) -> Iterator[list[int]]:
+            merged = model.encode(list(map(_as_letters, pre_tokens)), num_threads=1)
+            for raw, pieces in zip(pre_tokens, merged, strict=True):
+                # A pre-token that is in the vocabulary is that token, even if no chain of merges leads to it.
+                yield [ranks[raw]] if raw in ranks else [rank_of_piece[piece] for piece in pieces]
 
         return EncodedPieces(merge)
 
@@ -111,11 +113,12 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, and_decode: bool = False) -> Dat
     With ``and_decode``, the bytes ``decoded`` from the ids are added in the same pass, to prove the round trip.
     Null is the empty text. Each row is encoded by itself; its other columns stay unless they have one of these names.
     """
+    own_tokenizer = per_worker(docs.sparkSession, tokenizer)
 
     def compute(batch: pa.RecordBatch) -> Columns:
-        ids = tokenizer.ids_of(batch["text"])
+        ids = own_tokenizer().ids_of(batch["text"])
         columns = {"ids": ids, "n_tokens": pc.list_value_length(ids).cast(pa.int64())}
-        return {**columns, "decoded": tokenizer.bytes_of(ids)} if and_decode else columns
+        return {**columns, "decoded": own_tokenizer().bytes_of(ids)} if and_decode else columns
 
     return with_computed(docs, compute, "ids array<int>, n_tokens long" + ", decoded binary" * and_decode)
 

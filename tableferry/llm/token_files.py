@@ -14,9 +14,10 @@ Parquet is only the envelope, by which Spark commits each task's output exactly
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,12 +25,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tableferry.llm import elias_fano
 from tableferry.llm.arrays import as_lists, bounds_of, flattened
 from tableferry.llm.corpus import Columns, arrow_schema, broadcast_if_few, slices
-from tableferry.llm.token_ids import EncodedPieces
+from tableferry.llm.token_ids import EncodedPieces, per_worker
 from tableferry.operators.ordering import Total, with_running
 
 _SEGMENTS = (
@@ -39,6 +40,8 @@ _SEGMENTS = (
 _PARTS = "part int, part_start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>"
 
+_WORDS_PER_CALL = 256
+
 # Rows are large, so row groups are measured after every row and kept small enough for a reader to hold one.
 _LAYOUT = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -63,15 +66,28 @@ class TextEncoder:
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
         """Encode whole texts without adding special tokens."""
-        raw = texts.fill_null("").cast(pa.binary()).to_pylist()
-        return self._pieces.ids_of(text.split() if self.by_word else [text] for text in raw)
+        if self.by_word:
+            return self._words.ids_of(pc.ascii_split_whitespace(texts))
+        return pa.array([self._encode(text or "").ids for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     @cached_property
-    def _pieces(self) -> EncodedPieces:
+    def _encode(self) -> Callable[[str], Encoding]:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return EncodedPieces(lambda piece: tokenizer.encode(piece.decode(), add_special_tokens=False).ids)
+        return partial(tokenizer.encode, add_special_tokens=False)
+
+    @cached_property
+    def _words(self) -> EncodedPieces:
+        return EncodedPieces(self._ids_of_words)
+
+    def _ids_of_words(self, words: list[bytes]) -> Iterator[list[int]]:
+        """A call costs more than a word, so many are encoded as one text and told apart by the tokens' offsets."""
+        for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
+            encoded = self._encode(" ".join(some))
+            ids, starts = encoded.ids, [start for start, _ in encoded.offsets]
+            bounds = np.searchsorted(starts, bounds_of([len(word) + 1 for word in some])).tolist()
+            yield from (ids[first:end] for first, end in pairwise(bounds))
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int) -> None:
@@ -80,14 +96,15 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id
     A null text is empty and gives the end id alone. Every row is written: null ids come first, and rows that share
     an id are ordered by their text. Other columns are ignored. A folder that holds segments already is refused.
     """
-    layout = arrow_schema(_SEGMENTS)
+    layout, own_encoder = arrow_schema(_SEGMENTS), per_worker(docs.sparkSession, encoder)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in batches:
             for rows in slices(batch):
-                segment = _segment(rows["doc_id"], encoder.ids_of(rows["text"]), end_id)
-                yield pa.RecordBatch.from_pylist([{"part": rows["part"][0].as_py(), "offset": offset, **segment}], layout)
+                segment = _segment(rows["doc_id"], own_encoder().ids_of(rows["text"]), end_id)
+                place = {"part": rows["part"][0].as_py(), "offset": offset}
+                yield pa.RecordBatch.from_pylist([{**place, **segment}], layout)
                 offset += segment["n_ids"]
 
     # Texts are sorted before they are encoded, since finding the ranges reads the input a second time.

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Callable, Hashable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark.sql import SparkSession
 
-from tableferry.llm.arrays import as_lists, bounds_of
+from tableferry.llm.arrays import as_lists, bounds_of, flattened
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A task forgets all pieces once they take about this much memory.
-MEMORY_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
+# The memory of pieces takes at most 64 MB for its slots and, before it begins anew, about 32 MB for ids.
+SLOTS = 1 << 22
+REMEMBERED_IDS = 1 << 23
+_ENTRY = np.dtype([("check", np.int64), ("start", np.int32), ("count", np.int32)])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -27,22 +30,44 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-class EncodedPieces(dict):
-    """The ids of pieces of text, each worked out on first sight. Most pieces of a corpus have been seen before."""
+def per_worker[T](spark: SparkSession, tokenizer: T) -> Callable[[], T]:
+    """A function that gives all tasks of one Python worker the same copy, so that its memory outlives a task."""
+    holder = spark.sparkContext.broadcast({})
+    return lambda: holder.value.setdefault(None, tokenizer)
 
-    def __init__(self, encode: Callable[[Hashable], Sequence[int]]) -> None:
-        super().__init__()
-        self._encode, self._bytes = encode, 0
 
-    def __missing__(self, piece: str | bytes) -> bytes:
-        if self._bytes > MEMORY_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[piece] = array("i", self._encode(piece)).tobytes()
-        self._bytes += len(piece) + len(ids) + _BYTES_PER_ENTRY
-        return ids
+class EncodedPieces:
+    """The ids of pieces of text, each worked out on first sight. Most pieces of a corpus have been seen before.
 
-    def ids_of(self, texts: Iterable[Iterable[str | bytes]]) -> pa.ListArray:
-        """The ids of each text, given as its pieces."""
-        encoded = [b"".join(map(self.__getitem__, pieces)) for pieces in texts]
-        return as_lists(np.frombuffer(b"".join(encoded), np.int32), bounds_of([len(ids) // 4 for ids in encoded]))
+    One half of a piece's 128-bit hash chooses its slot, and the other tells it from the piece that it may displace.
+    """
+
+    def __init__(self, encode: Callable[[Sequence[bytes]], Iterable[Sequence[int]]]) -> None:
+        """``encode`` gives the ids for each of some new pieces in UTF-8."""
+        self._encode = encode
+        self._forget()
+
+    def ids_of(self, texts: pa.ListArray) -> pa.ListArray:
+        """The ids of each text, given as the list of its pieces."""
+        flat, bounds = flattened(texts)
+        numbered = flat.cast(pa.binary()).dictionary_encode()
+        entries = self._entries(numbered.dictionary.to_numpy(zero_copy_only=False)).take(numbered.indices.to_numpy())
+        id_bounds = bounds_of(entries["count"])
+        places = np.arange(id_bounds[-1]) + np.repeat(entries["start"] - id_bounds[:-1], entries["count"])
+        return as_lists(np.frombuffer(self._ids, np.int32)[places], id_bounds[bounds])
+
+    def _entries(self, pieces: np.ndarray) -> np.ndarray:
+        """Where the ids of these distinct pieces lie, once the new ones have been encoded."""
+        if len(self._ids) > REMEMBERED_IDS:
+            self._forget()
+        slots, checks = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64).reshape(-1, 2).T
+        entries = self._slots.take(slots % SLOTS)
+        new = np.flatnonzero(entries["check"] != checks)
+        ids, bounds = flattened(pa.array(list(self._encode(pieces[new])), pa.list_(pa.int32())))
+        entries[new] = np.rec.fromarrays([checks[new], len(self._ids) + bounds[:-1], np.diff(bounds)], _ENTRY)
+        self._slots[slots[new] % SLOTS] = entries[new]
+        self._ids.frombytes(ids.to_numpy().tobytes())
+        return entries
+
+    def _forget(self) -> None:
+        self._slots, self._ids = np.zeros(SLOTS, _ENTRY), array("i")
