@@ -8,7 +8,8 @@ partitioned by their hash, and the logarithms are summed per document.
 
 A row per n-gram would make the shuffles many times larger than the corpus. So documents are dealt into *blocks*, a
 block names each of its n-grams once, and all that it has for one partition travel in one packed row. This also
-leaves no hot key: the commonest word takes one entry per block.
+leaves no hot key: the commonest word takes one entry per block. Every task gets one block or one partition, and their
+number follows the size of the corpus, so tasks do not grow with it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm import elias_fano
-from tableferry.llm.arrays import bounds_of, chained, occurrences_within, owners_of
+from tableferry.llm.arrays import bounds_of, chained, owners_of
 from tableferry.llm.corpus import Columns, arrow_schema, shuffle_partitions, slices, with_computed
 from tableferry.llm.words import Words
 
@@ -37,9 +38,9 @@ BLOCK_BYTES = 8 << 20
 KEY_BITS = 56
 
 _BEGIN, _END = 1, 2
-_COUNTS = "partition long, keys binary, counts binary"
-_EXPLODED = f"block long, {_COUNTS}"
-_MATCHES = "block long, partition long, counts binary"
+_COUNTS = "partition int, keys binary, counts binary"
+_EXPLODED = f"block int, {_COUNTS}"
+_MATCHES = "block int, partition int, counts binary"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def count_ngrams(corpus: DataFrame, order: int = 3) -> NgramCounts:
     """
     partitions = _blocks_needed(corpus)
     ngrams = _exploded(_in_blocks(corpus, partitions), order, partitions)
-    return NgramCounts(_summed(ngrams, at_least=1), order, partitions)
+    return NgramCounts(_summed(ngrams.repartitionById(partitions, "partition"), at_least=1), order, partitions)
 
 
 def score(docs: DataFrame, model: NgramCounts) -> DataFrame:
@@ -71,22 +72,22 @@ def score(docs: DataFrame, model: NgramCounts) -> DataFrame:
     n_blocks = _blocks_needed(docs)
     blocks = _in_blocks(docs, n_blocks)
     # A partition of a small model serves only as many blocks as made it; further blocks ask further copies.
-    copies = F.explode(F.sequence(F.lit(0), F.lit((n_blocks - 1) // model.partitions)))
-    table = model.table.withColumn("copy", copies).select(
+    copies = math.ceil(n_blocks / model.partitions)
+    table = model.table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).select(
         (F.col("partition") + F.col("copy") * model.partitions).alias("partition"), "keys", "counts"
     )
-    matches = _joined(_exploded(blocks, model.order, model.partitions), table)
-    return _summed_per_document(blocks, matches, model.order, leave_out=False)
+    matches = _joined(_exploded(blocks, model.order, model.partitions), table, copies * model.partitions)
+    return _summed_per_document(blocks, matches.repartitionById(n_blocks, "block"), model.order, leave_out=False)
 
 
 def score_against_the_rest(docs: DataFrame, order: int = 3) -> DataFrame:
     """Like ``score``, with all other rows as each row's corpus. Copies and boilerplate score high, noise low."""
     n_blocks = _blocks_needed(docs)
     blocks = _in_blocks(docs, n_blocks)
-    ngrams = _exploded(blocks, order, n_blocks)
+    ngrams = _exploded(blocks, order, n_blocks).repartitionById(n_blocks, "partition")
     # An n-gram that occurs once is asked for by its own document only, so leaving it out changes no score.
-    matches = _joined(ngrams, _summed(ngrams, at_least=2))
-    return _summed_per_document(blocks, matches, order, leave_out=True)
+    matches = _joined(ngrams, _summed(ngrams, at_least=2), n_blocks)
+    return _summed_per_document(blocks, matches.repartitionById(n_blocks, "block"), order, leave_out=True)
 
 
 def _blocks_needed(docs: DataFrame) -> int:
@@ -101,8 +102,9 @@ def _in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
         texts = pc.utf8_lower(batch["text"].fill_null("")).cast(pa.binary()).to_pylist()
         return {"body": list(map(zstandard.ZstdCompressor().compress, texts))}
 
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"))
-    return with_computed(dealt, compress, "body binary").repartition("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    dealt = docs.select("doc_id", "text", block.alias("block"))
+    return with_computed(dealt, compress, "body binary").repartitionById(n_blocks, "block")
 
 
 def _exploded(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
@@ -121,7 +123,7 @@ def _exploded(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
         ]
         return pa.Table.from_pylist(rows, layout)
 
-    return blocks.groupBy("block").applyInArrow(explode, _EXPLODED).repartition("partition")
+    return blocks.groupBy("block").applyInArrow(explode, _EXPLODED)
 
 
 def _summed(ngrams: DataFrame, at_least: int) -> DataFrame:
@@ -140,7 +142,7 @@ def _summed(ngrams: DataFrame, at_least: int) -> DataFrame:
     return ngrams.groupBy("partition").applyInArrow(add_up, _COUNTS)
 
 
-def _joined(ngrams: DataFrame, table: DataFrame) -> DataFrame:
+def _joined(ngrams: DataFrame, table: DataFrame, partitions: int) -> DataFrame:
     """A left join to the count table. Only the counts return, in the order of the keys and 0 where there is none."""
     layout = arrow_schema(_MATCHES)
 
@@ -154,7 +156,8 @@ def _joined(ngrams: DataFrame, table: DataFrame) -> DataFrame:
             answers.append(_packed(np.where(keys[places] == wanted, counts[places], 0)))
         return pa.table({"block": asked["block"], "partition": asked["partition"], "counts": answers}, layout)
 
-    return ngrams.groupBy("partition").cogroup(table.groupBy("partition")).applyInArrow(match, _MATCHES)
+    asking, answering = (side.repartitionById(partitions, "partition").groupBy("partition") for side in (ngrams, table))
+    return asking.cogroup(answering).applyInArrow(match, _MATCHES)
 
 
 def _summed_per_document(blocks: DataFrame, matches: DataFrame, order: int, leave_out: bool) -> DataFrame:
@@ -167,19 +170,27 @@ def _summed_per_document(blocks: DataFrame, matches: DataFrame, order: int, leav
         keys = _distinct(by_length)[0]
         counts = np.concatenate([_unpacked(packed.as_py()) for packed in answers.sort_by("partition")["counts"]])
 
-        def count(ngrams: np.ndarray) -> np.ndarray:
-            ascending, found = np.argsort(ngrams), np.empty_like(ngrams)
-            found[ascending] = counts[np.searchsorted(keys, ngrams[ascending])]
-            if leave_out:
-                found -= occurrences_within(ngrams.view(np.uint64), owners_of(bounds))
-            return np.maximum(found, 0)
-
-        return pa.table({"doc_id": block["doc_id"], **_back_off(map(count, by_length), bounds)})
+        found = (_looked_up(ngrams, keys, counts, bounds if leave_out else None) for ngrams in by_length)
+        return pa.table({"doc_id": block["doc_id"], **_back_off(found, bounds)})
 
     scores = blocks.groupBy("block").cogroup(matches.groupBy("block")).applyInArrow(add_up, schema)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("log10_score") / F.col("n_tokens")))
 
 
+def _looked_up(ngrams: np.ndarray, keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray | None) -> np.ndarray:
+    """The count of each n-gram; given the ``bounds`` of the documents, without the occurrences in its own."""
+    order, found = np.argsort(ngrams), np.empty_like(ngrams)
+    entries = np.searchsorted(keys, ngrams[order])
+    own = 0
+    if bounds is not None:
+        # With equal n-grams in the order of their places, those of one document are neighbours.
+        order = np.sort(entries << 32 | order) & 0xFFFFFFFF
+        repeats = np.diff(_runs(entries << 32 | owners_of(bounds)[order]))
+        own = np.repeat(repeats, repeats)
+    found[order] = np.maximum(counts[entries] - own, 0)
+    return found
+
+
 def _back_off(counts: Iterator[np.ndarray], bounds: np.ndarray) -> Columns:
     """Sum the scores per document, given the counts of the n-grams of length 0, 1, ... that end at each token."""
     total, shorter = next(counts), next(counts)
