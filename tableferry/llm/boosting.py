@@ -87,7 +87,8 @@ class _Grower:
         feature, last_bin, middle = split
         # Below a constrained split, all leaves of one side stay under the middle value and all others above it.
         under, over = (limits[0], middle), (middle, limits[1])
-        left_limits, right_limits = {1: (under, over), -1: (over, under), 0: (limits, limits)}[self._directions[feature]]
+        by_direction = {1: (under, over), -1: (over, under), 0: (limits, limits)}
+        left_limits, right_limits = by_direction[self._directions[feature]]
         low = self._bins[rows, feature] <= last_bin
         left = self._grow(rows[low], terms[:, low], depth - 1, left_limits)
         right = self._grow(rows[~low], terms[:, ~low], depth - 1, right_limits)
@@ -118,7 +119,7 @@ class _Grower:
 
 
 def _cuts(values: np.ndarray, bins: int) -> np.ndarray:
-    """Thresholds halfway between neighbouring values: at quantiles, and in the widest gaps, which set outliers apart."""
+    """Thresholds between neighbouring values: at quantiles, and in the widest gaps, which set outliers apart."""
     distinct, counts = np.unique(values, return_counts=True)
     middles = (distinct[:-1] + distinct[1:]) / 2
     if len(middles) < bins:

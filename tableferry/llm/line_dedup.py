@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import as_lists, bounds_of, flattened, owners_of, sums_within
+from tableferry.llm.arrays import as_lists, flattened, owners_of, sums_within
 from tableferry.llm.corpus import Columns, identity, slices, with_computed
 from tableferry.llm.words import Words
 
@@ -118,7 +118,8 @@ def _cut(batch: pa.RecordBatch, units: Units) -> Columns:
     repeated = np.ones(len(found.digests), bool)
     repeated[found.bounds[owners_of(own_bounds)] + own.to_numpy()] = False
 
-    starts, ends, owners = _spans(words, _covered(found.first_words[repeated], found.end_words[repeated], words.starts))
+    doomed = _covered(found.first_words[repeated], found.end_words[repeated], len(words.starts))
+    starts, ends, owners = _spans(words, doomed)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     left = texts.to_pylist()
     for row in np.flatnonzero(np.diff(bounds)):
@@ -133,9 +134,9 @@ def _cut(batch: pa.RecordBatch, units: Units) -> Columns:
     }
 
 
-def _covered(firsts: np.ndarray, ends: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """A mask, as long as ``like``, of the places within any of these ranges."""
-    changes = np.bincount(firsts, minlength=len(like) + 1) - np.bincount(ends, minlength=len(like) + 1)
+def _covered(firsts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """A mask of the places within any of these ranges."""
+    changes = np.bincount(firsts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)
     return np.cumsum(changes)[:-1] > 0
 
 
@@ -151,7 +152,8 @@ def _spans(words: Words, doomed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     ends = np.where(with_after, words.starts[lasts + with_after], words.ends[lasts])
 
     owners, continuations = words.owners[firsts], np.flatnonzero(words.continuations())
-    origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (words.text_starts[owners], starts, ends))
+    in_bytes = words.text_starts[owners], starts, ends
+    origins, starts, ends = (places - np.searchsorted(continuations, places) for places in in_bytes)
     return starts - origins, ends - origins, owners
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tableferry.llm.arrays import as_lists, bounds_of, chained, flattened, scrambled, sums_within
+from tableferry.llm.arrays import as_lists, bounds_of, chained, flattened, sums_within
 from tableferry.llm.corpus import Columns
 from tableferry.llm.words import Words
 
@@ -40,7 +40,7 @@ class MinHash:
         return 100 * shared >= self.percent * (size + other_size - shared)
 
     def sketch(self, texts: pa.Array) -> Columns:
-        """For each text its ``shingles`` as 64-bit hashes, ``n_shingles``, a ``digest`` of the set and its ``halves``."""
+        """For each text its hashed ``shingles``, ``n_shingles``, a ``digest`` of the set and its ``halves``."""
         shingles, bounds = self._sets(texts)
         filled = np.diff(bounds) > 0
         firsts = bounds[:-1][filled]
@@ -93,7 +93,8 @@ class MinHash:
         short = (n_words > 0) & (n_words < self.shingle_words)
         if short.any():
             few = Words.of(texts.filter(short))
-            shingles, bounds = np.insert(shingles, bounds[:-1][short], few.digests(few.bounds)), bounds + bounds_of(short)
+            shingles = np.insert(shingles, bounds[:-1][short], few.digests(few.bounds))
+            bounds += bounds_of(short)
         for first, end in pairwise(bounds):
             shingles[first:end].sort()
         fresh = np.append(shingles != np.roll(shingles, 1), True)

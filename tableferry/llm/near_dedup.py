@@ -80,7 +80,7 @@ class _Meetings:
         return self._scratch.written(crowds.withColumn("block", F.xxhash64("host", share)).drop("crowd"))
 
     def links(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        """Compare each block's visitors with its residents and each other. Returns ``doc_id`` and a connected ``root``."""
+        """Compare each block's visitors with its residents and each other; gives ``doc_id`` and its ``root``."""
         minhash = self.minhash
 
         def connect(block: pa.Table) -> pa.Table:

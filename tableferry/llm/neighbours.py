@@ -23,9 +23,10 @@ from tableferry.llm.corpus import arrow_schema, slices
 from tableferry.session import written
 
 VECTORS_PER_BLOCK = 8192
-QUERIES_PER_BLOCK = 512
+QUERIES_PER_BLOCK = 4096
+_QUERIES_PER_PRODUCT = 256
 
-_INDEX = "vec_id long, vector array<double>, code binary, scale double, spread double"
+_CODES = "code binary, scale double, spread double"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -64,7 +65,9 @@ def build_index(vectors: DataFrame, rotation: Rotation = Rotation()) -> BitIndex
     Rows take no part if their id is null, or if their vector is null, zero or has a null or non-finite component.
     Of rows that share an id, the greatest vector counts. Other columns are ignored.
     """
-    layout = arrow_schema(_INDEX)
+    usable = _usable(vectors)
+    schema = f"{usable.schema.toNullable().toDDL()}, {_CODES}"
+    layout = arrow_schema(schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "vector")):
@@ -76,7 +79,7 @@ def build_index(vectors: DataFrame, rotation: Rotation = Rotation()) -> BitIndex
                 spread = lengths * np.sqrt(np.maximum(bits / magnitude**2 - 1, 0) / (bits - 1))
                 yield pa.record_batch([rows["vec_id"], rows["vector"], codes, lengths / magnitude, spread], layout)
 
-    return BitIndex(written(_usable(vectors).mapInArrow(encode, _INDEX)), rotation)
+    return BitIndex(written(usable.mapInArrow(encode, schema)), rotation)
 
 
 def search(index: BitIndex, queries: DataFrame, k: int, sigmas: float = 3.0, skip_own: bool = True) -> DataFrame:
@@ -96,8 +99,10 @@ def search(index: BitIndex, queries: DataFrame, k: int, sigmas: float = 3.0, ski
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], layout)
 
     queries = _usable(queries)
-    down = max(math.ceil(queries.count() / QUERIES_PER_BLOCK), 1)
     across = max(math.ceil(index.rows.count() / VECTORS_PER_BLOCK), 1)
+    # The index is copied for every block of queries, so these are made small only to give all cores some work.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    down = math.ceil(max(queries.count() / QUERIES_PER_BLOCK, cores / across))
     sides = (
         queries.withColumn("query_block", _own_block(down)).withColumn("index_block", _every_block(across)),
         index.rows.withColumn("index_block", _own_block(across)).withColumn("query_block", _every_block(down)),
@@ -120,7 +125,9 @@ def _nearest(
     vectors, queries = _matrix(stored["vector"]), _matrix(asked["vector"])
     codes = np.frombuffer(b"".join(stored["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
     directions, lengths = rotation.directions(queries)
-    products = directions.astype(np.float32) @ (np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1).T
+    signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
+    batches = np.array_split(directions.astype(np.float32), math.ceil(len(queries) / _QUERIES_PER_PRODUCT))
+    products = (product for batch in batches for product in batch @ signs.T)
 
     for query_id, query, length, product in zip(asked["vec_id"].to_numpy(), queries, lengths, products, strict=True):
         chosen = np.flatnonzero(ids != query_id) if skip_own else np.arange(len(ids))
@@ -138,14 +145,16 @@ def _nearest(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    # Single precision is kept until the arithmetic, since it halves what is stored and shuffled.
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     sound = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     rows = vectors.where(F.isnotnull("vec_id") & sound)
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
 def _own_block(blocks: int) -> Column:

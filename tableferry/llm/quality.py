@@ -22,7 +22,7 @@ from tableferry.llm.words import Words
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 
-# Each feature is one count per another. More of one marked -1 can only lower a score, more of one marked 1 only raise it.
+# Each feature is one count per another. Those marked -1 can only lower a score, and those marked 1 only raise it.
 FEATURES = (
     ("word_chars", "n_words", 0),
     ("n_short_words", "n_words", 0),

@@ -11,8 +11,8 @@ from tableferry.sources.local_rows import local_rows
 DOCUMENTS = "doc_id long, text string, source string"
 
 ODD_TEXTS = [
-    *(None, "", " \t\r\n\x0b\x0c", "one", "  Two  WORDS\n", "a\xa0b\x1cc\x85d e \x00 \x1f"),
-    *("É é é İ ǅ ΟΔΟΣ ß K", "𠮷🙂 倉庫の番人 ￿ ﻿x", "it's they'LL 12345 ３ ½ <unk> ▁ Ā <|endoftext|>"),
+    *(None, "", " \t\r\n\x0b\x0c", "one", "  Two  WORDS\n", "a\xa0b\x1cc\x85d\u2028e \x00 \x1f"),
+    *("É é e\u0301 İ ǅ ΟΔΟΣ ß \u212a", "𠮷🙂 倉庫の番人 \uffff \ufeffx", "it's they'LL 12345 ３ ½ <unk> ▁ Ā <|endoftext|>"),
     *("x" * 5000, "again " * 3000, "same line\nsame line\n same line\n\n\n \n \nsame line\r\nsame line"),
 ]
 

@@ -47,7 +47,8 @@ def test_sample_documents(spark, sample_dir):
 
 def test_jumbled_fragments_and_odd_texts(spark, tmp_path):
     rng = random.Random(2)
-    fragments = "token PassWd API_key ſecret toKen = = : ' \" 🙂 AKIA 0A1B2C 0123456789abcdef0 e".split() + [" ", "\n"]
+    fragments = "token PassWd API_key ſecret to\u212aen = = : ' \" 🙂 AKIA 0A1B2C 0123456789abcdef0 e".split()
+    fragments += [" ", "\n"]
     texts = ["".join(rng.choices(fragments, k=40)) for _ in range(1500)]
     texts += [*ODD_TEXTS, f"{long_text()} token: secret: abcdefgh é token='{'a' * 32}' {'b' * 31} AKIA{'7' * 11}"]
     columns = {"doc_id": range(len(texts)), "text": texts, "source": pa.nulls(len(texts), pa.string())}
@@ -72,7 +73,8 @@ def test_owners_and_repositories_decide(held, spread_out):
     def verdicts(ownership):
         result = by_id(scan(held, ownership))
         fields = "kind", "n_repositories", "n_owners", "verdict"
-        return [tuple(map(finding.get, fields)) for key in (0, 100, 110, 120, 121) for finding in result[key]["findings"]]
+        findings = (finding for key in (0, 100, 110, 120, 121) for finding in result[key]["findings"])
+        return [tuple(map(finding.get, fields)) for finding in findings]
 
     assert verdicts(Ownership()) == [
         ("assign", 100, 3, "example"),

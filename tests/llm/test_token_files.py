@@ -45,7 +45,7 @@ def test_sample_documents(spark, data_root, spread_out):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\x0b\x1c\xa0'sΣé1!", max_size=30))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\x0b\x1c\xa0'sΣe\u03011!", max_size=30))
 def test_encoding_word_by_word_changes_nothing(by_word, whole, text):
     texts = pa.array([text, *words_of(text)])
     assert by_word.ids_of(texts) == whole.ids_of(texts)
