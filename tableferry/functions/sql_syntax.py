@@ -49,7 +49,7 @@ _DEFAULT = rf"(?is)\A(?:{TEXT}|(?!\bDEFAULT\b)[^'])*+DEFAULT\s*+({TEXT}|[^\s(]*+
 _KEY_HEAD = rf"(?is)\A(?:CONSTRAINT\s++(?:{_NAME}\s++)?+)?+"
 _KEY = rf"(?is)\A(?:[^(`]++|{_NAME})*+({_BRACKETS})(?:\s*+REFERENCES\s++(?:{_NAME}\.)?({_NAME})\s*+({_BRACKETS}))?"
 
-_LITERAL = rf"{TEXT}|[^\s,();']++"
+_LITERAL = rf"{TEXT}|[^\s,();'`]++"
 _TUPLE = rf"\(\s*+(?:{_LITERAL})\s*+(?:,\s*+(?:{_LITERAL})\s*+)*+\)"
 
 
@@ -70,6 +70,11 @@ def rows_head(line: Column) -> Column:
     return F.struct(_name(line, _ROWS_HEAD, 1).alias("into"), listed.alias("listed"))
 
 
+def begins_with_tuple(line: Column) -> Column:
+    """True for a line that goes on with the tuples of an INSERT or REPLACE."""
+    return line.rlike(rf"(?s)\A\s*+{_TUPLE}\s*+[,;]")
+
+
 def tuples_in(line: Column) -> Column:
     """The tuples on a line of an INSERT or REPLACE; null unless each is whole and followed by a comma or the end."""
 

@@ -97,8 +97,7 @@ def _search(
     large = checkpointed(sizes.where(F.col("size") > LINKS_PER_TASK))
     if large.count() == 0:
         return one_by_one(tables)
-    sides = (skew.salted_join(tables, large, ["schema_name"], TABLE_KEY, how) for how in ("left_anti", "left_semi"))
-    ordinary, spread = sides
+    ordinary, spread = (skew.salted_join(tables, large, ["schema_name"], TABLE_KEY, how) for how in ("anti", "semi"))
     with Scratch(tables.sparkSession) as scratch:
         return one_by_one(ordinary).unionByName(written(by_passes(scratch.written(spread), scratch)))
 
@@ -113,8 +112,8 @@ def _levels_by_passes(tables: DataFrame, scratch: Scratch) -> DataFrame:
     while (onward := walk.on_from(newest.withColumn("import_level", F.lit(level)))) is not None:
         news = waiting.union(onward.select(*counts.columns, F.lit(1)))
         touched = scratch.written(news.groupBy(*counts.columns).agg(F.sum("heard").alias("heard")))
-        newest, waiting = touched.where("heard = dependencies").select(*TABLE_KEY), touched.where("heard < dependencies")
-        level += 1
+        newest = touched.where("heard = dependencies").select(*TABLE_KEY)
+        waiting, level = touched.where("heard < dependencies"), level + 1
     counted = tables.select(*TABLE_KEY).join(counts, TABLE_KEY, "left").fillna(0, "dependencies")
     return counted.join(walk.found(), TABLE_KEY, "left")
 

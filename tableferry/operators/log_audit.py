@@ -105,7 +105,7 @@ def count_mismatches(log: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def _with_context(log: DataFrame, tables: DataFrame) -> DataFrame:
-    """Add to each row its entry of ``tables``, its operation's first START and last END, and whether it is ``repeated``.
+    """Add to each row its entry of ``tables``, its operation's first START and last END, and ``repeated``.
 
     The log is probed and divided once. The rows of ordinary tables take one shuffle for all of this; those of hot
     tables are set aside and aggregated where they lie.

@@ -89,7 +89,8 @@ def column_contents(rows: DataFrame) -> DataFrame:
     """
 
     def measure(position: int, field: StructField) -> DataFrame:
-        value, sized = as_column(field.name), isinstance(field.dataType, (StringType, BinaryType))
+        value = as_column(field.name)
+        size = F.octet_length(value) if isinstance(field.dataType, (StringType, BinaryType)) else F.lit(0)
         return rows.agg(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("position"),
@@ -97,7 +98,7 @@ def column_contents(rows: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_count"),
             F.count_distinct(hashable(field)).alias("distinct_values"),
-            (F.coalesce(F.sum(F.octet_length(value)), F.lit(0)) if sized else F.lit(0)).cast("long").alias("value_bytes"),
+            F.coalesce(F.sum(size), F.lit(0)).alias("value_bytes"),
         )
 
     return reduce(DataFrame.union, (measure(*numbered) for numbered in enumerate(rows.schema, 1)))

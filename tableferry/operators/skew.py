@@ -63,7 +63,9 @@ class HotKeys:
         by_hash = F.map_from_arrays(F.lit(list(self.salts_by_hash)), F.lit(list(self.salts_by_hash.values())))
         return F.when(self.holds(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[Column | str], how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Sequence[Column | str], how: str = "inner"
+    ) -> DataFrame:
         """Join on the keys, salting those that are hot."""
         if not self:
             return rows.join(lookup, list(self.keys), how)

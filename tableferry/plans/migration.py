@@ -375,7 +375,7 @@ class Migration:
         """Log a whole-database run, its END with the number of tables done; one that raises gets no END."""
         self._record("", category, START, f"{category.capitalize()} run of {self.database} begun, using {place}")
         yield
-        self._record("", category, END, f"{len(outcome.done)} tables done in the {category.lower()} run of {self.database}")
+        self._record("", category, END, f"{len(outcome.done)} tables done in this {category.lower()} run")
         self.books.journal.close_page(self.database)
 
     @contextmanager

@@ -87,7 +87,11 @@ def require_distinct(source: Source, target: Target) -> None:
 
 
 def move_table(
-    source: Source, target: Target, dumps: StoredTable, bucket: StoredTable | None = None, file_format: str = PARQUET_GZIP
+    source: Source,
+    target: Target,
+    dumps: StoredTable,
+    bucket: StoredTable | None = None,
+    file_format: str = PARQUET_GZIP,
 ) -> int:
     """Take the table named like ``dumps`` from source to target, without bookkeeping; returns its row count.
 

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.operators import cutover
 from tableferry.queries.common import DUMP_PATH_SQL
 from tableferry.queries.file_checks import CHECK_DUMP_FILES_SQL, MISSING_STAGED_FILES_SQL, RECONCILE_UPLOADS_SQL
-from tableferry.queries.log_checks import FALSE_COMPLETIONS_SQL, LOGGED_COUNT_MISMATCHES_SQL, REBUILD_STATUS_FROM_LOG_SQL
+from tableferry.queries.log_checks import (
+    FALSE_COMPLETIONS_SQL,
+    LOGGED_COUNT_MISMATCHES_SQL,
+    REBUILD_STATUS_FROM_LOG_SQL,
+)
 from tableferry.queries.status_upkeep import CATALOG_DRIFT_SQL, VALIDATE_STATUS_SQL
 from tableferry.sources.tables import read_tables
 
@@ -37,7 +41,8 @@ _COUNTS_SQL = ", ".join(
 )
 CUTOVER_READINESS_SQL = f"""
 SELECT *, {" + ".join(_OBSTACLES_SQL)} = 0 AS ready
-FROM (SELECT *, {_COUNTS_SQL} FROM (SELECT schema_name, count(*) AS table_count FROM migration_status GROUP BY ALL) d)"""
+FROM (SELECT *, {_COUNTS_SQL}
+      FROM (SELECT schema_name, count(*) AS table_count FROM migration_status GROUP BY ALL) d)"""
 
 
 def reclaimable_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

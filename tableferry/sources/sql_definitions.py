@@ -52,9 +52,9 @@ class Constraints:
         """The same rows, with these constraints in their schema."""
         if self == Constraints():
             return rows
-        first, *others = rows.schema
-        metadata = {**first.metadata, _METADATA_KEY: json.dumps(asdict(self))}
-        return rows.select(as_column(first.name).alias(first.name, metadata=metadata), *(as_column(f.name) for f in others))
+        first, *others = rows.columns
+        metadata = {**rows.schema[0].metadata, _METADATA_KEY: json.dumps(asdict(self))}
+        return rows.select(as_column(first).alias(first, metadata=metadata), *map(as_column, others))
 
     def key_clauses(self, quoted: Callable[[str], str]) -> list[str]:
         """The primary and unique keys in SQL."""

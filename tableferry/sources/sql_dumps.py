@@ -116,8 +116,9 @@ def _unpacked(spark: SparkSession, folder: str, is_database: bool) -> DataFrame:
         system, root = fs.FileSystem.from_uri(uri) if streamed else (None, None)
         for file in (file for batch in batches for file in batch.to_pylist()):
             done, source = 0, file["source"]
-            with system.open_input_stream(f"{root}/{source}", compression=None) if streamed else io.BytesIO(source) as it:
-                for lines in lines_of(it):
+            packed = system.open_input_stream(f"{root}/{source}", compression=None) if streamed else io.BytesIO(source)
+            with packed:
+                for lines in lines_of(packed):
                     names = {name: [file[name]] * len(lines) for name in ("path", "part")}
                     yield pa.record_batch({**names, "line_no": np.arange(len(lines)) + done + 1, "line": lines})
                     done += len(lines)

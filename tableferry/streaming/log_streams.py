@@ -106,8 +106,8 @@ def alert_on_stalls(log: DataFrame, folder: str, patience_seconds: int = 600, ev
 
     run(each_batch(rows, f"{folder}/checkpoint", revise), every=every)
     standing = alerts.read().groupBy(*_MARK_COLUMNS).agg(F.max(withdrawn).alias("withdrawn")).where(~withdrawn)
-    deadline = plus_seconds("created", patience_seconds).alias("deadline")
-    return standing.select(F.col("id").alias("start_id"), *OPERATION_KEY, F.col("created").alias("start_time"), deadline)
+    times = F.col("created").alias("start_time"), plus_seconds("created", patience_seconds).alias("deadline")
+    return standing.select(F.col("id").alias("start_id"), *OPERATION_KEY, *times)
 
 
 def estimate_remaining(log: DataFrame, status: DataFrame, folder: str, every: str | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def test_any_one_finding_blocks_a_cutover(spark, records):
     status, exits, listing = records
     steps = [(0, name, f"{stage}_DATA", "END") for name in COPIES for stage in ("DUMP", "UPLOAD", "IMPORT")]
     log = as_databases(log_of(spark, [*steps, (1, "restarted", "IMPORT_DATA", "START")]))
-    lines = local_rows(spark, [("cut/t.sql.gz", 1, "INSERT IN"), ("sound/t.sql.gz", 1, "-- Dump completed")], DUMP_LINES)
+    lines = local_rows(spark, [("cut/t.sql.gz", 1, "INSER"), ("sound/t.sql.gz", 1, "-- Dump completed")], DUMP_LINES)
     result = cutover.readiness(status, log, exits, local_rows(spark, [], SOURCE_CATALOG), listing, lines)
     assert {row.schema_name: [name for name in result.columns[2:] if row[name]] for row in result.collect()} == {
         **dict.fromkeys(["sound", "unchecked", "tidied"], ["ready"]),

@@ -61,4 +61,5 @@ def test_only_time_after_the_first_end_is_overhead_and_a_doubled_row_is_no_retry
         "repeated": [(0, "START"), (5, "END"), (10, "START"), (10, "START"), (30, "END"), (40, "START")],
     }
     log = log_of(spark, [(at, "t", category, action) for category, marks in cases.items() for at, action in marks])
-    assert rows_of(timing.retry_overhead(log)) == [("db", "repeated", 1, 2, 3, 20, 25), ("db", "restarted", 1, 1, 2, 0, 5)]
+    overhead = timing.retry_overhead(log)
+    assert rows_of(overhead) == [("db", "repeated", 1, 2, 3, 20, 25), ("db", "restarted", 1, 1, 2, 0, 5)]

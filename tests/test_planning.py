@@ -84,14 +84,16 @@ def test_passes_over_a_large_database_neither_probe_again_nor_rewrite_links(spar
 def test_large_and_ordinary_databases_side_by_side(spark, awkward_dir, spread_out, monkeypatch, name):
     monkeypatch.setattr(dependencies, "LINKS_PER_TASK", 40)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
-    assert_matches_sql(getattr(planning, name)(spark, awkward_dir), awkward_dir, getattr(planning, f"{name.upper()}_SQL"))
+    query, sql = getattr(planning, name), getattr(planning, f"{name.upper()}_SQL")
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
 def test_forecasts_tell_two_sizes_of_tables_apart(spark):
     sizes = {f"t{n}": (10, 5, 20) if n % 2 else (2_000_000, 900, 3) for n in range(1200)}
     status = status_of(spark, [(name, "NYNYNYNYN", rows) for name, (rows, *_) in sizes.items()])
     marks = [(at, name, "IMPORT_DATA", mark) for name in sizes for at, mark in ((0, "START"), (sizes[name][1], "END"))]
-    results = [(n, MORNING, "db", name, "import", int(n // 2 % sizes[name][2] == 0), None) for n, name in enumerate(sizes)]
+    codes = [int(n // 2 % one_failure_in == 0) for n, (*_, one_failure_in) in enumerate(sizes.values())]
+    results = [(n, MORNING, "db", name, "import", codes[n], None) for n, name in enumerate(sizes)]
     known = status, catalog_of(spark, {}), forecasts.every_fifth_table()
 
     imports = reports.finished_imports(pairing.operations(log_of(spark, marks)), status)

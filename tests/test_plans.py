@@ -51,7 +51,7 @@ def test_a_hot_table_makes_the_checks_probe_and_divide_the_log_once(spark, awkwa
 
 def test_only_the_ends_of_unsettled_operations_are_shuffled_again(spark, sample_dir):
     plan = plan_of(pairing.operations(read_table(spark, sample_dir, "migration_log")))
-    assert re.search(r"Exchange hashpartitioning\([^\n]*_salt[^\n]*\n[^\n]*Project[^\n]*\n[^\n]*Filter[^\n]*bit_get", plan)
+    assert re.search(r"Exchange hashpartitioning\(.*_salt.*\n.*Project.*\n.*Filter.*bit_get", plan)
     keys, few = spark.range(100_000), spark.range(0, 100_000, 250)
     passed = keys.where(may_be_among(few, ["id"]))
     assert few.exceptAll(passed).isEmpty() and passed.count() < 1.5 * few.count()
