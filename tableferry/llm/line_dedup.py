@@ -74,8 +74,9 @@ class Units:
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
     """Cut from each row (``doc_id``, ``text``) the units that occur earlier: by ``rank``, id and place in the text.
 
-    Returns ``doc_id``, ``n_units``, ``n_repeats``, ``removed_chars``, the ``removed`` spans (code points of the
-    original text, end exclusive, each with the white space on one side) and the ``text`` that is left.
+    Returns ``doc_id``, ``n_units``, ``n_shared`` (those that the rows hold more than once), ``n_repeats`` (those that
+    were cut), ``removed_chars``, the ``removed`` spans (code points of the original text, end exclusive, each with
+    the white space on one side) and the ``text`` that is left.
 
     Every row is returned, and a null text stays null. Nulls rank first. Rows equal in id and text are one document
     and get the same result; different texts under one id are ordered by a hash. Other columns are ignored.
@@ -83,17 +84,19 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     ranks = [] if rank is None else [rank.alias("rank")]
     occurrences = _occurrences(docs.select(*ranks, identity().alias("document"), "text"), units)
     place = F.struct(*occurrences.columns[: len(ranks)], "document.doc_id", "document.variant", "unit")
-    earliest = occurrences.groupBy("digest").agg(F.min(place).alias("place"))
+    earliest = occurrences.groupBy("digest").agg(F.min(place).alias("place"), (F.count("*") > 1).alias("copied"))
     # A task holds hardly two units of one document, so lists are built only after the shuffle.
     own = (
-        earliest.select(F.struct("place.doc_id", "place.variant").alias("document"), "place.unit")
+        earliest.select(F.struct("place.doc_id", "place.variant").alias("document"), "place.unit", "copied")
         .repartition("document")
         .groupBy("document")
-        .agg(F.collect_list("unit").alias("own_units"))
+        .agg(F.collect_list("unit").alias("own_units"), F.count_if("copied").alias("n_copied"))
     )
     texts = docs.select(identity().alias("document"), "text").join(own, "document", "left")
-    texts = texts.select("document.doc_id", "text", "own_units")
-    return with_computed(texts, lambda batch: _cut(batch, units), _RESULT, consuming=("text", "own_units"))
+    texts = texts.select("document.doc_id", "n_copied", "text", "own_units").fillna(0, "n_copied")
+    cut = with_computed(texts, lambda batch: _cut(batch, units), _RESULT, consuming=("text", "own_units"))
+    shared = (F.col("n_copied") + F.col("n_repeats")).alias("n_shared")
+    return cut.select("doc_id", "n_units", shared, "n_repeats", "removed_chars", "removed", "text")
 
 
 def _occurrences(texts: DataFrame, units: Units) -> DataFrame:

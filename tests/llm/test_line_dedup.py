@@ -62,6 +62,7 @@ def test_every_passage_pasted_into_a_line_is_caught(spark, spread_out):
         assert row["text"].startswith(" ".join(before)) and row["text"].endswith(" ".join(after))
         lost = len(words_of(texts[key])) - len(words_of(row["text"]))
         assert lost in (range(32, 51) if key >= 60 and pasted[key] else [0])
+        assert bool(row["n_shared"]) == bool(pasted[key])
 
 
 def test_odd_and_repeated_rows(spark):
