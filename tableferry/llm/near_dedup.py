@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.numbers import quotient
@@ -159,16 +159,11 @@ def _links_across_blocks(followers: DataFrame, meetings: _Meetings, scratch: Scr
         ["key"],
         leading_label=F.min_by("label", F.struct("rank", "doc_id")),
         fewest_shingles=F.min("n_shingles"),
-        first_block=F.min("block"),
-        last_block=F.max("block"),
-        first_label=F.min("label"),
-        last_label=F.max("label"),
-    )
-    is_open = (F.col("first_block") != F.col("last_block")) & (F.col("first_label") != F.col("last_label"))
+        **_extremes(),
+    ).where(_among_strangers())
     travels = (F.col("label") != F.col("leading_label")).alias("travels")
-    members = scratch.written(
-        buckets.where(is_open).select("key", "doc_id", "n_shingles", "block", "label", "fewest_shingles", travels)
-    )
+    member = "key", "doc_id", "n_shingles", "block", "label", "fewest_shingles"
+    members = scratch.written(buckets.select(*member, travels))
     hopeful = scratch.written(_with_enough_shared(members, meetings, scratch))
 
     travellers = members.where("travels").join(hopeful, "doc_id", "left_semi")
@@ -183,13 +178,25 @@ def _links_across_blocks(followers: DataFrame, meetings: _Meetings, scratch: Scr
 
 
 def _with_enough_shared(members: DataFrame, meetings: _Meetings, scratch: Scratch) -> DataFrame:
-    """The members of open buckets that would be linked if one partner had all shingles that are not theirs alone."""
-    documents = members.groupBy("doc_id", "n_shingles", "block", "label")
-    documents = scratch.written(documents.agg(F.min("fewest_shingles").alias("fewest_shingles")))
-    sets = meetings.sets.join(broadcast_if_few(documents.select("doc_id")), "doc_id", "left_semi")
-    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_holder"))
-    private = holders.where(F.col("doc_id") == F.col("last_holder")).groupBy("doc_id").count()
-    shared = F.col("n_shingles") - F.coalesce("count", F.lit(0))
+    """The members of open buckets that would be linked if one partner had all that they share with strangers.
+
+    A shingle can serve a new link only if it occurs in more than one block and under more than one label.
+    """
+    document = ["doc_id", "block", "label", "n_shingles"]
+    documents = scratch.written(members.groupBy(*document).agg(F.min("fewest_shingles").alias("fewest_shingles")))
+    sets = meetings.sets.join(broadcast_if_few(documents), "doc_id")
+    shingles = sets.select("doc_id", "block", "label", F.explode("shingles").alias("shingle"))
+    widespread = with_group_values(shingles, ["shingle"], **_extremes()).where(_among_strangers())
+    shared = F.col("count")
     reachable = meetings.minhash.links(shared, F.col("n_shingles"), F.greatest(shared, "fewest_shingles"))
-    return documents.join(private, "doc_id", "left").where(reachable).select("doc_id", "block", "label")
+    return documents.join(widespread.groupBy("doc_id").count(), "doc_id").where(reachable).select(*document[:3])
+
+
+def _extremes() -> dict[str, Column]:
+    """The aggregates of a group on which ``_among_strangers`` rests."""
+    ends = {"first": F.min, "last": F.max}
+    return {f"{end}_{column}": extreme(column) for end, extreme in ends.items() for column in ("block", "label")}
+
+
+def _among_strangers() -> Column:
+    return (F.col("first_block") != F.col("last_block")) & (F.col("first_label") != F.col("last_label"))
