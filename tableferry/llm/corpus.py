@@ -79,9 +79,13 @@ def one_per_key(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns[0]).agg(chosen.alias("chosen")).select(rows.columns[0], "chosen.*")
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Mark stored rows of a few numbers for broadcast if a count shows that they are few; else a join shuffles."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def broadcast_if_few(rows: DataFrame, listed: str | None = None) -> DataFrame:
+    """Mark stored rows of a few numbers for broadcast if a count shows that they are few; else a join shuffles.
+
+    Each element of the array column ``listed`` counts as a further row.
+    """
+    count = rows.agg(F.sum(F.size(listed) + 1 if listed else F.lit(1))).first()[0] or 0
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.corpus import Columns, identity, unwrapped, with_computed, wrapped
+from tableferry.llm.corpus import Columns, broadcast_if_few, identity, unwrapped, with_computed, wrapped
 from tableferry.operators.skew import hot_key_join
 from tableferry.session import written
 
@@ -103,13 +103,15 @@ def redact(docs: DataFrame, ownership: Ownership = Ownership(), mask: str = "<SE
 
     def hide(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].to_pylist()
-        for row in np.flatnonzero(batch["findings"].is_valid()):
-            texts[row] = _masked(texts[row], batch["findings"][row].as_py(), mask)
+        for row in np.flatnonzero(batch["spans"].is_valid()):
+            texts[row] = _masked(texts[row], batch["spans"][row].as_py(), mask)
         return {"text": texts}
 
-    found = _findings(_candidates(docs, ownership), ownership)
-    rows = wrapped(docs, identity().alias("document")).join(written(found), "document", "left")
-    return unwrapped(with_computed(rows, hide, "text string", consuming=("text", "findings")))
+    findings = _findings(_candidates(docs, ownership), ownership).select("document", F.inline("findings"))
+    hidden = findings.where(F.col("verdict") != "example").groupBy("document")
+    spans = written(hidden.agg(F.collect_list(F.struct("value_start", "value_end")).alias("spans")))
+    rows = wrapped(docs, identity().alias("document")).join(broadcast_if_few(spans, "spans"), "document", "left")
+    return unwrapped(with_computed(rows, hide, "text string", consuming=("text", "spans")))
 
 
 def looks_live(value: str) -> bool:
@@ -174,9 +176,9 @@ def _in_order(value: Column, *order: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*order, value.alias("value"))))["value"]
 
 
-def _masked(text: str, findings: list[Columns], mask: str) -> str:
+def _masked(text: str, spans: list[Columns], mask: str) -> str:
     pieces, done = [], 0
-    for start, end in sorted((f["value_start"], f["value_end"]) for f in findings if f["verdict"] != "example"):
+    for start, end in sorted((span["value_start"], span["value_end"]) for span in spans):
         if start >= done:
             pieces += [text[done:start], mask]
         done = max(done, end)
