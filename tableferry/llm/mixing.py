@@ -90,7 +90,9 @@ class Mixture:
         return unwrapped(self._with_texts(wanted).select("row", texts.alias("text")))
 
     def _with_texts(self, wanted: DataFrame) -> DataFrame:
-        return one_per_key(wrapped(self.docs, _document().alias("document"))).join(wanted, "document")
+        # With exactly the stored type of the key, the join needs no second shuffle of the texts.
+        key = _document().cast(wanted.schema["document"].dataType).alias("document")
+        return one_per_key(wrapped(self.docs, key)).join(wanted, "document")
 
 
 def mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
