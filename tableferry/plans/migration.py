@@ -90,7 +90,7 @@ class Outcome:
     done: list[str] = field(default_factory=list)
     failed: dict[str, TableFailed] = field(default_factory=dict)
 
-    def attempt(self, move: Callable[[Table], None], table: Table, final: bool = True) -> bool:
+    def attempt(self, move: Callable[[Table], None], table: Table) -> bool:
         """Make a move whose failure concerns only its table, and tell whether it succeeded."""
         try:
             move(table)
@@ -99,8 +99,7 @@ class Outcome:
         except TableFailed as failure:
             self.failed[table.name] = failure
             return False
-        if final:
-            self.done.append(table.name)
+        self.done.append(table.name)
         return True
 
 
@@ -241,18 +240,30 @@ class Migration:
 
     def upload_table(self, table: Table, turns: Turns | None = None) -> None:
         """Copy one finished dump to the bucket and enter it in the bucket's manifest."""
-        with self._operation(_UPLOAD, table.name, turns or self._turns(UPLOADS)):
+        with self._operation(_UPLOAD, table.name, turns or self.turns(UPLOADS)):
             dump = transfer.finished_dump(self.local_dumps(table.name))
             self.books.announce(BUCKET, self.database, transfer.upload_dump(dump, self.bucket_dumps(table.name)))
 
     def import_table(self, table: Table, turns: Turns | None = None) -> None:
         """Replace one target table by its uploaded dump, if that has as many rows as the status says."""
-        with self._operation(_IMPORT, table.name, turns or self._turns(IMPORTS)):
+        with self._operation(_IMPORT, table.name, turns or self.turns(IMPORTS)):
             transfer.load_dump(self.bucket_dumps(table.name), self.target, table.row_count)
 
-    def load_views(self, outcome: Outcome) -> None:
-        """Import the uploaded views whose tables have arrived, each after all that it reads."""
-        self._work_off(IMPORTS, outcome)
+    def turns(self, queue: Queue) -> Turns:
+        """The turns that a stage has taken so far. The moves of one work list share them, read before that list."""
+        return self.books.journal.turns(self.database, queue.name)
+
+    def work_off(self, queue: Queue, outcome: Outcome) -> None:
+        """Move all that a stage may take now, unless another job is at it, which is then left to go on."""
+        while True:
+            turns, before = self.turns(queue), len(outcome.done) + len(outcome.failed)
+            ready, views_wait = self._ready(queue)
+            move = partial(self.upload_table if queue is UPLOADS else self.import_table, turns=turns)
+            with lanes(self.spark, self.lanes, partial(outcome.attempt, move)) as submit:
+                for table in ready:
+                    submit(table)
+            if not turns.overtaken and not (views_wait and len(outcome.done) + len(outcome.failed) > before):
+                return
 
     def uploaded_view(self, table: Table) -> View | None:
         """The view whose definition the bucket holds for a table; None for a dump of rows or none at all."""
@@ -305,24 +316,12 @@ class Migration:
         self.require_prepared()
         outcome = Outcome()
         with self._run(run, self.bucket_folder, outcome):
-            self._work_off(queue, outcome)
+            self.work_off(queue, outcome)
             while poll_seconds is not None and expects_more(self.status().where(self.selector.accepts()), queue):
                 time.sleep(poll_seconds)
-                self._work_off(queue, outcome)
+                self.work_off(queue, outcome)
         return outcome
 
-    def _work_off(self, queue: Queue, outcome: Outcome) -> None:
-        """Move all that a stage may take now, unless another job is at it, which is then left to go on."""
-        while True:
-            turns, before = self._turns(queue), len(outcome.done) + len(outcome.failed)
-            ready, views_wait = self._ready(queue)
-            move = partial(self.upload_table if queue is UPLOADS else self.import_table, turns=turns)
-            with lanes(self.spark, self.lanes, partial(outcome.attempt, move)) as submit:
-                for table in ready:
-                    submit(table)
-            if not turns.overtaken and not (views_wait and len(outcome.done) + len(outcome.failed) > before):
-                return
-
     def _ready(self, queue: Queue) -> tuple[list[Table], bool]:
         """What a stage may take now, smallest first, and whether views still wait for what they read."""
         states = {"waits": queue.eligible() & self.selector.accepts(), "runs": queue.running()}
@@ -342,7 +341,7 @@ class Migration:
         self.require_prepared()
         names, outcome = self._register(), Outcome()
         uploads, views = Outcome(failed=outcome.failed), []
-        upload_turns, import_turns = map(self._turns, QUEUES)
+        upload_turns, import_turns = map(self.turns, QUEUES)
         dumped, uploaded = ([] if anew else self.tables(queue.eligible() & self.selector.accepts()) for queue in QUEUES)
         load = partial(outcome.attempt, partial(self.import_table, turns=import_turns))
 
@@ -362,14 +361,11 @@ class Migration:
                         submit_upload(table)
                     self._dump_all(names, then=submit_upload)
                 if upload_turns.overtaken:
-                    self._work_off(UPLOADS, uploads)
+                    self.work_off(UPLOADS, uploads)
             if views or upload_turns.overtaken or import_turns.overtaken:
-                self._work_off(IMPORTS, outcome)
+                self.work_off(IMPORTS, outcome)
         return outcome
 
-    def _turns(self, queue: Queue) -> Turns:
-        return self.books.journal.turns(self.database, queue.name)
-
     @contextmanager
     def _run(self, category: str, place: str, outcome: Outcome) -> Iterator[None]:
         """Log a whole-database run, its END with the number of tables done; one that raises gets no END."""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.flags import no, yes
+from tableferry.operators.queues import IMPORTS, QUEUES, UPLOADS
 from tableferry.plans.lanes import lanes
 from tableferry.plans.migration import Migration, Outcome, Table
 from tableferry.schemas import LOCAL, TABLE_KEY
@@ -21,26 +24,30 @@ def deliver_dumps(migration: Migration, every: str | None = None) -> Outcome:
     An uploaded view is tried with every batch, until all that it reads has arrived.
     """
     migration.require_prepared()
-    outcome, views = Outcome(), []
-
-    def deliver(work: tuple[Table, bool]) -> None:
-        table, uploaded = work
-        if uploaded or outcome.attempt(migration.upload_table, table, final=False):
-            if migration.uploaded_view(table):
-                views.append(table)
-            else:
-                outcome.attempt(migration.import_table, table)
+    outcome = Outcome()
+    uploads = Outcome(failed=outcome.failed)
 
     def deliver_all(announced: DataFrame, batch_id: int) -> None:
+        (upload_turns, import_turns), views = map(migration.turns, QUEUES), []
+
+        def deliver(work: tuple[Table, bool]) -> None:
+            table, uploaded = work
+            if uploaded or uploads.attempt(partial(migration.upload_table, turns=upload_turns), table):
+                if migration.uploaded_view(table):
+                    views.append(table)
+                else:
+                    outcome.attempt(partial(migration.import_table, turns=import_turns), table)
+
         undelivered = migration.status().where(yes("dumped", "compressed") & no("imported", "error"))
         names = announced.select(*TABLE_KEY).distinct().withColumn("announced", F.lit(True))
         due = undelivered.join(names, TABLE_KEY, "left").where(F.col("announced") | yes("uploaded"))
         with lanes(migration.spark, migration.lanes, deliver) as submit:
             for row_count, name, uploaded in sorted(due.select("row_count", "table_name", yes("uploaded")).collect()):
                 submit((Table(row_count, name), uploaded))
-        if views:
-            migration.load_views(outcome)
-            views.clear()
+        if upload_turns.overtaken:
+            migration.work_off(UPLOADS, uploads)
+        if views or upload_turns.overtaken or import_turns.overtaken:
+            migration.work_off(IMPORTS, outcome)
 
     manifest = migration.books.manifest(LOCAL, migration.database, streaming=True)
     checkpoint = f"{migration.work_folder}/delivery/{folder_name(migration.database)}"

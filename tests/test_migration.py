@@ -200,12 +200,12 @@ def test_delivery_goes_on_after_a_stop_and_past_a_failure(migration):
     stopped = threading.Event()
 
     class Stopping(Migration):
-        def import_table(self, table):
+        def import_table(self, table, turns=None):
             if table.name == "small":
                 self.books.journal.write("db", "small", "IMPORT_DATA", "START", "stopped here", importing="Y")
                 stopped.set()
                 raise OSError("stop")
-            super().import_table(table)
+            super().import_table(table, turns)
 
     with pytest.raises(Exception, match="stop"):
         deliver_dumps(Stopping(*(getattr(migration, field.name) for field in dataclasses.fields(migration))))
@@ -304,3 +304,9 @@ def test_a_view_reads_only_what_stands_as_a_table():
     assert view.over("<{}>".format).startswith(
         """SELECT a, b, 'FROM db.d' FROM (<a> JOIN <b"x> ON a.d = 1), (SELECT 1, d FROM <c>) s -- JOIN d"""
     )
+
+
+def test_the_lanes_of_one_delivery_do_not_overtake_each_other(migration):
+    migration.prepare()
+    migration.dump()
+    assert sorted(deliver_dumps(dataclasses.replace(migration, lanes=3)).done) == sorted(SIZES)
