@@ -29,6 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Bytes stand as the letters from U+0100, none of which means anything special to sentencepiece.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 
+_REMEMBERED_PRE_TOKENS = 1 << 20
+
 # Field numbers and enum values of sentencepiece's model format.
 _MODEL_PIECES, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _TYPE_UNKNOWN = 1, 2, 3, 2
@@ -98,7 +100,7 @@ class ByteBpe:
                 # A pre-token that is in the vocabulary is that token, even if no chain of merges leads to it.
                 yield [ranks[raw]] if raw in ranks else [rank_of_piece[piece] for piece in pieces]
 
-        return EncodedPieces(merge)
+        return EncodedPieces(merge, _REMEMBERED_PRE_TOKENS)
 
     @cached_property
     def _tokens(self) -> pa.Array:

@@ -20,6 +20,9 @@ from tableferry.operators.skew import BROADCAST_ROWS
 # Array code needs some tens of bytes for each byte of text, so it is given about this much at a time.
 BATCH_BYTES = 1 << 20
 
+# Spark's default of 64 MB is held several times over by every task, outside the heap.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Columns = Mapping[str, Any]
 
 
@@ -37,6 +40,15 @@ def slices(batch: pa.RecordBatch, by: str = "text") -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, end - first)
 
 
+def map_batches(
+    rows: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow``, with the session's batches kept small unless their size has been chosen."""
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return rows.mapInArrow(run, schema)
+
+
 def with_computed(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], columns: str, consuming: tuple[str, ...] = ("text",)
 ) -> DataFrame:
@@ -55,7 +67,7 @@ def with_computed(
                 old, new = part.select(kept), pa.RecordBatch.from_pydict(compute(part), layout)
                 yield pa.record_batch([*old.columns, *new.columns], [*old.schema.names, *new.schema.names])
 
-    return rows.mapInArrow(run, StructType([*(rows.schema[place] for place in kept), *added]))
+    return map_batches(rows, run, StructType([*(rows.schema[place] for place in kept), *added]))
 
 
 def identity() -> Column:

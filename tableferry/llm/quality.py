@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm import boosting
 from tableferry.llm.arrays import flattened, occurrences_within, owners_of, sums_within
-from tableferry.llm.corpus import Columns, slices, with_computed
+from tableferry.llm.corpus import Columns, map_batches, slices, with_computed
 from tableferry.llm.words import Words
 
 SYMBOLS = b"#*$%&|<>"
@@ -97,7 +97,7 @@ def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
             for part in slices(batch):
                 yield part.filter(model.verdicts(part["text"])["kept"])
 
-    return docs.mapInArrow(sift, docs.schema)
+    return map_batches(docs, sift, docs.schema)
 
 
 def statistics(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -41,6 +41,7 @@ _PARTS = "part int, part_start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids array<int>"
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1 << 22
 
 # Rows are large, so row groups are measured after every row and kept small enough for a reader to hold one.
 _LAYOUT = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
@@ -79,7 +80,7 @@ class TextEncoder:
 
     @cached_property
     def _words(self) -> EncodedPieces:
-        return EncodedPieces(self._ids_of_words)
+        return EncodedPieces(self._ids_of_words, _REMEMBERED_WORDS)
 
     def _ids_of_words(self, words: list[bytes]) -> Iterator[list[int]]:
         """A call costs more than a word, so many are encoded as one text and told apart by the tokens' offsets."""

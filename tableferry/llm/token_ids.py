@@ -16,9 +16,6 @@ from tableferry.llm.arrays import as_lists, bounds_of, flattened
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The memory of pieces takes at most 64 MB for its slots and, before it begins anew, about 32 MB for ids.
-SLOTS = 1 << 22
-REMEMBERED_IDS = 1 << 23
 _ENTRY = np.dtype([("check", np.int64), ("start", np.int32), ("count", np.int32)])
 
 
@@ -42,9 +39,9 @@ class EncodedPieces:
     One half of a piece's 128-bit hash chooses its slot, and the other tells it from the piece that it may displace.
     """
 
-    def __init__(self, encode: Callable[[Sequence[bytes]], Iterable[Sequence[int]]]) -> None:
-        """``encode`` gives the ids for each of some new pieces in UTF-8."""
-        self._encode = encode
+    def __init__(self, encode: Callable[[Sequence[bytes]], Iterable[Sequence[int]]], slots: int) -> None:
+        """``encode`` gives the ids for each of some new pieces in UTF-8. A slot costs at most about 24 bytes."""
+        self._encode, self._size = encode, slots
         self._forget()
 
     def ids_of(self, texts: pa.ListArray) -> pa.ListArray:
@@ -58,16 +55,16 @@ class EncodedPieces:
 
     def _entries(self, pieces: np.ndarray) -> np.ndarray:
         """Where the ids of these distinct pieces lie, once the new ones have been encoded."""
-        if len(self._ids) > REMEMBERED_IDS:
+        if len(self._ids) > 2 * self._size:
             self._forget()
         slots, checks = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64).reshape(-1, 2).T
-        entries = self._slots.take(slots % SLOTS)
+        entries = self._slots.take(slots % self._size)
         new = np.flatnonzero(entries["check"] != checks)
         ids, bounds = flattened(pa.array(list(self._encode(pieces[new])), pa.list_(pa.int32())))
         entries[new] = np.rec.fromarrays([checks[new], len(self._ids) + bounds[:-1], np.diff(bounds)], _ENTRY)
-        self._slots[slots[new] % SLOTS] = entries[new]
+        self._slots[slots[new] % self._size] = entries[new]
         self._ids.frombytes(ids.to_numpy().tobytes())
         return entries
 
     def _forget(self) -> None:
-        self._slots, self._ids = np.zeros(SLOTS, _ENTRY), array("i")
+        self._slots, self._ids = np.zeros(self._size, _ENTRY), array("i")

@@ -2,7 +2,6 @@
 
 import base64
 from hashlib import sha256
-from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -73,15 +72,13 @@ def test_unusable_vocabularies_are_refused():
 
 
 def test_pieces_are_encoded_again_only_once_displaced_or_forgotten():
-    def encodings(rounds):
+    def encodings(slots):
         seen = []
-        pieces = token_ids.EncodedPieces(lambda new: seen.extend(new) or [[int(piece)] * int(piece) for piece in new])
-        for number in range(rounds):
+        pieces = token_ids.EncodedPieces(lambda new: seen.extend(new) or [[int(n)] * int(n) for n in new], slots)
+        for number in range(100):
             texts = [[str(number % 9), "7", "0", "7"], [], None]
             assert pieces.ids_of(pa.array(texts)).to_pylist() == [[number % 9] * (number % 9) + [7] * 14, [], []]
         return len(seen)
 
-    assert encodings(100) == 9
-    for limit in ({"SLOTS": 2}, {"REMEMBERED_IDS": 20}):
-        with patch.multiple(token_ids, **limit):
-            assert encodings(100) > 50
+    assert encodings(slots=1 << 20) == 9
+    assert encodings(slots=2) > 50 and encodings(slots=10) > 50
