@@ -13,6 +13,7 @@ from collections.abc import Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -26,6 +27,16 @@ from tableferry.llm.token_ids import EncodedPieces, per_worker
 # The split into pre-tokens that the public byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added after Unicode 16. Tiktoken does not know them, and so splits them as it does symbols.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[{}]".format(regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS))
+
 # Bytes stand as the letters from U+0100, none of which means anything special to sentencepiece.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 
@@ -72,7 +83,11 @@ class ByteBpe:
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
         """Encode texts, each pre-token by itself."""
-        pre_tokens = list(map(self._splitter.findall, texts.fill_null("").to_pylist()))
+        whole = texts.fill_null("").to_pylist()
+        pre_tokens = list(map(self._splitter.findall, whole))
+        for row in np.flatnonzero(pc.match_substring_regex(texts, _NEWER_CHARACTER).fill_null(False)):
+            with_symbols = regex.sub(_NEWER_CHARACTER, "\N{REPLACEMENT CHARACTER}", whole[row])
+            pre_tokens[row] = [whole[row][at.start() : at.end()] for at in self._splitter.finditer(with_symbols)]
         return self._pieces.ids_of(pa.array(pre_tokens, pa.list_(pa.string())))
 
     def bytes_of(self, ids: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@
 
 import base64
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -38,13 +39,26 @@ def test_sample_documents(spark, sample_dir, expected_ids):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text(" \n\t\x1c\x85\xa0'stlaé1!", max_size=40))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text(" \n\t\x1c\x85\xa0'stlaé1!", max_size=40))
 def test_any_text(tokenizer, expected_ids, text):
     ids = tokenizer.ids_of(pa.array([text]))
     assert ids.to_pylist() == [expected_ids(text)]
     assert tokenizer.bytes_of(ids).to_pylist() == [text.encode()]
 
 
+def test_every_character_is_split_as_tiktoken_splits_it():
+    # Each probe merges with any byte after it, unless the split falls between them.
+    pairs = [bytes([probe, byte]) for probe in b"a1!" for byte in range(256)]
+    ranks = SINGLE_BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    encoding = tiktoken.Encoding("probes", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # The planes beyond the fourth hold neither letters nor digits.
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = ["".join(f"a{one}1{one}!{one}" for one in some) for some in batched(characters, 256)]
+    found = byte_bpe.ByteBpe(ranks).ids_of(pa.array(texts))
+    differing = [text[1] for text, ids in zip(texts, found, strict=True) if ids.as_py() != encoding.encode(text)]
+    assert differing == []
+
+
 def test_odd_rows_make_the_round_trip(spark, tokenizer, expected_ids):
     texts = [*ODD_TEXTS, long_text(), "one"]
     encoded = byte_bpe.encode(table_of(spark, [(None, text, None) for text in texts]), tokenizer)
