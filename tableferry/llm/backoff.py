@@ -8,8 +8,8 @@ partitioned by their hash, and the logarithms are summed per document.
 
 A row per n-gram would make the shuffles many times larger than the corpus. So documents are dealt into *blocks*, a
 block names each of its n-grams once, and all that it has for one partition travel in one packed row. This also
-leaves no hot key: the commonest word takes one entry per block. Every task gets one block or one partition, and their
-number follows the size of the corpus, so tasks do not grow with it.
+leaves no hot key: the commonest word takes one entry per block. A task holds one block or one partition at a time, and
+their number follows the size of the corpus, so its memory does not grow with it.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ from tableferry.llm.words import Words
 BACKOFF = 0.4
 BLOCK_BYTES = 8 << 20
 
+# Spark keeps track of every pair of a shuffle's writers and readers, so beyond this many each takes several blocks.
+MOST_TASKS = 1 << 14
+
 # An n-gram is known by a hash of this length. In a table of 10^12, one in 70,000 shares its count with another.
 KEY_BITS = 56
 
@@ -59,7 +62,7 @@ def count_ngrams(corpus: DataFrame, order: int = 3) -> NgramCounts:
     """
     partitions = _blocks_needed(corpus)
     ngrams = _exploded(_in_blocks(corpus, partitions), order, partitions)
-    return NgramCounts(_summed(ngrams.repartitionById(partitions, "partition"), at_least=1), order, partitions)
+    return NgramCounts(_summed(_dealt(ngrams, "partition", partitions), at_least=1), order, partitions)
 
 
 def score(docs: DataFrame, model: NgramCounts) -> DataFrame:
@@ -77,17 +80,17 @@ def score(docs: DataFrame, model: NgramCounts) -> DataFrame:
         (F.col("partition") + F.col("copy") * model.partitions).alias("partition"), "keys", "counts"
     )
     matches = _joined(_exploded(blocks, model.order, model.partitions), table, copies * model.partitions)
-    return _summed_per_document(blocks, matches.repartitionById(n_blocks, "block"), model.order, leave_out=False)
+    return _summed_per_document(blocks, _dealt(matches, "block", n_blocks), model.order, leave_out=False)
 
 
 def score_against_the_rest(docs: DataFrame, order: int = 3) -> DataFrame:
     """Like ``score``, with all other rows as each row's corpus. Copies and boilerplate score high, noise low."""
     n_blocks = _blocks_needed(docs)
     blocks = _in_blocks(docs, n_blocks)
-    ngrams = _exploded(blocks, order, n_blocks).repartitionById(n_blocks, "partition")
+    ngrams = _dealt(_exploded(blocks, order, n_blocks), "partition", n_blocks)
     # An n-gram that occurs once is asked for by its own document only, so leaving it out changes no score.
     matches = _joined(ngrams, _summed(ngrams, at_least=2), n_blocks)
-    return _summed_per_document(blocks, matches.repartitionById(n_blocks, "block"), order, leave_out=True)
+    return _summed_per_document(blocks, _dealt(matches, "block", n_blocks), order, leave_out=True)
 
 
 def _blocks_needed(docs: DataFrame) -> int:
@@ -95,6 +98,11 @@ def _blocks_needed(docs: DataFrame) -> int:
     return max(math.ceil(size / BLOCK_BYTES), shuffle_partitions(docs))
 
 
+def _dealt(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal ``count`` numbered blocks or partitions to the tasks in turn, which is more even than by their hash."""
+    return rows.repartitionById(min(count, max(MOST_TASKS, shuffle_partitions(rows))), number)
+
+
 def _in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
     """The compressed texts by block. Both readers share this shuffle, and a retry finds the same blocks."""
 
@@ -103,8 +111,8 @@ def _in_blocks(docs: DataFrame, n_blocks: int) -> DataFrame:
         return {"body": list(map(zstandard.ZstdCompressor().compress, texts))}
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    dealt = docs.select("doc_id", "text", block.alias("block"))
-    return with_computed(dealt, compress, "body binary").repartitionById(n_blocks, "block")
+    numbered = docs.select("doc_id", "text", block.alias("block"))
+    return _dealt(with_computed(numbered, compress, "body binary"), "block", n_blocks)
 
 
 def _exploded(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
@@ -156,7 +164,7 @@ def _joined(ngrams: DataFrame, table: DataFrame, partitions: int) -> DataFrame:
             answers.append(_packed(np.where(keys[places] == wanted, counts[places], 0)))
         return pa.table({"block": asked["block"], "partition": asked["partition"], "counts": answers}, layout)
 
-    asking, answering = (side.repartitionById(partitions, "partition").groupBy("partition") for side in (ngrams, table))
+    asking, answering = (_dealt(side, "partition", partitions).groupBy("partition") for side in (ngrams, table))
     return asking.cogroup(answering).applyInArrow(match, _MATCHES)
 
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry.llm import backoff, queries
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, long_text, prose, records, sample_rows, table_of, words_of
@@ -81,6 +82,17 @@ def test_a_small_model_serves_many_more_blocks(spark, monkeypatch):
     assert [figures(scores[key]) for key in range(60)] == [expected(text, counts_of(corpus, 3), 3) for text in texts]
 
 
+def test_tasks_take_several_blocks_where_there_are_too_many(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = [" ".join(prose(rng, 40, 12)) for _ in range(60)]
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 500)
+    monkeypatch.setattr(backoff, "MOST_TASKS", 5)
+    result = backoff.score_against_the_rest(documents_of(spark, texts))
+    scores, counts = by_id(result.withColumn("task", F.spark_partition_id())), counts_of(texts, 3)
+    assert {row.pop("task") for row in scores.values()} == set(range(5))
+    assert [figures(scores[key]) for key in range(60)] == [expected(text, counts, 3, leave_out=True) for text in texts]
+
+
 def test_empty_tables(spark):
     nothing = documents_of(spark, [])
     assert records(backoff.score_against_the_rest(nothing)) == []
