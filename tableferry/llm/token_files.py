@@ -29,7 +29,7 @@ from tokenizers import Encoding, Tokenizer
 
 from tableferry.llm import elias_fano
 from tableferry.llm.arrays import as_lists, bounds_of, flattened
-from tableferry.llm.corpus import Columns, arrow_schema, broadcast_if_few, slices
+from tableferry.llm.corpus import Columns, arrow_schema, broadcast_if_few, map_batches, slices
 from tableferry.llm.token_ids import EncodedPieces, per_worker
 from tableferry.operators.ordering import Total, with_running
 
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id
     # Texts are sorted before they are encoded, since finding the ranges reads the input a second time.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id())
-    ordered.mapInArrow(pack, _SEGMENTS).write.options(**_LAYOUT).parquet(f"{folder}/segments")
+    map_batches(ordered, pack, _SEGMENTS).write.options(**_LAYOUT).parquet(f"{folder}/segments")
 
     sizes = _segments(docs.sparkSession, folder).groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     parts = with_running(sizes, [], ["part"], before={"part_start": Total("n_ids")})
@@ -138,7 +138,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
         listed = F.lit(list(doc_ids)).cast("array<long>")
         segments = segments.where(in_range & F.exists(listed, lambda doc_id: doc_id.between(lowest, highest)))
     parts = broadcast_if_few(spark.read.schema(_PARTS).parquet(f"{folder}/parts"))
-    return segments.join(parts, "part").mapInArrow(unpack, _DOCUMENTS)
+    return map_batches(segments.join(parts, "part"), unpack, _DOCUMENTS)
 
 
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
