@@ -61,7 +61,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files; returns each one's place, length and checksum as read from the files."""
     folder = scratch_folder(spark, "tokens")
-    encoder = TextEncoder.from_file(vocabulary_path(WORD_VOCABULARY), by_word=True)
+    encoder = TextEncoder.from_file(vocabulary_path(WORD_VOCABULARY), by_word=True, uncased=True)
     write_token_files(read_table(spark, data_dir, "documents"), folder, encoder, END_ID)
     return with_computed(read_token_files(spark, folder), _checksums, "ids_crc32 long", consuming=("ids",))
 

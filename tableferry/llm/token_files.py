@@ -14,9 +14,9 @@ Parquet is only the envelope, by which Spark commits each task's output exactly
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -31,6 +31,7 @@ from tableferry.llm import elias_fano
 from tableferry.llm.arrays import as_lists, bounds_of, flattened
 from tableferry.llm.corpus import Columns, arrow_schema, broadcast_if_few, map_batches, slices
 from tableferry.llm.token_ids import EncodedPieces, per_worker
+from tableferry.llm.words import Words
 from tableferry.operators.ordering import Total, with_running
 
 _SEGMENTS = (
@@ -52,37 +53,49 @@ class TextEncoder:
     """A tokenizer of the tokenizers library, given by its JSON ``definition``.
 
     Set ``by_word`` only if it drops white space and never looks across it; each distinct word is then encoded once.
+    Add ``uncased`` only if it also lower-cases, parts punctuation from letters, and hands a word of a to z to its
+    model as it is. "Word," and "word" then share their work. Neither changes the ids of such a tokenizer.
     """
 
     definition: str
     by_word: bool = False
+    uncased: bool = False
 
     @classmethod
-    def from_file(cls, path: Path | str, by_word: bool = False) -> TextEncoder:
+    def from_file(cls, path: Path | str, by_word: bool = False, uncased: bool = False) -> TextEncoder:
         """Read the definition here, so that executors need no copy of the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), by_word, uncased)
 
     def __reduce__(self) -> tuple:
-        return type(self), (self.definition, self.by_word)
+        return type(self), (self.definition, self.by_word, self.uncased)
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
         """Encode whole texts without adding special tokens."""
         if self.by_word:
-            return self._words.ids_of(pc.ascii_split_whitespace(texts))
+            return self._words.ids_of(pc.ascii_split_whitespace(_in_fewer_forms(texts) if self.uncased else texts))
         return pa.array([self._encode(text or "").ids for text in texts.to_pylist()], pa.list_(pa.int32()))
 
+    def _encode(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
     @cached_property
-    def _encode(self) -> Callable[[str], Encoding]:
+    def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return partial(tokenizer.encode, add_special_tokens=False)
+        return tokenizer
 
     @cached_property
     def _words(self) -> EncodedPieces:
         return EncodedPieces(self._ids_of_words, _REMEMBERED_WORDS)
 
     def _ids_of_words(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Normalising and splitting cost more than merging, so words that need neither go straight to the model."""
+        plain = {word for word in words if self.uncased and word.isalpha() and word.islower()}
+        merged, others = self._tokenizer.model.tokenize, self._ids_in_bulk(word for word in words if word not in plain)
+        return ([token.id for token in merged(word.decode())] if word in plain else next(others) for word in words)
+
+    def _ids_in_bulk(self, words: Iterable[bytes]) -> Iterator[list[int]]:
         """A call costs more than a word, so many are encoded as one text and told apart by the tokens' offsets."""
         for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
             encoded = self._encode(" ".join(some))
@@ -141,6 +154,19 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Collection[int]
     return map_batches(segments.join(parts, "part"), unpack, _DOCUMENTS)
 
 
+def _in_fewer_forms(texts: pa.Array) -> pa.Array:
+    """The texts with A to Z lowered at the start of a word, and a space between a to z and a word's closing mark."""
+    words = Words.of(texts)
+    data, firsts, lasts = words.data.copy(), words.starts, words.ends - 1
+    # Beyond U+00FF an accent may follow, which some letters absorb only in one case.
+    lowered = (data[firsts] >= ord("A")) & (data[firsts] <= ord("Z")) & (data[firsts + 1] <= "\xff".encode()[0])
+    data[firsts[lowered]] += ord("a") - ord("A")
+    after_letter = (data[lasts - 1] >= ord("a")) & (data[lasts - 1] <= ord("z"))
+    marks = lasts[after_letter & np.isin(data[lasts], list(b".,;:!?"))]
+    bounds = (words.text_starts + np.searchsorted(marks, words.text_starts)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(np.insert(data, marks, ord(" "))))
+
+
 def _segments(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
 

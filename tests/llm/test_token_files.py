@@ -1,6 +1,7 @@
 """Token files give back what the tokenizers library makes of each whole text."""
 
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,24 @@ def test_encoding_word_by_word_changes_nothing(by_word, whole, text):
     assert by_word.ids_of(texts) == whole.ids_of(texts)
 
 
+@pytest.fixture(scope="module")
+def uncased(by_word):
+    return TextEncoder(by_word.definition, by_word=True, uncased=True)
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.text(st.characters(exclude_categories=["Cs"])))
+def test_sharing_work_among_the_forms_of_any_text_changes_nothing(uncased, whole, text):
+    texts = pa.array([text, None, f"A{text}a. J{text}", *words_of(text)])
+    assert uncased.ids_of(texts) == whole.ids_of(texts)
+
+
+def test_capitals_marks_accents_and_special_tokens_in_every_order(uncased, whole):
+    pieces = [*"JIs'., 1é\u030c\u0307\u0591", "<|endoftext|>", "<|Endoftext|>"]
+    texts = pa.array([*map("".join, product(pieces, repeat=4)), *ODD_TEXTS])
+    assert uncased.ids_of(texts) == whole.ids_of(texts)
+
+
 def test_odd_rows_and_ids_beyond_two_bytes(spark, tmp_path, spread_out):
     rows = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *enumerate([*ODD_TEXTS, long_text()]), (2**62, "last")]
     encoder, folder = TextEncoder.from_file(vocabulary_path("byte_bpe_50k.json")), str(tmp_path)
