@@ -43,13 +43,15 @@ class _Found(NamedTuple):
 class Units:
     """What counts as a unit. Case and the kind and amount of white space never matter.
 
-    Lines are units, or with ``paragraphs`` the text between blank lines, if they have ``min_bytes`` once normalised;
-    shorter ones repeat by chance. Every repeated passage of ``passage_words`` is caught too, in stretches of
-    ``stretch_words``, which may leave a few words at its ends. With ``passage_words=None`` only whole units go.
+    Every line with a word is a unit, or with ``paragraphs`` the text between blank lines. Raising ``min_bytes``
+    spares those that are shorter once normalised.
+
+    Every repeated passage of ``passage_words`` is caught too, in stretches of ``stretch_words``, which may leave a
+    few words at its ends. With ``passage_words=None`` only whole units go.
     """
 
     paragraphs: bool = False
-    min_bytes: int = 40
+    min_bytes: int = 1
     passage_words: int | None = 50
     stretch_words: int = 32
 

@@ -30,13 +30,20 @@ def test_sample_documents_lose_exactly_their_repeated_lines(spark, sample_dir):
     for doc in sorted(sample_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         left = []
         for line in lines_of(doc["text"]):
-            left += [line] * (len(line.encode()) < 40 or line.lower() not in seen)
+            left += [line] * (line.lower() not in seen)
             seen.add(line.lower())
         assert lines_of(lines_only[doc["doc_id"]]["text"]) == left
         assert_spans_fit(with_passages[doc["doc_id"]], doc["text"])
         assert len(words_of(with_passages[doc["doc_id"]]["text"])) <= len(words_of(" ".join(left)))
 
 
+def test_repeated_lines_go_however_short_they_are(spark):
+    texts = ["first\nAll rights reserved.\n-", "second\nall rights reserved.", "-\nthird"]
+    result = by_id(remove_repeats(documents_of(spark, texts)))
+    assert [result[key]["text"] for key in range(3)] == [texts[0], "second", "third"]
+    assert [result[key]["n_repeats"] for key in range(3)] == [0, 1, 1]
+
+
 def test_case_and_spacing_do_not_matter_and_offsets_are_those_of_the_original(spark):
     texts = ["Ça va\nbye", "🙂İ\n  ÇA \t VA\r\n end\nbye", "ça va\n\nnew\nnew\nlast", "BYE"]
     result = by_id(remove_repeats(documents_of(spark, texts), EVERY_LINE))
