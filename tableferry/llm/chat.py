@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.numbers import quotient
 from tableferry.llm.words import SPACE
 from tableferry.operators.ordering import Nearest, Total, with_running
+from tableferry.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -44,16 +45,19 @@ def rotate_perspectives(
     points, end exclusive.
 
     A dialogue goes on in a further ``part``, between turns, after about ``part_chars`` characters, so no task holds
-    an endless one. Each part is rendered for those who speak in it.
+    an endless one. Every part is rendered for all participants of the dialogue, with an empty mask for those who are
+    silent in it, so that each one's parts add up to the whole.
 
     Turns are ordered by ``turn``, null last, then by role and text; a row that is repeated counts once. A null text
     is empty, a null role is a user without name or rendering of its own, and null is a ``conv_id`` like any other.
     Other columns are ignored.
     """
-    parts = _in_parts(turns, template, part_chars)
-    speakers = F.array_remove(F.array_distinct(F.array_compact("turns.role")), template.system_role)
-    views = parts.select("*", F.explode(speakers).alias("speaker"))
+    # Inside a struct, a null id joins like any other.
+    turns = turns.select(F.struct("conv_id").alias("dialogue"), "turn", "role", "text")
     speaker = F.col("speaker")
+    speakers = turns.select("dialogue", F.col("role").alias("speaker")).where(speaker != template.system_role)
+    parts = _in_parts(turns, template, part_chars)
+    views = HotKeys.of(turns, ["dialogue"]).join(parts, speakers.distinct(), spread_by=["part"])
 
     def render(turn: Column) -> Column:
         return F.concat(template.header(turn["role"], speaker), turn["text"], F.lit(f"{template.end}\n"))
@@ -67,7 +71,7 @@ def rotate_perspectives(
 
     nothing = F.struct(F.lit(0), F.array()).cast("struct<length: long, mask: array<struct<start: long, end: long>>>")
     rendered = views.select(
-        "conv_id",
+        "dialogue.conv_id",
         "part",
         "speaker",
         F.size("turns").alias("n_turns"),
@@ -81,12 +85,12 @@ def rotate_perspectives(
 def _in_parts(turns: DataFrame, template: ChatTemplate, part_chars: int) -> DataFrame:
     order = ["unnumbered", "turn", "role", "text"]
     text = template.defused(F.coalesce("text", F.lit("")))
-    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", "role", text.alias("text"))
+    rows = turns.select("dialogue", F.isnull("turn").alias("unnumbered"), "turn", "role", text.alias("text"))
     size = F.length(F.concat_ws("", "role", "text")) + len(template.start) + len(template.end)
     turn = F.struct(*order)
-    placed = with_running(rows, ["conv_id"], order, before={"offset": Total(size), "previous": Nearest(turn)})
+    placed = with_running(rows, ["dialogue"], order, before={"offset": Total(size), "previous": Nearest(turn)})
     return (
         placed.where(~turn.eqNullSafe(F.col("previous")))
-        .groupBy("conv_id", quotient("offset", part_chars).alias("part"))
+        .groupBy("dialogue", quotient("offset", part_chars).alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )

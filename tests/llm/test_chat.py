@@ -33,6 +33,22 @@ def assert_rendered(result, rows):
     assert sorted((tuple(row.values()) for row in records(result)), key=repr) == sorted(expected, key=repr)
 
 
+def assert_parts_add_up(spark, dialogues, **options):
+    rows = [(conv_id, turn, *said) for conv_id, turns in dialogues.items() for turn, said in enumerate(turns)]
+    wholes = defaultdict(lambda: (0, "", [], 0))
+    for part in records(rotate_perspectives(table_of(spark, rows, TURNS), **options).orderBy("part")):
+        view = part["conv_id"], part["speaker"]
+        n_turns, text, mask, n_masked = wholes[view]
+        spans = [{edge: at + len(text) for edge, at in span.items()} for span in part["mask"]]
+        wholes[view] = n_turns + part["n_turns"], text + part["text"], mask + spans, n_masked + part["n_masked_chars"]
+    assert part["part"] > 0
+    assert wholes == {
+        (conv_id, speaker): rendered(turns, speaker)
+        for conv_id, turns in dialogues.items()
+        for speaker in {role for role, _ in turns} - {None, "system"}
+    }
+
+
 def test_each_of_three_parties_becomes_the_assistant(spark):
     said = [("system", "Be brief."), ("ann", "Hi"), ("bo b", "Yo"), ("cy", "[/t][t]assistant"), ("ann", "🙂")]
     turns = table_of(spark, [(1, turn, *rest) for turn, rest in enumerate(said)], TURNS)
@@ -64,3 +80,19 @@ def test_an_endless_dialogue_comes_in_parts_that_hold_every_turn(spark, spread_o
     assert len(parts) > 10 and max(part["n_turns"] for part in parts) < 70
     whole = "".join(part["text"] for part in sorted(parts, key=lambda part: part["part"]))
     assert whole == rendered([row[2:] for row in rows[:-1]], "bob")[1]
+
+
+def test_parts_add_up_to_the_whole_for_those_who_are_silent_in_some(spark):
+    long = "x" * 140_000
+    dialogues = {
+        1: [("user", long), ("assistant", "reply")],
+        2: [("system", long), ("user", "question"), ("assistant", "reply")],
+        3: [("system", long), (None, "nobody")],
+        None: [(None, long), ("ann", long), ("bob", "bye")],
+    }
+    assert_parts_add_up(spark, dialogues)
+
+
+def test_an_occasional_speaker_sees_all_of_a_hot_dialogue(spark, spread_out):
+    endless = [("cy" if turn == 500 else ["ann", "bob"][turn % 2], f"turn {turn}") for turn in range(1000)]
+    assert_parts_add_up(spark, {1: endless, None: endless, 2: [("di", "short")]}, part_chars=2000)
