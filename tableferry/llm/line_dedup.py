@@ -5,9 +5,10 @@ of each stays, and all others are cut out.
 
 A passage that was pasted into the middle of a line changes that line's digest and would slip through. So some
 stretches of words are units as well. Their content alone chooses them (Schleimer, Wilkerson and Aiken, "Winnowing",
-2003), so that all copies of a passage yield the same ones, wherever they stand.
+2003), so that all copies of a passage yield the same ones, wherever they stand. These stretches need not reach the
+ends of the passage, so a second pass compares all windows of their length around those that the corpus shares.
 
-Nothing is ever joined on a digest. One aggregate finds the first occurrences, these are sent to their documents, and
+Nothing is ever joined on a digest. An aggregate finds the first occurrences, these are sent to their documents, and
 a document loses every unit that it was not sent. A line that stands in every text therefore costs no more than others.
 """
 
@@ -23,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import as_lists, flattened, owners_of, sums_within
-from tableferry.llm.corpus import Columns, identity, slices, with_computed
+from tableferry.llm.arrays import as_lists, bounds_of, flattened, owners_of, sums_within
+from tableferry.llm.corpus import Columns, identity, map_batches, slices, with_computed
 from tableferry.llm.words import Words
 
 _RESULT = "n_units long, n_repeats long, removed_chars long, removed array<struct<start: long, end: long>>, text string"
@@ -36,7 +37,13 @@ class _Found(NamedTuple):
     first_words: np.ndarray
     end_words: np.ndarray
     digests: np.ndarray
+    is_stretch: np.ndarray
     bounds: np.ndarray
+    words: Words
+
+    def covered(self, chosen: np.ndarray) -> np.ndarray:
+        """A mask of the words within the chosen units."""
+        return _covered(self.first_words[chosen], self.end_words[chosen], len(self.words.starts))
 
 
 @dataclass(frozen=True)
@@ -46,8 +53,9 @@ class Units:
     Every line with a word is a unit, or with ``paragraphs`` the text between blank lines. Raising ``min_bytes``
     spares those that are shorter once normalised.
 
-    Every repeated passage of ``passage_words`` is caught too, in stretches of ``stretch_words``, which may leave a
-    few words at its ends. With ``passage_words=None`` only whole units go.
+    Every repeated passage of ``passage_words`` or more goes too, from its first word to its last. Passages are found
+    by stretches of ``stretch_words``, so some shorter ones go as well. With ``passage_words=None`` only whole
+    units go.
     """
 
     paragraphs: bool = False
@@ -70,7 +78,22 @@ class Units:
             firsts, ends = np.append(firsts, starts), np.append(ends, starts + self.stretch_words)
             digests = np.append(digests, hashes)
         order = np.argsort(firsts, kind="stable")
-        return _Found(firsts[order], ends[order], digests[order], np.searchsorted(firsts[order], words.bounds))
+        bounds = np.searchsorted(firsts[order], words.bounds)
+        return _Found(firsts[order], ends[order], digests[order], order >= long.sum(), bounds, words)
+
+    def around(self, found: _Found, chosen: np.ndarray) -> np.ndarray:
+        """The first words of the windows near the chosen stretches. A passage's stretches reach all its windows."""
+        words, reach = found.words, self.passage_words - self.stretch_words
+        starts = found.first_words[chosen & found.is_stretch]
+        owners = words.owners[starts]
+        firsts = np.maximum(starts - reach, words.bounds[owners])
+        lasts = np.minimum(starts + reach, words.bounds[owners + 1] - self.stretch_words)
+        return np.flatnonzero(_covered(firsts, lasts + 1, len(words.starts)))
+
+    def fringe(self, found: _Found, repeated: np.ndarray) -> np.ndarray:
+        """Of the windows around repeated stretches, those with a word that is in no repeated unit."""
+        firsts, doomed_before = self.around(found, repeated), bounds_of(found.covered(repeated))
+        return firsts[doomed_before[firsts + self.stretch_words] - doomed_before[firsts] < self.stretch_words]
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -78,25 +101,40 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
 
     Returns ``doc_id``, ``n_units``, ``n_shared`` (those that the rows hold more than once), ``n_repeats`` (those that
     were cut), ``removed_chars``, the ``removed`` spans (code points of the original text, end exclusive, each with
-    the white space on one side) and the ``text`` that is left.
+    the white space on one side) and the ``text`` that is left. The ends of a passage are cut, but count as no units.
 
     Every row is returned, and a null text stays null. Nulls rank first. Rows equal in id and text are one document
     and get the same result; different texts under one id are ordered by a hash. Other columns are ignored.
     """
     ranks = [] if rank is None else [rank.alias("rank")]
-    occurrences = _occurrences(docs.select(*ranks, identity().alias("document"), "text"), units)
-    place = F.struct(*occurrences.columns[: len(ranks)], "document.doc_id", "document.variant", "unit")
-    earliest = occurrences.groupBy("digest").agg(F.min(place).alias("place"), (F.count("*") > 1).alias("copied"))
+    texts = docs.select(*ranks, identity().alias("document"), "text")
+    order = [*texts.columns[: len(ranks)], "document.doc_id", "document.variant"]
+    document = F.struct("place.doc_id", "place.variant").alias("document")
+    first, copied = F.min(F.struct(*order, "unit")).alias("place"), (F.count("*") > 1).alias("copied")
+    earliest = _occurrences(texts, units).groupBy("digest").agg(first, copied)
     # A task holds hardly two units of one document, so lists are built only after the shuffle.
     own = (
-        earliest.select(F.struct("place.doc_id", "place.variant").alias("document"), "place.unit", "copied")
+        earliest.select(document, "place.unit", "copied")
         .repartition("document")
         .groupBy("document")
-        .agg(F.collect_list("unit").alias("own_units"), F.count_if("copied").alias("n_copied"))
+        .agg(
+            F.collect_list("unit").alias("own_units"),
+            F.collect_list(F.when(F.col("copied"), F.col("unit"))).alias("copied_units"),
+        )
     )
-    texts = docs.select(identity().alias("document"), "text").join(own, "document", "left")
-    texts = texts.select("document.doc_id", "n_copied", "text", "own_units").fillna(0, "n_copied")
-    cut = with_computed(texts, lambda batch: _cut(batch, units), _RESULT, consuming=("text", "own_units"))
+    texts, consumed = texts.join(own, "document", "left"), ("text", "own_units")
+    if units.passage_words is not None:
+        own_fringe = (
+            _windows(texts, units)
+            .groupBy("digest")
+            .agg(F.min(F.struct(*order, "word", "in_fringe")).alias("place"))
+            .where("place.in_fringe")
+            .groupBy(document)
+            .agg(F.collect_list("place.word").alias("own_fringe"))
+        )
+        texts, consumed = texts.join(own_fringe, "document", "left"), (*consumed, "own_fringe")
+    texts = texts.select("document.doc_id", F.array_size("copied_units").alias("n_copied"), *consumed)
+    cut = with_computed(texts.fillna(0, "n_copied"), lambda batch: _cut(batch, units), _RESULT, consuming=consumed)
     shared = (F.col("n_copied") + F.col("n_repeats")).alias("n_shared")
     return cut.select("doc_id", "n_units", shared, "n_repeats", "removed_chars", "removed", "text")
 
@@ -116,14 +154,39 @@ def _occurrences(texts: DataFrame, units: Units) -> DataFrame:
     return texts.mapInArrow(explode, texts.drop("text").schema.add("unit", "integer").add("digest", "long"))
 
 
+def _windows(texts: DataFrame, units: Units) -> DataFrame:
+    """In place of ``text`` and its lists of units, a row for each window around a stretch that the corpus shares.
+
+    Only those ``in_fringe`` are still undecided, but any of the others may be where one of them first occurs.
+    """
+    consumed = ["text", "own_units", "copied_units"]
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = units.of(part["text"])
+                repeated = ~_listed(part["own_units"], found.bounds)
+                firsts = units.around(found, repeated | _listed(part["copied_units"], found.bounds))
+                owners, (starts, hashes) = found.words.owners[firsts], found.words.windows(units.stretch_words)
+                rows = part.drop_columns(consumed).take(owners)
+                rows = rows.append_column("word", pa.array(firsts - found.words.bounds[owners], pa.int32()))
+                rows = rows.append_column("in_fringe", pa.array(np.isin(firsts, units.fringe(found, repeated))))
+                yield rows.append_column("digest", pa.array(hashes[np.searchsorted(starts, firsts)].view(np.int64)))
+
+    schema = texts.drop(*consumed).schema.add("word", "integer").add("in_fringe", "boolean").add("digest", "long")
+    return map_batches(texts, explode, schema)
+
+
 def _cut(batch: pa.RecordBatch, units: Units) -> Columns:
     texts = batch["text"]
     found, words = units.of(texts), Words.of(texts)
-    own, own_bounds = flattened(batch["own_units"])
-    repeated = np.ones(len(found.digests), bool)
-    repeated[found.bounds[owners_of(own_bounds)] + own.to_numpy()] = False
+    repeated = ~_listed(batch["own_units"], found.bounds)
+    doomed = found.covered(repeated)
+    if units.passage_words is not None:
+        fringe = units.fringe(found, repeated)
+        later = fringe[~_listed(batch["own_fringe"], words.bounds)[fringe]]
+        doomed |= _covered(later, later + units.stretch_words, len(doomed))
 
-    doomed = _covered(found.first_words[repeated], found.end_words[repeated], len(words.starts))
     starts, ends, owners = _spans(words, doomed)
     bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
     left = texts.to_pylist()
@@ -139,6 +202,14 @@ def _cut(batch: pa.RecordBatch, units: Units) -> Columns:
     }
 
 
+def _listed(lists: pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """A mask of the places that each row's list names, counted from the start of that row."""
+    places, list_bounds = flattened(lists)
+    mask = np.zeros(bounds[-1], bool)
+    mask[bounds[owners_of(list_bounds)] + places.to_numpy()] = True
+    return mask
+
+
 def _covered(firsts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """A mask of the places within any of these ranges."""
     changes = np.bincount(firsts, minlength=length + 1) - np.bincount(ends, minlength=length + 1)

@@ -68,10 +68,22 @@ def test_every_passage_pasted_into_a_line_is_caught(spark, spread_out):
         assert_spans_fit(row, texts[key])
         assert row["text"].startswith(" ".join(before)) and row["text"].endswith(" ".join(after))
         lost = len(words_of(texts[key])) - len(words_of(row["text"]))
-        assert lost in (range(32, 51) if key >= 60 and pasted[key] else [0])
+        assert lost == (50 if key >= 60 and pasted[key] else 0)
         assert bool(row["n_shared"]) == bool(pasted[key])
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_passage_goes_whole_though_a_piece_of_it_is_older_than_its_first_copy(spark, step):
+    rng, cases = random.Random(6), []
+    for _ in range(20):
+        passage, twice, before, after = prose(rng, 70), prose(rng, 50), prose(rng, 30), prose(rng, 30)
+        cases += [(passage[10:60], passage[10:60]), (passage, passage[:10] + passage[60:])]
+        cases += [(before + passage + after, before + after), (twice + after + twice, twice + after)]
+    texts, left = ([" ".join(words) for words in side] for side in zip(*cases[::step], strict=True))
+    result = by_id(remove_repeats(documents_of(spark, texts), rank=F.col("doc_id") * step))
+    assert [result[key]["text"] for key in range(len(texts))] == left
+
+
 def test_odd_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, long_text()]
     rows = [(key, text, None) for key, text in enumerate(texts * 2)]
