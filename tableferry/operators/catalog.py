@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import any_of, first_label, per_label
 from tableferry.operators.ordering import with_position
-from tableferry.operators.skew import salted_join
+from tableferry.operators.skew import never_broadcast, salted_join
 from tableferry.schemas import FLAGS, LOCAL, TABLE_KEY, TARGET_CHARSET, TARGET_COLLATION
 
 
@@ -87,7 +87,7 @@ def duplicate_keys(tables: DataFrame, status: DataFrame) -> DataFrame:
 
 def unregistered(tables: DataFrame, status: DataFrame) -> DataFrame:
     """The tables that have no status row."""
-    return tables.join(status, TABLE_KEY, "left_anti")
+    return tables.join(never_broadcast(status), TABLE_KEY, "left_anti")
 
 
 def outside_databases(tables: DataFrame, refused: DataFrame) -> DataFrame:

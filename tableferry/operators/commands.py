@@ -9,6 +9,7 @@ from tableferry.functions.columns import any_of
 from tableferry.functions.flags import yes
 from tableferry.functions.times import hour_start, whole_second
 from tableferry.operators.queues import QUEUES
+from tableferry.operators.skew import never_broadcast
 from tableferry.schemas import FAIL, TABLE_KEY
 
 # The commands that carry a table's rows from one place to the next.
@@ -68,7 +69,7 @@ def false_completions(status: DataFrame, exits: DataFrame) -> DataFrame:
     )
     flagged_done = any_of((F.col("stage") == queue.name) & yes(queue.done_flag) for queue in QUEUES)
     return (
-        status.join(last_commands.where(~succeeded("last.exit_code")), TABLE_KEY)
+        status.join(never_broadcast(last_commands.where(~succeeded("last.exit_code"))), TABLE_KEY)
         .where(flagged_done)
         .select(*TABLE_KEY, "stage", "last.exit_code", "last.finished", "tries", "error", "row_count")
     )

@@ -13,6 +13,7 @@ from tableferry.functions.names import database_of, dump_path
 from tableferry.operators.catalog import catalog_tables, unregistered
 from tableferry.operators.commands import false_completions
 from tableferry.operators.log_audit import count_mismatches, flags_from_log
+from tableferry.operators.skew import never_broadcast
 from tableferry.operators.staged_files import dump_file_facts, missing_from_bucket, reconcile
 from tableferry.operators.status import violations
 from tableferry.schemas import TABLE_KEY
@@ -29,14 +30,15 @@ def readiness(
     """
     with_path = status.withColumn("path", dump_path())
     damaged_files = reconcile(listing).where(F.col("verdict").isin("size_differs", "checksum_differs"))
+    cut_off_files = dump_file_facts(lines).where("NOT complete")
     obstacles = {
         "tables_left": status.where(~yes("imported")),
         "error_tables": status.where(yes("error")),
         "false_completions": false_completions(status, exits),
         "count_mismatches": count_mismatches(log, status),
-        "damaged_uploads": with_path.join(damaged_files, "path", "left_semi"),
+        "damaged_uploads": with_path.join(never_broadcast(damaged_files), "path", "left_semi"),
         "unregistered_tables": unregistered(catalog_tables(catalog), status),
-        "cut_off_dumps": with_path.join(dump_file_facts(lines).where("NOT complete"), "path", "left_semi"),
+        "cut_off_dumps": with_path.join(never_broadcast(cut_off_files), "path", "left_semi"),
         "missing_uploads": missing_from_bucket(status, listing),
         "invalid_status_rows": violations(status).select("id", "schema_name").distinct(),
         "log_disagreements": flags_from_log(log, status).where("NOT agrees"),

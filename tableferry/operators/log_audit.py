@@ -9,7 +9,7 @@ from tableferry.functions.columns import all_of, any_of, first_label, per_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import iso_text
 from tableferry.operators.pairing import table_marks, without_repeats
-from tableferry.operators.skew import HotKeys, salted_join
+from tableferry.operators.skew import HotKeys, never_broadcast, salted_join
 from tableferry.schemas import (
     DONE_FLAG_OF,
     DUMP_COUNT,
@@ -80,7 +80,7 @@ def flags_from_log(log: DataFrame, status: DataFrame) -> DataFrame:
         for category, running in _RUNNING_FLAG_OF.items()
         for flag, action in ((running, START), (DONE_FLAG_OF[running], END))
     }
-    stored = status.select(*TABLE_KEY, F.struct(*flags).alias("stored"))
+    stored = never_broadcast(status.select(*TABLE_KEY, F.struct(*flags).alias("stored")))
     agrees = all_of(F.col(flag) == F.col("stored")[flag] for flag in flags)
     return last.withColumns(flags).join(stored, TABLE_KEY, "left").select(*TABLE_KEY, *flags, agrees.alias("agrees"))
 
@@ -93,7 +93,7 @@ def count_mismatches(log: DataFrame, status: DataFrame) -> DataFrame:
     logged_rows = F.regexp_extract("message", _LOGGED_COUNT, 1).try_cast("long").alias("logged_rows")
     latest = counted.groupBy(*TABLE_KEY).agg(F.max(F.struct("created", "id", logged_rows)).alias("latest"))
     return (
-        status.join(latest, TABLE_KEY)
+        status.join(never_broadcast(latest), TABLE_KEY)
         .where(F.col("row_count") != F.col("latest.logged_rows"))
         .select(
             *TABLE_KEY,

@@ -10,6 +10,7 @@ from tableferry.functions.flags import no, yes
 from tableferry.functions.names import dump_path
 from tableferry.functions.sql_literals import DUMP_TRAILER, INSERT_KEYWORDS
 from tableferry.operators.catalog import catalog_tables
+from tableferry.operators.skew import never_broadcast
 from tableferry.schemas import BUCKET, LOCAL, TABLE_KEY, UPLOAD_DATA
 
 
@@ -41,7 +42,7 @@ def missing_from_bucket(status: DataFrame, listing: DataFrame) -> DataFrame:
     return (
         status.where(yes("uploaded"))
         .withColumn("path", dump_path())
-        .join(_both_sides(listing), "path", "left")
+        .join(never_broadcast(_both_sides(listing)), "path", "left")
         .where(F.isnull("bucket_bytes"))
         .select(*TABLE_KEY, "path", "imported", "error", F.isnotnull("local_bytes").alias("has_local_copy"))
     )
