@@ -1,14 +1,39 @@
 """What grows with the input is not gathered in one process or task, however small its files look to Spark."""
 
+import re
+
 import pytest
 
+from tableferry.operators import dump_text, skew
+from tableferry.plans.replay import CheckedDumps
 from tableferry.queries import file_checks, finishing, log_checks
+from tableferry.session import Scratch
+from tests.support import dump_lines_of
+
+# These dumps are made up for the test, the damage included.
+DUMPS = {
+    "db/parent": "CREATE TABLE `parent` (`id` int, PRIMARY KEY (`id`));\nINSERT INTO `parent` VALUES (1),(2),(2);",
+    "db/child": """CREATE TABLE `child` (`to` int NOT NULL, FOREIGN KEY (`to`) REFERENCES `parent` (`id`));
+        INSERT INTO `child` VALUES (1),(3),(NULL);""",
+    "db/damaged": "CREATE TABLE `damaged` (`id` int);\nINSERT INTO `damaged` VALUES (1),('x');",
+}
 
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(scope="module")
+def scratch(spark):
+    with Scratch(spark) as folder:
+        yield folder
+
+
+@pytest.fixture(scope="module")
+def checked(spark, scratch):
+    return CheckedDumps.of(dump_lines_of(spark, DUMPS), scratch)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -21,3 +46,17 @@ def plan_of(rows):
 )
 def test_the_checks_before_a_cutover_broadcast_no_table(spark, awkward_dir, query):
     assert "Broadcast" not in plan_of(query(spark, awkward_dir))
+
+
+def test_definitions_reach_their_rows_without_being_broadcast_or_copied(spark, scratch, checked):
+    lines = dump_lines_of(spark, DUMPS)
+    statements = scratch.written(dump_text.statements(dump_text.outline(lines)))
+    assert not re.search("Broadcast|_salt", plan_of(dump_text.rows(lines, statements, checked.files)))
+
+
+@pytest.mark.parametrize("room", [0, 1])
+def test_rejected_paths_are_broadcast_only_if_they_are_few(checked, monkeypatch, room):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", room)
+    rows = checked.accepted()
+    assert ("Broadcast" in plan_of(rows)) == bool(room)
+    assert sorted(row.path for row in rows.collect()) == ["db/child"] * 3 + ["db/parent"] * 3
