@@ -1,14 +1,15 @@
 """What grows with the input is not gathered in one process or task, however small its files look to Spark."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from tableferry.operators import dump_text, skew
+from tableferry.operators import definitions, dump_text, skew
 from tableferry.plans.replay import CheckedDumps
 from tableferry.queries import file_checks, finishing, log_checks
 from tableferry.session import Scratch
-from tests.support import dump_lines_of
+from tests.support import dump_lines_of, rows_of
 
 # These dumps are made up for the test, the damage included.
 DUMPS = {
@@ -60,3 +61,15 @@ def test_rejected_paths_are_broadcast_only_if_they_are_few(checked, monkeypatch,
     rows = checked.accepted()
     assert ("Broadcast" in plan_of(rows)) == bool(room)
     assert sorted(row.path for row in rows.collect()) == ["db/child"] * 3 + ["db/parent"] * 3
+
+
+def test_constraints_are_checked_without_being_broadcast_or_copied(scratch, checked):
+    watched = Mock(wraps=scratch)
+    found = definitions.violations(checked.tables(), scratch.written(checked.accepted()), watched)
+    for step in [*(call.args[0] for call in watched.written.call_args_list), found]:
+        assert not re.search("Broadcast|_salt", plan_of(step))
+    assert rows_of(found) == [
+        ("db/child", "foreign_key", "to", "parent", 1),
+        ("db/child", "not_null", "to", "", 1),
+        ("db/parent", "primary_key", "id", "", 2),
+    ]
