@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tableferry.functions.columns import all_of, any_of, first_label, per_label
 from tableferry.functions.names import blank_to_empty, is_blank
 from tableferry.functions.times import iso_text
 from tableferry.operators.pairing import table_marks, without_repeats
-from tableferry.operators.skew import HotKeys, never_broadcast, salted_join
+from tableferry.operators.skew import ROWS_PER_TASK, HotKeys, never_broadcast, salted_join
 from tableferry.schemas import (
     DONE_FLAG_OF,
     DUMP_COUNT,
@@ -52,8 +54,7 @@ def with_rejection_reason(records: DataFrame, status: DataFrame, record_id: str)
 def problems(log: DataFrame, status: DataFrame) -> DataFrame:
     """One row per log row and problem: doubled, unmatched, or about something the status table lacks."""
     created, is_start, is_end = F.col("created"), F.col("action") == START, F.col("action") == END
-    tables = status.select(*TABLE_KEY).distinct().withColumn("table_known", F.lit(True))
-    rows = _with_context(log.withColumn("table_name", blank_to_empty("table_name")), tables)
+    rows = _with_context(log.withColumn("table_name", blank_to_empty("table_name")), status)
     found = {
         "unknown_table": (F.col("table_name") != "") & F.isnull("table_known"),
         "unknown_action": ~is_start & ~is_end,
@@ -104,30 +105,35 @@ def count_mismatches(log: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def _with_context(log: DataFrame, tables: DataFrame) -> DataFrame:
-    """Add to each row its entry of ``tables``, its operation's first START and last END, and ``repeated``.
+def _with_context(log: DataFrame, status: DataFrame) -> DataFrame:
+    """Add to each row ``table_known``, its operation's first START and last END, and ``repeated``.
 
-    The log is probed and divided once. The rows of ordinary tables take one shuffle for all of this; those of hot
-    tables are set aside and aggregated where they lie.
+    The log is probed and divided once. The rows of ordinary tables take one shuffle and one sort for all of this, and
+    a longer log gets more tasks, not larger ones. The rows of hot tables are set aside and aggregated where they lie.
     """
     created, action = F.col("created"), F.col("action")
     edges = {"first_start": F.min(F.when(action == START, created)), "last_end": F.max(F.when(action == END, created))}
+    hot = HotKeys.of(log, TABLE_KEY, task_rows=ROWS_PER_TASK)
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, math.ceil(hot.estimated_rows / ROWS_PER_TASK))
+    registered = status.select(*TABLE_KEY).repartition(tasks, *TABLE_KEY).distinct()
+    tables = never_broadcast(registered.withColumn("table_known", F.lit(True)))
 
     def by_windows(rows: DataFrame) -> DataFrame:
-        first_id = F.min("id").over(Window.partitionBy(*OPERATION_KEY, "created", "action", "message"))
+        content = [*OPERATION_KEY, "created", "action", "message"]
+        first_id = F.min("id").over(Window.partitionBy(*content))
         windowed = {name: edge.over(Window.partitionBy(*OPERATION_KEY)) for name, edge in edges.items()}
-        return rows.join(tables, TABLE_KEY, "left").withColumns({**windowed, "repeated": F.col("id") > first_id})
+        ordered = rows.repartition(tasks, *TABLE_KEY).sortWithinPartitions(*content)
+        return ordered.withColumns({**windowed, "repeated": F.col("id") > first_id}).join(tables, TABLE_KEY, "left")
 
-    hot = HotKeys.of(log, TABLE_KEY)
     if not hot:
         return by_windows(log)
     crowded = checkpointed(log.where(hot.holds()))
     operations = crowded.groupBy(*OPERATION_KEY).agg(*(edge.alias(name) for name, edge in edges.items()))
-    firsts = without_repeats(crowded).select("id", F.lit(False).alias("repeated"))
+    firsts = never_broadcast(without_repeats(crowded).select("id", F.lit(False).alias("repeated")))
     placed = salted_join(crowded, operations.join(tables, TABLE_KEY, "left"), OPERATION_KEY, ["id"])
     return by_windows(log.where(~hot.holds())).unionByName(placed.join(firsts, "id", "left").fillna(True, "repeated"))
 
 
 def _with_database_known(rows: DataFrame, status: DataFrame, row_id: str) -> DataFrame:
     databases = status.select("schema_name").distinct().withColumn("database_known", F.lit(True))
-    return salted_join(rows, databases, ["schema_name"], [row_id], "left")
+    return salted_join(rows, never_broadcast(databases), ["schema_name"], [row_id], "left")

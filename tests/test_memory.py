@@ -5,11 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from tableferry.operators import definitions, dump_text, skew
+from tableferry.operators import definitions, dump_text, log_audit, skew
 from tableferry.plans.replay import CheckedDumps
 from tableferry.queries import file_checks, finishing, log_checks
 from tableferry.session import Scratch
-from tests.support import dump_lines_of, rows_of
+from tests.support import dump_lines_of, log_of, rows_of, status_of
 
 # These dumps are made up for the test, the damage included.
 DUMPS = {
@@ -73,3 +73,22 @@ def test_constraints_are_checked_without_being_broadcast_or_copied(scratch, chec
         ("db/child", "not_null", "to", "", 1),
         ("db/parent", "primary_key", "id", "", 2),
     ]
+
+
+def test_a_longer_log_is_checked_by_more_tasks_that_each_sort_once(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PROBE", 1)
+    monkeypatch.setattr(log_audit, "ROWS_PER_TASK", 10)
+    status = status_of(spark, [("t0", "NNNNNNNNN", 0)])
+    for tasks in (times * spark.sparkContext.defaultParallelism for times in (2, 6)):
+        log = log_of(spark, [(0, f"t{n}", "DUMP_DATA", "START") for n in range(10 * tasks)])
+        plan = plan_of(log_audit.problems(log, status))
+        assert set(re.findall(r"Exchange hashpartitioning\(.*table_name#\d+, (\d+)\)", plan)) == {str(tasks)}
+        assert len(re.findall(r"Sort \[.*category", plan)) == 1
+        assert "Broadcast" not in plan
+
+
+def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PROBE", 1)
+    rows = spark.range(1000).selectExpr("greatest(id, 29) AS key")
+    hot = skew.HotKeys.of(rows, ["key"], task_rows=20)
+    assert (hot.estimated_rows, rows.where(hot.holds()).count()) == (1000, 30)
